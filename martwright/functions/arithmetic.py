@@ -33,11 +33,25 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, result: DecimalTyp
     a cent off. So the remainder beyond the one digit that decides is taken away beforehand.
     """
     numerator, denominator = as_column(numerator), as_column(denominator)
-    deciding_digit = exact(Decimal(1).scaleb(-result.scale - 1))
-    divisible = F.try_subtract(numerator, F.try_mod(numerator, denominator * deciding_digit))
+    remainder = F.try_mod(numerator, denominator * _unit(result.scale + 1))
+    divisible = F.try_subtract(numerator, remainder)
     return F.try_divide(divisible, denominator).try_cast(result)
 
 
+def row_ratio(numerator: ColumnOrName, denominator: ColumnOrName, result: DecimalType) -> Column:
+    """The same value as :func:`ratio`, about ten times faster: for use on every row of a table.
+
+    Floating point is off by far less than a hundredth of the last place here. So it decides the
+    rounding unless the quotient is huge or nearly halfway, and only those rows divide decimals.
+    """
+    numerator, denominator = as_column(numerator), as_column(denominator)
+    steps = F.try_divide(numerator * 10.0**result.scale, denominator)
+    nearest = F.rint(steps)
+    is_clear = (F.abs(steps) < 1e12) & (F.abs(steps - nearest) < 0.49)
+    rounded = (nearest.try_cast("bigint") * _unit(result.scale)).try_cast(result)
+    return F.when(is_clear, rounded).otherwise(ratio(numerator, denominator, result))
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName, result: DecimalType = TOTAL) -> Column:
     """``part`` as a percentage of ``whole``, from 0 to 100 for an ordinary share."""
     return ratio(F.try_multiply(part, exact(100)), whole, result)
@@ -45,3 +59,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName, result: DecimalType = TOTAL
 
 def growth_percent(current: ColumnOrName, previous: ColumnOrName) -> Column:
     return percent(as_column(current) - as_column(previous), previous)
+
+
+def _unit(places: int) -> Column:
+    return exact(Decimal(1).scaleb(-places))

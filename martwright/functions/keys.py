@@ -17,7 +17,7 @@ def surrogate_key(columns: Names, delimiter: str = KEY_DELIMITER) -> Column:
     if not names:
         raise ValueError("a surrogate key needs at least one column")
     fields = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_FIELD)) for name in names]
-    return F.md5(F.concat_ws(delimiter, *fields))
+    return F.md5(F.concat_ws(delimiter, *fields) if len(fields) > 1 else fields[0])
 
 
 def fingerprint(text_columns: Names) -> Column:

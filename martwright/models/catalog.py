@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import enriched, marts, silver
 from martwright.models.bronze import bronze
+from martwright.session import in_parallel
 from martwright.settings import Settings
 from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
 from martwright.sources.scratch import materialized
@@ -121,6 +122,10 @@ class Catalog:
                 self._relations[name] = self._resolve(name)
             return self._relations[name]
 
+    def several(self, *names: str) -> list[DataFrame]:
+        """Many relations at once, so that their files are listed side by side."""
+        return in_parallel(self.spark, self.__getitem__, names)
+
     def report(self, name: str) -> DataFrame:
         """A model for people to read: a mart comes sorted. Stored tables have no total order."""
         order = _READING_ORDERS.get(name)
@@ -142,7 +147,7 @@ class Catalog:
     def compute(self, name: str) -> DataFrame:
         """A model as it follows from its inputs now, whatever is stored for it."""
         model = MODELS[name]
-        return model.compute(*(self[source] for source in model.inputs), self.settings)
+        return model.compute(*self.several(*model.inputs), self.settings)
 
     def cleaner(self, feed: Feed) -> Callable[[DataFrame], DataFrame]:
         """The function that turns rows of a feed into rows of its silver table."""
@@ -170,7 +175,7 @@ class Catalog:
 
     def _resolve(self, name: str) -> DataFrame:
         if name == WEIGHTED:
-            return enriched.weighted_sales(*(self[table] for table in _SILVER_TABLES))
+            return enriched.weighted_sales(*self.several(*_SILVER_TABLES))
         if name in MODELS:
             is_stored = self.warehouse and MODELS[name].layout and self.table(name).exists()
             return self.table(name).read() if is_stored else self.compute(name)

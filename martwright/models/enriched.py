@@ -7,8 +7,9 @@ and a master key that is stored twice makes each of its sales appear twice.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fits_broadcast, lookup_join
+from martwright.operators.joins import lookup_join
 from martwright.operators.weights import WEIGHT
+from martwright.sources.sizes import fits_broadcast
 
 UNKNOWN_CATEGORY = "Unknown"
 

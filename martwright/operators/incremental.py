@@ -96,5 +96,5 @@ def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[
     current, reflected = source.partitions(), summary.notes().get("reflects", {})
     stale = {name for name in current | reflected if current.get(name) != reflected.get(name)}
     if stale or not summary.exists():
-        summary.replace(summarize(source.read(stale)), stale, reflects=current)
+        summary.replace(summarize(source.read(stale)), stale, notes={"reflects": current})
     return stale

@@ -31,12 +31,6 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left
     )
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``df`` is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
-from martwright.functions.arithmetic import TOTAL, UNIT_PRICE, Number, exact, or_zero, ratio
+from martwright.functions.arithmetic import TOTAL, UNIT_PRICE, Number, exact, or_zero, row_ratio
 from martwright.functions.columns import ColumnOrName, Names, as_names
 from martwright.functions.dates import date_range, day_literal, utc_timestamp
 from martwright.functions.keys import KEY_DELIMITER, surrogate_key
@@ -39,7 +39,7 @@ def with_safe_ratio(
 
     A null numerator over a usable denominator stays null.
     """
-    quotient = ratio(numerator, denominator, result)
+    quotient = row_ratio(numerator, denominator, result)
     if default is not None:
         fallback = exact(default).cast(result)
         quotient = F.when(or_zero(denominator) == 0, fallback).otherwise(quotient)
@@ -95,7 +95,7 @@ def with_order_economics(df: DataFrame) -> DataFrame:
         {
             "net_order_amount": (amount * (1 - discount)).cast(TOTAL),
             "discount_amount": (amount * discount).cast(TOTAL),
-            "unit_price": ratio(amount, "order_quantity", UNIT_PRICE),
+            "unit_price": row_ratio(amount, "order_quantity", UNIT_PRICE),
         }
     )
 

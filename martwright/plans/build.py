@@ -12,8 +12,8 @@ from martwright.models.catalog import MODELS, STAGES, WEIGHTED, Catalog, Model
 from martwright.operators.incremental import incremental_load
 from martwright.operators.joins import union_all
 from martwright.session import in_parallel
-from martwright.sources.feeds import FEEDS
-from martwright.sources.tables import publish_view
+from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.tables import Table, publish_view
 
 _FEED_OF = {feed.silver: feed for feed in FEEDS}
 
@@ -55,6 +55,25 @@ def build_models(
         _build_stage(catalog, [model for model in stage if model.name in chosen], full_refresh)
 
 
+def store_cleaned(catalog: Catalog, feed: Feed, rows: DataFrame, table: Table) -> None:
+    """Replace ``table`` with the cleaned ``rows`` of a feed."""
+    clean = catalog.cleaner(feed)
+    if not table.layout.partition_by:
+        table.replace(clean(rows))
+        return
+    # Keys and derived columns triple the size of a sale, so it is the raw rows that are shuffled
+    # into place. Of the first cleaning, Spark computes only the columns that the layout needs.
+    placed = table.layout.group(clean(rows.withColumn("_raw", F.struct("*"))))
+    table.replace(clean(placed.select("_raw.*")), is_grouped=True)
+
+
+def store_first_load(catalog: Catalog, feed: Feed) -> None:
+    """Create a feed's silver table from its raw table, unless it exists."""
+    table = catalog.table(feed.silver)
+    if not table.exists():
+        store_cleaned(catalog, feed, catalog[feed.bronze], table)
+
+
 def control_totals(catalog: Catalog) -> DataFrame:
     """The rows and the revenue of every model, to compare between layers and between runs."""
     return union_all(_control_total(model, catalog[model.name]) for model in MODELS.values())
@@ -70,11 +89,14 @@ def _build_stage(catalog: Catalog, models: Sequence[Model], full_refresh: bool)
 def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:
     if model.layout is None:
         publish_view(catalog[model.name], model.name)
-    elif feed := _FEED_OF.get(model.name):
-        table, clean = catalog.table(model.name), catalog.cleaner(feed)
-        incremental_load(catalog[feed.bronze], table, clean, feed.key, full_refresh=full_refresh)
+        return
+    table, feed = catalog.table(model.name), _FEED_OF.get(model.name)
+    if feed is None:
+        table.replace(catalog.compute(model.name))
+    elif full_refresh or not table.exists():
+        store_cleaned(catalog, feed, catalog[feed.bronze], table)
     else:
-        catalog.table(model.name).replace(catalog.compute(model.name))
+        incremental_load(catalog[feed.bronze], table, catalog.cleaner(feed), feed.key)
 
 
 def _control_total(model: Model, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import Number
 from martwright.models.catalog import MODELS, SALES_LAYOUT, STAGES, Catalog
-from martwright.plans.build import build_models
+from martwright.plans.build import build_models, store_cleaned
 from martwright.quality.row_rules import with_failed_columns
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Check, CheckResult, Report, Tally, quality_report
@@ -103,14 +103,14 @@ def quarantine_sales(catalog: Catalog) -> None:
     """Replace two tables: the cleaned sales that meet every row rule, and the raw rest."""
     judged = with_failed_columns(catalog[SALES.bronze], catalog.settings.as_of)
     is_valid = F.col("failed_columns") == ""
-    valid = catalog.cleaner(SALES)(judged.where(is_valid).drop("failed_columns"))
-    valid_sales_table(catalog.warehouse).replace(valid)
+    valid = judged.where(is_valid).drop("failed_columns")
+    store_cleaned(catalog, SALES, valid, valid_sales_table(catalog.warehouse))
     quarantined_sales_table(catalog.warehouse).replace(judged.where(~is_valid).drop("load_ts"))
 
 
 def _store(catalog: Catalog, report: Report) -> Report:
-    checked_at = catalog.settings.as_of.isoformat()
-    report_table(catalog.warehouse).replace(report.to_frame(catalog.spark), checked_at=checked_at)
+    notes = {"checked_at": catalog.settings.as_of.isoformat()}
+    report_table(catalog.warehouse).replace(report.to_frame(catalog.spark), notes=notes)
     return report
 
 

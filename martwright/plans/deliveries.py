@@ -16,7 +16,7 @@ from martwright.models.marts import order_count, revenue
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
 from martwright.operators.merge import high_water_mark, rows_after_watermark, upsert
-from martwright.plans.build import build_models
+from martwright.plans.build import build_models, store_first_load
 from martwright.plans.checked import run_checks
 from martwright.quality.suite import Report
 from martwright.session import in_parallel
@@ -39,11 +39,10 @@ def merge_deliveries(
 
     The first load is stored beforehand if the table does not exist yet.
     """
-    table = catalog.table(feed.silver)
-    table.create_if_missing(lambda: catalog.compute(feed.silver))
+    store_first_load(catalog, feed)
     incremental_load(
         deliveries,
-        table,
+        catalog.table(feed.silver),
         catalog.cleaner(feed),
         feed.key,
         mark_column,

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from martwright.sources.folders import Folder
+from martwright.sources.sizes import estimated_bytes
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this size a table gets one file for each partition.
+_SMALL_TABLE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,20 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     partition_by: str | None = None
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return (self.partition_by, *self.cluster_by) if self.partition_by else self.cluster_by
+
+    def group(self, df: DataFrame) -> DataFrame:
+        """Bring together the rows that belong in one file.
+
+        This rebalances on the leading keys rather than partitioning by range. Range bounds take
+        an extra pass over the input and cannot split one dominant value, whereas a rebalance
+        cuts large groups and joins small ones into tasks of even size.
+        """
+        has_large_partitions = self.partition_by and estimated_bytes(df) > _SMALL_TABLE_BYTES
+        return df.hint("rebalance", *self.keys[: 2 if has_large_partitions else 1])
+
 
 UNORDERED = Layout()
 
@@ -47,18 +64,11 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def write_clustered(df: DataFrame, path: str, layout: Layout) -> None:
-    """Write ``df`` to a new folder, arranged as ``layout`` says.
-
-    Rows are rebalanced on the leading key rather than partitioned by range. Range bounds take
-    an extra pass over the input and cannot split one dominant value, whereas a rebalance cuts
-    large groups and joins small ones into files of even size.
-    """
-    partition = [layout.partition_by] if layout.partition_by else []
-    keys = [*partition, *layout.cluster_by]
-    if keys:
-        df = df.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
-    df.write.partitionBy(*partition).parquet(path)
+def write_clustered(df: DataFrame, path: str, layout: Layout, is_grouped: bool = False) -> None:
+    """Write ``df`` to a new folder as ``layout`` says; ``is_grouped`` if it was shuffled for that."""
+    if layout.keys:
+        df = (df if is_grouped else layout.group(df)).sortWithinPartitions(*layout.keys)
+    df.write.parquet(path, partitionBy=layout.partition_by)
 
 
 @dataclass(frozen=True)
@@ -100,7 +110,11 @@ class Table:
         return reader.option("basePath", data.path).parquet(*paths).select(*columns)
 
     def replace(
-        self, df: DataFrame, partitions: Collection[str] | None = None, **notes: object
+        self,
+        df: DataFrame,
+        partitions: Collection[str] | None = None,
+        notes: dict | None = None,
+        is_grouped: bool = False,
     ) -> None:
         """Make ``df`` the content of the table, or of the named partitions only."""
         listing = self._listing()
@@ -109,17 +123,17 @@ class Table:
             for folder in listing.folders
             if partitions is not None and _partition_of(folder) not in partitions
         ]
-        self._publish(listing.number + 1, df, kept, notes)
+        self._publish(listing.number + 1, df, kept, notes or {}, is_grouped)
 
     def create_if_missing(self, content: Callable[[], DataFrame]) -> None:
         """Store ``content()`` unless the table exists."""
         if not self.exists():
             self.replace(content())
 
-    def append(self, df: DataFrame, **notes: object) -> None:
+    def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``, creating the table if need be."""
         listing = self._listing()
-        self._publish(listing.number + 1, df, listing.folders, notes)
+        self._publish(listing.number + 1, df, listing.folders, listing.notes, is_grouped=False)
 
     def partitions(self) -> dict[str, list[str]]:
         """The folders of each partition. They differ exactly when the partition was written to."""
@@ -157,12 +171,14 @@ class Table:
             return [write]
         return [f"{write}/{name}" for name in (self.folder / "data" / write).names()]
 
-    def _publish(self, number: int, df: DataFrame, kept: Sequence[str], notes: dict) -> None:
+    def _publish(
+        self, number: int, df: DataFrame, kept: Sequence[str], notes: dict, is_grouped: bool
+    ) -> None:
         column = self.layout.partition_by
         if column and not isinstance(df.schema[column].dataType, DateType | IntegralType):
             raise ValueError(f"cannot partition by {column}: it is neither a date nor an integer")
         write = f"{_WRITE}=v{number}-{uuid4().hex}"
-        write_clustered(df, (self.folder / "data" / write).path, self.layout)
+        write_clustered(df, (self.folder / "data" / write).path, self.layout, is_grouped)
         written = self._folders_of(write, by_partition=column is not None)
         listing = _Listing(number, df.schema.jsonValue(), [*kept, *written], notes)
         (self.folder / "listings").publish_text(f"{number:08d}.json", json.dumps(asdict(listing)))
