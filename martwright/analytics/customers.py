@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.arithmetic import TOTAL, Number, exact, or_zero
+from martwright.functions.arithmetic import SHARE, TOTAL, Number, exact, or_zero, percent
 from martwright.models.marts import revenue, value_tier
 from martwright.operators.components import connected_components, link_by_shared_value
 from martwright.operators.joins import lookup_join, union_all
@@ -87,3 +87,19 @@ def identity_groups(customers: DataFrame, sales: DataFrame) -> DataFrame:
         )
     )
     return lookup_join(accounts, groups, "group_id").select("customer_id", *groups.columns)
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each later month."""
+    months = (
+        sales.groupBy("customer_id", "order_month")
+        .agg(revenue(sales).alias("spend"))
+        .dropna(subset=["customer_id", "order_month"])
+        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+    )
+    age = F.months_between("order_month", "cohort_month").cast("int").alias("months_since")
+    cohorts = months.groupBy("cohort_month", age).agg(
+        F.count("*").alias("active_customers"), F.sum("spend").cast(TOTAL).alias("revenue")
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("retention_pct", percent("active_customers", size, SHARE))

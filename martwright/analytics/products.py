@@ -1,4 +1,4 @@
-"""Margins and stock. Each sale counts once, under the current row of its trimmed product id."""
+"""Margins, stock and weight of products. Each sale counts once, under its trimmed product id."""
 
 from datetime import date, timedelta
 
@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martwright.functions.arithmetic import TOTAL, exact, or_zero, percent, ratio
+from martwright.functions.arithmetic import SHARE, TOTAL, exact, or_zero, percent, ratio
 from martwright.models.enriched import UNKNOWN_CATEGORY
+from martwright.operators.history import with_version_at
 from martwright.operators.joins import lookup_join
 from martwright.operators.merge import latest_per_key
+from martwright.operators.series import with_total_above
 from martwright.operators.transforms import filter_date_range
+from martwright.sources.scratch import materialize
 
 _WIDE_TOTAL = DecimalType(38, 2)
 
@@ -64,3 +67,44 @@ def reorder_alerts(
         or_zero("units").alias("units_sold"),
         ratio(on_hand * exact(demand_days), "units", TOTAL).alias("days_of_cover"),
     )
+
+
+def abc_classes(sales: DataFrame, a_share: int = 80, b_share: int = 95) -> DataFrame:
+    """Products by their weight in the business, from the share of revenue that better ones bring.
+
+    Class A makes up the first ``a_share`` percent, B reaches to ``b_share``, and C is the rest.
+    Equal revenues share a class. A product without positive revenue adds nothing and is in C.
+    """
+    sold = sales.where(F.isnotnull("product_id")).groupBy("product_id")
+    products = materialize(sold.agg(or_zero(F.sum("order_amount")).alias("revenue")))
+    earned = F.greatest("revenue", F.lit(0))
+    above, overall = F.col("revenue_above").cast(TOTAL), F.col("overall").cast(TOTAL)
+    abc_class = (
+        F.when(above * 100 < overall * a_share, "A")
+        .when(above * 100 < overall * b_share, "B")
+        .otherwise("C")
+    )
+    return (
+        with_total_above(products, "revenue", earned, "revenue_above")
+        .withColumn("overall", products.agg(F.sum(earned)).scalar())
+        .select(
+            "product_id",
+            "revenue",
+            percent(above, overall, SHARE).alias("pct_revenue_above"),
+            abc_class.alias("abc_class"),
+        )
+    )
+
+
+def revenue_by_category_as_sold(sales: DataFrame, category_versions: DataFrame) -> DataFrame:
+    """Monthly revenue under the category that each product had when its sale was recorded.
+
+    Unlike in the marts, moving a product neither doubles its sales nor rewrites its past.
+    """
+    versions = category_versions.select("product_id", "effective_from", "category_name")
+    return (
+        with_version_at(sales, versions, "product_id", F.coalesce("created_at", "load_ts"))
+        .fillna({"category_name": UNKNOWN_CATEGORY})
+        .groupBy("order_month", "category_name")
+        .agg(F.sum("order_amount").alias("total_revenue"), F.count("*").alias("sales_rows"))
+    )

@@ -77,7 +77,9 @@ def daily_revenue_trend(sales: DataFrame, year: int) -> DataFrame:
     in_time = category.orderBy("order_date")
 
     days = category_days(sales, start, end).withColumn("sold", F.bool_or(in_year).over(category))
-    series = fill_missing_days(days.where("sold"), "category_name", "order_date", "revenue", start, end)
+    series = fill_missing_days(
+        days.where("sold"), "category_name", "order_date", "revenue", start, end
+    )
     last_week = F.sum("revenue").over(in_time.rowsBetween(1 - _WEEK, 0))
     return series.withColumns(
         {

@@ -54,7 +54,9 @@ def distinct_estimates(sketches: DataFrame, grains: Sequence[str] = GRAINS) -> D
     )
 
 
-def order_value_quantiles(sales: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
+def order_value_quantiles(
+    sales: DataFrame, quantiles: Mapping[str, float] = QUANTILES
+) -> DataFrame:
     """Quantiles of the order amount per month and payment method.
 
     Amounts are sketched as whole cents, so every estimate is an amount that really occurs.

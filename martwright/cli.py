@@ -46,7 +46,7 @@ _SETTING_TYPES = {
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
-    given = {name: value for name in _SETTING_TYPES if (value := getattr(options, name)) is not None}
+    given = {name: value for name, value in vars(options).items() if name in _SETTING_TYPES}
     try:
         settings = Settings(**given)
         if "select" in options:
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--local-cores", type=int, help="run on this machine")
     settings = common.add_argument_group("settings")
     for name, read in _SETTING_TYPES.items():
-        settings.add_argument(f"--{name.replace('_', '-')}", type=read)
+        settings.add_argument(f"--{name.replace('_', '-')}", type=read, default=argparse.SUPPRESS)
 
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -37,4 +37,5 @@ def parse(text: ColumnOrName, data_type: DataType) -> Column:
         number = text.try_cast(DecimalType(19, 0)).try_cast(data_type)
     else:
         raise ValueError(f"text cannot be read as {data_type.simpleString()}")
-    return F.when(text.rlike(_NUMBER), number).when(text.rlike(_ZERO), F.lit(0).cast(data_type))
+    zero = F.lit(0).cast(data_type)
+    return F.coalesce(F.when(text.rlike(_NUMBER), number), F.when(text.rlike(_ZERO), zero))

@@ -2,18 +2,20 @@
 
 An order is compared with its peers without itself, so it cannot hide by pulling their mean. Few
 peers say little, so their mean and variance are drawn towards those of all orders. All of this
-follows from counts, sums and sums of squares, and no group's rows are ever brought together.
+follows from each group's count, mean and variance, and its rows are never brought together.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martwright.analytics.products import current_rows
 from martwright.functions.arithmetic import or_zero
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialize
+from martwright.session import in_parallel
+from martwright.sources.scratch import materialize, materialized
+
+MEASURES = ("price", "quantity", "discount", "shipping")
+PEERS = ("product", "customer")
 
 _ORDER_COLUMNS = (
     "order_id",
@@ -25,6 +27,7 @@ _ORDER_COLUMNS = (
     "discount_applied",
     "shipping_cost",
 )
+_CONTEXT_COLUMNS = ("customer_name", "product_name", "category_name", "retail_price")
 
 # The variance of all orders counts as much as this many peers.
 _PRIOR_PEERS = 10
@@ -37,96 +40,123 @@ _HALF_SCORE_DISTANCE = 10
 def order_anomaly_scores(
     sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """Every sale with a score from 0 to 100, its main reason, its rank, and names for context."""
-    scored = materialize(score_orders(sales))
-    names = customers.groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
-    articles = (
-        products.groupBy("product_id")
-        .agg(F.min("product_name").alias("product_name"))
-        .join(current_rows(categories, "category_name", "retail_price"), "product_id", "full")
-    )
-    ranked = lookup_join(scored, _ranks(scored), "anomaly_score")
-    return lookup_join(lookup_join(ranked, names, "customer_id"), articles, "product_id").select(
-        "review_rank",
-        *scored.columns,
-        "customer_name",
-        "product_name",
-        "category_name",
-        "retail_price",
-    )
+    """Every sale with its rank, a score from 0 to 100, the main reason, and names for context.
+
+    A reason names a measure and the peers, such as ``price_for_product``. Sales without a
+    customer, or without a product, are each other's peers.
+    """
+    prices = current_rows(categories, "category_name", "retail_price")
+    context = {
+        "product": _names(products, "product").join(prices, "product_id", "full"),
+        "customer": _names(customers, "customer"),
+    }
+    with materialized(_with_measures(sales.select(*_ORDER_COLUMNS))) as orders:
+        norms = in_parallel(
+            sales.sparkSession, lambda peer: _peer_norms(orders, peer, context[peer]), PEERS
+        )
+        compared = orders
+        for peer, groups in zip(PEERS, norms, strict=True):
+            compared = _with_surprises(compared, peer, groups)
+        scored = materialize(compared.select(*_score(), *_ORDER_COLUMNS, *_CONTEXT_COLUMNS))
+    ranked = lookup_join(scored, materialize(_ranks(scored)), "anomaly_score")
+    return ranked.select("review_rank", *scored.columns)
 
 
-def score_orders(sales: DataFrame) -> DataFrame:
-    """Every sale with ``anomaly_score`` and ``main_reason``, such as ``price_for_product``."""
-    measures = _measures()
-    orders = materialize(sales.select(*_ORDER_COLUMNS)).withColumns(measures)
-    for peer in ("product", "customer"):
-        orders = _with_deviations(orders, peer, list(measures))
-    reasons = [f"{measure}_for_{peer}" for peer in ("product", "customer") for measure in measures]
-    distance = F.sqrt(sum(F.col(reason) ** 2 for reason in reasons) / 2)
-    largest = F.greatest(*(F.struct(F.abs(name), F.lit(name).alias("name")) for name in reasons))
-    return orders.select(
-        F.round(100 * distance / (distance + _HALF_SCORE_DISTANCE), 3).alias("anomaly_score"),
-        largest["name"].alias("main_reason"),
-        *_ORDER_COLUMNS,
-    )
+def _names(master: DataFrame, peer: str) -> DataFrame:
+    return master.groupBy(f"{peer}_id").agg(F.min(f"{peer}_name").alias(f"{peer}_name"))
 
 
-def _measures() -> Mapping[str, Column]:
+def _with_measures(orders: DataFrame) -> DataFrame:
     """The inverse hyperbolic sine works like a logarithm, and also takes 0 and negative values."""
     amount, units = F.col("order_amount").cast("double"), F.col("order_quantity").cast("double")
-    return {
-        "price": F.asinh(amount / F.greatest(F.abs(units), F.lit(1.0))),
-        "quantity": F.asinh(units),
-        "discount": F.asinh("discount_applied"),
-        "shipping": F.asinh(F.try_divide("shipping_cost", F.abs(amount))),
-    }
+    values = (
+        amount / F.greatest(F.abs(units), F.lit(1.0)),
+        units,
+        F.col("discount_applied").cast("double"),
+        F.try_divide("shipping_cost", F.abs(amount)),
+    )
+    # Spark's own asinh loses all precision on large negative values.
+    scaled = (F.signum(value) * F.asinh(F.abs(value)) for value in values)
+    return orders.withColumns(dict(zip(MEASURES, scaled, strict=True)))
+
 
+def _peer_group(peer: str) -> Column:
+    return F.coalesce(f"{peer}_id", F.lit("")).alias("peer_group")
 
-def _with_deviations(orders: DataFrame, peer: str, measures: list[str]) -> DataFrame:
-    """Add ``<measure>_for_<peer>``: the distance from the peers in standard deviations, or 0."""
-    key = f"{peer}_id"
+
+def _peer_norms(orders: DataFrame, peer: str, context: DataFrame) -> DataFrame:
+    """One row for each peer group: its context, and what is normal there for each measure."""
     moments = (
         F.struct(
             F.count(name).alias("rows"),
-            F.sum(name).alias("total"),
-            F.sum(F.col(name) ** 2).alias("squares"),
-        ).alias(f"{name}_peers")
-        for name in measures
+            F.avg(name).alias("mean"),
+            (F.var_pop(name) * F.count(name)).alias("scatter"),
+        ).alias(name)
+        for name in MEASURES
+    )
+    groups = orders.groupBy(_peer_group(peer)).agg(*moments)
+    groups = materialize(
+        groups.join(context.withColumnRenamed(f"{peer}_id", "peer_group"), "peer_group", "left")
     )
-    groups = materialize(orders.groupBy(key).agg(*moments))
-    priors = groups.agg(*(_prior(F.col(f"{name}_peers")).alias(name) for name in measures)).first()
-    deviations = (
-        _deviation(F.col(name), F.col(f"{name}_peers"), *priors[name]).alias(f"{name}_for_{peer}")
-        for name in measures
+    overall = groups.agg(*(_overall(F.col(name)).alias(name) for name in MEASURES)).first()
+    norms = {f"{name}_norm": _norm(F.col(name), overall[name]) for name in MEASURES}
+    return groups.withColumns(norms).drop(*MEASURES)
+
+
+def _overall(group: Column) -> Column:
+    """The mean of all orders, and their variance between and within the groups."""
+    rows, own_mean = group["rows"], group["mean"]
+    mean = F.try_divide(F.sum(rows * own_mean), F.sum(rows))
+    between = F.try_divide(F.sum(rows * own_mean * own_mean), F.sum(rows)) - mean * mean
+    within = F.try_divide(F.sum(group["scatter"]), F.sum(rows) - F.count(own_mean))
+    return F.struct(
+        or_zero(mean).alias("mean"),
+        F.greatest(between, F.lit(_MIN_VARIANCE)).alias("between"),
+        F.greatest(F.coalesce(within, between), F.lit(_MIN_VARIANCE)).alias("within"),
     )
-    return lookup_join(orders, groups, key).select(*orders.columns, *deviations)
 
 
-def _prior(group: Column) -> Column:
-    """The mean and variance of all orders, and the part of that variance within groups."""
-    rows, squares = F.sum(group["rows"]), F.sum(group["squares"])
-    mean = F.try_divide(F.sum(group["total"]), rows)
-    overall = F.try_divide(squares, rows) - mean**2
-    explained = F.sum(F.try_divide(group["total"] ** 2, group["rows"]))
-    within = F.coalesce(F.try_divide(squares - explained, rows - F.count(group["total"])), overall)
-    return F.array(or_zero(mean), or_zero(overall), F.greatest(within, F.lit(_MIN_VARIANCE)))
+def _norm(group: Column, overall: Row) -> Column:
+    # The more alike the groups are, the more peers the overall mean is worth.
+    prior_rows, rows = overall.within / overall.between, F.greatest(group["rows"], F.lit(1))
+    freedom = F.greatest(rows - 2, F.lit(0)) + _PRIOR_PEERS
+    return F.struct(
+        group["mean"].alias("mean"),
+        ((rows * group["mean"] + prior_rows * overall.mean) / (rows + prior_rows)).alias("centre"),
+        (group["scatter"] + _PRIOR_PEERS * overall.within).alias("scatter"),
+        (rows / F.greatest(rows - 1, F.lit(1))).alias("leverage"),
+        (freedom * (rows + prior_rows) / (rows - 1 + prior_rows)).alias("certainty"),
+    )
 
 
-def _deviation(value: Column, group: Column, mean: float, overall: float, within: float) -> Column:
-    # The more alike the groups are, the more peers the overall mean is worth.
-    mean_weight = within / max(overall - within, _MIN_VARIANCE)
-    peers = or_zero(group["rows"] - 1)
-    total, squares = or_zero(group["total"] - value), or_zero(group["squares"] - value**2)
-    scatter = F.greatest(squares - F.try_divide(total**2, peers), F.lit(0.0))
-    variance = (scatter + _PRIOR_PEERS * within) / (F.greatest(peers - 1, F.lit(0)) + _PRIOR_PEERS)
-    expected = (total + mean_weight * mean) / (peers + mean_weight)
-    uncertainty = F.sqrt(variance * (1 + 1 / (peers + mean_weight)))
-    return F.when(F.isnull(value), 0.0).otherwise((value - expected) / uncertainty)
+def _with_surprises(orders: DataFrame, peer: str, groups: DataFrame) -> DataFrame:
+    """Add ``<measure>_for_<peer>``: the squared distance from the peers in standard deviations."""
+
+    def surprise(name: str) -> Column:
+        value, norm = F.col(name), F.col(f"{name}_norm")
+        off_centre, off_mean = value - norm["centre"], value - norm["mean"]
+        scatter_of_peers = norm["scatter"] - norm["leverage"] * off_mean * off_mean
+        return or_zero(norm["certainty"] * off_centre * off_centre / scatter_of_peers)
+
+    matched = lookup_join(orders.select("*", _peer_group(peer)), groups, "peer_group")
+    surprises = {f"{name}_for_{peer}": surprise(name) for name in MEASURES}
+    return matched.withColumns(surprises).drop("peer_group", *(f"{n}_norm" for n in MEASURES))
+
+
+def _score() -> list[Column]:
+    reasons = [f"{name}_for_{peer}" for peer in PEERS for name in MEASURES]
+    distance = F.sqrt(sum(map(F.col, reasons)) / len(PEERS))
+    thousandths = F.rint(100_000 * distance / (distance + _HALF_SCORE_DISTANCE))
+    largest = F.array_position(F.array(*reasons), F.greatest(*reasons)).cast("int")
+    return [
+        (thousandths / 1000).alias("anomaly_score"),
+        F.element_at(F.lit(reasons), largest).alias("main_reason"),
+    ]
 
 
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each score. There are 100,001 scores at most, so no orders need sorting."""
     higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = or_zero(F.sum("count").over(higher)) + 1
-    return scored.groupBy("anomaly_score").count().select("anomaly_score", rank.alias("review_rank"))
+    counts = scored.groupBy("anomaly_score").count()
+    return counts.select("anomaly_score", rank.alias("review_rank"))

@@ -28,7 +28,8 @@ def labelled_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.when(first == last, first).alias("known_category"))
     )
-    return names.join(labels, "product_id", "left").withColumn("is_holdout", is_holdout("product_id"))
+    labelled = names.join(labels, "product_id", "left")
+    return labelled.withColumn("is_holdout", is_holdout("product_id"))
 
 
 def fit_categories(labelled: DataFrame) -> NaiveBayesModel:

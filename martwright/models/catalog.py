@@ -10,9 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import enriched, marts, silver
 from martwright.models.bronze import bronze
+from martwright.operators.incremental import LiveTable
 from martwright.session import in_parallel
 from martwright.settings import Settings
-from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
+from martwright.sources.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    FEED_OF_SILVER,
+    FEEDS,
+    PRODUCTS,
+    SALES,
+    Feed,
+)
 from martwright.sources.scratch import materialized
 from martwright.sources.tables import UNORDERED, Layout, Table
 from martwright.sources.warehouse import Warehouse
@@ -178,7 +187,11 @@ class Catalog:
             return enriched.weighted_sales(*self.several(*_SILVER_TABLES))
         if name in MODELS:
             is_stored = self.warehouse and MODELS[name].layout and self.table(name).exists()
-            return self.table(name).read() if is_stored else self.compute(name)
+            return self._read_stored(name) if is_stored else self.compute(name)
         if self.data_dir:
             return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-        return self.table(name).read()
+        return self._read_stored(name)
+
+    def _read_stored(self, name: str) -> DataFrame:
+        table, feed = self.table(name), FEED_OF_SILVER.get(name)
+        return LiveTable(table, feed.key).read() if feed else table.read()

@@ -66,11 +66,11 @@ def sales_enriched(
 ) -> DataFrame:
     """One wide row for each sale and combination of its master rows. ``sales`` may be a stream."""
     renamed = {"status": "customer_status", "is_active": "customer_is_active"}
-    matched = _match_masters(
-        sales,
-        customers.withColumnsRenamed(renamed).select("customer_sk", *_CUSTOMER_DETAILS),
-        products.select("product_sk", "product_name"),
-        categories.select("product_sk", *_CATEGORY_DETAILS),
+    buyers = customers.withColumnsRenamed(renamed).select("customer_sk", *_CUSTOMER_DETAILS)
+    matched = (
+        sales.transform(lookup_join, buyers, "customer_sk")
+        .transform(lookup_join, products.select("product_sk", "product_name"), "product_sk")
+        .transform(lookup_join, categories.select("product_sk", *_CATEGORY_DETAILS), "product_sk")
     )
     return matched.fillna(_PLACEHOLDERS).select(
         *_KEYS,
@@ -92,12 +92,16 @@ def weighted_sales(
     counted by key before the join, and of customers and products only the repeated keys take
     part. The work grows with the sales, however often a master key is repeated.
     """
-    matched = _match_masters(
-        sales,
-        _row_counts(customers, "customer_rows", "customer_sk").where("customer_rows > 1"),
-        _row_counts(products, "product_rows", "product_sk").where("product_rows > 1"),
-        _row_counts(categories, "category_rows", "product_sk", "category_name"),
-    )
+    customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
+    product_rows = _repeated_keys(products, "product_rows", "product_sk")
+    category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
+    by_product = [product_rows, category_rows]
+    if not any(map(fits_broadcast, by_product)):
+        # Uniting the two first saves the sales a shuffle.
+        by_product = [lookup_join(category_rows, product_rows, "product_sk", "full")]
+    matched = lookup_join(sales, customer_rows, "customer_sk")
+    for counts in by_product:
+        matched = lookup_join(matched, counts, "product_sk")
     unmatched = dict.fromkeys(("customer_rows", "product_rows", "category_rows"), 1)
     return matched.fillna(unmatched | {"category_name": UNKNOWN_CATEGORY}).select(
         "order_sk",
@@ -117,12 +121,5 @@ def _row_counts(master: DataFrame, name: str, *keys: str) -> DataFrame:
     return master.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _match_masters(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    if fits_broadcast(products) and fits_broadcast(categories):
-        sales = lookup_join(lookup_join(sales, products, "product_sk"), categories, "product_sk")
-    else:
-        # Uniting the two product tables first saves the sales a shuffle.
-        sales = lookup_join(sales, products.join(categories, "product_sk", "full"), "product_sk")
-    return lookup_join(sales, customers, "customer_sk")
+def _repeated_keys(master: DataFrame, name: str, key: str) -> DataFrame:
+    return _row_counts(master, name, key).where(F.col(name) > 1)

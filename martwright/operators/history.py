@@ -6,7 +6,7 @@ observation can still take its place between two earlier ones.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join, union_all
@@ -51,6 +51,22 @@ def read_versions(history: DataFrame, key: str, tracked: Sequence[str]) -> DataF
     )
 
 
+def with_version_at(rows: DataFrame, versions: DataFrame, key: str, moment: Column) -> DataFrame:
+    """Add to each row the values of the version of its key that was in force at ``moment``.
+
+    ``versions`` holds the key, ``effective_from`` and the values. A key's first version also
+    covers all time before it. The versions of a key, one for each delivery at most, are looked
+    up as one list, so that no row is multiplied.
+    """
+    values = [name for name in versions.columns if name not in (key, "effective_from")]
+    in_order = F.sort_array(F.collect_list(F.struct("effective_from", *values)))
+    timelines = versions.groupBy(key).agg(in_order.alias("_timeline"))
+    begun = F.size(F.filter("_timeline", lambda version: version["effective_from"] <= moment))
+    in_force = F.get("_timeline", F.greatest(begun - 1, F.lit(0)))
+    matched = lookup_join(rows, timelines, key).withColumn("_version", in_force)
+    return matched.select(*rows.columns, *(f"_version.{name}" for name in values))
+
+
 def _mark_versions(observations: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     # After this a key has one row for each delivery at most, which bounds the windows below.
     observations = latest_per_key(observations, [key, "load_ts"], ["record_id", *tracked])

@@ -1,6 +1,7 @@
 """Keeping stored tables current while rewriting as little of them as possible."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,13 @@ from martwright.operators.merge import (
     rows_with_keys,
 )
 from martwright.sources.scratch import materialized
-from martwright.sources.tables import Table
+from martwright.sources.sizes import estimated_bytes
+from martwright.sources.tables import Layout, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MAX_RECENT_SHARE = 0.25
+
 
 def incremental_load(
     source: DataFrame,
@@ -51,6 +55,7 @@ def incremental_load(
     if full_refresh or not table.exists():
         table.replace(rows.drop(*unstored))
         return
+    LiveTable(table, key).settle()
     rows = rows_after_watermark(rows, table.read(), mark_column)
     if delivery_column not in (None, mark_column):
         rows = rows_after_earlier_deliveries(rows, mark_column, delivery_column)
@@ -58,13 +63,6 @@ def incremental_load(
         merge_into(table, changes, key)
 
 
-def merge_versions(table: Table, arrivals: DataFrame, key: str, order_by: Names) -> None:
-    """Merge rows that may come in any order; the table keeps the ``order_by`` columns."""
-    stored = table.read() if table.exists() else arrivals.limit(0)
-    with materialized(newer_versions(stored, arrivals, key, order_by)) as changes:
-        merge_into(table, changes, key)
-
-
 def merge_into(table: Table, changes: DataFrame, key: Names) -> None:
     """Upsert ``changes``, one row for each key, widening the table by any new column.
 
@@ -75,9 +73,9 @@ def merge_into(table: Table, changes: DataFrame, key: Names) -> None:
     if not table.exists():
         table.replace(changes)
         return
-    if changes.isEmpty():
-        return
     stored, touched = table.read(), None
+    if set(changes.columns) <= set(stored.columns) and changes.isEmpty():
+        return
     changes = conform(changes, stored, key)
     if partition := table.layout.partition_by:
         leaving = rows_with_keys(stored, changes, key)
@@ -98,3 +96,60 @@ def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[
     if stale or not summary.exists():
         summary.replace(summarize(source.read(stale)), stale, notes={"reflects": current})
     return stale
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A keyed table that takes in small batches of changes without being rewritten for each.
+
+    Corrections reach back into most months, so every batch of a stream would rewrite most of the
+    table. Changed rows therefore go to a small second table, whose rows take the place of the
+    base's when reading. Once that has grown to a fair share of the base, the two become one.
+    """
+
+    base: Table
+    key: Names
+
+    def read(self) -> DataFrame:
+        rows, recent = self.base.read(), self._recent_rows()
+        return rows if recent is None else apply_changes(rows, recent, self.key)
+
+    def merge_versions(
+        self,
+        arrivals: DataFrame,
+        order_by: Names,
+        before_merge: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Merge whole rows that may come in any order, or again. ``order_by`` is stored too.
+
+        ``before_merge`` is shown the rows that are about to enter, and those about to leave.
+        """
+        stored = self.read() if self.base.exists() else arrivals.limit(0)
+        with materialized(newer_versions(stored, arrivals, self.key, order_by)) as changes:
+            if before_merge:
+                before_merge(changes, rows_with_keys(stored, changes, self.key))
+            self._merge(changes)
+
+    def settle(self) -> None:
+        """Move the recent rows into the base, so that the base alone is the table."""
+        recent = self._recent_rows()
+        if recent is not None:
+            merge_into(self.base, recent, self.key)
+
+    @property
+    def _recent(self) -> Table:
+        return Table(self.base.folder / "recent", Layout(self.base.layout.cluster_by))
+
+    def _recent_rows(self) -> DataFrame | None:
+        # A write to the base either includes these rows or is a rebuild; both make them obsolete.
+        is_current = self._recent.notes().get("base_version") == self.base.version()
+        return self._recent.read() if is_current else None
+
+    def _merge(self, changes: DataFrame) -> None:
+        recent = self._recent_rows()
+        pending = changes if recent is None else apply_changes(recent, changes, self.key)
+        base_bytes = estimated_bytes(self.base.read()) if self.base.exists() else 0
+        if estimated_bytes(pending) < _MAX_RECENT_SHARE * base_bytes:
+            self._recent.replace(pending, notes={"base_version": self.base.version()})
+        else:
+            merge_into(self.base, pending, self.key)

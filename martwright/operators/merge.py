@@ -76,17 +76,19 @@ def one_per_key(updates: DataFrame, key: Names, order_by: Names = ()) -> DataFra
     return winners.drop("_versions").unionByName(updates.where(is_keyless))
 
 
-def newer_versions(stored: DataFrame, arrivals: DataFrame, key: str, order_by: Names) -> DataFrame:
+def newer_versions(
+    stored: DataFrame, arrivals: DataFrame, key: Names, order_by: Names
+) -> DataFrame:
     """The last arrival of each key, unless ``stored`` holds that version or a later one.
 
     Merging only these makes the outcome independent of arrival order and of replays. A stored
     row that lacks a value in ``order_by`` is no version, and gives way to any arrival.
     """
-    order = as_names(order_by)
+    keys, order = as_names(key), as_names(order_by)
     if _only_in(order, stored.columns):
         return latest_per_key(arrivals, key, order)
-    arriving_keys = arrivals.select(key).distinct()
-    rivals = rows_with_keys(stored.select(key, *order).dropna(), arriving_keys, key)
+    arriving_keys = arrivals.select(*keys).distinct()
+    rivals = rows_with_keys(stored.select(*keys, *order).dropna(), arriving_keys, key)
     contest = union_all([arrivals, rivals.withColumn("_is_stored", F.lit(True))])
     winners = latest_per_key(contest, key, [*order, "_is_stored"])
     return winners.where(F.isnull("_is_stored")).drop("_is_stored")

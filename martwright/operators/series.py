@@ -2,11 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
+from martwright.functions.columns import ColumnOrName
 from martwright.functions.dates import day_literal
+from martwright.operators.joins import lookup_join
 
 
 def fill_missing_days(
@@ -23,3 +25,23 @@ def fill_missing_days(
     days = df.withColumn("_days", F.sequence(first, last)).withColumn("_day", F.explode("_days"))
     own_value = F.when(F.col("_day") == F.col(day), F.col(value))
     return days.select(group, F.col("_day").alias(day), or_zero(own_value).alias(value))
+
+
+def with_total_above(df: DataFrame, value: str, amount: ColumnOrName, name: str) -> DataFrame:
+    """Add the sum of ``amount`` over all rows with a greater ``value``, without one global sort.
+
+    Values are cut into bands a hundredth of their size wide. Each band is summed up in a window
+    of its own, and only the totals of the bands, a few thousand at most, pass through one task.
+    ``df`` is read several times and has no null values.
+    """
+    size = F.signum(value) * F.log1p(F.abs(value))
+    levels = df.groupBy(value).agg(F.sum(amount).alias("_sum"))
+    levels = levels.withColumn("_band", F.floor(size * 100))
+    bands = levels.groupBy("_band").agg(F.sum("_sum").alias("_sum"))
+
+    def before(window: WindowSpec) -> Column:
+        return or_zero(F.sum("_sum").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    offsets = bands.select("_band", before(Window.orderBy(F.desc("_band"))).alias("_offset"))
+    total = F.col("_offset") + before(Window.partitionBy("_band").orderBy(F.desc(value)))
+    return lookup_join(df, levels.join(offsets, "_band").select(value, total.alias(name)), value)

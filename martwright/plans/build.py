@@ -12,11 +12,9 @@ from martwright.models.catalog import MODELS, STAGES, WEIGHTED, Catalog, Model
 from martwright.operators.incremental import incremental_load
 from martwright.operators.joins import union_all
 from martwright.session import in_parallel
-from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.feeds import FEED_OF_SILVER, Feed
 from martwright.sources.tables import Table, publish_view
 
-_FEED_OF = {feed.silver: feed for feed in FEEDS}
-
 # What each model calls its revenue.
 _REVENUE_COLUMNS = (
     "order_amount",
@@ -90,7 +88,7 @@ def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:
     if model.layout is None:
         publish_view(catalog[model.name], model.name)
         return
-    table, feed = catalog.table(model.name), _FEED_OF.get(model.name)
+    table, feed = catalog.table(model.name), FEED_OF_SILVER.get(model.name)
     if feed is None:
         table.replace(catalog.compute(model.name))
     elif full_refresh or not table.exists():

@@ -124,7 +124,9 @@ def _every_row(table: str) -> Check:
     return Check(table, "*", "row_count", itemgetter(table), Tally(lambda: F.count("*")))
 
 
-def _judge(size: CheckResult, results: Iterable[CheckResult], tolerated_pct: Decimal) -> TableStatus:
+def _judge(
+    size: CheckResult, results: Iterable[CheckResult], tolerated_pct: Decimal
+) -> TableStatus:
     table, rows = size.check.table, size.violations
     blocking = sum(
         result.violations is None or result.violations * 100 > tolerated_pct * (rows or 0)

@@ -32,6 +32,11 @@ def delivered(catalog: Catalog, feed: Feed, new_fields: Sequence[str] = ()) -> D
     return catalog[feed.deliveries].select(*feed.delivery_schema.names, *new_fields)
 
 
+def cleaned_deliveries(catalog: Catalog, feed: Feed) -> DataFrame:
+    """Every delivered version as a silver row, with its ``record_id``."""
+    return catalog.cleaner(feed)(delivered(catalog, feed))
+
+
 def merge_deliveries(
     catalog: Catalog, feed: Feed, deliveries: DataFrame, mark_column: str = "load_ts"
 ) -> None:
@@ -69,8 +74,8 @@ def scheduled_build(catalog: Catalog) -> Report:
 def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of a silver table as merging would leave it, without storing it."""
     stored = catalog[feed.silver]
-    pending = rows_after_watermark(delivered(catalog, feed), stored, "load_ts")
-    updates = catalog.cleaner(feed)(pending).select(feed.key, *DELIVERY_ORDER, *columns)
+    pending = rows_after_watermark(cleaned_deliveries(catalog, feed), stored, "load_ts")
+    updates = pending.select(feed.key, *dict.fromkeys([*DELIVERY_ORDER, *columns]))
     return upsert(stored.select(feed.key, *columns), updates, feed.key, DELIVERY_ORDER)
 
 

@@ -30,9 +30,11 @@ def load_files(lines: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = F
     """Append the records of new files to their raw tables, and quarantine their bad lines.
 
     A file is known by its kind and name. Each table takes in whole files in one step and passes
-    over those it already has, so a rerun after a stop at any point loads no file twice.
+    over those it already has, so a rerun after a stop at any point loads no file twice. Files
+    of a kind that no feed has are quarantined whole.
     """
-    lines = lines.where(F.col("file_kind").isin([feed.file_kind for feed in feeds]))
+    left_for_later = [feed.file_kind for feed in FEEDS if feed not in feeds]
+    lines = lines.where(~F.col("file_kind").isin(left_for_later))
     started = [feed for feed in feeds if raw_table(warehouse, feed).exists()]
     if started:
         lines = _without_files(lines, loaded_records(warehouse, started))

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from martwright.functions.arithmetic import FRACTION, SHARE, Number, exact, percent
 from martwright.functions.columns import Names, as_names
 from martwright.functions.dates import hour_boundaries, utc_timestamp
+from martwright.operators.joins import lookup_join
 from martwright.operators.weights import weighted_count
 
 # Words that sources write in place of a missing value. They are matched exactly.
@@ -86,7 +87,9 @@ def is_blank(column: str, extra_placeholders: Sequence[str] = ()) -> Column:
     return F.isnull(column) | (F.trim(column) == "") | is_placeholder
 
 
-def check_not_blank(df: DataFrame, column: str, extra_placeholders: Sequence[str] = ()) -> DataFrame:
+def check_not_blank(
+    df: DataFrame, column: str, extra_placeholders: Sequence[str] = ()
+) -> DataFrame:
     """The values that are null, only spaces, or a placeholder word."""
     blanks = df.where(is_blank(column, extra_placeholders))
     return _value_counts(blanks, column, "blank_value", "affected_rows").select(
@@ -231,6 +234,18 @@ def check_null_keys(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def check_dependency(df: DataFrame, column: str, determinant: str) -> DataFrame:
+    """Where one column should decide another, the values that differ from the usual one.
+
+    The usual value is the determinant's most frequent, ties going to the smallest. Nulls pass.
+    """
+    pairs = df.groupBy(F.col(determinant).alias("key_value"), F.col(column).alias("actual_value"))
+    counts = pairs.agg(weighted_count(df).alias("affected_rows")).dropna()
+    commonest = F.min(F.struct(-F.col("affected_rows"), "actual_value"))["actual_value"]
+    usual = counts.groupBy("key_value").agg(commonest.alias("usual_value"))
+    return lookup_join(counts, usual, "key_value").where("actual_value != usual_value")
+
+
 def _value_counts(df: DataFrame, column: str, value_name: str, count_name: str) -> DataFrame:
     return df.groupBy(F.col(column).alias(value_name)).agg(weighted_count(df).alias(count_name))
 

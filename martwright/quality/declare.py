@@ -109,19 +109,26 @@ class TableChecks:
 
         return self._add("grain_unique", ",".join(grain), violations, Tally(_is_repeated, grain))
 
+    def dependency(self, column: str, determinant: str) -> Self:
+        return self._single(checks.check_dependency, None, column, determinant)
+
     def group_sums(self, column: str, group_column: str, **options: Any) -> Self:
         return self._single(group_sums.check_group_sums, None, column, group_column, **options)
 
     def group_sum_drift(self, column: str, group_column: str, **options: Any) -> Self:
         return self._single(group_sums.check_group_sum_drift, None, column, group_column, **options)
 
-    def orphan_keys(self, column: str, other: OtherTable, other_column: str, **options: Any) -> Self:
+    def orphan_keys(
+        self, column: str, other: OtherTable, other_column: str, **options: Any
+    ) -> Self:
         return self._pair(comparisons.check_orphan_keys, column, other, other_column, options)
 
     def no_overlap(self, column: str, other: OtherTable, other_column: str) -> Self:
         return self._pair(comparisons.check_no_overlap, column, other, other_column, {})
 
-    def join_fanout(self, column: str, other: OtherTable, other_column: str, **options: Any) -> Self:
+    def join_fanout(
+        self, column: str, other: OtherTable, other_column: str, **options: Any
+    ) -> Self:
         return self._pair(comparisons.check_join_fanout, column, other, other_column, options)
 
     def no_data_loss(

@@ -29,7 +29,7 @@ _VERSION_ORDER = (
 
 
 def latest_order_versions(sales: DataFrame) -> DataFrame:
-    """One row for each trimmed order id: its most recently recorded version, and how many it has."""
+    """For each trimmed order id, its most recently recorded version and how many it has."""
     return latest_per_key(sales.select(*SALES.fields), "order_id", _VERSION_ORDER, "version_count")
 
 

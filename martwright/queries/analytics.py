@@ -6,6 +6,7 @@ from martwright.analytics import customers, products, revenue, sketches
 from martwright.models.catalog import WEIGHTED
 from martwright.plans.deliveries import preview_merge
 from martwright.queries.context import FIRST_LOAD, reading, storing
+from martwright.queries.merges import category_price_history
 from martwright.sources.feeds import CATEGORIES, CUSTOMERS, SALES
 
 
@@ -77,3 +78,20 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that dominate the sales table."""
     return sketches.hot_keys(reading(spark, data_dir)[SALES.silver], ["customer_id", "product_id"])
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention and revenue of customers, by the month of their first order."""
+    return customers.cohort_retention(reading(spark, data_dir)[SALES.silver])
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sold product in class A, B or C by its part in the revenue."""
+    return products.abc_classes(reading(spark, data_dir)[SALES.silver])
+
+
+def revenue_by_category_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue of the merged sales, each under the category in force at its time."""
+    columns = ["product_id", "order_month", "order_amount", "created_at", "load_ts"]
+    sales = preview_merge(reading(spark, data_dir), SALES, columns)
+    return products.revenue_by_category_as_sold(sales, category_price_history(spark, data_dir))

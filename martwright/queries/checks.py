@@ -9,7 +9,7 @@ from martwright.functions.arithmetic import MONEY, percent
 from martwright.models.catalog import WEIGHTED
 from martwright.models.silver import typed
 from martwright.operators.joins import lookup_join, union_all, union_labelled
-from martwright.plans.deliveries import delivered
+from martwright.plans.deliveries import cleaned_deliveries
 from martwright.quality import checks, comparisons, group_sums
 from martwright.queries.context import FIRST_LOAD, reading
 from martwright.sources.feeds import (
@@ -127,24 +127,25 @@ def check_grain_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order keys that the first load and the deliveries bring more than once."""
     catalog = reading(spark, data_dir)
-    versions = union_all([catalog[SALES.silver], catalog.cleaner(SALES)(delivered(catalog, SALES))])
+    versions = union_all([catalog[SALES.silver], cleaned_deliveries(catalog, SALES)])
     return checks.check_duplicate_keys(versions, "order_sk", "order_id")
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered sales for which no product key is found in the product table."""
     catalog = reading(spark, data_dir)
-    sales = catalog.cleaner(SALES)(delivered(catalog, SALES))
-    keys = catalog[PRODUCTS.silver].select("product_sk", F.col("product_sk").alias("found_sk"))
-    return checks.check_null_keys(lookup_join(sales, keys.distinct(), "product_sk"), "found_sk")
+    sales = cleaned_deliveries(catalog, SALES).withColumnRenamed("product_sk", "wanted_sk")
+    keys = catalog[PRODUCTS.silver].selectExpr("product_sk AS wanted_sk", "product_sk").distinct()
+    return checks.check_null_keys(lookup_join(sales, keys, "wanted_sk"), "product_sk")
 
 
 def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold products and buying customers that their masters lack; a customer is required."""
     catalog = reading(spark, data_dir)
+    sales = catalog[SALES.silver]
     orphans = {
         master.id_field: comparisons.check_orphan_keys(
-            catalog[SALES.silver], master.id_field, catalog[master.silver], master.id_field, optional
+            sales, master.id_field, catalog[master.silver], master.id_field, optional
         )
         for master, optional in ((PRODUCTS, True), (CUSTOMERS, False))
     }
@@ -213,5 +214,11 @@ def check_group_sum_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category names that disagree with the usual name of their category id."""
+    categories = reading(spark, data_dir)[CATEGORIES.silver]
+    return checks.check_dependency(categories, "category_name", "category_id")
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading(spark, data_dir)[SALES.silver]

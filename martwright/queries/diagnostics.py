@@ -6,11 +6,12 @@ from pyspark.sql.types import DateType
 
 from martwright.models.catalog import WEIGHTED
 from martwright.models.silver import typed
-from martwright.operators.joins import union_labelled
+from martwright.operators.joins import union_all, union_labelled
+from martwright.operators.merge import rows_after_watermark
 from martwright.operators.transforms import cast_lenient, with_safe_ratio, with_surrogate_key
 from martwright.plans.checked import quarantine_sales, quarantined_sales_table
-from martwright.plans.deliveries import preview_merge
-from martwright.quality import diagnostics, profile
+from martwright.plans.deliveries import cleaned_deliveries, preview_merge
+from martwright.quality import arrivals, diagnostics, profile
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES
 
@@ -77,7 +78,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recategorised_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that the deliveries leave in several categories, and their double-counted revenue."""
+    """Products that deliveries leave in several categories, and their double-counted revenue."""
     catalog = reading(spark, data_dir)
     return diagnostics.recategorised_products(
         preview_merge(catalog, SALES, ["product_sk", "order_amount"]),
@@ -106,3 +107,33 @@ def orders_outside_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order amounts that are implausible for their product."""
     return diagnostics.amount_outliers(reading(spark, data_dir)[SALES.silver])
+
+
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of known orders each sales delivery changes, and how often."""
+    catalog = reading(spark, data_dir)
+    stored = catalog[SALES.silver]
+    pending = rows_after_watermark(cleaned_deliveries(catalog, SALES), stored, "load_ts")
+    fields = [name for name in SALES.fields if name != SALES.id_field]
+    return arrivals.changed_columns(stored, pending, SALES.key, fields)
+
+
+def early_arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that were delivered before their customer or their product."""
+    catalog = reading(spark, data_dir)
+    sales = cleaned_deliveries(catalog, SALES)
+    early = {
+        master.id_field: arrivals.early_sales(
+            sales, union_all([catalog[master.silver], cleaned_deliveries(catalog, master)]), master
+        )
+        for master in (CUSTOMERS, PRODUCTS)
+    }
+    return union_labelled("column_name", early)
+
+
+def delivery_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much payment methods, quantities and discounts of each delivery differ from before."""
+    catalog = reading(spark, data_dir)
+    columns = ("payment_method", "order_quantity", "discount_applied")
+    deliveries = cleaned_deliveries(catalog, SALES)
+    return arrivals.distribution_shift(catalog[SALES.silver], deliveries, columns)

@@ -48,11 +48,17 @@ def _timestamp(text: str) -> str:
     return f"if(trim({text}, ' ') LIKE '0000%', NULL, {_read(text, _MOMENT, 'TIMESTAMP')})"
 
 
+def _key(*texts: str) -> str:
+    fields = ", ".join(f"coalesce({text}, 'NULL')" for text in texts)
+    return f"md5(concat_ws('||', {fields}))"
+
+
 def _ratio(numerator: str, denominator: str, digits: str, places: str) -> str:
     """DuckDB divides decimals in floating point, so this divides whole cents."""
-    top, bottom = (f"(({value})::DECIMAL(38, 2) * 100)::HUGEINT" for value in (numerator, denominator))
-    steps = f"(2 * abs({top}) * {10 ** int(places)} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
-    step = f"{10 ** -int(places):.{places}f}"
+    top, bottom = map("(({})::DECIMAL(38, 2) * 100)::HUGEINT".format, (numerator, denominator))
+    scale = 10 ** int(places)
+    steps = f"(2 * abs({top}) * {scale} + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
+    step = f"{1 / scale:.{places}f}"
     signed = f"(sign({top}) * sign({bottom}) * ({steps}))::DECIMAL(38, 0)"
     return f"({signed} * {step})::DECIMAL({digits}, {places})"
 
@@ -69,7 +75,7 @@ def _counting(check: str, violations: str) -> Callable[..., str]:
 _SHORTHANDS: dict[str, Callable[..., str]] = {
     "trim": lambda text: f"trim({text}, ' ')",
     "lower": lambda text: f"lower(trim({text}, ' '))",
-    "key": lambda *texts: "md5(" + " || '||' || ".join(f"coalesce({t}, 'NULL')" for t in texts) + ")",
+    "key": _key,
     "date": lambda text: f"{_timestamp(text)}::DATE",
     "timestamp": _timestamp,
     "decimal": lambda text, digits, places: _read(text, _NUMBER, f"DECIMAL({digits}, {places})"),

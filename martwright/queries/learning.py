@@ -58,4 +58,4 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, ranked by how unusual it is for its product and its customer."""
     catalog = reading(spark, data_dir)
-    return anomalies.order_anomaly_scores(*(catalog[feed.silver] for feed in FEEDS))
+    return anomalies.order_anomaly_scores(*catalog.several(*(feed.silver for feed in FEEDS)))

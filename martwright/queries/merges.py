@@ -14,6 +14,7 @@ from martwright.operators.transforms import cast_lenient
 from martwright.plans.deliveries import (
     BY_MONTH,
     audit_merge,
+    cleaned_deliveries,
     delivered,
     merge_deliveries,
     monthly_revenue_table,
@@ -59,8 +60,9 @@ def merge_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales merged across a schema change: later deliveries widen the table by the channel."""
     catalog = storing(spark, data_dir)
     has_channel = F.col("load_ts") >= utc_timestamp(CHANNEL_INTRODUCED)
-    merge_deliveries(catalog, SALES, delivered(catalog, SALES).where(~has_channel))
-    merge_deliveries(catalog, SALES, delivered(catalog, SALES, ["sales_channel"]).where(has_channel))
+    deliveries = delivered(catalog, SALES, new_fields=["sales_channel"])
+    merge_deliveries(catalog, SALES, deliveries.where(~has_channel).drop("sales_channel"))
+    merge_deliveries(catalog, SALES, deliveries.where(has_channel))
     return catalog[SALES.silver].select(*ORDER_COLUMNS, "load_ts", "sales_channel")
 
 
@@ -108,13 +110,20 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status and email that each customer has had, and from when to when."""
+    return _history(spark, data_dir, CUSTOMERS, "status", "customer_email")
+
+
+def category_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category and pair of prices that each product has had, and from when to when."""
+    return _history(spark, data_dir, CATEGORIES, "category_name", "cost_price", "retail_price")
+
+
+def _history(spark: SparkSession, data_dir: str, feed: Feed, *tracked: str) -> DataFrame:
     catalog = storing(spark, data_dir)
-    history = catalog.warehouse.table("silver", "customer_history")
-    tracked = ("status", "customer_email")
-    deliveries = catalog.cleaner(CUSTOMERS)(delivered(catalog, CUSTOMERS))
-    for rows in (catalog[CUSTOMERS.silver], deliveries):
-        extend_history(history, rows, "customer_id", tracked)
-    return read_versions(history.read(), "customer_id", tracked)
+    history = catalog.warehouse.table("silver", f"{feed.file_kind}_history")
+    for rows in (catalog[feed.silver], cleaned_deliveries(catalog, feed)):
+        extend_history(history, rows, feed.id_field, tracked)
+    return read_versions(history.read(), feed.id_field, tracked)
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed, mark: str = "load_ts") -> DataFrame:

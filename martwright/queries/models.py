@@ -5,7 +5,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.models.catalog import ENRICHED, Catalog
+from martwright.models import marts
+from martwright.models.catalog import WEIGHTED, Catalog
 from martwright.plans.build import build_models, control_totals, select_models
 from martwright.queries.context import AT_FIRST_LOAD, FIRST_LOAD, reading, storing
 
@@ -16,6 +17,21 @@ def bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("bronze_sales")
 
 
+def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of raw customers with their load time."""
+    return _published(spark, data_dir, "bronze_customers")
+
+
+def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of raw products with their load time."""
+    return _published(spark, data_dir, "bronze_products")
+
+
+def bronze_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The view of raw category, price and stock data with their load time."""
+    return _published(spark, data_dir, "bronze_product_category")
+
+
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales, stored by month and clustered by day and customer."""
     return _built(spark, data_dir, "silver_sales")
@@ -38,8 +54,7 @@ def silver_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide view of sales with their master data, and read it by its name."""
-    build_models(reading(spark, data_dir), [ENRICHED])
-    return spark.table(ENRICHED)
+    return _published(spark, data_dir, "sales_enriched")
 
 
 def revenue_by_category_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +87,12 @@ def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(spark, data_dir, "seasonal_patterns")
 
 
+def seasonal_patterns_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal patterns in which every month shows its quarter's growth over the one before."""
+    catalog = reading(spark, data_dir)
+    return marts.seasonal_patterns(catalog[WEIGHTED], catalog.settings, qoq="quarter")
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of revenue per day of the default reporting year."""
     return _built(spark, data_dir, "daily_revenue")
@@ -99,6 +120,11 @@ def build_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(catalog)
 
 
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    build_models(reading(spark, data_dir), [name])
+    return spark.table(name)
+
+
 def _built(spark: SparkSession, data_dir: str, name: str, with_upstream: bool = False) -> DataFrame:
     catalog = storing(spark, data_dir)
     build_models(catalog, select_models([name], with_upstream))

@@ -19,7 +19,7 @@ LINE_SCHEMA = "file_name string, file_kind string, line_no bigint, line_text str
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _PADDING = r"[ \t]*+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_BARE = rf'(?!")(?:{_PADDING}[^, \t]++)*+'
+_BARE = r'(?!")[^,]*+'
 _FIELD = f"{_PADDING}({_QUOTED}|{_BARE}){_PADDING}"
 
 # sales_fact.csv and sales_fact_000001.csv.gz are both of the kind sales_fact.
@@ -71,8 +71,7 @@ def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
     accepted = lines.where(
         (F.col("file_kind") == feed.file_kind) & ~_is_skipped() & _has_fields(len(feed.fields))
     )
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"{_FIELD},"), 1)
-    return accepted.withColumn("fields", F.transform(fields, _unquote)).select(
+    return accepted.withColumn("fields", _fields(F.col("line_text"))).select(
         "file_name",
         "line_no",
         *(F.get("fields", position).alias(name) for position, name in enumerate(feed.fields)),
@@ -120,6 +119,12 @@ def _outcome() -> Column:
     return outcome.otherwise("rejected")
 
 
+def _fields(line: Column) -> Column:
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_FIELD},"), 1)
+    pieces = F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
+    return F.transform(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t"))), _unquote)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -147,3 +147,4 @@ CATEGORIES = Feed(
 
 MASTER_FEEDS = (CUSTOMERS, PRODUCTS, CATEGORIES)
 FEEDS = (SALES, *MASTER_FEEDS)
+FEED_OF_SILVER = {feed.silver: feed for feed in FEEDS}

@@ -65,7 +65,10 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 
 def write_clustered(df: DataFrame, path: str, layout: Layout, is_grouped: bool = False) -> None:
-    """Write ``df`` to a new folder as ``layout`` says; ``is_grouped`` if it was shuffled for that."""
+    """Write ``df`` to a new folder as ``layout`` says.
+
+    With ``is_grouped``, the rows have been through :meth:`Layout.group` and are only sorted.
+    """
     if layout.keys:
         df = (df if is_grouped else layout.group(df)).sortWithinPartitions(*layout.keys)
     df.write.parquet(path, partitionBy=layout.partition_by)
@@ -89,6 +92,10 @@ class Table:
     def exists(self) -> bool:
         return bool((self.folder / "listings").names())
 
+    def version(self) -> int:
+        """How often the table has been written to."""
+        return self._listing().number
+
     def notes(self) -> dict:
         """What the last writer recorded about its progress."""
         return self._listing().notes

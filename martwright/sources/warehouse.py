@@ -33,8 +33,8 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All stored tables, for reading and housekeeping."""
-        layers = self.root.names()
-        found = (self.table(layer, name) for layer in layers for name in (self.root / layer).names())
+        layers = (self.root / layer for layer in self.root.names())
+        found = (Table(layer / name) for layer in layers for name in layer.names())
         return [table for table in found if table.exists()]
 
     def checkpoint(self, stream_name: str) -> str:

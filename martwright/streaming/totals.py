@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from martwright.functions.arithmetic import MONEY, TOTAL, or_zero, ratio
 from martwright.models.catalog import Catalog
 from martwright.models.marts import value_tier
-from martwright.operators.incremental import merge_into, merge_versions
+from martwright.operators.incremental import LiveTable
 from martwright.operators.joins import union_all, union_labelled
-from martwright.operators.merge import newer_versions, rows_with_keys
+from martwright.operators.merge import rows_with_keys
 from martwright.plans.deliveries import BY_MONTH
 from martwright.quality.row_rules import delivery_faults
 from martwright.settings import Settings
 from martwright.sources.feeds import CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES, Feed
-from martwright.sources.scratch import materialized
 from martwright.sources.tables import Table
 from martwright.streaming.sinks import fold_batch, for_each_batch, no_rows
 
@@ -54,7 +53,7 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
     The spend of ids that have no customer yet is kept too, and shows once the customer arrives.
     """
     orders = catalog.warehouse.table("state", "order_spend", BY_MONTH)
-    accounts = catalog.warehouse.table("state", "account_status")
+    accounts = LiveTable(catalog.warehouse.table("state", "account_status"), CUSTOMERS.key)
     tiers = catalog.warehouse.table("gold", "live_customer_segments")
 
     def versions(batch: DataFrame, feed: Feed, columns: tuple[str, ...]) -> DataFrame:
@@ -63,7 +62,7 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = versions(batch, CUSTOMERS, _STATUS_LEDGER)
-        merge_versions(accounts, changed, CUSTOMERS.key, DELIVERY_ORDER)
+        accounts.merge_versions(changed, DELIVERY_ORDER)
         changed_ids = changed.select("customer_id").distinct()
         statuses = rows_with_keys(accounts.read(), changed_ids, "customer_id")
 
@@ -75,7 +74,7 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
         _post(orders, versions(batch, SALES, _SPEND_LEDGER), book)
 
     orders.create_if_missing(lambda: catalog[SALES.silver].select(*_SPEND_LEDGER))
-    accounts.create_if_missing(lambda: catalog[CUSTOMERS.silver].select(*_STATUS_LEDGER))
+    accounts.base.create_if_missing(lambda: catalog[CUSTOMERS.silver].select(*_STATUS_LEDGER))
     tiers.create_if_missing(
         lambda: _sum_tiers(catalog.settings, _signed(orders.read()), accounts.read())
     )
@@ -108,11 +107,11 @@ def _post(ledger: Table, arrivals: DataFrame, book: Callable[[DataFrame], None])
 
     In this order a batch that is replayed after a stop yields the same entries again, or none.
     """
-    stored = ledger.read() if ledger.exists() else arrivals.limit(0)
-    with materialized(newer_versions(stored, arrivals, SALES.key, DELIVERY_ORDER)) as winners:
-        replaced = rows_with_keys(stored, winners, SALES.key)
-        book(union_all([_signed(winners), _signed(replaced, -1)]))
-        merge_into(ledger, winners, SALES.key)
+
+    def book_changes(entering: DataFrame, leaving: DataFrame) -> None:
+        book(union_all([_signed(entering), _signed(leaving, -1)]))
+
+    LiveTable(ledger, SALES.key).merge_versions(arrivals, DELIVERY_ORDER, book_changes)
 
 
 def _signed(rows: DataFrame, sign: int = 1) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from martwright.session import create_session
+from martwright.sources.literal import literal_frame
 from martwright.sources.warehouse import Warehouse
 from tests.made_up import awkward_tables, write_tables
 
@@ -40,6 +41,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a small DataFrame from a schema and rows."""
+    return lambda schema, *rows: literal_frame(spark, rows, schema)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse.at(spark, str(tmp_path / "warehouse"))

@@ -37,7 +37,7 @@ _ODD_NUMBERS = (
     "0|-0.00|0.004|0.005|-0.005|-4.99|.3|3.|+7|1.2E2|1e-2|2.5|-2.5| 12 |9,99|$9.99|15%|two|NaN|0x10"
     "|99999999999999999999|123456789012.34|1_000|\t5|"
 ).split("|")
-_ODD_TEXTS = ("", " ", "NULL", "N/A", "unknown", "-", "Äpfel, \"groß\"", "名前 ✨", "\tx", "a\\b", "\xa0")
+_ODD_TEXTS = '| |NULL|N/A|unknown|-|Äpfel, "groß"|名前 ✨|\tx|a\\b|\xa0'.split("|")
 _ODD_LINES = ("", " \t", ",", '"open,1,2', '"a"b,1,2', 'a"b,"c""d" ,\t""', "a;b;c", '""",1,2')
 
 
@@ -81,10 +81,8 @@ def awkward_tables(seed):
         size = 600 if feed is SALES else 40
         tables[feed.raw] = _rows(rng, feed.fields, size)
         arrivals = _rows(rng, [*feed.fields, "sales_channel"], size)
-        tables[feed.deliveries] = [
-            _delivered(rng, row, number)
-            for row, number in zip(arrivals, rng.sample(range(-50, 5000), len(arrivals)), strict=True)
-        ]
+        numbered = zip(arrivals, rng.sample(range(-50, 5000), len(arrivals)), strict=True)
+        tables[feed.deliveries] = [_delivered(rng, row, number) for row, number in numbered]
         for file in range(4):
             texts = [_csv_line(rng, row) for row in _rows(rng, feed.fields, size * file // 8)]
             _stage(tables, f"{feed.file_kind}_{file}.csv", feed.file_kind, texts)
@@ -129,7 +127,8 @@ def _choices(rng, field):
     match field:
         case "order_id" | "customer_id" | "product_id":
             name = f"{field[0].upper()}{rng.randrange(700 if field == 'order_id' else 30)}"
-            return name, (f" {name}", f"{name}  ", f" {name}", f"{name}\t", name.lower(), "NULL", "")
+            padded = (f" {name}", f"{name}  ", f" {name}", f"{name}\t")
+            return name, (*padded, name.lower(), "NULL", "")
         case "category_id" | "product_category_id":
             return f"CAT-{rng.randrange(3)}", (" CAT-1", "NULL")
         case "order_date" | "start_date" | "end_date" | "launch_date" | "last_updated":

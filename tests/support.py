@@ -1,16 +1,20 @@
-"""Comparing results as bags of rows, and finding the ready-made runs."""
+"""Comparing results as bags of rows, interrupting jobs, and finding the ready-made runs."""
 
 import importlib
 import inspect
 import pkgutil
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 
 import martwright.queries
 from martwright.queries import context
+from martwright.sources.folders import Folder
 
 
 def ready_made_runs():
@@ -71,5 +75,31 @@ def configured(spark, options):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table_name, write=1):
+    """Expect the block to be killed just before it publishes its ``write``-th change to a table."""
+    publish, writes = Folder.publish_text, count(1)
+
+    def publish_or_stop(folder, name, text):
+        if f"/{table_name}/" in folder.path and next(writes) == write:
+            raise Stopped(f"stopped at {table_name}")
+        publish(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped at"):
+            yield
+
+
+def executed_plan(df):
+    """The physical plan of ``df`` as it ended up being run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _arrow_bag(table):
     return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
