@@ -4,23 +4,47 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 from martwright.models.catalog import MODELS, Catalog
+from martwright.plans import training
 from martwright.plans.build import build_models, control_totals, select_models
 from martwright.plans.checked import build_with_checks, checks_on, run_checks
 from martwright.plans.deliveries import scheduled_build
-from martwright.plans.files import build_from_files
+from martwright.plans.files import build_from_files, read_new_lines
+from martwright.quality.declare import suite_from_toml
 from martwright.quality.standard_suite import standard_suite
-from martwright.quality.suite import Report
+from martwright.quality.suite import Check, Report
+from martwright.queries.index import ready_made_runs
 from martwright.session import create_session
 from martwright.settings import Settings
-from martwright.sources.csv import read_lines
-from martwright.sources.feeds import FEEDS
+from martwright.sources.feeds import CUSTOMERS, SALES
+from martwright.sources.tables import publish_view
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.ingest import ingest_sales_files
-from martwright.streaming.landing import text_stream
-
-Command = Callable[[Catalog, argparse.Namespace], int]
+from martwright.streaming import ingest, totals
+from martwright.streaming.landing import parquet_stream, text_stream
+
+Options = argparse.Namespace
+Command = Callable[[Catalog, Options], int]
+
+OK, CHECKS_FAILED, REFUSED = 0, 1, 2
+
+# Each streaming job, and the feeds whose deliveries it reads.
+_STREAMS = {
+    "merge-sales": (ingest.merge_sales_stream, [SALES]),
+    "drop-resends": (ingest.drop_resent_sales, [SALES]),
+    "flagged-orders": (ingest.queue_flagged_orders, [SALES]),
+    "daily-revenue": (totals.track_daily_revenue, [SALES]),
+    "customer-segments": (totals.track_customer_segments, [SALES, CUSTOMERS]),
+    "quality": (totals.monitor_quality, [SALES]),
+}
+_TRAININGS = {
+    "segments": training.train_segments,
+    "cancellation": training.train_cancellation,
+    "categories": training.train_categories,
+}
 
 
 def number(text: str) -> Decimal:
@@ -49,67 +73,105 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = {name: value for name, value in vars(options).items() if name in _SETTING_TYPES}
     try:
         settings = Settings(**given)
-        if "select" in options:
-            options.select = select_models(options.select, options.with_upstream)
-    except ValueError as error:
-        parser.error(str(error))
-    spark = create_session(options.local_cores)
-    catalog = Catalog(spark, options.data, Warehouse.at(spark, options.warehouse), settings)
-    return options.command(catalog, options)
+        spark = create_session(options.local_cores)
+        warehouse = Warehouse.at(spark, options.warehouse) if "warehouse" in options else None
+        return options.command(Catalog(spark, options.data, warehouse, settings), options)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(REFUSED, f"{parser.prog}: {error}\n")
 
 
-def _run(catalog: Catalog, options: argparse.Namespace) -> int:
+def _run(catalog: Catalog, options: Options) -> int:
     """Build all models, or the selected ones, without checking them."""
-    build_models(catalog, options.select, options.full_refresh)
-    print("built", ", ".join(options.select))
-    return 0
+    names = select_models(options.select, options.with_upstream)
+    build_models(catalog, names, options.full_refresh)
+    print("built", ", ".join(names))
+    return OK
 
 
-def _build(catalog: Catalog, options: argparse.Namespace) -> int:
+def _build(catalog: Catalog, options: Options) -> int:
     """Build and check stage by stage, skipping what is downstream of a failed table."""
-    outcome = build_with_checks(catalog, None, options.tolerated_pct, options.full_refresh)
+    suite = _suite(catalog, options)
+    outcome = build_with_checks(catalog, suite, options.tolerated_pct, options.full_refresh)
     outcome.to_frame(catalog.spark).show(len(outcome.tables), truncate=False)
-    return 0 if outcome.passed else 1
+    return OK if outcome.passed else CHECKS_FAILED
 
 
-def _check(catalog: Catalog, options: argparse.Namespace) -> int:
-    """Run the standard checks on all tables, or on the named ones."""
-    suite = checks_on(standard_suite(catalog.settings.as_of), options.tables)
-    return _summarize(run_checks(catalog, suite))
+def _check(catalog: Catalog, options: Options) -> int:
+    """Run the checks on all tables, or on the named ones."""
+    suite = _suite(catalog, options)
+    chosen = checks_on(suite, options.tables) if options.tables else suite
+    if unchecked := set(options.tables) - {check.table for check in chosen}:
+        raise ValueError(f"no checks are declared on {', '.join(sorted(unchecked))}")
+    return _summarize(run_checks(catalog, chosen))
 
 
-def _update(catalog: Catalog, _options: argparse.Namespace) -> int:
+def _update(catalog: Catalog, options: Options) -> int:
     """Merge new deliveries into silver, replace the marts and run the checks."""
-    return _summarize(scheduled_build(catalog))
+    return _summarize(scheduled_build(catalog, _suite(catalog, options)))
 
 
-def _load(catalog: Catalog, options: argparse.Namespace) -> int:
+def _load(catalog: Catalog, options: Options) -> int:
     """Load new CSV files into the raw layer and rebuild all models from it."""
-    lines = read_lines(catalog.spark, options.files)
+    lines = read_new_lines(options.files, catalog.warehouse)
     built = build_from_files(lines, catalog.warehouse, catalog.settings)
-    control_totals(built).show(truncate=False)
-    return 0
+    return _print(control_totals(built), options)
 
 
-def _ingest(catalog: Catalog, options: argparse.Namespace) -> int:
+def _ingest(catalog: Catalog, options: Options) -> int:
     """Merge the sales CSV files that have arrived since the last time."""
-    sales = ingest_sales_files(text_stream(catalog.spark, options.files), catalog)
-    print(f"{sales.count()} orders are stored")
-    return 0
+    files = text_stream(catalog.spark, options.files)
+    return _print(ingest.ingest_sales_files(files, catalog), options)
+
+
+def _stream(catalog: Catalog, options: Options) -> int:
+    """Run a streaming job over the delivery files that have arrived since the last time."""
+    job, feeds = _STREAMS[options.job]
+    streams = (
+        parquet_stream(catalog.spark, f"{options.landing}/{feed.deliveries}", feed.delivery_schema)
+        for feed in feeds
+    )
+    return _print(job(*streams, catalog), options)
+
+
+def _train(catalog: Catalog, options: Options) -> int:
+    """Learn a model from silver and store it."""
+    return _print(_TRAININGS[options.model](catalog), options)
+
 
+def _show(catalog: Catalog, options: Options) -> int:
+    """Print a model, a mart in its reading order."""
+    return _print(catalog.report(options.model), options)
 
-def _show(catalog: Catalog, options: argparse.Namespace) -> int:
-    """Print the first rows of a model, a mart in its reading order."""
-    catalog.report(options.model).show(options.rows)
-    return 0
 
+def _sql(catalog: Catalog, options: Options) -> int:
+    """Print the result of a SQL query over the models."""
+    for name, rows in zip(MODELS, catalog.several(*MODELS), strict=True):
+        publish_view(rows, name)
+    return _print(catalog.spark.sql(options.statement), options)
 
-def _superseded(catalog: Catalog, _options: argparse.Namespace) -> int:
+
+def _query(catalog: Catalog, options: Options) -> int:
+    """Print the result of a ready-made run over the source tables. Nothing is kept."""
+    return _print(ready_made_runs()[options.name](catalog.spark, options.data), options)
+
+
+def _superseded(catalog: Catalog, _options: Options) -> int:
     """List the folders that no stored table uses any more. Nothing is removed."""
     for table in catalog.warehouse.tables():
         for path in table.superseded_paths():
             print(path)
-    return 0
+    return OK
+
+
+def _suite(catalog: Catalog, options: Options) -> list[Check]:
+    if options.suite:
+        return suite_from_toml(options.suite.read_text())
+    return standard_suite(catalog.settings.as_of)
+
+
+def _print(rows: DataFrame, options: Options) -> int:
+    rows.show(options.rows, truncate=40)
+    return OK
 
 
 def _summarize(report: Report) -> int:
@@ -118,41 +180,52 @@ def _summarize(report: Report) -> int:
         outcome = f"could not run: {result.error}" if result.error else f"{result.violations} found"
         print(f"FAILED {check.name} on {check.table}.{check.column}: {outcome}")
     print(f"{len(report.results) - len(report.failures)} of {len(report.results)} checks passed")
-    return 0 if report.passed else 1
+    return OK if report.passed else CHECKS_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", required=True, help="folder of the stored tables")
-    common.add_argument("--data", help="folder of the source tables; by default the raw layer")
-    common.add_argument("--local-cores", type=int, help="run on this machine")
-    settings = common.add_argument_group("settings")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local-cores", type=int, help="run on this machine")
+    session.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
+    stored = argparse.ArgumentParser(add_help=False, parents=[session])
+    stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    stored.add_argument("--data", help="folder of the source tables; by default the raw layer")
+    settings = stored.add_argument_group("settings")
     for name, read in _SETTING_TYPES.items():
         settings.add_argument(f"--{name.replace('_', '-')}", type=read, default=argparse.SUPPRESS)
 
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=[common], help=command.__doc__)
+    def add(command: Command, parent: argparse.ArgumentParser = stored) -> argparse.ArgumentParser:
+        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        subparser = commands.add_parser(name, parents=[parent], help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         return subparser
 
-    run, build = add("run", _run), add("build", _build)
+    run, build, check, update = add(_run), add(_build), add(_check), add(_update)
     run.add_argument("--select", nargs="+", default=list(MODELS), help="models or layers")
     run.add_argument("--with-upstream", action="store_true", help="also build what they read")
     build.add_argument("--tolerated-pct", type=number, default=0, help="of a table's rows")
+    check.add_argument("--tables", nargs="+", default=[], metavar="TABLE")
     for subparser in (run, build):
         subparser.add_argument("--full-refresh", action="store_true", help="discard stored silver")
-    tables = [*(feed.raw for feed in FEEDS), *MODELS]
-    add("check", _check).add_argument(
-        "--tables", nargs="+", choices=tables, default=tables, metavar="TABLE"
-    )
-    add("update", _update)
-    for subparser in (add("load", _load), add("ingest", _ingest)):
+    for subparser in (build, check, update):
+        subparser.add_argument("--suite", type=Path, help="TOML checks to run instead")
+    for subparser in (add(_load), add(_ingest)):
         subparser.add_argument("--files", required=True, help="folder of uploaded CSV files")
-    show = add("show", _show)
-    show.add_argument("model", choices=list(MODELS), metavar="MODEL")
-    show.add_argument("--rows", type=int, default=20)
-    add("superseded", _superseded)
+
+    stream = add(_stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--landing", required=True, help="has a folder for each delivery table")
+    add(_train).add_argument("model", choices=_TRAININGS)
+    add(_show).add_argument("model", choices=MODELS, metavar="MODEL")
+    add(_sql).add_argument("statement")
+    add(_superseded)
+
+    query, runs = add(_query, session), ready_made_runs()
+    query.add_argument("name", choices=runs, metavar="NAME", help="one of the runs below")
+    query.add_argument("--data", required=True, help="folder of the source tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in runs.items())
     return parser

@@ -22,6 +22,7 @@ from martwright.sources.feeds import (
     SALES,
     Feed,
 )
+from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialized
 from martwright.sources.tables import UNORDERED, Layout, Table
 from martwright.sources.warehouse import Warehouse
@@ -61,8 +62,10 @@ def _table(layer: str, compute: Callable[..., DataFrame], layout: Layout, *input
     return Model(compute.__name__, layer, compute, inputs, layout)
 
 
-def _enrich(*tables_and_settings: DataFrame | Settings) -> DataFrame:
-    return enriched.sales_enriched(*tables_and_settings[:-1])
+def _enrich(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame, _: Settings
+) -> DataFrame:
+    return enriched.sales_enriched(sales, customers, products, categories)
 
 
 SALES_LAYOUT = Layout(("order_date", "customer_id"), partition_by="order_month")
@@ -176,7 +179,8 @@ class Catalog:
     @contextmanager
     def sharing(self, name: str) -> Iterator[None]:
         """Compute a relation once for everything that reads it within the block."""
-        with materialized(self[name]) as self._relations[name]:
+        with materialized(self[name]) as shared:
+            self._relations[name] = shared
             try:
                 yield
             finally:
@@ -188,9 +192,13 @@ class Catalog:
         if name in MODELS:
             is_stored = self.warehouse and MODELS[name].layout and self.table(name).exists()
             return self._read_stored(name) if is_stored else self.compute(name)
-        if self.data_dir:
-            return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
-        return self._read_stored(name)
+        return self._read_source(name) if self.data_dir else self._read_stored(name)
+
+    def _read_source(self, name: str) -> DataFrame:
+        source = Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
+        if not source.exists():
+            raise FileNotFoundError(f"there is no source table at {source.path}")
+        return self.spark.read.parquet(source.path)
 
     def _read_stored(self, name: str) -> DataFrame:
         table, feed = self.table(name), FEED_OF_SILVER.get(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join
 from martwright.operators.weights import WEIGHT
-from martwright.sources.sizes import fits_broadcast
+from martwright.sources.sizes import fits_broadcast, measured
 
 UNKNOWN_CATEGORY = "Unknown"
 
@@ -122,4 +122,4 @@ def _row_counts(master: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def _repeated_keys(master: DataFrame, name: str, key: str) -> DataFrame:
-    return _row_counts(master, name, key).where(F.col(name) > 1)
+    return measured(_row_counts(master, name, key).where(F.col(name) > 1))

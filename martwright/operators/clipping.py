@@ -57,6 +57,7 @@ def sigma_outliers(
 def _all_cuts(histogram: DataFrame, deviations: int, max_values_in_task: int) -> DataFrame:
     """For each group that loses rows, the range that survives each pass, in order."""
     clip_to_end, clip_once = _clipping_functions(deviations)
+    in_order = F.sort_array(F.collect_list(F.struct("units", "rows")))
     steps: list[DataFrame] = []
     while True:
         histogram = materialize(histogram)
@@ -66,7 +67,9 @@ def _all_cuts(histogram: DataFrame, deviations: int, max_values_in_task: int) ->
         steps.append(
             lookup_join(histogram, large, "group", "left_anti")
             .groupBy("group")
-            .agg(F.sort_array(F.collect_list(F.struct("units", "rows"))).alias("values"))
+            .agg(in_order.alias("values"), F.sum("rows").alias("size"))
+            # In a smaller group, no value can be that far from the mean.
+            .where(F.col("size") > deviations**2 + 1)
             .select("group", step, clip_to_end("values.units", "values.rows").alias("cuts"))
         )
         if large.isEmpty():
@@ -83,8 +86,8 @@ def _all_cuts(histogram: DataFrame, deviations: int, max_values_in_task: int) ->
             .where("units BETWEEN cut.low AND cut.high")
             .drop("cut")
         )
-    in_order = F.sort_array(F.collect_list(F.struct("step", "cuts")))["cuts"]
-    cuts = union_all(steps).groupBy("group").agg(F.flatten(in_order).alias("cuts"))
+    by_step = F.sort_array(F.collect_list(F.struct("step", "cuts")))["cuts"]
+    cuts = union_all(steps).groupBy("group").agg(F.flatten(by_step).alias("cuts"))
     return materialize(cuts.where(F.size("cuts") > 0))
 
 

@@ -1,7 +1,7 @@
 """Keeping stored tables current while rewriting as little of them as possible."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -138,7 +138,8 @@ class LiveTable:
 
     @property
     def _recent(self) -> Table:
-        return Table(self.base.folder / "recent", Layout(self.base.layout.cluster_by))
+        folder = replace(self.base.folder, path=f"{self.base.folder.path}_recent")
+        return Table(folder, Layout(self.base.layout.cluster_by))
 
     def _recent_rows(self) -> DataFrame | None:
         # A write to the base either includes these rows or is a rebuild; both make them obsolete.

@@ -4,7 +4,7 @@ A delivery is all rows with one ``load_ts``. Since the newest version of a key r
 others, a backlog of deliveries is merged in one pass, with the same result as one at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from martwright.functions.arithmetic import TOTAL, or_zero
 from martwright.functions.keys import surrogate_key
 from martwright.models.catalog import BRONZE, ENRICHED, GOLD, Catalog
 from martwright.models.marts import order_count, revenue
+from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
 from martwright.operators.merge import high_water_mark, rows_after_watermark, upsert
 from martwright.plans.build import build_models, store_first_load
 from martwright.plans.checked import run_checks
-from martwright.quality.suite import Report
+from martwright.quality.suite import Check, Report
 from martwright.session import in_parallel
 from martwright.sources.feeds import DELIVERY_ORDER, FEEDS, Feed
 from martwright.sources.tables import Layout, Table
@@ -57,18 +58,21 @@ def merge_deliveries(
     catalog.refresh([feed.silver])
 
 
-def scheduled_build(catalog: Catalog) -> Report:
+def scheduled_build(catalog: Catalog, suite: Iterable[Check] | None = None) -> Report:
     """The recurring job: bring silver up to date, replace the marts and run the checks.
 
     Each silver table is its own record of progress, so the same call serves the first run, later
     runs, and a run after a stop between two tables.
     """
+    is_loaded = all(catalog.table(feed.silver).exists() for feed in FEEDS)
+    if not is_loaded and catalog.settings.raw_loaded_at is None:
+        raise ValueError("a first run needs raw_loaded_at, or it would skip all past deliveries")
     build_models(catalog, [model.name for model in BRONZE])
     in_parallel(
         catalog.spark, lambda feed: merge_deliveries(catalog, feed, delivered(catalog, feed)), FEEDS
     )
     build_models(catalog, [ENRICHED, *(model.name for model in GOLD)])
-    return run_checks(catalog)
+    return run_checks(catalog, suite)
 
 
 def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataFrame:
@@ -106,6 +110,15 @@ def audit_merge(catalog: Catalog, feed: Feed) -> DataFrame:
     )
 
 
+def track_history(catalog: Catalog, feed: Feed, tracked: Sequence[str]) -> DataFrame:
+    """Extend a feed's stored history of ``tracked`` by its deliveries, and return all versions."""
+    history = catalog.warehouse.table("silver", f"{feed.file_kind}_history")
+    if not history.exists():
+        extend_history(history, catalog.compute(feed.silver), feed.id_field, tracked)
+    extend_history(history, cleaned_deliveries(catalog, feed), feed.id_field, tracked)
+    return read_versions(history.read(), feed.id_field, tracked)
+
+
 def monthly_revenue_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "monthly_revenue", BY_MONTH)
 

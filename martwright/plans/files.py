@@ -10,8 +10,9 @@ from martwright.operators.joins import lookup_join, union_labelled
 from martwright.plans.build import build_models
 from martwright.session import in_parallel
 from martwright.settings import Settings
-from martwright.sources.csv import accepted_records, rejected_lines
+from martwright.sources.csv import accepted_records, read_lines, rejected_lines
 from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.sizes import measured
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Warehouse
 
@@ -26,6 +27,16 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quality", "rejected_lines")
 
 
+def read_new_lines(path: str, warehouse: Warehouse) -> DataFrame:
+    """The lines of the files at ``path``. Files that a raw table holds are not even opened."""
+    spark, started = warehouse.spark, _started(warehouse, FEEDS)
+    if not started:
+        return read_lines(spark, path)
+    uploaded = spark.read.format("binaryFile").load(path).select("_metadata.file_name")
+    new = uploaded.subtract(loaded_records(warehouse, started).select("file_name").distinct())
+    return read_lines(spark, path, only=[row.file_name for row in new.collect()])
+
+
 def load_files(lines: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Append the records of new files to their raw tables, and quarantine their bad lines.
 
@@ -35,8 +46,7 @@ def load_files(lines: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = F
     """
     left_for_later = [feed.file_kind for feed in FEEDS if feed not in feeds]
     lines = lines.where(~F.col("file_kind").isin(left_for_later))
-    started = [feed for feed in feeds if raw_table(warehouse, feed).exists()]
-    if started:
+    if started := _started(warehouse, feeds):
         lines = _without_files(lines, loaded_records(warehouse, started))
     # A file in a raw table is never looked at again, so its rejects have to be stored first.
     quarantine_lines(lines, warehouse)
@@ -67,6 +77,10 @@ def build_from_files(lines: DataFrame, warehouse: Warehouse, settings: Settings)
     return catalog
 
 
+def _started(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Feed]:
+    return [feed for feed in feeds if raw_table(warehouse, feed).exists()]
+
+
 def _without_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    files = stored.select(*_FILE).distinct()
+    files = measured(stored.select(*_FILE).distinct())
     return lookup_join(lines, files, _FILE, "left_anti").select(*lines.columns)

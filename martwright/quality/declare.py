@@ -3,8 +3,10 @@
 Each method is named after the check that it declares and takes that check's arguments.
 """
 
+import tomllib
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from typing import Any, Self
 
@@ -12,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import Number, exact
+from martwright.functions.columns import as_names
 from martwright.quality import checks, comparisons, group_sums
 from martwright.quality.suite import GROUP_ROWS, Check, Tables, Tally
 
@@ -177,6 +180,30 @@ class TableChecks:
         return self
 
 
+def suite_from_toml(text: str) -> list[Check]:
+    """Read declarations such as the following; further keys are the arguments of the check.
+
+    ::
+
+        [[silver_sales]]
+        check = "accepted_range"
+        columns = "order_quantity"
+        max_value = 100
+    """
+    suite: list[Check] = []
+    for table, entries in tomllib.loads(text, parse_float=Decimal).items():
+        declared = TableChecks(table)
+        for entry in entries:
+            try:
+                options = dict(entry)
+                declare = getattr(declared, options.pop("check"))
+                declare(*as_names(options.pop("columns")), **options)
+            except (AttributeError, KeyError, TypeError, ValueError) as error:
+                raise ValueError(f"cannot read the check {entry} on {table}: {error!r}") from error
+        suite += declared
+    return suite
+
+
 def _name_of(check: Callable[..., DataFrame]) -> str:
     return check.__name__.removeprefix("check_")
 

@@ -9,7 +9,7 @@ from martwright.settings import Settings
 from martwright.sources.warehouse import Warehouse
 
 FIRST_LOAD = datetime(2025, 1, 6, 6)
-AT_FIRST_LOAD = Settings(as_of=FIRST_LOAD)
+AT_FIRST_LOAD = Settings(as_of=FIRST_LOAD, raw_loaded_at=FIRST_LOAD)
 
 STAGED_LINES = "staged_csv_lines"
 

@@ -4,47 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.learning import anomalies, cancellation, categories, forecast, segments
+from martwright.learning import anomalies, forecast
 from martwright.models.catalog import WEIGHTED
-from martwright.queries.context import FIRST_LOAD, reading, storing
-from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES
-from martwright.sources.scratch import materialize
+from martwright.plans import training
+from martwright.queries.context import reading, storing
+from martwright.sources.feeds import FEEDS
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency and spend, and one of five learned segments."""
-    catalog = storing(spark, data_dir)
-    customers = materialize(segments.customer_features(catalog[SALES.silver], FIRST_LOAD.date()))
-    model = catalog.warehouse.table("learned", "customer_segment_centres")
-    model.replace(segments.fit_segments(customers))
-    return segments.assign_segments(customers, model.read())
+    return training.train_segments(storing(spark, data_dir))
 
 
 def cancellation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's probability of being cancelled, judged by their orders alone."""
-    catalog = storing(spark, data_dir)
-    customers, sales = catalog[CUSTOMERS.silver], catalog[SALES.silver]
-    histories = materialize(cancellation.customer_histories(customers, sales, FIRST_LOAD.date()))
-    model = catalog.warehouse.table("learned", "cancellation_weights")
-    model.replace(cancellation.fit_cancellation(histories))
-    scores = cancellation.score_cancellation(histories, model.read())
-    quality = catalog.warehouse.table("learned", "cancellation_quality")
-    quality.replace(cancellation.holdout_quality(scores))
-    return scores
+    return training.train_cancellation(storing(spark, data_dir))
 
 
 def category_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's category as predicted from its name, beside the known one if any."""
-    catalog = storing(spark, data_dir)
-    products = materialize(
-        categories.labelled_products(catalog[PRODUCTS.silver], catalog[CATEGORIES.silver])
-    )
-    model = categories.fit_categories(products)
-    model.save((catalog.warehouse.root / "learned" / "category_model").path)
-    predicted = categories.predict_categories(products, model)
-    quality = catalog.warehouse.table("learned", "category_quality")
-    quality.replace(categories.holdout_accuracy(predicted))
-    return predicted
+    return training.train_categories(storing(spark, data_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_timestamp
-from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load
 from martwright.operators.joins import union_labelled
 from martwright.operators.merge import high_water_mark, rows_after_watermark
@@ -14,12 +13,12 @@ from martwright.operators.transforms import cast_lenient
 from martwright.plans.deliveries import (
     BY_MONTH,
     audit_merge,
-    cleaned_deliveries,
     delivered,
     merge_deliveries,
     monthly_revenue_table,
     restate_monthly_revenue,
     scheduled_build,
+    track_history,
 )
 from martwright.queries.context import FIRST_LOAD, reading, storing
 from martwright.settings import Settings
@@ -110,20 +109,13 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status and email that each customer has had, and from when to when."""
-    return _history(spark, data_dir, CUSTOMERS, "status", "customer_email")
+    return track_history(storing(spark, data_dir), CUSTOMERS, ("status", "customer_email"))
 
 
 def category_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category and pair of prices that each product has had, and from when to when."""
-    return _history(spark, data_dir, CATEGORIES, "category_name", "cost_price", "retail_price")
-
-
-def _history(spark: SparkSession, data_dir: str, feed: Feed, *tracked: str) -> DataFrame:
-    catalog = storing(spark, data_dir)
-    history = catalog.warehouse.table("silver", f"{feed.file_kind}_history")
-    for rows in (catalog[feed.silver], cleaned_deliveries(catalog, feed)):
-        extend_history(history, rows, feed.id_field, tracked)
-    return read_versions(history.read(), feed.id_field, tracked)
+    tracked = ("category_name", "cost_price", "retail_price")
+    return track_history(storing(spark, data_dir), CATEGORIES, tracked)
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed, mark: str = "load_ts") -> DataFrame:

@@ -33,6 +33,7 @@ def create_session(
     if local_cores:
         chosen |= {
             "spark.master": f"local[{local_cores}]",
+            "spark.driver.memory": f"{min(local_cores + 1, 12)}g",
             "spark.sql.shuffle.partitions": str(local_cores),
             # Parsing text costs more than opening a file, so small inputs are split as well.
             "spark.sql.files.openCostInBytes": "512k",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.scratch import materialize
 
 LINE_COLUMNS = ("file_name", "file_kind", "line_no", "line_text")
 LINE_SCHEMA = "file_name string, file_kind string, line_no bigint, line_text string"
@@ -32,9 +33,10 @@ def read_raw_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return accepted_records(lines, feed)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at ``path``. A file's name tells its kind."""
-    return number_lines(with_file_position(spark.read.text(path)))
+def read_lines(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
+    """The lines of the files at ``path``, or ``only`` of some names. A name tells the kind."""
+    text = with_file_position(spark.read.text(path))
+    return number_lines(text if only is None else text.where(F.col("file_name").isin(only)))
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -50,15 +52,16 @@ def with_file_position(text: DataFrame) -> DataFrame:
 def number_lines(text: DataFrame) -> DataFrame:
     """Turn the unshuffled output of :func:`with_file_position` into lines.
 
-    A large file is read in many splits. One pass counts the lines of each split, and a second
-    adds the counts of all earlier splits to a line's place in its own, so no file is sorted.
+    A large file is read in many splits. A line's number is its place in its own split plus the
+    lines of all earlier splits, so no file is sorted. The places are stored first, because Spark
+    may split the files differently on a second read if the cluster has changed in size.
     """
     split = ["file_path", "split_start"]
-    placed = text.withColumn("place", F.monotonically_increasing_id())
+    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    return placed.join(shifts, split).select(
+    return placed.join(materialize(shifts), split).select(
         "file_name",
         F.regexp_extract("file_name", _KIND_IN_NAME, 1).alias("file_kind"),
         (F.col("place") + F.col("shift")).alias("line_no"),

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from martwright.sources.scratch import materialize
+
 
 def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -11,3 +13,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether the estimate is within the session's limit for broadcasting."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= limit
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """A probably small result of a large input, with its real size known before it is joined.
+
+    Spark estimates an aggregate from its input. By the time it finds the result small enough to
+    broadcast, it has already shuffled the other side of the join.
+    """
+    return df if fits_broadcast(df) else materialize(df)

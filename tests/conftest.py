@@ -11,7 +11,7 @@ from tests.made_up import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session(min(8, os.cpu_count()), {"spark.driver.memory": "4g"})
+    session = create_session(min(8, os.cpu_count()))
     session.sparkContext.setLogLevel("OFF")
     return session
 

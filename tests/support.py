@@ -1,37 +1,16 @@
-"""Comparing results as bags of rows, interrupting jobs, and finding the ready-made runs."""
+"""Comparing results as bags of rows, interrupting jobs and reading plans."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
 from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
-import martwright.queries
-from martwright.queries import context
 from martwright.sources.folders import Folder
 
 
-def ready_made_runs():
-    """Every public function of ``(spark, data_dir)`` in the queries package, by name."""
-    found = pkgutil.iter_modules(martwright.queries.__path__, "martwright.queries.")
-    modules = [importlib.import_module(module.name) for module in found]
-    return {
-        name: function
-        for module in modules
-        if module is not context
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
-
-
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -80,12 +59,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_at(table_name, write=1):
-    """Expect the block to be killed just before it publishes its ``write``-th change to a table."""
-    publish, writes = Folder.publish_text, count(1)
+def stopping_at(table_name):
+    """Expect the block to be killed just before it publishes a change to a table."""
+    publish = Folder.publish_text
 
     def publish_or_stop(folder, name, text):
-        if f"/{table_name}/" in folder.path and next(writes) == write:
+        if Path(folder.path).parent.name.removesuffix("_recent") == table_name:
             raise Stopped(f"stopped at {table_name}")
         publish(folder, name, text)
 

@@ -130,7 +130,7 @@ def test_files_flow_through_to_the_marts_once(command, stored, tmp_path, capsys)
     assert command(f"ingest --files {uploads}") == 0
     assert command("show payment_analysis") == 0
     output = capsys.readouterr().out
-    assert "2 orders are stored" in output and "paypal" in output
+    assert "sales_fact.csv" in output and "paypal" in output
 
 
 def test_the_recurring_build_resumes_between_two_tables(spark, awkward_dir, warehouse, tmp_path):
@@ -155,6 +155,38 @@ def test_the_recurring_build_resumes_between_two_tables(spark, awkward_dir, ware
     assert all(versions(warehouse)[feed.silver] == caught_up[feed.silver] == 3 for feed in FEEDS)
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("update --data {data}", "needs raw_loaded_at"),
+        ("run --data {data}/nowhere", "no source table"),
+        ("check --data {data} --tables silver_sale", "no checks are declared"),
+    ],
+)
+def test_a_refused_command_stores_nothing(command, warehouse, empty_dir, capsys, line, complaint):
+    with pytest.raises(SystemExit, match="2"):
+        command(line.format(data=empty_dir))
+    assert complaint in capsys.readouterr().err
+    assert not warehouse.tables()
+
+
+def test_checks_can_be_declared_in_a_file(command, tmp_path, capsys):
+    data, suite = write_tables(tmp_path / "data", SOUND_TABLES), tmp_path / "suite.toml"
+    suite.write_text("""
+        silver_sales = [
+            {check = "not_null", columns = ["order_id", "order_date"]},
+            {check = "accepted_range", columns = "order_amount", max_value = 99.99},
+        ]""")
+    assert command(f"check --data {data} --suite {suite}") == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "FAILED accepted_range on silver_sales.order_amount: 1 found",
+        "2 of 3 checks passed",
+    ]
+    suite.write_text('silver_sales = [{check = "not_nul", columns = "order_id"}]')
+    with pytest.raises(SystemExit, match="2"):
+        command(f"check --data {data} --suite {suite}")
+
+
 def test_every_raw_sale_is_either_valid_or_quarantined(spark, awkward_dir, warehouse):
     catalog = Catalog(spark, awkward_dir, warehouse, AT_FIRST_LOAD)
     for _ in range(2):

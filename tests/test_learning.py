@@ -12,8 +12,10 @@ from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
 from martwright.learning import cancellation, categories, forecast, segments
+from martwright.models.catalog import Catalog
+from martwright.plans import training
 from martwright.queries import learning
-from martwright.queries.context import FIRST_LOAD, reading
+from martwright.queries.context import AT_FIRST_LOAD, FIRST_LOAD, reading
 from martwright.queries.expected import expected_sql
 from martwright.sources.feeds import CATEGORY_NAMES
 from martwright.sources.scratch import materialize
@@ -136,6 +138,19 @@ def test_a_stored_category_model_ignores_case_and_the_holdout(frame, tmp_path):
     assert_rows(predicted, [("FUSSBALL", "Sports"), ("novel 12", "Books")])
 
 
+def test_stored_models_give_the_answers_of_their_training(spark, small_dir, warehouse):
+    catalog = Catalog(spark, small_dir, warehouse, AT_FIRST_LOAD)
+    segmented, placed = training.train_segments(catalog), training.train_categories(catalog)
+    scored = training.train_cancellation(catalog)
+    tables = catalog.several("silver_customers", "silver_sales")
+    histories = cancellation.customer_histories(*tables, FIRST_LOAD.date())
+    customers, products = segmented.drop("segment"), placed.drop("predicted_category")
+
+    assert bag(training.with_stored_segments(customers, warehouse)) == bag(segmented)
+    assert bag(training.with_stored_scores(histories, warehouse)) == bag(scored)
+    assert bag(training.with_stored_categories(products, warehouse)) == bag(placed)
+
+
 def test_the_forecast_beats_the_training_mean(spark, medium_dir):
     training_means = f"""
         SELECT category_name, coalesce(sum(order_amount), 0) / 639 AS baseline
