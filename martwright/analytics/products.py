@@ -57,14 +57,14 @@ def reorder_alerts(
     demand = (
         filter_date_range(sales, "order_date", first, last)
         .groupBy("product_id")
-        .agg(F.try_sum(F.greatest("order_quantity", F.lit(0))).alias("units"))
+        .agg(F.sum(F.greatest("order_quantity", exact(0))).alias("units"))
     )
     on_hand = F.greatest("stock_level", F.lit(0))
     return low.join(demand, "product_id", "left").select(
         "product_id",
         "stock_level",
         "reorder_point",
-        or_zero("units").alias("units_sold"),
+        or_zero("units").try_cast("bigint").alias("units_sold"),
         ratio(on_hand * exact(demand_days), "units", TOTAL).alias("days_of_cover"),
     )
 

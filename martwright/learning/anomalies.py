@@ -5,12 +5,13 @@ peers say little, so their mean and variance are drawn towards those of all orde
 follows from each group's count, mean and variance, and its rows are never brought together.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.analytics.products import current_rows
 from martwright.functions.arithmetic import or_zero
 from martwright.operators.joins import lookup_join
+from martwright.operators.series import with_total_above
 from martwright.session import in_parallel
 from martwright.sources.scratch import materialize, materialized
 
@@ -58,8 +59,8 @@ def order_anomaly_scores(
         for peer, groups in zip(PEERS, norms, strict=True):
             compared = _with_surprises(compared, peer, groups)
         scored = materialize(compared.select(*_score(), *_ORDER_COLUMNS, *_CONTEXT_COLUMNS))
-    ranked = lookup_join(scored, materialize(_ranks(scored)), "anomaly_score")
-    return ranked.select("review_rank", *scored.columns)
+    ranked = with_total_above(scored, "anomaly_score", F.lit(1), "orders_above")
+    return ranked.select((F.col("orders_above") + 1).alias("review_rank"), *scored.columns)
 
 
 def _names(master: DataFrame, peer: str) -> DataFrame:
@@ -152,11 +153,3 @@ def _score() -> list[Column]:
         (thousandths / 1000).alias("anomaly_score"),
         F.element_at(F.lit(reasons), largest).alias("main_reason"),
     ]
-
-
-def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. There are 100,001 scores at most, so no orders need sorting."""
-    higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = or_zero(F.sum("count").over(higher)) + 1
-    counts = scored.groupBy("anomaly_score").count()
-    return counts.select("anomaly_score", rank.alias("review_rank"))

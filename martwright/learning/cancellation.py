@@ -64,7 +64,9 @@ def fit_cancellation(histories: DataFrame) -> DataFrame:
         fitted = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=30).fit(training)
         weights = dict(zip(FEATURES, fitted.coefficients.tolist(), strict=True))
         weights[_INTERCEPT] = fitted.intercept
-    return literal_frame(histories.sparkSession, weights.items(), MODEL_SCHEMA)
+    # Further digits depend on the order in which tasks finish, and would make scores flicker.
+    rows = [(name, round(weight, 5)) for name, weight in weights.items()]
+    return literal_frame(histories.sparkSession, rows, MODEL_SCHEMA)
 
 
 def score_cancellation(histories: DataFrame, model: DataFrame) -> DataFrame:

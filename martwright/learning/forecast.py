@@ -41,7 +41,7 @@ def forecast_daily_revenue(
             "category_name",
             "order_date",
             F.col("revenue").alias("actual_revenue"),
-            "forecast_revenue",
+            F.round("forecast_revenue", 2).alias("forecast_revenue"),
         )
     )
 

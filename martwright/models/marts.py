@@ -30,6 +30,7 @@ from martwright.operators.transforms import (
 )
 from martwright.operators.weights import weighted_mean, weighted_sum
 from martwright.settings import Settings
+from martwright.sources.scratch import materialize
 
 # The value tiers, from the top.
 HIGH_VALUE, MEDIUM_VALUE, LOW_VALUE = TIERS = ("High Value", "Medium Value", "Low Value")
@@ -132,19 +133,24 @@ def payment_analysis(sales: DataFrame, settings: Settings) -> DataFrame:
     An order stored under two methods counts for both but once in the total, so order shares can
     add up to more than 100.
     """
-    totals = F.struct(revenue(sales).alias("revenue"), order_count().alias("orders"))
-    methods = sales.groupBy("payment_method").agg(
-        revenue(sales).alias("total_revenue"),
-        weighted_mean(sales, "order_amount").alias("avg_order_value"),
-        order_count().alias("total_orders"),
+    # One pass gives the methods and their total, and both are then read from its small result.
+    rollup = materialize(
+        sales.rollup("payment_method").agg(
+            revenue(sales).alias("total_revenue"),
+            weighted_mean(sales, "order_amount").alias("avg_order_value"),
+            order_count().alias("total_orders"),
+            (F.grouping("payment_method") == 1).alias("is_overall"),
+        )
     )
-    shares = methods.withColumn("overall", sales.agg(totals).scalar()).withColumns(
+    overall = rollup.where("is_overall").select(F.struct("total_revenue", "total_orders"))
+    methods = rollup.where("NOT is_overall").withColumn("overall", overall.scalar())
+    shares = methods.withColumns(
         {
-            "pct_of_total_revenue": percent("total_revenue", "overall.revenue"),
-            "pct_of_total_orders": percent("total_orders", "overall.orders", SHARE),
+            "pct_of_total_revenue": percent("total_revenue", "overall.total_revenue"),
+            "pct_of_total_orders": percent("total_orders", "overall.total_orders", SHARE),
         }
     )
-    return with_load_ts(shares.drop("overall"), settings.as_of)
+    return with_load_ts(shares.drop("is_overall", "overall"), settings.as_of)
 
 
 def flagged_orders(sales: DataFrame, settings: Settings) -> DataFrame:

@@ -9,6 +9,7 @@ from martwright.functions.arithmetic import or_zero
 from martwright.functions.columns import ColumnOrName
 from martwright.functions.dates import day_literal
 from martwright.operators.joins import lookup_join
+from martwright.sources.scratch import materialize
 
 
 def fill_missing_days(
@@ -32,11 +33,11 @@ def with_total_above(df: DataFrame, value: str, amount: ColumnOrName, name: str)
 
     Values are cut into bands a hundredth of their size wide. Each band is summed up in a window
     of its own, and only the totals of the bands, a few thousand at most, pass through one task.
-    ``df`` is read several times and has no null values.
+    ``df`` is read twice, and ``value`` must not be null.
     """
     size = F.signum(value) * F.log1p(F.abs(value))
     levels = df.groupBy(value).agg(F.sum(amount).alias("_sum"))
-    levels = levels.withColumn("_band", F.floor(size * 100))
+    levels = materialize(levels.withColumn("_band", F.floor(size * 100)))
     bands = levels.groupBy("_band").agg(F.sum("_sum").alias("_sum"))
 
     def before(window: WindowSpec) -> Column:
@@ -44,4 +45,5 @@ def with_total_above(df: DataFrame, value: str, amount: ColumnOrName, name: str)
 
     offsets = bands.select("_band", before(Window.orderBy(F.desc("_band"))).alias("_offset"))
     total = F.col("_offset") + before(Window.partitionBy("_band").orderBy(F.desc(value)))
-    return lookup_join(df, levels.join(offsets, "_band").select(value, total.alias(name)), value)
+    totals = materialize(levels.join(offsets, "_band").select(value, total.alias(name)))
+    return lookup_join(df, totals, value)

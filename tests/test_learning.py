@@ -100,7 +100,7 @@ def test_holdout_labels_do_not_reach_the_cancellation_model(spark, small_dir):
     histories = materialize(cancellation.customer_histories(*tables, FIRST_LOAD.date()))
     flipped = histories.withColumn("is_cancelled", F.col("is_cancelled") != F.col("is_holdout"))
     weights = dict(cancellation.fit_cancellation(histories).collect())
-    assert dict(cancellation.fit_cancellation(flipped).collect()) == pytest.approx(weights)
+    assert dict(cancellation.fit_cancellation(flipped).collect()) == weights
 
 
 def test_most_held_out_products_get_their_category(spark, medium_dir):
@@ -196,7 +196,7 @@ def test_the_forecast_recovers_a_pattern_from_the_training_days_alone(frame):
     days = [start + timedelta(days=offset) for offset in range((end - start).days + 1)]
     predicted = forecasts(days)
     assert predicted == pytest.approx({day: pattern(day) for day in days[-92:]}, rel=0.05)
-    assert predicted == pytest.approx(forecasts(days[:-92]))
+    assert predicted == forecasts(days[:-92])
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
