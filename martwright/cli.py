@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from martwright.models.catalog import MODELS, Catalog
@@ -76,8 +77,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = create_session(options.local_cores)
         warehouse = Warehouse.at(spark, options.warehouse) if "warehouse" in options else None
         return options.command(Catalog(spark, options.data, warehouse, settings), options)
-    except (ValueError, FileNotFoundError) as error:
-        parser.exit(REFUSED, f"{parser.prog}: {error}\n")
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
+        reason = str(error).partition("\n")[0]
+        parser.exit(REFUSED, f"{parser.prog}: {reason}\n")
 
 
 def _run(catalog: Catalog, options: Options) -> int:

@@ -177,14 +177,15 @@ class Catalog:
             self._relations.pop(name, None)
 
     @contextmanager
-    def sharing(self, name: str) -> Iterator[None]:
-        """Compute a relation once for everything that reads it within the block."""
-        with materialized(self[name]) as shared:
-            self._relations[name] = shared
+    def sharing_weighted_sales(self) -> Iterator[None]:
+        """Join sales with their masters once, for all marts that are built within the block."""
+        weighted = enriched.weighted_sales(*self.several(*_SILVER_TABLES), blank_lone_keys=True)
+        with materialized(weighted) as shared:
+            self._relations[WEIGHTED] = shared
             try:
                 yield
             finally:
-                self._relations.pop(name, None)
+                self._relations.pop(WEIGHTED, None)
 
     def _resolve(self, name: str) -> DataFrame:
         if name == WEIGHTED:

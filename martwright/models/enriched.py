@@ -4,7 +4,7 @@ Matching is by surrogate key, so ids must be equal before trimming. A sale witho
 and a master key that is stored twice makes each of its sales appear twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join
@@ -84,17 +84,32 @@ def sales_enriched(
 
 
 def weighted_sales(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    categories: DataFrame,
+    blank_lone_keys: bool = False,
 ) -> DataFrame:
     """:func:`sales_enriched` for aggregates: one narrow, weighted row per sale and category.
 
     Totals need only the number of rows that a sale has in the wide view. So the masters are
     counted by key before the join, and of customers and products only the repeated keys take
     part. The work grows with the sales, however often a master key is repeated.
+
+    Counting distinct orders shuffles every key, once for each mart. ``blank_lone_keys`` pays for
+    that just once: ``order_sk`` becomes null where an order has a single row, as nearly all do,
+    and those rows can then be counted without leaving their task.
     """
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
     product_rows = _repeated_keys(products, "product_rows", "product_sk")
     category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
+    order_key = F.col("order_sk")
+    if blank_lone_keys:
+        sales = lookup_join(sales, _repeated_keys(sales, "order_rows", "order_sk"), "order_sk")
+        names = F.count("*").over(Window.partitionBy("product_sk"))
+        category_rows = category_rows.withColumn("category_names", names)
+        order_key = F.when(F.greatest("order_rows", "category_names") > 1, order_key)
+
     by_product = [product_rows, category_rows]
     if not any(map(fits_broadcast, by_product)):
         # Uniting the two first saves the sales a shuffle.
@@ -104,7 +119,7 @@ def weighted_sales(
         matched = lookup_join(matched, counts, "product_sk")
     unmatched = dict.fromkeys(("customer_rows", "product_rows", "category_rows"), 1)
     return matched.fillna(unmatched | {"category_name": UNKNOWN_CATEGORY}).select(
-        "order_sk",
+        order_key.alias("order_sk"),
         "customer_id",
         "product_id",
         "category_name",

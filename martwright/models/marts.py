@@ -54,7 +54,8 @@ def revenue(sales: DataFrame) -> Column:
 
 
 def order_count() -> Column:
-    return F.count_distinct("order_sk")
+    """The distinct orders. A row whose key was blanked is an order of its own."""
+    return F.count_distinct("order_sk") + F.count_if(F.isnull("order_sk"))
 
 
 def value_tier(spend: ColumnOrName, settings: Settings) -> Column:
@@ -89,15 +90,21 @@ def revenue_payment_mix(sales: DataFrame, settings: Settings) -> DataFrame:
     grain = ("order_month", "category_name", "payment_method")
     # Grouping by order first gives both distinct counts from one copy of the rows.
     orders = sales.groupBy(*grain, "order_sk").agg(
-        revenue(sales).alias("revenue"), F.bool_or(F.col("order_quantity") == 0).alias("no_units")
+        revenue(sales).alias("revenue"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("order_quantity") == 0).alias("rows_without_units"),
     )
+
+    def orders_among(rows: str) -> Column:
+        return F.sum(F.when(F.isnull("order_sk"), F.col(rows)).otherwise(F.least(rows, F.lit(1))))
+
     methods = (
         orders.where(F.isnotnull("order_month"))
         .groupBy(*grain)
         .agg(
-            F.count("order_sk").alias("orders_by_method"),
+            orders_among("rows").alias("orders_by_method"),
             F.sum("revenue").cast(TOTAL).alias("revenue_by_method"),
-            F.count_if("no_units").alias("zero_quantity_orders"),
+            orders_among("rows_without_units").alias("zero_quantity_orders"),
         )
     )
     all_methods = Window.partitionBy("order_month", "category_name")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_names
+from martwright.session import warn_if_blind_to_skew
 
 _KEY_HASH = "_key_hash"
 
@@ -19,6 +20,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left
     grouped by the key, or a grouping by it afterwards, silently turns the splitting off.
     Joining on the key's hash as well gives the join shuffles of its own.
     """
+    warn_if_blind_to_skew(rows.sparkSession)
     keys = as_names(key)
     for name in keys:
         if rows.schema[name].dataType != lookup.schema[name].dataType:

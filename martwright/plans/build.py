@@ -79,7 +79,7 @@ def control_totals(catalog: Catalog) -> DataFrame:
 
 def _build_stage(catalog: Catalog, models: Sequence[Model], full_refresh: bool) -> None:
     is_shared = sum(WEIGHTED in model.inputs for model in models) > 1
-    with catalog.sharing(WEIGHTED) if is_shared else nullcontext():
+    with catalog.sharing_weighted_sales() if is_shared else nullcontext():
         in_parallel(catalog.spark, partial(_build, catalog, full_refresh), models)
     catalog.refresh(model.name for model in models if model.layout)
 

@@ -16,7 +16,7 @@ from martwright.models.marts import order_count, revenue
 from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
-from martwright.operators.merge import high_water_mark, rows_after_watermark, upsert
+from martwright.operators.merge import high_water_mark, rows_after_watermark, rows_with_keys, upsert
 from martwright.plans.build import build_models, store_first_load
 from martwright.plans.checked import run_checks
 from martwright.quality.suite import Check, Report
@@ -86,12 +86,13 @@ def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataF
 def audit_merge(catalog: Catalog, feed: Feed) -> DataFrame:
     """What merging would do with the rows of each delivery; the four fates add up to all rows."""
     stored = catalog[feed.silver]
-    counts = F.isnotnull(feed.id_field) & (F.col("load_ts") > high_water_mark(stored, "load_ts"))
-    key = F.when(counts, surrogate_key(feed.key_fields, catalog.settings.sk_delimiter))
+    deliveries = delivered(catalog, feed)
+    key = surrogate_key(feed.key_fields, catalog.settings.sk_delimiter)
+    loads = F.isnotnull(feed.id_field) & (F.col("load_ts") > high_water_mark(stored, "load_ts"))
+    versions = deliveries.select("load_ts", F.when(loads, key).alias(feed.key))
+    known = rows_with_keys(stored, deliveries.select(key.alias(feed.key)).distinct(), feed.key)
     # Stored keys take part as a delivery without a time, which sorts before all others.
-    arrivals = union_all(
-        [delivered(catalog, feed).select("load_ts", key.alias(feed.key)), stored.select(feed.key)]
-    )
+    arrivals = union_all([versions, known.select(feed.key)])
     is_first = F.row_number().over(Window.partitionBy(feed.key).orderBy("load_ts")) == 1
     is_merged, rows = F.isnotnull(feed.key), F.col("count")
     return (

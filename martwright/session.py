@@ -1,5 +1,6 @@
 """Creating a Spark session and submitting independent jobs to it side by side."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,10 +13,16 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Beyond this many shuffle partitions Spark records only the mean size of a task's blocks, which
+# hides a dominant key from adaptive execution, unless the setting below keeps the large ones exact.
+_MAX_EXACTLY_SIZED_PARTITIONS = 2000
+_EXACT_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _EXACT_LARGE_BLOCKS: "5",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One build compiles several hundred classes, and later stages use many of them again.
@@ -42,6 +49,13 @@ def create_session(
     return SparkSession.builder.appName("martwright").config(map=chosen).getOrCreate()
 
 
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Tell a caller whose own session would leave a dominant key to a single task."""
+    is_wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_EXACTLY_SIZED_PARTITIONS
+    if is_wide and float(spark.conf.get(_EXACT_LARGE_BLOCKS, "-1")) <= 0:
+        warnings.warn(f"start Spark with {_EXACT_LARGE_BLOCKS}=5 to split hot keys", stacklevel=2)
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

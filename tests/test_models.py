@@ -156,13 +156,20 @@ def test_seasonal_growth_extremes_and_the_undated_month(spark, tmp_path, qoq, gr
     assert {(m.avg_monthly_revenue, m.coefficient_of_variation) for m in months} == {(400, 70.71)}
 
 
+@pytest.fixture(scope="module")
+def sharing(spark, awkward_dir):
+    catalog = reading(spark, awkward_dir)
+    with catalog.sharing_weighted_sales():
+        assert not catalog[WEIGHTED].where("order_sk IS NULL").isEmpty()
+        yield catalog
+
+
 @pytest.mark.parametrize(
     "mart", [mart for mart in GOLD if WEIGHTED in mart.inputs], ids=lambda mart: mart.name
 )
-def test_weights_give_the_same_mart_as_the_multiplied_rows(spark, awkward_dir, mart):
-    catalog = reading(spark, awkward_dir)
-    from_wide_view = mart.compute(*catalog.several(*mart.depends_on), catalog.settings)
-    assert bag(from_wide_view) == bag(catalog[mart.name])
+def test_weights_and_blanked_keys_give_the_same_mart_as_the_wide_view(sharing, mart):
+    from_wide_view = mart.compute(*sharing.several(*mart.depends_on), sharing.settings)
+    assert bag(from_wide_view) == bag(sharing[mart.name])
 
 
 def test_the_largest_readable_values_do_not_stop_a_mart(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from martwright.plans.build import build_models
 from martwright.queries import analytics
 from martwright.queries.context import AT_FIRST_LOAD, reading
 from martwright.queries.expected import expected_sql
+from martwright.session import warn_if_blind_to_skew
 from martwright.sources.tables import Layout
 from tests.made_up import sale, write_tables
 from tests.support import assert_matches_sql, configured, executed_plan
@@ -47,6 +49,18 @@ def test_a_dominant_key_is_split_even_against_an_aggregate(spark, lopsided):
         assert largest_task(lookup_join(lopsided, totals, "key")) < ROWS / 20
 
 
+@pytest.mark.filterwarnings("error:start Spark with")
+def test_a_dominant_key_is_still_seen_among_thousands_of_partitions(spark, lopsided):
+    with configured(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "2500"}):
+        joined = lookup_join(lopsided, lopsided.groupBy("key").count(), "key")
+        assert largest_task(joined) < ROWS / 20
+
+
+def test_a_session_that_cannot_see_dominant_keys_gets_a_warning():
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        warn_if_blind_to_skew(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2500"}))
+
+
 def test_a_dominant_cluster_key_is_written_by_many_tasks(spark, lopsided):
     with configured(spark, TINY_TASKS):
         assert largest_task(Layout(("key",)).group(lopsided)) < ROWS / 20
