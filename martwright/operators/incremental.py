@@ -1,6 +1,7 @@
 """Keeping stored tables current while rewriting as little of them as possible."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -114,20 +115,19 @@ class LiveTable:
         rows, recent = self.base.read(), self._recent_rows()
         return rows if recent is None else apply_changes(rows, recent, self.key)
 
-    def merge_versions(
-        self,
-        arrivals: DataFrame,
-        order_by: Names,
-        before_merge: Callable[[DataFrame, DataFrame], None] | None = None,
-    ) -> None:
-        """Merge whole rows that may come in any order, or again. ``order_by`` is stored too.
+    def merge_versions(self, arrivals: DataFrame, order_by: Names) -> None:
+        """Merge whole rows that may come in any order, or again. ``order_by`` is stored too."""
+        with self.merging_versions(arrivals, order_by):
+            pass
 
-        ``before_merge`` is shown the rows that are about to enter, and those about to leave.
-        """
+    @contextmanager
+    def merging_versions(
+        self, arrivals: DataFrame, order_by: Names
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Show the rows about to enter and those about to leave; merge if the block succeeds."""
         stored = self.read() if self.base.exists() else arrivals.limit(0)
         with materialized(newer_versions(stored, arrivals, self.key, order_by)) as changes:
-            if before_merge:
-                before_merge(changes, rows_with_keys(stored, changes, self.key))
+            yield changes, rows_with_keys(stored, changes, self.key)
             self._merge(changes)
 
     def settle(self) -> None:

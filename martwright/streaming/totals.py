@@ -2,11 +2,10 @@
 
 A later version of an order must take the earlier one out of the totals, which streaming
 aggregates cannot do. So the current version of each order is kept in a narrow ledger table, and
-a batch adds its winners to the totals and subtracts the ledger rows that they replace.
+a batch adds its winners to the totals and subtracts the ledger rows that they replace. The
+totals are stored before the ledger changes, so a batch that is cut short can always be redone.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +19,7 @@ from martwright.plans.deliveries import BY_MONTH
 from martwright.quality.row_rules import delivery_faults
 from martwright.settings import Settings
 from martwright.sources.feeds import CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES, Feed
-from martwright.sources.tables import Table
-from martwright.streaming.sinks import fold_batch, for_each_batch, no_rows
+from martwright.streaming.sinks import for_each_batch, no_rows, replace_once
 
 _DAY_LEDGER = ("order_sk", "order_month", "order_date", "order_amount")
 _SPEND_LEDGER = ("order_sk", "order_month", "customer_id", "order_amount")
@@ -30,19 +28,18 @@ _STATUS_LEDGER = ("customer_sk", "customer_id", "is_active")
 
 def track_daily_revenue(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """Revenue, orders and mean order value per day, over the latest version of each order."""
-    ledger = catalog.warehouse.table("state", "order_days", BY_MONTH)
+    ledger = LiveTable(catalog.warehouse.table("state", "order_days", BY_MONTH), SALES.key)
     days = catalog.warehouse.table("gold", "live_daily_revenue")
 
     def versions(batch: DataFrame) -> DataFrame:
         return catalog.cleaner(SALES)(batch).select(*_DAY_LEDGER, *DELIVERY_ORDER)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        def book(entries: DataFrame) -> None:
-            fold_batch(days, batch_id, lambda stored: _sum_days(stored, _day_entries(entries)))
-
-        _post(ledger, versions(batch), book)
+        with ledger.merging_versions(versions(batch), DELIVERY_ORDER) as (entering, leaving):
+            changes = _day_changes(_entries(entering, leaving))
+            replace_once(days, batch_id, _sum_days(days.read(), changes))
 
-    days.create_if_missing(lambda: _sum_days(_day_entries(_signed(versions(no_rows(deliveries))))))
+    days.create_if_missing(lambda: _sum_days(_day_changes(_entries(versions(no_rows(deliveries))))))
     for_each_batch(deliveries, catalog.warehouse.checkpoint("track_daily_revenue"), update)
     return days.read().drop("priced_orders")
 
@@ -52,7 +49,7 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
 
     The spend of ids that have no customer yet is kept too, and shows once the customer arrives.
     """
-    orders = catalog.warehouse.table("state", "order_spend", BY_MONTH)
+    ledger = LiveTable(catalog.warehouse.table("state", "order_spend", BY_MONTH), SALES.key)
     accounts = LiveTable(catalog.warehouse.table("state", "account_status"), CUSTOMERS.key)
     tiers = catalog.warehouse.table("gold", "live_customer_segments")
 
@@ -66,18 +63,17 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
         changed_ids = changed.select("customer_id").distinct()
         statuses = rows_with_keys(accounts.read(), changed_ids, "customer_id")
 
-        def book(entries: DataFrame) -> None:
-            fold_batch(
-                tiers, batch_id, lambda old: _sum_tiers(catalog.settings, entries, statuses, old)
-            )
+        orders = versions(batch, SALES, _SPEND_LEDGER)
+        with ledger.merging_versions(orders, DELIVERY_ORDER) as (entering, leaving):
+            changes = _tier_changes(_entries(entering, leaving), statuses)
+            replace_once(tiers, batch_id, _sum_tiers(catalog.settings, tiers.read(), changes))
 
-        _post(orders, versions(batch, SALES, _SPEND_LEDGER), book)
+    def first_tiers() -> DataFrame:
+        return _sum_tiers(catalog.settings, _tier_changes(_entries(ledger.read()), accounts.read()))
 
-    orders.create_if_missing(lambda: catalog[SALES.silver].select(*_SPEND_LEDGER))
+    ledger.base.create_if_missing(lambda: catalog[SALES.silver].select(*_SPEND_LEDGER))
     accounts.base.create_if_missing(lambda: catalog[CUSTOMERS.silver].select(*_STATUS_LEDGER))
-    tiers.create_if_missing(
-        lambda: _sum_tiers(catalog.settings, _signed(orders.read()), accounts.read())
-    )
+    tiers.create_if_missing(first_tiers)
     both = union_labelled("feed", {SALES.deliveries: sales, CUSTOMERS.deliveries: customers})
     for_each_batch(both, catalog.warehouse.checkpoint("track_customer_segments"), update)
     return tiers.read().where(F.isnotnull("is_active"))
@@ -86,43 +82,29 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
 def monitor_quality(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """The number of faulty and late sales rows in each delivery."""
     counts = catalog.warehouse.table("quality", "delivery_faults")
-
-    def faults(batch: DataFrame) -> DataFrame:
-        return delivery_faults(batch, catalog[PRODUCTS.silver])
+    products = catalog[PRODUCTS.silver]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        def add(stored: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in stored.columns if name != "load_ts")
-            return union_all([stored, faults(batch)]).groupBy("load_ts").agg(*sums)
+        both = union_all([counts.read(), delivery_faults(batch, products)])
+        sums = (F.sum(name).alias(name) for name in both.columns if name != "load_ts")
+        replace_once(counts, batch_id, both.groupBy("load_ts").agg(*sums))
 
-        fold_batch(counts, batch_id, add)
-
-    counts.create_if_missing(lambda: faults(no_rows(deliveries)))
+    counts.create_if_missing(lambda: delivery_faults(no_rows(deliveries), products))
     for_each_batch(deliveries, catalog.warehouse.checkpoint("monitor_quality"), update)
     return counts.read()
 
 
-def _post(ledger: Table, arrivals: DataFrame, book: Callable[[DataFrame], None]) -> None:
-    """Book the signed entries that ``arrivals`` cause, and only then merge them into the ledger.
-
-    In this order a batch that is replayed after a stop yields the same entries again, or none.
-    """
-
-    def book_changes(entering: DataFrame, leaving: DataFrame) -> None:
-        book(union_all([_signed(entering), _signed(leaving, -1)]))
-
-    LiveTable(ledger, SALES.key).merge_versions(arrivals, DELIVERY_ORDER, book_changes)
-
-
-def _signed(rows: DataFrame, sign: int = 1) -> DataFrame:
-    return rows.withColumn("sign", F.lit(sign))
+def _entries(entering: DataFrame, leaving: DataFrame | None = None) -> DataFrame:
+    """Ledger rows with the ``sign`` that they go into the totals with."""
+    added = entering.withColumn("sign", F.lit(1))
+    return added if leaving is None else union_all([added, leaving.withColumn("sign", F.lit(-1))])
 
 
 def _signed_amount() -> Column:
     return F.col("sign") * F.col("order_amount")
 
 
-def _day_entries(entries: DataFrame) -> DataFrame:
+def _day_changes(entries: DataFrame) -> DataFrame:
     return entries.where(F.isnotnull("order_date")).select(
         "order_date",
         _signed_amount().alias("total_revenue"),
@@ -146,20 +128,19 @@ def _sum_days(*parts: DataFrame) -> DataFrame:
     )
 
 
-def _sum_tiers(
-    settings: Settings, entries: DataFrame, accounts: DataFrame, stored: DataFrame | None = None
-) -> DataFrame:
-    """Add signed entries to stored tiers. ``accounts`` has all rows of the ids to be restated."""
+def _tier_changes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Rows to add to the tiers. ``accounts`` has all rows of the ids whose status is restated."""
     # Repeated rows of one order all count in the spend, but as one order.
     orders = entries.groupBy("customer_id", "order_sk", F.col("sign").alias("total_orders")).agg(
         F.sum(_signed_amount()).alias("total_purchase_amount")
     )
     statuses = accounts.select(
-        "customer_id",
-        F.col("is_active").eqNullSafe(True).alias("is_active_now"),
-        F.lit(None).cast("boolean").alias("is_active"),
+        "customer_id", "is_active", F.col("is_active").eqNullSafe(True).alias("is_active_now")
     )
-    parts = [orders, statuses] if stored is None else [stored, orders, statuses]
+    return union_all([orders, statuses])
+
+
+def _sum_tiers(settings: Settings, *parts: DataFrame) -> DataFrame:
     return (
         union_all(parts)
         .groupBy("customer_id")
