@@ -7,7 +7,7 @@ and a master key that is stored twice makes each of its sales appear twice.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import fanout_join, lookup_join
 from martwright.operators.weights import WEIGHT
 from martwright.sources.sizes import fits_broadcast, measured
 
@@ -68,9 +68,9 @@ def sales_enriched(
     renamed = {"status": "customer_status", "is_active": "customer_is_active"}
     buyers = customers.withColumnsRenamed(renamed).select("customer_sk", *_CUSTOMER_DETAILS)
     matched = (
-        sales.transform(lookup_join, buyers, "customer_sk")
-        .transform(lookup_join, products.select("product_sk", "product_name"), "product_sk")
-        .transform(lookup_join, categories.select("product_sk", *_CATEGORY_DETAILS), "product_sk")
+        sales.transform(fanout_join, buyers, "customer_sk")
+        .transform(fanout_join, products.select("product_sk", "product_name"), "product_sk")
+        .transform(fanout_join, categories.select("product_sk", *_CATEGORY_DETAILS), "product_sk")
     )
     return matched.fillna(_PLACEHOLDERS).select(
         *_KEYS,

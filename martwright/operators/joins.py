@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_names
 from martwright.session import warn_if_blind_to_skew
+from martwright.sources.scratch import materialize
+from martwright.sources.sizes import fits_broadcast
 
 _KEY_HASH = "_key_hash"
 
@@ -33,6 +35,25 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left
     )
 
 
+def fanout_join(
+    rows: DataFrame, lookup: DataFrame, key: str, crowded_above: int = 100_000
+) -> DataFrame:
+    """A left :func:`lookup_join` in which ``lookup`` too may have a dominant key.
+
+    Spark splits only the left side of a left join, but both sides of an inner join. Keys with
+    very many rows in ``lookup`` are sure to match, so they get an inner join of their own.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, key)
+    sizes = lookup.groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > crowded_above).select(key))
+    if crowded.isEmpty():
+        return lookup_join(rows, lookup, key)
+    ordinary = [lookup_join(side, crowded, key, "left_anti") for side in (rows, lookup)]
+    dominant = [lookup_join(side, crowded, key, "left_semi") for side in (rows, lookup)]
+    return union_all([lookup_join(*ordinary, key), lookup_join(*dominant, key, "inner")])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

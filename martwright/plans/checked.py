@@ -14,6 +14,7 @@ from martwright.plans.build import build_models, store_cleaned
 from martwright.quality.row_rules import with_failed_columns
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Check, CheckResult, Report, Tally, quality_report
+from martwright.session import together
 from martwright.sources.feeds import FEEDS, SALES
 from martwright.sources.literal import literal_frame
 from martwright.sources.tables import Table
@@ -104,8 +105,12 @@ def quarantine_sales(catalog: Catalog) -> None:
     judged = with_failed_columns(catalog[SALES.bronze], catalog.settings.as_of)
     is_valid = F.col("failed_columns") == ""
     valid = judged.where(is_valid).drop("failed_columns")
-    store_cleaned(catalog, SALES, valid, valid_sales_table(catalog.warehouse))
-    quarantined_sales_table(catalog.warehouse).replace(judged.where(~is_valid).drop("load_ts"))
+    rejected = judged.where(~is_valid).drop("load_ts")
+    together(
+        catalog.spark,
+        lambda: store_cleaned(catalog, SALES, valid, valid_sales_table(catalog.warehouse)),
+        lambda: quarantined_sales_table(catalog.warehouse).replace(rejected),
+    )
 
 
 def _store(catalog: Catalog, report: Report) -> Report:

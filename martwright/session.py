@@ -1,5 +1,6 @@
 """Creating a Spark session and submitting independent jobs to it side by side."""
 
+import operator
 import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -66,3 +67,8 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Like :func:`in_parallel`, for a few different jobs that do not depend on each other."""
+    in_parallel(spark, operator.call, jobs)

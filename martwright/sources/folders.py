@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -28,12 +29,11 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        file_system, location = self.locate()
-        if not file_system.exists(location):
-            return []
-        entries = file_system.listStatus(location)
-        found = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._names_from_last())
+
+    def last_name(self) -> str | None:
+        """The last of :meth:`names`, without fetching all the others."""
+        return next(self._names_from_last(), None)
 
     def read_text(self, name: str) -> str:
         file_system, location = (self / name).locate()
@@ -54,3 +54,9 @@ class Folder:
             stream.close()
         if file_system.exists(location) or not file_system.rename(draft, location):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
+
+    def _names_from_last(self) -> Iterator[str]:
+        # Unlike a plain listing, the matches of a pattern come back sorted.
+        file_system, visible = (self / "[^_.]*").locate()
+        entries = file_system.globStatus(visible) or []
+        return (entries[index].getPath().getName() for index in reversed(range(len(entries))))

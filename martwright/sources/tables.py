@@ -90,7 +90,7 @@ class Table:
     layout: Layout = UNORDERED
 
     def exists(self) -> bool:
-        return bool((self.folder / "listings").names())
+        return (self.folder / "listings").last_name() is not None
 
     def version(self) -> int:
         """How often the table has been written to."""
@@ -170,8 +170,8 @@ class Table:
 
     def _listing(self) -> _Listing:
         listings = self.folder / "listings"
-        names = listings.names()
-        return _Listing(**json.loads(listings.read_text(names[-1]))) if names else _Listing()
+        newest = listings.last_name()
+        return _Listing(**json.loads(listings.read_text(newest))) if newest else _Listing()
 
     def _folders_of(self, write: str, by_partition: bool) -> list[str]:
         if not by_partition:

@@ -17,6 +17,7 @@ from tests.support import assert_rows, configured
 
 FEW_BATCHES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
+# Made-up source texts, many of them malformed, and the values that they read as.
 READINGS = {
     MONEY: {
         " 12 ": Decimal("12.00"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import ENRICHED, GOLD, Catalog
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import fanout_join, lookup_join
 from martwright.plans.build import build_models
 from martwright.queries import analytics
 from martwright.queries.context import AT_FIRST_LOAD, reading
@@ -16,7 +16,7 @@ from martwright.queries.expected import expected_sql
 from martwright.session import warn_if_blind_to_skew
 from martwright.sources.tables import Layout
 from tests.made_up import sale, write_tables
-from tests.support import assert_matches_sql, configured, executed_plan
+from tests.support import assert_matches_sql, bag, configured, executed_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_TASKS = NO_BROADCAST | {
@@ -49,6 +49,15 @@ def test_a_dominant_key_is_split_even_against_an_aggregate(spark, lopsided):
         assert largest_task(lookup_join(lopsided, totals, "key")) < ROWS / 20
 
 
+def test_a_dominant_key_of_the_looked_up_table_is_split_too(spark, frame, lopsided):
+    rows = frame("key string", ["guest"], ["7"], ["unknown"], [None])
+    with configured(spark, TINY_TASKS):
+        joined = fanout_join(rows, lopsided, "key", crowded_above=1000)
+        assert largest_task(lookup_join(rows, lopsided, "key")) >= ROWS / 3
+        assert largest_task(joined) < ROWS / 20
+        assert bag(joined) == bag(rows.join(lopsided, "key", "left"))
+
+
 @pytest.mark.filterwarnings("error:start Spark with")
 def test_a_dominant_key_is_still_seen_among_thousands_of_partitions(spark, lopsided):
     with configured(spark, TINY_TASKS | {"spark.sql.shuffle.partitions": "2500"}):

@@ -93,6 +93,13 @@ def test_a_published_file_is_never_replaced(warehouse):
     assert warehouse.root.read_text("note") == "first ✨"
 
 
+def test_the_last_name_of_a_folder_is_never_an_abandoned_draft(warehouse):
+    assert warehouse.root.last_name() is None
+    for name in ("00000010.json", "_draft-1", "00000002.json", "00000009.json"):
+        warehouse.root.publish_text(name, "")
+    assert warehouse.root.last_name() == "00000010.json"
+
+
 def test_a_materialized_step_removes_only_its_own_folder(spark):
     neighbour = scratch_folder(spark, "neighbour")
     with materialized(spark.range(3)) as rows:
