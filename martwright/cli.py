@@ -104,12 +104,17 @@ def _check(catalog: Catalog, options: Options) -> int:
     chosen = checks_on(suite, options.tables) if options.tables else suite
     if unchecked := set(options.tables) - {check.table for check in chosen}:
         raise ValueError(f"no checks are declared on {', '.join(sorted(unchecked))}")
-    return _summarize(run_checks(catalog, chosen))
+    report = run_checks(catalog, chosen)
+    if options.show_violations:
+        for check in (result.check for result in report.failures if not result.error):
+            print(f"{check.name} on {check.table}.{check.column}")
+            _print(check.violations(catalog), options)
+    return _summarize(report)
 
 
 def _update(catalog: Catalog, options: Options) -> int:
     """Merge new deliveries into silver, replace the marts and run the checks."""
-    return _summarize(scheduled_build(catalog, _suite(catalog, options)))
+    return _summarize(scheduled_build(catalog, _suite(catalog, options), options.new_fields))
 
 
 def _load(catalog: Catalog, options: Options) -> int:
@@ -210,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--with-upstream", action="store_true", help="also build what they read")
     build.add_argument("--tolerated-pct", type=number, default=0, help="of a table's rows")
     check.add_argument("--tables", nargs="+", default=[], metavar="TABLE")
+    check.add_argument("--show-violations", action="store_true", help="print what each check found")
+    update.add_argument("--new-fields", nargs="+", default=[], help="added fields to store too")
     for subparser in (run, build):
         subparser.add_argument("--full-refresh", action="store_true", help="discard stored silver")
     for subparser in (build, check, update):

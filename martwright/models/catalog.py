@@ -109,7 +109,7 @@ MODELS = {model.name: model for stage in STAGES for model in stage}
 class Catalog:
     """Source tables and models by name, for the length of one run: ``catalog["silver_sales"]``.
 
-    A model is read from the warehouse if it is stored there, and is otherwise a lazy plan over
+    A model is read from the warehouse if it is stored there, and is otherwise worked out from
     its inputs. Any other name is a source table: ``<data_dir>/<name>.parquet`` or, without a
     data folder, a table in the warehouse's raw layer.
     """

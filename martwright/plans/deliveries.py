@@ -29,8 +29,10 @@ BY_MONTH = Layout(partition_by="order_month")
 
 
 def delivered(catalog: Catalog, feed: Feed, new_fields: Sequence[str] = ()) -> DataFrame:
-    """A feed's deliveries under its declared schema, plus fields that the source added since."""
-    return catalog[feed.deliveries].select(*feed.delivery_schema.names, *new_fields)
+    """A feed's deliveries under its declared schema, plus any of ``new_fields`` that they have."""
+    rows = catalog[feed.deliveries]
+    added = [name for name in new_fields if name in rows.columns and name not in feed.fields]
+    return rows.select(*feed.delivery_schema.names, *added)
 
 
 def cleaned_deliveries(catalog: Catalog, feed: Feed) -> DataFrame:
@@ -58,19 +60,24 @@ def merge_deliveries(
     catalog.refresh([feed.silver])
 
 
-def scheduled_build(catalog: Catalog, suite: Iterable[Check] | None = None) -> Report:
+def scheduled_build(
+    catalog: Catalog, suite: Iterable[Check] | None = None, new_fields: Sequence[str] = ()
+) -> Report:
     """The recurring job: bring silver up to date, replace the marts and run the checks.
 
     Each silver table is its own record of progress, so the same call serves the first run, later
-    runs, and a run after a stop between two tables.
+    runs, and a run after a stop between two tables. ``new_fields`` are fields that the source has
+    added; each widens the silver tables of the feeds that deliver it.
     """
     is_loaded = all(catalog.table(feed.silver).exists() for feed in FEEDS)
     if not is_loaded and catalog.settings.raw_loaded_at is None:
         raise ValueError("a first run needs raw_loaded_at, or it would skip all past deliveries")
+
+    def merge(feed: Feed) -> None:
+        merge_deliveries(catalog, feed, delivered(catalog, feed, new_fields))
+
     build_models(catalog, [model.name for model in BRONZE])
-    in_parallel(
-        catalog.spark, lambda feed: merge_deliveries(catalog, feed, delivered(catalog, feed)), FEEDS
-    )
+    in_parallel(catalog.spark, merge, FEEDS)
     build_models(catalog, [ENRICHED, *(model.name for model in GOLD)])
     return run_checks(catalog, suite)
 
