@@ -14,6 +14,7 @@ from martwright.queries import analytics
 from martwright.queries.context import AT_FIRST_LOAD, reading
 from martwright.queries.expected import expected_sql
 from martwright.session import warn_if_blind_to_skew
+from martwright.sources.sizes import fits_broadcast
 from martwright.sources.tables import Layout
 from tests.made_up import sale, write_tables
 from tests.support import assert_matches_sql, bag, configured, executed_plan
@@ -70,6 +71,12 @@ def test_a_session_that_cannot_see_dominant_keys_gets_a_warning():
         warn_if_blind_to_skew(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2500"}))
 
 
+def test_an_astronomical_estimate_is_not_taken_for_small(spark):
+    huge = spark.range(10**15)
+    assert not fits_broadcast(huge.join(huge, "id").join(huge, "id"))
+    assert fits_broadcast(spark.range(10))
+
+
 def test_a_dominant_cluster_key_is_written_by_many_tasks(spark, lopsided):
     with configured(spark, TINY_TASKS):
         assert largest_task(Layout(("key",)).group(lopsided)) < ROWS / 20
