@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import LoopState
 
 
 def link_by_shared_value(df: DataFrame, node: str, shared: str) -> DataFrame:
@@ -23,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves, and so nodes without links, get no row.
     """
-    links = materialize(_downward(links))
+    state = LoopState()
+    links = state.advance(_downward(links))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.advance(_small_star(_large_star(links)))
     return links
 
 

@@ -35,9 +35,27 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(df, folder)
     finally:
-        file_system, location = folder.locate()
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+        _give_back(folder)
+
+
+class LoopState:
+    """Materializes the state of a loop, and gives back the space of the state before it."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, scratch_folder(df.sparkSession, "step")
+        state = _write_and_read(df, self._folder)
+        if earlier:
+            _give_back(earlier)
+        return state
+
+
+def _give_back(folder: Folder) -> None:
+    file_system, location = folder.locate()
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
 
 
 def _write_and_read(df: DataFrame, folder: Folder) -> DataFrame:
@@ -53,5 +71,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    # Tasks run inside this process, so this machine's own temporary folder is shared by all.
+    return tempfile.gettempdir()
