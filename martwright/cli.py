@@ -14,7 +14,7 @@ from martwright.plans import training
 from martwright.plans.build import build_models, control_totals, select_models
 from martwright.plans.checked import build_with_checks, checks_on, run_checks
 from martwright.plans.deliveries import scheduled_build
-from martwright.plans.files import build_from_files, read_new_lines
+from martwright.plans.files import build_from_files, new_lines
 from martwright.quality.declare import suite_from_toml
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Check, Report
@@ -119,8 +119,8 @@ def _update(catalog: Catalog, options: Options) -> int:
 
 def _load(catalog: Catalog, options: Options) -> int:
     """Load new CSV files into the raw layer and rebuild all models from it."""
-    lines = read_new_lines(options.files, catalog.warehouse)
-    built = build_from_files(lines, catalog.warehouse, catalog.settings)
+    with new_lines(options.files, catalog.warehouse) as lines:
+        built = build_from_files(lines, catalog.warehouse, catalog.settings)
     return _print(control_totals(built), options)
 
 

@@ -10,18 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.models import enriched, marts, silver
 from martwright.models.bronze import bronze
-from martwright.operators.incremental import LiveTable
 from martwright.session import in_parallel
 from martwright.settings import Settings
-from martwright.sources.feeds import (
-    CATEGORIES,
-    CUSTOMERS,
-    FEED_OF_SILVER,
-    FEEDS,
-    PRODUCTS,
-    SALES,
-    Feed,
-)
+from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
 from martwright.sources.folders import Folder
 from martwright.sources.scratch import materialized
 from martwright.sources.tables import UNORDERED, Layout, Table
@@ -192,15 +183,11 @@ class Catalog:
             return enriched.weighted_sales(*self.several(*_SILVER_TABLES))
         if name in MODELS:
             is_stored = self.warehouse and MODELS[name].layout and self.table(name).exists()
-            return self._read_stored(name) if is_stored else self.compute(name)
-        return self._read_source(name) if self.data_dir else self._read_stored(name)
+            return self.table(name).read() if is_stored else self.compute(name)
+        return self._read_source(name) if self.data_dir else self.table(name).read()
 
     def _read_source(self, name: str) -> DataFrame:
         source = Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
         if not source.exists():
             raise FileNotFoundError(f"there is no source table at {source.path}")
         return self.spark.read.parquet(source.path)
-
-    def _read_stored(self, name: str) -> DataFrame:
-        table, feed = self.table(name), FEED_OF_SILVER.get(name)
-        return LiveTable(table, feed.key).read() if feed else table.read()

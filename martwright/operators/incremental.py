@@ -1,28 +1,32 @@
-"""Keeping stored tables current while rewriting as little of them as possible."""
+"""Keeping stored tables current while rewriting as little of them as possible.
+
+Batches and streams write through the same :func:`merge_into`, and both store with each merged row
+what told it from other versions of the same time. Either can carry on where the other left off.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.columns import Names, as_names
 from martwright.operators.merge import (
     apply_changes,
     conform,
+    high_water_mark,
     newer_versions,
     one_per_key,
     rows_after_earlier_deliveries,
-    rows_after_watermark,
     rows_with_keys,
 )
 from martwright.sources.scratch import materialized
-from martwright.sources.sizes import estimated_bytes
-from martwright.sources.tables import Layout, Table
+from martwright.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_MAX_RECENT_SHARE = 0.25
+# A merged row's sequence numbers, hidden from readers. Rows of a first load have null here.
+_SEQUENCE = "_sequence"
 
 
 def incremental_load(
@@ -33,13 +37,15 @@ def incremental_load(
     mark_column: str = "load_ts",
     *,
     delivery_column: str | None = None,
-    tie_breakers: Names = (),
+    sequence: Names = (),
+    version_order: Names = (),
     full_refresh: bool = False,
-) -> None:
+) -> int:
     """Clean ``source`` and merge the rows that are past the table's high-water mark.
 
     A first run or a full refresh stores every cleaned row, repeats included. Later runs keep the
-    row of each key with the latest ``mark_column``. Loading the same rows again changes nothing.
+    row of each key with the latest ``mark_column``, and fail if several are equally late and
+    nothing orders them. Loading the same rows again changes nothing.
 
     Args:
         source: Rows as they were delivered.
@@ -49,40 +55,94 @@ def incremental_load(
         mark_column: The timestamp whose greatest stored value is the high-water mark.
         delivery_column: If ``source`` is a backlog of deliveries, the column that orders them.
             The mark then moves after each, as if they were loaded one at a time.
-        tie_breakers: Decide between equally late rows of a key. They are not stored.
+        sequence: The running numbers of delivered rows. The highest wins among equally late rows.
+        version_order: For rows without such numbers, the values of which the greatest win.
         full_refresh: Discard what is stored.
+
+    Returns:
+        How many rows past the mark were left out for another row of their key.
     """
-    rows, unstored = transform(source), as_names(tie_breakers)
+    rows = transform(source)
     if full_refresh or not table.exists():
-        table.replace(rows.drop(*unstored))
-        return
-    LiveTable(table, key).settle()
-    rows = rows_after_watermark(rows, table.read(), mark_column)
+        table.replace(rows.drop(*as_names(sequence)))
+        return 0
+    rows = _sequenced(rows.where(F.col(mark_column) > _mark(table, mark_column)), sequence)
     if delivery_column not in (None, mark_column):
         rows = rows_after_earlier_deliveries(rows, mark_column, delivery_column)
-    with materialized(one_per_key(rows, key, [mark_column, *unstored]).drop(*unstored)) as changes:
-        merge_into(table, changes, key)
+    if not sequence and not version_order:
+        rows = one_per_key(rows, [*as_names(key), mark_column])
+    order = dict.fromkeys([mark_column, _SEQUENCE, *as_names(version_order)])
+    with materialized(one_per_key(rows, key, list(order), count_as="_rows")) as winners:
+        summary = winners.agg(F.sum(F.col("_rows") - 1), F.max(mark_column).cast("string"))
+        (left_out, mark), changes = summary.first(), winners.drop("_rows")
+        if mark or set(changes.columns) - {_SEQUENCE, *table.read().columns}:
+            notes = {
+                "marks": {mark_column: mark},
+                "holds_deliveries": bool(sequence) or holds_deliveries(table),
+            }
+            merge_into(table, changes, key, notes)
+    return left_out or 0
+
+
+def holds_deliveries(table: Table) -> bool:
+    """Whether delivered rows have been merged into the table since it was last replaced."""
+    return table.notes().get("holds_deliveries", False)
+
+
+def merge_versions(
+    table: Table, arrivals: DataFrame, key: Names, mark_column: str, *sequence: str
+) -> None:
+    """Merge whole rows that may come in any order, or again. The greatest mark and numbers win."""
+    with merging_versions(table, arrivals, key, mark_column, *sequence, needed=()):
+        pass
+
 
+@contextmanager
+def merging_versions(
+    table: Table, arrivals: DataFrame, key: Names, mark_column: str, *sequence: str, needed: Names
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Like :func:`merge_versions`, if the block succeeds.
 
-def merge_into(table: Table, changes: DataFrame, key: Names) -> None:
+    The block gets the rows about to enter, and the ``needed`` columns of those about to leave.
+    The table is searched once, for the stored rows of the arriving keys.
+    """
+    arrivals, keys, order = _sequenced(arrivals, sequence), as_names(key), [mark_column, _SEQUENCE]
+    stored = table.read(with_hidden=True) if table.exists() else arrivals.limit(0)
+    wanted = {*keys, *order, table.layout.partition_by, *as_names(needed)}
+    stored = stored.select(*(name for name in stored.columns if name in wanted))
+    with (
+        materialized(rows_with_keys(stored, arrivals.select(*keys).distinct(), keys)) as rivals,
+        materialized(newer_versions(rivals, arrivals, keys, order)) as entering,
+    ):
+        leaving = rows_with_keys(rivals, entering, keys)
+        yield entering, leaving
+        if not entering.isEmpty():
+            merge_into(table, entering, keys, {"holds_deliveries": True}, leaving)
+
+
+def merge_into(
+    table: Table,
+    changes: DataFrame,
+    key: Names,
+    notes: dict | None = None,
+    leaving: DataFrame | None = None,
+) -> None:
     """Upsert ``changes``, one row for each key, widening the table by any new column.
 
-    Of a partitioned table, only partitions that a changed row enters or leaves are rewritten;
-    finding them reads just the key column. ``changes`` is read several times, so pass rows that
-    are already materialized.
+    Of a partitioned table, only partitions that a changed row enters or leaves are rewritten.
+    Unless the caller has the ``leaving`` rows at hand, finding them reads the key column.
+    ``changes`` is read several times, so pass rows that are already materialized.
     """
     if not table.exists():
-        table.replace(changes)
-        return
-    stored, touched = table.read(), None
-    if set(changes.columns) <= set(stored.columns) and changes.isEmpty():
+        table.replace(changes, notes=notes)
         return
+    stored, touched = table.read(with_hidden=True), None
     changes = conform(changes, stored, key)
     if partition := table.layout.partition_by:
-        leaving = rows_with_keys(stored, changes, key)
+        leaving = rows_with_keys(stored, changes, key) if leaving is None else leaving
         touched = table.partitions_of(leaving.select(partition).union(changes.select(partition)))
-        stored = table.read(touched)
-    table.replace(apply_changes(stored, changes, key), touched)
+        stored = table.read(touched, with_hidden=True)
+    table.replace(apply_changes(stored, changes, key), touched, notes)
 
 
 def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[str]:
@@ -99,58 +159,14 @@ def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[
     return stale
 
 
-@dataclass(frozen=True)
-class LiveTable:
-    """A keyed table that takes in small batches of changes without being rewritten for each.
+def _sequenced(rows: DataFrame, sequence: Names) -> DataFrame:
+    numbers = as_names(sequence)
+    return rows.withColumn(_SEQUENCE, F.array(*numbers).cast("array<bigint>")).drop(*numbers)
 
-    Corrections reach back into most months, so every batch of a stream would rewrite most of the
-    table. Changed rows therefore go to a small second table, whose rows take the place of the
-    base's when reading. Once that has grown to a fair share of the base, the two become one.
-    """
 
-    base: Table
-    key: Names
-
-    def read(self) -> DataFrame:
-        rows, recent = self.base.read(), self._recent_rows()
-        return rows if recent is None else apply_changes(rows, recent, self.key)
-
-    def merge_versions(self, arrivals: DataFrame, order_by: Names) -> None:
-        """Merge whole rows that may come in any order, or again. ``order_by`` is stored too."""
-        with self.merging_versions(arrivals, order_by):
-            pass
-
-    @contextmanager
-    def merging_versions(
-        self, arrivals: DataFrame, order_by: Names
-    ) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Show the rows about to enter and those about to leave; merge if the block succeeds."""
-        stored = self.read() if self.base.exists() else arrivals.limit(0)
-        with materialized(newer_versions(stored, arrivals, self.key, order_by)) as changes:
-            yield changes, rows_with_keys(stored, changes, self.key)
-            self._merge(changes)
-
-    def settle(self) -> None:
-        """Move the recent rows into the base, so that the base alone is the table."""
-        recent = self._recent_rows()
-        if recent is not None:
-            merge_into(self.base, recent, self.key)
-
-    @property
-    def _recent(self) -> Table:
-        folder = replace(self.base.folder, path=f"{self.base.folder.path}_recent")
-        return Table(folder, Layout(self.base.layout.cluster_by))
-
-    def _recent_rows(self) -> DataFrame | None:
-        # A write to the base either includes these rows or is a rebuild; both make them obsolete.
-        is_current = self._recent.notes().get("base_version") == self.base.version()
-        return self._recent.read() if is_current else None
-
-    def _merge(self, changes: DataFrame) -> None:
-        recent = self._recent_rows()
-        pending = changes if recent is None else apply_changes(recent, changes, self.key)
-        base_bytes = estimated_bytes(self.base.read()) if self.base.exists() else 0
-        if estimated_bytes(pending) < _MAX_RECENT_SHARE * base_bytes:
-            self._recent.replace(pending, notes={"base_version": self.base.version()})
-        else:
-            merge_into(self.base, pending, self.key)
+def _mark(table: Table, column: str) -> Column:
+    """The high-water mark: as noted if the last write was such a load, or else from the rows."""
+    stored, noted = table.read(), table.notes().get("marks", {}).get(column)
+    if noted is None:
+        return high_water_mark(stored, column)
+    return F.lit(noted).cast(stored.schema[column].dataType)

@@ -62,10 +62,13 @@ def latest_per_key(
     return winners.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
-def one_per_key(updates: DataFrame, key: Names, order_by: Names = ()) -> DataFrame:
+def one_per_key(
+    updates: DataFrame, key: Names, order_by: Names = (), count_as: str | None = None
+) -> DataFrame:
     """Reduce updates to the last by ``order_by``; without an order, a repeated key fails the job.
 
-    A null key equals no other, so all such rows are kept.
+    A null key equals no other, so all such rows are kept. ``count_as`` names a further column for
+    the number of rows that the key had.
     """
     keys = as_names(key)
     is_keyless = reduce(or_, map(F.isnull, keys))
@@ -73,24 +76,23 @@ def one_per_key(updates: DataFrame, key: Names, order_by: Names = ()) -> DataFra
     if not order_by:
         complaint = F.concat(F.lit("repeated key in updates: "), F.to_json(F.struct(*keys)))
         winners = winners.where(F.isnull(F.assert_true(F.col("_versions") == 1, complaint)))
-    return winners.drop("_versions").unionByName(updates.where(is_keyless))
+    kept = winners.unionByName(updates.where(is_keyless).withColumn("_versions", F.lit(1)))
+    return kept.withColumnRenamed("_versions", count_as) if count_as else kept.drop("_versions")
 
 
 def newer_versions(
-    stored: DataFrame, arrivals: DataFrame, key: Names, order_by: Names
+    rivals: DataFrame, arrivals: DataFrame, key: Names, order_by: Names
 ) -> DataFrame:
-    """The last arrival of each key, unless ``stored`` holds that version or a later one.
+    """The last arrival of each key, unless its stored ``rivals`` hold that version or a later one.
 
     Merging only these makes the outcome independent of arrival order and of replays. A stored
     row that lacks a value in ``order_by`` is no version, and gives way to any arrival.
     """
     keys, order = as_names(key), as_names(order_by)
-    if _only_in(order, stored.columns):
+    if _only_in(order, rivals.columns):
         return latest_per_key(arrivals, key, order)
-    arriving_keys = arrivals.select(*keys).distinct()
-    rivals = rows_with_keys(stored.select(*keys, *order).dropna(), arriving_keys, key)
-    contest = union_all([arrivals, rivals.withColumn("_is_stored", F.lit(True))])
-    winners = latest_per_key(contest, key, [*order, "_is_stored"])
+    versions = rivals.select(*keys, *order).dropna().withColumn("_is_stored", F.lit(True))
+    winners = latest_per_key(union_all([arrivals, versions]), key, [*order, "_is_stored"])
     return winners.where(F.isnull("_is_stored")).drop("_is_stored")
 
 

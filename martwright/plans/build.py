@@ -1,5 +1,6 @@
 """Building models, layer by layer."""
 
+import logging
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
 from functools import partial
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import TOTAL
 from martwright.models.catalog import MODELS, STAGES, WEIGHTED, Catalog, Model
-from martwright.operators.incremental import incremental_load
+from martwright.operators.incremental import holds_deliveries, incremental_load
 from martwright.operators.joins import union_all
 from martwright.session import in_parallel
 from martwright.sources.feeds import FEED_OF_SILVER, Feed
 from martwright.sources.tables import Table, publish_view
 
+_log = logging.getLogger(__name__)
+
 # What each model calls its revenue.
 _REVENUE_COLUMNS = (
     "order_amount",
@@ -47,8 +50,15 @@ def build_models(
 
     Marts are replaced. Raw rows are merged into silver tables that exist, unless
     ``full_refresh`` replaces those too. A build that was stopped can simply be run again.
+
+    A merge keeps the latest raw row of each key, and logs how many others it left out. Where
+    silver holds deliveries, it is refused unless the settings tell how old the raw rows are.
     """
     chosen = select_models(names)
+    if not full_refresh and catalog.settings.raw_loaded_at is None:
+        for name in FEED_OF_SILVER.keys() & chosen:
+            if holds_deliveries(catalog.table(name)):
+                raise ValueError(f"{name} holds deliveries, so a merge into it needs raw_loaded_at")
     for stage in STAGES:
         _build_stage(catalog, [model for model in stage if model.name in chosen], full_refresh)
 
@@ -61,8 +71,8 @@ def store_cleaned(catalog: Catalog, feed: Feed, rows: DataFrame, table: Table) -
         return
     # Keys and derived columns triple the size of a sale, so it is the raw rows that are shuffled
     # into place. Of the first cleaning, Spark computes only the columns that the layout needs.
-    placed = table.layout.group(clean(rows.withColumn("_raw", F.struct("*"))))
-    table.replace(clean(placed.select("_raw.*")), is_grouped=True)
+    keyed = clean(rows.withColumn("_raw", F.struct("*"))).select(*table.layout.keys, "_raw")
+    table.replace(clean(table.layout.group(keyed).select("_raw.*")), is_grouped=True)
 
 
 def store_first_load(catalog: Catalog, feed: Feed) -> None:
@@ -94,7 +104,10 @@ def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:
     elif full_refresh or not table.exists():
         store_cleaned(catalog, feed, catalog[feed.bronze], table)
     else:
-        incremental_load(catalog[feed.bronze], table, catalog.cleaner(feed), feed.key)
+        rows, clean = catalog[feed.bronze], catalog.cleaner(feed)
+        older = incremental_load(rows, table, clean, feed.key, version_order=feed.version_order)
+        if older:
+            _log.warning("%s: left out %d older rows of repeated keys", model.name, older)
 
 
 def _control_total(model: Model, rows: DataFrame) -> DataFrame:

@@ -16,7 +16,13 @@ from martwright.models.marts import order_count, revenue
 from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
-from martwright.operators.merge import high_water_mark, rows_after_watermark, rows_with_keys, upsert
+from martwright.operators.merge import (
+    high_water_mark,
+    latest_per_key,
+    rows_after_watermark,
+    rows_with_keys,
+    upsert,
+)
 from martwright.plans.build import build_models, store_first_load
 from martwright.plans.checked import run_checks
 from martwright.quality.suite import Check, Report
@@ -55,7 +61,7 @@ def merge_deliveries(
         feed.key,
         mark_column,
         delivery_column="load_ts",
-        tie_breakers="record_id",
+        sequence="record_id",
     )
     catalog.refresh([feed.silver])
 
@@ -118,11 +124,19 @@ def audit_merge(catalog: Catalog, feed: Feed) -> DataFrame:
     )
 
 
-def track_history(catalog: Catalog, feed: Feed, tracked: Sequence[str]) -> DataFrame:
-    """Extend a feed's stored history of ``tracked`` by its deliveries, and return all versions."""
+def track_history(
+    catalog: Catalog, feed: Feed, tracked: Sequence[str], latest_by: Sequence[str] = ()
+) -> DataFrame:
+    """Extend a feed's stored history of ``tracked`` by its deliveries, and return all versions.
+
+    Of an id's rows in the first load, the greatest in ``latest_by`` counts, or else in ``tracked``.
+    """
     history = catalog.warehouse.table("silver", f"{feed.file_kind}_history")
     if not history.exists():
-        extend_history(history, catalog.compute(feed.silver), feed.id_field, tracked)
+        first_load = catalog.compute(feed.silver)
+        if latest_by:
+            first_load = latest_per_key(first_load, feed.id_field, latest_by)
+        extend_history(history, first_load, feed.id_field, tracked)
     extend_history(history, cleaned_deliveries(catalog, feed), feed.id_field, tracked)
     return read_versions(history.read(), feed.id_field, tracked)
 

@@ -1,23 +1,22 @@
 """Loading uploaded CSV files into the raw layer."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import Catalog
-from martwright.operators.joins import lookup_join, union_labelled
+from martwright.operators.joins import lookup_join, union_all, union_labelled
 from martwright.plans.build import build_models
 from martwright.session import in_parallel
 from martwright.settings import Settings
-from martwright.sources.csv import accepted_records, read_lines, rejected_lines
+from martwright.sources import csv
 from martwright.sources.feeds import FEEDS, Feed
 from martwright.sources.sizes import measured
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Warehouse
 
-_FILE = ("file_kind", "file_name")
-
 
 def raw_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table("raw", feed.raw)
@@ -27,40 +26,48 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quality", "rejected_lines")
 
 
-def read_new_lines(path: str, warehouse: Warehouse) -> DataFrame:
-    """The lines of the files at ``path``. Files that a raw table holds are not even opened."""
-    spark, started = warehouse.spark, _started(warehouse, FEEDS)
-    if not started:
-        return read_lines(spark, path)
-    uploaded = spark.read.format("binaryFile").load(path).select("_metadata.file_name")
-    new = uploaded.subtract(loaded_records(warehouse, started).select("file_name").distinct())
-    return read_lines(spark, path, only=[row.file_name for row in new.collect()])
+@contextmanager
+def new_lines(path: str, warehouse: Warehouse) -> Iterator[DataFrame]:
+    """The lines of the files under ``path`` that no earlier block has finished with.
+
+    A file is known by its path, size and time of change, so a new upload under an old name is
+    new. Files that are older than every new one are not even opened.
+    """
+    spark, finished = warehouse.spark, warehouse.table("state", "finished_files")
+    uploads = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
+    unread = _without_files(uploads.select(*csv.file_identity()), finished)
+    oldest = F.timestamp_micros(F.lit(unread.agg(F.min("modified")).first()[0]).cast("bigint"))
+    text = csv.read_text(spark, path).where(F.col("_metadata.file_modification_time") >= oldest)
+    lines = _without_files(csv.number_lines(csv.with_file_position(text)), finished)
+    yield lines
+    finished.append(lines.select("file_name", csv.FILE_ID).distinct())
 
 
 def load_files(lines: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Append the records of new files to their raw tables, and quarantine their bad lines.
 
-    A file is known by its kind and name. Each table takes in whole files in one step and passes
-    over those it already has, so a rerun after a stop at any point loads no file twice. Files
-    of a kind that no feed has are quarantined whole.
+    Each table takes in whole files in one step and passes over those it already has, so a rerun
+    after a stop at any point loads no file twice. Files of a kind that no feed has are
+    quarantined whole.
     """
     left_for_later = [feed.file_kind for feed in FEEDS if feed not in feeds]
-    lines = lines.where(~F.col("file_kind").isin(left_for_later))
-    if started := _started(warehouse, feeds):
-        lines = _without_files(lines, loaded_records(warehouse, started))
+    lines = csv.with_file_id(lines).where(~F.col("file_kind").isin(left_for_later))
+    lines = _without_files(lines, *(raw_table(warehouse, feed) for feed in feeds))
     # A file in a raw table is never looked at again, so its rejects have to be stored first.
     quarantine_lines(lines, warehouse)
 
     def load(feed: Feed) -> None:
-        raw_table(warehouse, feed).append(accepted_records(lines, feed).drop("line_no"))
+        records = csv.accepted_records(lines, feed, ["file_name", csv.FILE_ID])
+        raw_table(warehouse, feed).append(records)
 
     in_parallel(warehouse.spark, load, feeds)
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Store the rejected lines, with file, line number and reason, once for each file."""
-    table, rejects = rejected_lines_table(warehouse), rejected_lines(lines)
-    table.append(_without_files(rejects, table.read()) if table.exists() else rejects)
+    table = rejected_lines_table(warehouse)
+    rejects = csv.rejected_lines(csv.with_file_id(lines).select(*csv.LINE_COLUMNS, csv.FILE_ID))
+    table.append(_without_files(rejects, table))
 
 
 def loaded_records(warehouse: Warehouse, feeds: Sequence[Feed]) -> DataFrame:
@@ -77,10 +84,10 @@ def build_from_files(lines: DataFrame, warehouse: Warehouse, settings: Settings)
     return catalog
 
 
-def _started(warehouse: Warehouse, feeds: Sequence[Feed]) -> list[Feed]:
-    return [feed for feed in feeds if raw_table(warehouse, feed).exists()]
-
-
-def _without_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    files = measured(stored.select(*_FILE).distinct())
-    return lookup_join(lines, files, _FILE, "left_anti").select(*lines.columns)
+def _without_files(rows: DataFrame, *tables: Table) -> DataFrame:
+    """The rows of files that none of the tables holds."""
+    held = [table.read(with_hidden=True).select(csv.FILE_ID) for table in tables if table.exists()]
+    if not held:
+        return rows
+    files = measured(union_all(held).distinct())
+    return lookup_join(rows, files, csv.FILE_ID, "left_anti").select(*rows.columns)

@@ -14,23 +14,11 @@ from martwright.operators.merge import latest_per_key
 from martwright.operators.weights import weighted_count
 from martwright.sources.feeds import SALES, Feed
 
-# Which version of an order is the latest. Each column only decides ties in those before it.
-_VERSION_ORDER = (
-    "created_at",
-    "order_amount",
-    "order_date",
-    "order_quantity",
-    "discount_applied",
-    "shipping_cost",
-    "payment_method",
-    "customer_id",
-    "product_id",
-)
-
 
 def latest_order_versions(sales: DataFrame) -> DataFrame:
     """For each trimmed order id, its most recently recorded version and how many it has."""
-    return latest_per_key(sales.select(*SALES.fields), "order_id", _VERSION_ORDER, "version_count")
+    versions = sales.select(*SALES.fields)
+    return latest_per_key(versions, "order_id", SALES.version_order, "version_count")
 
 
 def revenue_reconciliation(raw: DataFrame, silver: DataFrame, enriched: DataFrame) -> DataFrame:

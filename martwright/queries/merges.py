@@ -103,7 +103,7 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame
 
     sales.replace(catalog[SALES.silver].select(*columns))
     restate_monthly_revenue(sales, totals)
-    incremental_load(delivered(catalog, SALES), sales, amounts, SALES.key, tie_breakers="record_id")
+    incremental_load(delivered(catalog, SALES), sales, amounts, SALES.key, sequence="record_id")
     return restate_monthly_revenue(sales, totals)
 
 
@@ -115,7 +115,7 @@ def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category and pair of prices that each product has had, and from when to when."""
     tracked = ("category_name", "cost_price", "retail_price")
-    return track_history(storing(spark, data_dir), CATEGORIES, tracked)
+    return track_history(storing(spark, data_dir), CATEGORIES, tracked, CATEGORIES.version_order)
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: Feed, mark: str = "load_ts") -> DataFrame:

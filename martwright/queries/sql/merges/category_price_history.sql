@@ -1,7 +1,7 @@
 WITH observations AS (
     SELECT DISTINCT ON (product_id, load_ts) *, (category_name, cost_price, retail_price) AS state
     FROM category_versions
-    ORDER BY record_id DESC, category_name DESC, cost_price DESC, retail_price DESC
+    ORDER BY record_id DESC, last_updated DESC, category_name DESC, cost_price DESC, retail_price DESC
 ), changes AS (
     FROM observations
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY load_ts)

@@ -1,5 +1,5 @@
 -- The pieces are the well-formed fields; a line is sound if together they make up all of it.
-SELECT file_name, file_kind, line_no,
+SELECT file_name, file_kind, line_no, line_id,
     CASE
         WHEN line_no = 1 OR trim(line_text, E' \t') = '' THEN 'skipped'
         WHEN array_to_string(pieces, '') = line_text || ',' AND len(pieces) = CASE file_kind

@@ -7,4 +7,5 @@ SELECT md5(fields[1]) AS order_sk, @trim(fields[1]) AS order_id, @trim(fields[2]
     @timestamp(fields[10]) AS created_at, file_name
 FROM csv_lines
 WHERE file_kind = 'sales_fact' AND outcome = 'loaded' AND fields[1] IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY fields[1] ORDER BY file_name DESC, line_no DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY fields[1] ORDER BY file_name DESC, line_no DESC, line_id DESC) = 1

@@ -18,11 +18,11 @@ CONCURRENT_JOBS = 8
 # hides a dominant key from adaptive execution, unless the setting below keeps the large ones exact.
 _MAX_EXACTLY_SIZED_PARTITIONS = 2000
 _EXACT_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+_SPLITS_SKEW = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    **dict.fromkeys(_SPLITS_SKEW, "true"),
     _EXACT_LARGE_BLOCKS: "5",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,6 +52,9 @@ def create_session(
 
 def warn_if_blind_to_skew(spark: SparkSession) -> None:
     """Tell a caller whose own session would leave a dominant key to a single task."""
+    for setting in _SPLITS_SKEW:
+        if spark.conf.get(setting, "true").lower() != "true":
+            warnings.warn(f"start Spark with {setting}=true to split hot keys", stacklevel=2)
     is_wide = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_EXACTLY_SIZED_PARTITIONS
     if is_wide and float(spark.conf.get(_EXACT_LARGE_BLOCKS, "-1")) <= 0:
         warnings.warn(f"start Spark with {_EXACT_LARGE_BLOCKS}=5 to split hot keys", stacklevel=2)

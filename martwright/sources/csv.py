@@ -5,9 +5,11 @@ in double quotes, inside which a doubled quote means one. An empty field is null
 header. Spark's CSV reader guesses its way through broken quoting, so lines are matched against
 these rules instead, and those that break them are set aside with a reason.
 
-All functions work on *lines*: rows of ``file_name``, ``file_kind``, ``line_no``, ``line_text``.
+Loads work on *lines*: rows of ``file_name``, ``file_kind``, ``line_no``, ``line_text``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from martwright.sources.scratch import materialize
 
 LINE_COLUMNS = ("file_name", "file_kind", "line_no", "line_text")
 LINE_SCHEMA = "file_name string, file_kind string, line_no bigint, line_text string"
+# Tables that are loaded from files keep this column, hidden, to know which files they hold.
+FILE_ID = "_file_id"
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a line is.
 _PADDING = r"[ \t]*+"
@@ -27,56 +31,85 @@ _FIELD = f"{_PADDING}({_QUOTED}|{_BARE}){_PADDING}"
 _KIND_IN_NAME = r"^(.*?)(?:[_-]\d|\.|\z)"
 
 
-def read_raw_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """The well-formed records of all files at ``path``, whatever the files are called."""
-    lines = read_lines(spark, path).withColumn("file_kind", F.lit(feed.file_kind))
-    return accepted_records(lines, feed)
+def read_raw_csv(spark: SparkSession, path: str, feed: Feed, multi_line: bool = False) -> DataFrame:
+    """All records of the files at ``path``, whatever they are called, in one scan.
+
+    This is for files that should be sound: nothing is set aside, so a malformed record fails the
+    job. With ``multi_line``, quoted fields may hold line breaks, but a file is read by one task.
+    """
+    return spark.read.csv(
+        path,
+        ", ".join(f"{name} string" for name in feed.fields),
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=True,
+        ignoreTrailingWhiteSpace=True,
+        multiLine=multi_line,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+    )
+
 
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The text of the files anywhere under ``path``, one row for each line."""
+    return spark.read.text(path, recursiveFileLookup=True)
 
-def read_lines(spark: SparkSession, path: str, only: list[str] | None = None) -> DataFrame:
-    """The lines of the files at ``path``, or ``only`` of some names. A name tells the kind."""
-    text = with_file_position(spark.read.text(path))
-    return number_lines(text if only is None else text.where(F.col("file_name").isin(only)))
+
+def file_identity() -> list[Column]:
+    """``FILE_ID`` and ``modified`` of a file source's rows. A changed file is another file."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    facts = F.concat_ws(" ", modified, "_metadata.file_size", "_metadata.file_path")
+    return [F.md5(facts).alias(FILE_ID), modified.alias("modified")]
+
+
+def with_file_id(lines: DataFrame) -> DataFrame:
+    """Lines that come from a table, not from files, tell their files apart by kind and name."""
+    if FILE_ID in lines.columns:
+        return lines
+    return lines.withColumn(FILE_ID, F.concat_ws("/", "file_kind", "file_name"))
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
     """Label the rows of a text source, batch or stream, with their file and its split."""
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
+        *file_identity(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """Turn the unshuffled output of :func:`with_file_position` into lines.
+    """Turn the unshuffled output of :func:`with_file_position` into lines. A name tells the kind.
 
     A large file is read in many splits. A line's number is its place in its own split plus the
     lines of all earlier splits, so no file is sorted. The places are stored first, because Spark
     may split the files differently on a second read if the cluster has changed in size.
     """
-    split = ["file_path", "split_start"]
+    split = [FILE_ID, "split_start"]
     placed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(FILE_ID).orderBy("split_start"))
     shifts = sizes.select(*split, (lines_so_far - F.col("last")).alias("shift"))
     return placed.join(materialize(shifts), split).select(
         "file_name",
         F.regexp_extract("file_name", _KIND_IN_NAME, 1).alias("file_kind"),
         (F.col("place") + F.col("shift")).alias("line_no"),
         "line_text",
+        FILE_ID,
+        "modified",
     )
 
 
-def accepted_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    """``file_name``, ``line_no`` and the fields of each well-formed line of the feed's kind."""
+def accepted_records(
+    lines: DataFrame, feed: Feed, origin: Sequence[str] = ("file_name", "line_no")
+) -> DataFrame:
+    """The ``origin`` columns and the fields of each well-formed line of the feed's kind."""
     accepted = lines.where(
         (F.col("file_kind") == feed.file_kind) & ~_is_skipped() & _has_fields(len(feed.fields))
     )
     return accepted.withColumn("fields", _fields(F.col("line_text"))).select(
-        "file_name",
-        "line_no",
+        *origin,
         *(F.get("fields", position).alias(name) for position, name in enumerate(feed.fields)),
     )
 
@@ -88,7 +121,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line_text").rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), "wrong_field_count")
         .otherwise("broken_quoting")
     )
-    return lines.where(_outcome() == "rejected").select(*LINE_COLUMNS, reason.alias("reason"))
+    return lines.where(_outcome() == "rejected").withColumn("reason", reason)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:

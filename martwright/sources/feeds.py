@@ -34,21 +34,26 @@ class Feed:
         file_kind: How the names of its CSV files begin.
         raw: The table of its first load.
         deliveries: The table of rows that arrived later, with ``record_id`` and ``load_ts``.
+        extract: The table of all that the source held at a later time, with the fields alone.
         bronze: The view that stamps the raw table with a load time.
         silver: The cleaned table.
         key: The surrogate key of the cleaned table.
         key_fields: What that key hashes. A row without the first of them is no record.
         fields: The fields in file order, each with the type that its text is read as.
+        version_order: Of an extract's rows with one key, the one that is greatest in these cleaned
+            columns is taken for the latest. Each only decides ties in those before it.
     """
 
     file_kind: str
     raw: str
     deliveries: str
+    extract: str
     bronze: str
     silver: str
     key: str
     key_fields: tuple[str, ...]
     fields: Mapping[str, DataType]
+    version_order: tuple[str, ...]
 
     @property
     def id_field(self) -> str:
@@ -72,6 +77,7 @@ SALES = Feed(
     file_kind="sales_fact",
     raw="raw_sales_fact",
     deliveries="sales_deliveries",
+    extract="extract_sales_fact",
     bronze="bronze_sales",
     silver="silver_sales",
     key="order_sk",
@@ -88,12 +94,24 @@ SALES = Feed(
         "shipping_cost": MONEY,
         "created_at": TimestampNTZType(),
     },
+    version_order=(
+        "created_at",
+        "order_amount",
+        "order_date",
+        "order_quantity",
+        "discount_applied",
+        "shipping_cost",
+        "payment_method",
+        "customer_id",
+        "product_id",
+    ),
 )
 
 CUSTOMERS = Feed(
     file_kind="customer",
     raw="raw_customers",
     deliveries="customer_deliveries",
+    extract="extract_customers",
     bronze="bronze_customers",
     silver="silver_customers",
     key="customer_sk",
@@ -106,23 +124,27 @@ CUSTOMERS = Feed(
         "end_date": DateType(),
         "status": TEXT,
     },
+    version_order=("valid_from", "valid_to", "status", "customer_email", "customer_name"),
 )
 
 PRODUCTS = Feed(
     file_kind="product",
     raw="raw_products",
     deliveries="product_deliveries",
+    extract="extract_products",
     bronze="bronze_products",
     silver="silver_products",
     key="product_sk",
     key_fields=("product_id",),
     fields={"product_id": TEXT, "product_name": TEXT, "product_category_id": TEXT},
+    version_order=("product_name", "product_category_id"),
 )
 
 CATEGORIES = Feed(
     file_kind="product_category",
     raw="raw_product_category",
     deliveries="category_deliveries",
+    extract="extract_product_category",
     bronze="bronze_product_category",
     silver="silver_product_category",
     key="product_category_sk",
@@ -143,6 +165,7 @@ CATEGORIES = Feed(
         "launch_date": DateType(),
         "last_updated": DateType(),
     },
+    version_order=("last_updated", "category_name", "cost_price", "retail_price"),
 )
 
 MASTER_FEEDS = (CUSTOMERS, PRODUCTS, CATEGORIES)

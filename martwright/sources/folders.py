@@ -35,6 +35,11 @@ class Folder:
         """The last of :meth:`names`, without fetching all the others."""
         return next(self._names_from_last(), None)
 
+    def file_count(self) -> int:
+        """The number of files at any depth, without fetching their names."""
+        file_system, location = self.locate()
+        return file_system.getContentSummary(location).getFileCount()
+
     def read_text(self, name: str) -> str:
         file_system, location = (self / name).locate()
         stream = file_system.open(location)

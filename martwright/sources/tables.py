@@ -20,12 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from martwright.sources.folders import Folder
-from martwright.sources.sizes import estimated_bytes
 
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Up to this size a table gets one file for each partition.
-_SMALL_TABLE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -48,12 +45,10 @@ class Layout:
     def group(self, df: DataFrame) -> DataFrame:
         """Bring together the rows that belong in one file.
 
-        This rebalances on the leading keys rather than partitioning by range. Range bounds take
-        an extra pass over the input and cannot split one dominant value, whereas a rebalance
-        cuts large groups and joins small ones into tasks of even size.
+        Each file gets one range of all the keys, so a reader can skip files by any of them. A
+        hash of the row comes last, which lets a dominant value spread over several files.
         """
-        has_large_partitions = self.partition_by and estimated_bytes(df) > _SMALL_TABLE_BYTES
-        return df.hint("rebalance", *self.keys[: 2 if has_large_partitions else 1])
+        return df.repartitionByRange(*self.keys, F.xxhash64(*df.columns))
 
 
 UNORDERED = Layout()
@@ -100,8 +95,13 @@ class Table:
         """What the last writer recorded about its progress."""
         return self._listing().notes
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or the named partitions, as of now. Later writes do not change the result."""
+    def read(
+        self, partitions: Collection[str] | None = None, with_hidden: bool = False
+    ) -> DataFrame:
+        """The table, or the named partitions, as of now. Later writes do not change the result.
+
+        Columns whose names begin with an underscore are the writers' own, and are hidden.
+        """
         listing = self._listing()
         if not listing.number:
             raise FileNotFoundError(f"no table is stored at {self.folder.path}")
@@ -112,7 +112,7 @@ class Table:
             if partitions is None or _partition_of(folder) in partitions
         ]
         schema = StructType.fromJson(listing.schema)
-        columns = schema.fieldNames()
+        columns = [name for name in schema.names if with_hidden or not name.startswith("_")]
         reader = self.folder.spark.read.schema(schema.add(_WRITE, "string"))
         return reader.option("basePath", data.path).parquet(*paths).select(*columns)
 

@@ -6,19 +6,24 @@ a batch adds its winners to the totals and subtracts the ledger rows that they r
 totals are stored before the ledger changes, so a batch that is cut short can always be redone.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import MONEY, TOTAL, or_zero, ratio
 from martwright.models.catalog import Catalog
 from martwright.models.marts import value_tier
-from martwright.operators.incremental import LiveTable
+from martwright.operators.incremental import merge_versions, merging_versions
 from martwright.operators.joins import union_all, union_labelled
-from martwright.operators.merge import rows_with_keys
+from martwright.operators.merge import apply_changes, rows_with_keys
 from martwright.plans.deliveries import BY_MONTH
 from martwright.quality.row_rules import delivery_faults
 from martwright.settings import Settings
 from martwright.sources.feeds import CUSTOMERS, DELIVERY_ORDER, PRODUCTS, SALES, Feed
+from martwright.sources.scratch import materialized
+from martwright.sources.tables import Table
 from martwright.streaming.sinks import for_each_batch, no_rows, replace_once
 
 _DAY_LEDGER = ("order_sk", "order_month", "order_date", "order_amount")
@@ -28,16 +33,15 @@ _STATUS_LEDGER = ("customer_sk", "customer_id", "is_active")
 
 def track_daily_revenue(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     """Revenue, orders and mean order value per day, over the latest version of each order."""
-    ledger = LiveTable(catalog.warehouse.table("state", "order_days", BY_MONTH), SALES.key)
+    ledger = catalog.warehouse.table("state", "order_days", BY_MONTH)
     days = catalog.warehouse.table("gold", "live_daily_revenue")
 
     def versions(batch: DataFrame) -> DataFrame:
         return catalog.cleaner(SALES)(batch).select(*_DAY_LEDGER, *DELIVERY_ORDER)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with ledger.merging_versions(versions(batch), DELIVERY_ORDER) as (entering, leaving):
-            changes = _day_changes(_entries(entering, leaving))
-            replace_once(days, batch_id, _sum_days(days.read(), changes))
+        with _booking(ledger, versions(batch)) as entries:
+            replace_once(days, batch_id, _sum_days(days.read(), _day_changes(entries)))
 
     days.create_if_missing(lambda: _sum_days(_day_changes(_entries(versions(no_rows(deliveries))))))
     for_each_batch(deliveries, catalog.warehouse.checkpoint("track_daily_revenue"), update)
@@ -49,8 +53,8 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
 
     The spend of ids that have no customer yet is kept too, and shows once the customer arrives.
     """
-    ledger = LiveTable(catalog.warehouse.table("state", "order_spend", BY_MONTH), SALES.key)
-    accounts = LiveTable(catalog.warehouse.table("state", "account_status"), CUSTOMERS.key)
+    ledger = catalog.warehouse.table("state", "order_spend", BY_MONTH)
+    accounts = catalog.warehouse.table("state", "account_status")
     tiers = catalog.warehouse.table("gold", "live_customer_segments")
 
     def versions(batch: DataFrame, feed: Feed, columns: tuple[str, ...]) -> DataFrame:
@@ -59,20 +63,24 @@ def track_customer_segments(sales: DataFrame, customers: DataFrame, catalog: Cat
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changed = versions(batch, CUSTOMERS, _STATUS_LEDGER)
-        accounts.merge_versions(changed, DELIVERY_ORDER)
+        merge_versions(accounts, changed, CUSTOMERS.key, *DELIVERY_ORDER)
         changed_ids = changed.select("customer_id").distinct()
         statuses = rows_with_keys(accounts.read(), changed_ids, "customer_id")
 
-        orders = versions(batch, SALES, _SPEND_LEDGER)
-        with ledger.merging_versions(orders, DELIVERY_ORDER) as (entering, leaving):
-            changes = _tier_changes(_entries(entering, leaving), statuses)
-            replace_once(tiers, batch_id, _sum_tiers(catalog.settings, tiers.read(), changes))
+        with (
+            _booking(ledger, versions(batch, SALES, _SPEND_LEDGER)) as entries,
+            materialized(_tier_changes(entries, statuses)) as changes,
+        ):
+            stored, touched_ids = tiers.read(), changes.select("customer_id").distinct()
+            touched = rows_with_keys(stored, touched_ids, "customer_id")
+            summed = _sum_tiers(catalog.settings, touched, changes)
+            replace_once(tiers, batch_id, apply_changes(stored, summed, "customer_id", touched_ids))
 
     def first_tiers() -> DataFrame:
         return _sum_tiers(catalog.settings, _tier_changes(_entries(ledger.read()), accounts.read()))
 
-    ledger.base.create_if_missing(lambda: catalog[SALES.silver].select(*_SPEND_LEDGER))
-    accounts.base.create_if_missing(lambda: catalog[CUSTOMERS.silver].select(*_STATUS_LEDGER))
+    ledger.create_if_missing(lambda: catalog[SALES.silver].select(*_SPEND_LEDGER))
+    accounts.create_if_missing(lambda: catalog[CUSTOMERS.silver].select(*_STATUS_LEDGER))
     tiers.create_if_missing(first_tiers)
     both = union_labelled("feed", {SALES.deliveries: sales, CUSTOMERS.deliveries: customers})
     for_each_batch(both, catalog.warehouse.checkpoint("track_customer_segments"), update)
@@ -94,6 +102,13 @@ def monitor_quality(deliveries: DataFrame, catalog: Catalog) -> DataFrame:
     return counts.read()
 
 
+@contextmanager
+def _booking(ledger: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """The entries that a batch of order versions makes. The ledger takes them after the block."""
+    with merging_versions(ledger, batch, SALES.key, *DELIVERY_ORDER, needed=batch.columns) as rows:
+        yield _entries(*rows)
+
+
 def _entries(entering: DataFrame, leaving: DataFrame | None = None) -> DataFrame:
     """Ledger rows with the ``sign`` that they go into the totals with."""
     added = entering.withColumn("sign", F.lit(1))
@@ -137,7 +152,7 @@ def _tier_changes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     statuses = accounts.select(
         "customer_id", "is_active", F.col("is_active").eqNullSafe(True).alias("is_active_now")
     )
-    return union_all([orders, statuses])
+    return union_all([orders, statuses]).where(F.isnotnull("customer_id"))
 
 
 def _sum_tiers(settings: Settings, *parts: DataFrame) -> DataFrame:

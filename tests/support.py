@@ -64,7 +64,7 @@ def stopping_at(table_name):
     publish = Folder.publish_text
 
     def publish_or_stop(folder, name, text):
-        if Path(folder.path).parent.name.removesuffix("_recent") == table_name:
+        if Path(folder.path).parent.name == table_name:
             raise Stopped(f"stopped at {table_name}")
         publish(folder, name, text)
 

@@ -76,6 +76,41 @@ def test_a_run_merges_changed_raw_tables_and_a_full_refresh_forgets(command, sto
     assert_rows(stored("silver_sales").select("order_id"), [["O2"], ["O3"]])
 
 
+def test_a_run_between_two_updates_loses_no_correction(command, stored, tmp_path, capsys):
+    correction = sale("O1", order_amount="300", record_id=1, load_ts=DELIVERY_TIMES[2])
+    data = write_tables(tmp_path / "data", SOUND_TABLES | {"sales_deliveries": [correction]})
+    (tmp_path / "none.toml").touch()
+    dated = f"--data {data} --raw-loaded-at 2025-01-06T06:00"
+    assert command(f"update {dated} --suite {tmp_path}/none.toml") == 0
+    with pytest.raises(SystemExit, match="2"):
+        command(f"run --data {data}")
+    assert "silver_sales holds deliveries" in capsys.readouterr().err
+
+    assert command(f"run {dated} --select silver") == 0
+    assert command(f"update --data {data} --suite {tmp_path}/none.toml") == 0
+    orders = stored("silver_sales").select("order_id", "order_amount")
+    assert_rows(orders, [("O1", 300), ("O2", 50)])
+
+
+def test_a_second_run_keeps_the_latest_row_of_a_key_and_says_so(command, stored, tmp_path, caplog):
+    days = range(1, 8)
+    tables = {
+        "raw_sales_fact": [
+            sale("O1", customer_id=f"C{day}", order_amount=f"-{day}", created_at=f"2024-02-0{day}")
+            for day in days
+        ],
+        "raw_product_category": [
+            {"product_id": "P1", "cost_price": f"-{day}", "last_updated": f"2024-02-0{day}"}
+            for day in days
+        ],
+    }
+    for _ in range(2):
+        command(f"run --data {write_tables(tmp_path / 'data', tables)} --select silver")
+    assert_rows(stored("silver_sales").select("customer_id", "order_amount"), [("C7", -7)])
+    assert_rows(stored("silver_product_category").select("cost_price"), [[-7]])
+    assert "silver_sales: left out 6 older rows" in caplog.text
+
+
 def test_one_mart_is_rerun_from_stored_silver_alone(command, stored, warehouse, tmp_path, capsys):
     data = write_tables(tmp_path / "data", SOUND_TABLES)
     command(f"run --data {data} --select daily_revenue --with-upstream")

@@ -4,9 +4,10 @@ import gzip
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from martwright.plans.files import load_files, loaded_records, rejected_lines_table
+from martwright.plans.files import load_files, loaded_records, new_lines, rejected_lines_table
 from martwright.sources import csv
 from martwright.sources.feeds import FEEDS, PRODUCTS
 from tests.support import assert_rows, bag, configured, stopping_at
@@ -76,17 +77,48 @@ def test_lines_of_files_read_in_many_splits_keep_their_numbers(spark, tmp_path):
     (tmp_path / "product_000001.csv").write_bytes("".join(f"{t}\r\n" for t in texts).encode())
     (tmp_path / "product_category.csv.gz").write_bytes(gzip.compress(b"head\nbody\n"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = csv.number_lines(csv.with_file_position(csv.read_text(spark, str(tmp_path))))
         assert_rows(
-            csv.read_lines(spark, str(tmp_path)).drop("file_name"),
+            lines.select("file_kind", "line_no", "line_text"),
             [("product", *line) for line in enumerate(texts, start=1)]
             + [("product_category", 1, "head"), ("product_category", 2, "body")],
         )
-        assert csv.read_raw_csv(spark, str(tmp_path), PRODUCTS).count() == 2000 - 1 - 40
+        records = csv.read_raw_csv(spark, str(tmp_path / "product_000001.csv"), PRODUCTS)
+        assert len(records.collect()) == 2000 - 1 - 40
+
+
+def test_the_strict_reader_takes_quotes_padding_and_line_breaks(spark, tmp_path):
+    (tmp_path / "p.csv").write_text('a,b,c\n P1 , " two\nlines, ""x"" " ,""\nP2,a\\b,\n')
+    records = csv.read_raw_csv(spark, str(tmp_path), PRODUCTS, multi_line=True)
+    assert_rows(records, [("P1", ' two\nlines, "x" ', None), ("P2", "a\\b", None)])
+    assert records.inputFiles() == [(tmp_path / "p.csv").as_uri()]
+
+
+@pytest.mark.parametrize("record", ["P1,short", "P1,too,long,", 'P1,"a"b,c', 'P1,"two\nlines",c'])
+def test_the_strict_reader_loses_no_record_silently(spark, tmp_path, record):
+    (tmp_path / "p.csv").write_text(f"a,b,c\n{record}\n")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        csv.read_raw_csv(spark, str(tmp_path), PRODUCTS).collect()
+
+
+def test_a_new_upload_under_an_old_name_is_loaded_once(warehouse, tmp_path):
+    def load():
+        with new_lines(str(tmp_path / "uploads"), warehouse) as lines:
+            load_files(lines, warehouse, [PRODUCTS])
+            return lines.count()
+
+    for day, product_id in (("mon", "P1"), ("tue", "P2"), ("mon", "P33")):
+        (tmp_path / "uploads" / day).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "uploads" / day / "product.csv").write_text(f"header\n{product_id},a,b\nshort")
+        assert (load(), load()) == (3, 0)
+    loaded = loaded_records(warehouse, [PRODUCTS]).select("product_id")
+    assert_rows(loaded, [["P1"], ["P2"], ["P33"]])
+    assert rejected_lines_table(warehouse).read().count() == 3
 
 
 @pytest.mark.parametrize("interrupted", ["rejected_lines", "raw_customers"])
 def test_no_file_is_loaded_twice_whatever_stops_a_load(spark, awkward_dir, warehouse, interrupted):
-    lines = spark.read.parquet(f"{awkward_dir}/staged_csv_lines.parquet")
+    lines = spark.read.parquet(f"{awkward_dir}/staged_csv_lines.parquet").drop("line_id")
     load_files(lines.where(F.col("file_name").endswith("_1.csv")), warehouse)
     with stopping_at(interrupted):
         load_files(lines, warehouse)

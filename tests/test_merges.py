@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import utc_timestamp
 from martwright.models.catalog import Catalog
 from martwright.operators.history import extend_history, read_versions
-from martwright.operators.incremental import LiveTable, incremental_load, merge_into
+from martwright.operators.incremental import incremental_load, merge_into, merge_versions
 from martwright.operators.joins import lookup_join
 from martwright.operators.merge import rows_after_watermark, upsert, upsert_new_columns
 from martwright.plans.deliveries import (
@@ -121,7 +121,7 @@ def test_a_moving_source_mark_gives_the_same_rows_one_by_one(spark, awkward_dir,
     cleaned = catalog.cleaner(SALES)(delivered(catalog, SALES)).select(*columns, "record_id")
     for load_ts in (*DELIVERY_TIMES, DELIVERY_TIMES[-1]):
         rows = one_delivery(cleaned, load_ts)
-        incremental_load(rows, table, unchanged, "order_sk", "created_at", tie_breakers="record_id")
+        incremental_load(rows, table, unchanged, "order_sk", "created_at", sequence="record_id")
     assert_matches_sql(table.read(), expected_sql("merge_by_created_at"), awkward_dir)
 
 
@@ -141,37 +141,29 @@ def test_only_the_months_that_an_order_enters_or_leaves_are_rewritten(frame, war
     assert totals.version() == 2
 
 
-@pytest.fixture
-def live(spark, warehouse):
-    """A base that is far larger than any batch of these tests."""
-    base = warehouse.table("silver", "t")
-    rows = spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value")
-    base.replace(rows.withColumn("load_ts", utc_timestamp(at(1))))
-    return LiveTable(base, "key")
-
-
-def test_small_batches_leave_the_base_of_a_live_table_alone(frame, live):
-    live.merge_versions(frame(TIMED, ("7", 1, at(5)), ("new", 2, at(5))), "load_ts")
-    partly_outdated = frame(TIMED, ("7", 3, at(4)), ("new", 4, at(6)), ("8", 5, at(0)))
-    live.merge_versions(partly_outdated, "load_ts")
-    changed = F.hour("load_ts") != 1
-    assert live.base.version() == 1
-    assert_rows(live.read().where(changed), [("7", 1, at(5)), ("new", 4, at(6))])
-
-    content = bag(live.read())
-    live.settle()
-    assert bag(live.base.read()) == bag(live.read()) == content
-    assert content.total() == 20_001
-
-
-def test_a_batch_load_keeps_streamed_rows_and_a_rebuild_drops_them(frame, live, target):
-    live.merge_versions(frame(TIMED, ("streamed", 1, at(5))), "load_ts")
-    incremental_load(target, live.base, unchanged, "key")
-    assert live.read().count() == 20_003
-
-    live.merge_versions(frame(TIMED, ("streamed", 2, at(20))), "load_ts")
-    incremental_load(target, live.base, unchanged, "key", full_refresh=True)
-    assert bag(live.read()) == bag(target)
+def test_equally_late_rows_of_a_load_need_an_order_and_are_counted(frame, target, warehouse):
+    table, repeats = warehouse.table("silver", "t"), [("A", value, at(12)) for value in (7, 9, 8)]
+    table.replace(target)
+    with pytest.raises(PySparkException, match="repeated key"):
+        incremental_load(frame(TIMED, *repeats), table, unchanged, "key")
+    older = incremental_load(frame(TIMED, *repeats), table, unchanged, "key", version_order="value")
+    assert older == 2
+    assert_rows(table.read().drop("load_ts"), [("A", 9), ("B", 2)])
+
+
+def test_batches_and_streams_respect_each_others_versions(frame, target, warehouse):
+    table, numbered = warehouse.table("silver", "t"), f"{TIMED}, number int"
+    table.replace(target)
+    batch = frame(numbered, ("A", 300, at(15), 5), ("B", 300, at(15), 6), ("C", 300, at(15), 7))
+    incremental_load(batch, table, unchanged, "key", sequence="number")
+    late = [("A", 200, at(13), 9), ("B", 200, at(15), 4), ("C", 400, at(15), 8)]
+    merge_versions(table, frame(numbered, *late, ("D", 1, at(18), 1)), "key", "load_ts", "number")
+    behind_the_stream = frame(numbered, ("D", 2, at(17), 2))
+    incremental_load(behind_the_stream, table, unchanged, "key", sequence="number")
+    assert_rows(table.read().drop("load_ts"), [("A", 300), ("B", 300), ("C", 400), ("D", 1)])
+
+    incremental_load(target, table, unchanged, "key", full_refresh=True)
+    assert bag(table.read()) == bag(target)
 
 
 def test_history_is_the_same_for_late_and_repeated_deliveries(spark, awkward_dir, warehouse):

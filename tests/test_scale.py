@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.catalog import ENRICHED, GOLD, Catalog
+from martwright.models.catalog import ENRICHED, GOLD, SALES_LAYOUT, Catalog
 from martwright.operators.joins import fanout_join, lookup_join
 from martwright.plans.build import build_models
 from martwright.queries import analytics
@@ -69,6 +70,9 @@ def test_a_dominant_key_is_still_seen_among_thousands_of_partitions(spark, lopsi
 def test_a_session_that_cannot_see_dominant_keys_gets_a_warning():
     with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
         warn_if_blind_to_skew(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "2500"}))
+    static = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    with pytest.warns(UserWarning, match="adaptive.enabled"):
+        warn_if_blind_to_skew(SimpleNamespace(conf=static))
 
 
 def test_an_astronomical_estimate_is_not_taken_for_small(spark):
@@ -82,6 +86,17 @@ def test_a_dominant_cluster_key_is_written_by_many_tasks(spark, lopsided):
         assert largest_task(Layout(("key",)).group(lopsided)) < ROWS / 20
 
 
+def test_the_files_of_a_busy_day_split_its_customers_and_the_guest(spark, lopsided, warehouse):
+    day = {name: F.lit(date(2024, 1, 1)) for name in ("order_month", "order_date")}
+    table = warehouse.table("silver", "t", SALES_LAYOUT)
+    with configured(spark, TINY_TASKS):
+        table.replace(lopsided.withColumnRenamed("key", "customer_id").withColumns(day))
+    ends = table.read().groupBy(F.input_file_name()).agg(F.min("customer_id"), F.max("customer_id"))
+    ranges = sorted(file[1:] for file in ends.collect())
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+    assert len(ranges) > 30 and ranges.count(("guest", "guest")) > 10
+
+
 @pytest.mark.parametrize("name", [ENRICHED, "revenue_by_category_monthly", "customer_segments"])
 def test_masters_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, name):
     with configured(spark, NO_BROADCAST):
