@@ -15,10 +15,11 @@ _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _MOMENT = rf"^ *+{_DAY}(?:[ T]{_TIME})? *+\z"
 
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
-# The cast works through every power of ten, so a long exponent would stall or fail the task.
-_NUMBER = rf"^ *+[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *+\z"
-# Zero at any power, and powers too small to leave a digit, are zero without that work.
-_ZERO = rf"^ *+[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{5,}}) *+\z"
+_PLAIN_NUMBER = rf"^ *+[+-]?{_DIGITS} *+\z"
+_WITH_EXPONENT = rf"^ *+[+-]?{_DIGITS}[eE]([+-]?\d++) *+\z"
+_ZERO_AT_ANY_POWER = r"^ *+[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?\d++ *+\z"
+# More digits than any decimal type has on either side of its point.
+_BEYOND_ANY_TYPE = 40
 
 
 def parse(text: ColumnOrName, data_type: DataType) -> Column:
@@ -37,5 +38,12 @@ def parse(text: ColumnOrName, data_type: DataType) -> Column:
         number = text.try_cast(DecimalType(19, 0)).try_cast(data_type)
     else:
         raise ValueError(f"text cannot be read as {data_type.simpleString()}")
-    zero = F.lit(0).cast(data_type)
-    return F.coalesce(F.when(text.rlike(_NUMBER), number), F.when(text.rlike(_ZERO), zero))
+    # The cast works through every power of ten, so a huge exponent would stall the task. One that
+    # moves all digits out of the type's reach gives zero or an overflow without that work.
+    exponent = F.regexp_extract(text, _WITH_EXPONENT, 1).try_cast("double")
+    reach = F.length(text) + _BEYOND_ANY_TYPE
+    is_zero = (exponent < -reach) | text.rlike(_ZERO_AT_ANY_POWER)
+    return F.coalesce(
+        F.when(text.rlike(_PLAIN_NUMBER) | (F.abs(exponent) <= reach), number),
+        F.when(is_zero, F.lit(0).cast(data_type)),
+    )
