@@ -1,35 +1,25 @@
 """Repeated removal of outliers from each group ("sigma clipping"), in exact arithmetic.
 
-Rows are first reduced to a histogram of distinct values. A group with few enough of them is
-clipped to the end inside one task. A larger group is never brought together: Spark sums its
-moments, one cut is derived from those, and the group is filtered and measured again.
+Rows are first reduced to a histogram of distinct values. No group is ever brought together: in
+each pass Spark sums its moments, one cut is derived from those, and the group is filtered. A group
+that loses nothing is finished, and takes no part in later passes.
 """
 
-from collections.abc import Callable
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from martwright.operators.joins import lookup_join, union_all
-from martwright.sources.scratch import materialize
-
-MAX_VALUES_IN_TASK = 50_000
+from martwright.sources.scratch import materialize, materialized
 
 # The square of a value needs 36 digits and leaves no room to sum, so it is summed in two halves.
 _HALF = 10**9
 _WIDE = DecimalType(38, 0)
-_CUT = "struct<low: bigint, high: bigint>"
 
 
-def sigma_outliers(
-    df: DataFrame,
-    group: str,
-    value: str,
-    deviations: int = 3,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
-) -> DataFrame:
+def sigma_outliers(df: DataFrame, group: str, value: str, deviations: int = 3) -> DataFrame:
     """The rows that clipping removes, with ``removed_in_round`` counted from 1.
 
     Each pass removes the values more than ``deviations`` sample standard deviations from the
@@ -40,12 +30,9 @@ def sigma_outliers(
     if not isinstance(value_type, DecimalType) or value_type.precision > 18:
         raise ValueError(f"{value} must be a decimal of at most 18 digits")
     units = (F.col(value) * 10**value_type.scale).cast("bigint")
-    histogram = df.groupBy(group, value).agg(F.count("*").alias("rows")).dropna()
-    cuts = _all_cuts(
-        histogram.select(F.col(group).alias("group"), units.alias("units"), "rows"),
-        deviations,
-        max_values_in_task,
-    )
+    counts = df.groupBy(F.col(group).alias("group"), units.alias("units")).count().dropna()
+    with materialized(counts) as histogram:
+        cuts = _all_cuts(histogram, deviations)
     is_cut = F.transform("cuts", lambda cut: ~units.between(cut["low"], cut["high"]))
     return (
         lookup_join(df, cuts.withColumnRenamed("group", group), group, "inner")
@@ -54,78 +41,41 @@ def sigma_outliers(
     )
 
 
-def _all_cuts(histogram: DataFrame, deviations: int, max_values_in_task: int) -> DataFrame:
+def _all_cuts(histogram: DataFrame, deviations: int) -> DataFrame:
     """For each group that loses rows, the range that survives each pass, in order."""
-    clip_to_end, clip_once = _clipping_functions(deviations)
-    in_order = F.sort_array(F.collect_list(F.struct("units", "rows")))
-    steps: list[DataFrame] = []
-    while True:
-        histogram = materialize(histogram)
-        sizes = histogram.groupBy("group").count()
-        large = materialize(sizes.where(F.col("count") > max_values_in_task).select("group"))
-        step = F.lit(len(steps)).alias("step")
-        steps.append(
-            lookup_join(histogram, large, "group", "left_anti")
-            .groupBy("group")
-            .agg(in_order.alias("values"), F.sum("rows").alias("size"))
-            # In a smaller group, no value can be that far from the mean.
-            .where(F.col("size") > deviations**2 + 1)
-            .select("group", step, clip_to_end("values.units", "values.rows").alias("cuts"))
-        )
-        if large.isEmpty():
-            break
-        moments = _moments(lookup_join(histogram, large, "group", "left_semi"))
-        cutting = materialize(
-            moments.withColumn("cut", clip_once("moments"))
-            .where("least < cut.low OR greatest > cut.high")
-            .select("group", "cut")
-        )
-        steps.append(cutting.select("group", step, F.array("cut").alias("cuts")))
-        histogram = (
-            lookup_join(histogram, cutting, "group", "inner")
-            .where("units BETWEEN cut.low AND cut.high")
-            .drop("cut")
-        )
-    by_step = F.sort_array(F.collect_list(F.struct("step", "cuts")))["cuts"]
-    cuts = union_all(steps).groupBy("group").agg(F.flatten(by_step).alias("cuts"))
-    return materialize(cuts.where(F.size("cuts") > 0))
-
-
-def _moments(histogram: DataFrame) -> DataFrame:
-    rows, units = F.col("rows").cast(_WIDE), F.col("units")
-    upper, lower = F.expr(f"units DIV {_HALF}"), units % _HALF
-    terms = (F.lit(1), units, upper * upper, upper * lower, lower * lower)
-    return histogram.groupBy("group").agg(
-        F.array(*(F.sum(rows * term) for term in terms)).alias("moments"),
-        F.min("units").alias("least"),
-        F.max("units").alias("greatest"),
-    )
-
-
-def _clipping_functions(deviations: int) -> tuple[Callable[..., Column], Callable[..., Column]]:
-    """Python's integers keep the cuts exact. As closures, these need no library on executors."""
-
-    def surviving_range(count: int, total: int, squares: int) -> dict[str, int]:
+    passes = [materialize(_cuts(histogram, deviations))]
+    while not passes[-1].isEmpty():
+        unfinished = lookup_join(histogram, passes[-1], "group", "inner")
+        remaining = unfinished.where("units BETWEEN low AND high")
+        passes.append(materialize(_cuts(remaining, deviations)))
+    numbered = union_all(cuts.withColumn("step", F.lit(step)) for step, cuts in enumerate(passes))
+    in_order = F.sort_array(F.collect_list(F.struct("step", "low", "high")))
+    return materialize(numbered.groupBy("group").agg(in_order.alias("cuts")))
+
+
+def _cuts(histogram: DataFrame, deviations: int) -> DataFrame:
+    """The groups that lose values in one pass, with the range of those that they keep."""
+
+    # The products here need up to 80 digits. Python sees five sums for each group, and no values.
+    @F.udf("struct<low: bigint, high: bigint>", useArrow=True)
+    def surviving_range(moments: list) -> dict[str, int]:
+        count, total, upper, mixed, lower = map(int, moments)
+        squares = (upper * _HALF + 2 * mixed) * _HALF + lower
         spread = deviations**2 * count * (count * squares - total**2)
         reach = isqrt(spread // max(count - 1, 1))
         low, high = -((reach - total) // count), (total + reach) // count
         return {"low": max(low, -(_HALF**2)), "high": min(high, _HALF**2)}
 
-    def clip_once(moments: list) -> dict[str, int]:
-        count, total, upper, mixed, lower = map(int, moments)
-        return surviving_range(count, total, (upper * _HALF + 2 * mixed) * _HALF + lower)
-
-    def clip_to_end(units: list, rows: list) -> list[dict[str, int]]:
-        remaining, cuts = list(zip(map(int, units), map(int, rows), strict=True)), []
-        while remaining:
-            cut = surviving_range(*(sum(n * x**power for x, n in remaining) for power in range(3)))
-            if cut["low"] <= remaining[0][0] and remaining[-1][0] <= cut["high"]:
-                break
-            cuts.append(cut)
-            remaining = [(x, n) for x, n in remaining if cut["low"] <= x <= cut["high"]]
-        return cuts
-
+    rows, units = F.col("count").cast(_WIDE), F.col("units")
+    upper, lower = F.expr(f"units DIV {_HALF}"), units % _HALF
+    terms = (F.lit(1), units, upper * upper, upper * lower, lower * lower)
+    groups = histogram.groupBy("group").agg(
+        F.array(*(F.sum(rows * term) for term in terms)).alias("moments"),
+        F.min("units").alias("smallest"),
+        F.max("units").alias("largest"),
+    )
     return (
-        F.udf(clip_to_end, f"array<{_CUT}>", useArrow=True),
-        F.udf(clip_once, _CUT, useArrow=True),
+        groups.select("*", F.inline(F.array(surviving_range("moments"))))
+        .where("smallest < low OR largest > high")
+        .selectExpr("group", "greatest(low, smallest) AS low", "least(high, largest) AS high")
     )

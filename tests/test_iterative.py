@@ -50,8 +50,7 @@ def test_a_widely_shared_value_gives_one_link_for_each_holder(spark):
     assert link_by_shared_value(holders, "id", "address").count() == 50_000
 
 
-@pytest.mark.parametrize("max_values_in_task", [10_000, 42, 1])
-def test_clipping_is_exact_however_groups_are_split(frame, max_values_in_task):
+def test_clipping_is_exact(frame):
     rng = random.Random(5)
     cents = {
         "masked": [*range(1000, 1040), 10**4, 10**6, 10**6, 10**9, -(10**12)],
@@ -67,6 +66,6 @@ def test_clipping_is_exact_however_groups_are_split(frame, max_values_in_task):
     unjudged = [("equal", None), *((None, value) for value in groups["masked"])]
     amounts = frame("item string, amount decimal(18,2)", *rows, *unjudged)
     assert_rows(
-        sigma_outliers(amounts, "item", "amount", max_values_in_task=max_values_in_task),
+        sigma_outliers(amounts, "item", "amount"),
         [(name, *removal) for name, values in groups.items() for removal in clip_by_hand(values)],
     )
