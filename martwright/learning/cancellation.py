@@ -7,14 +7,16 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
 from martwright.functions.dates import day_literal
 from martwright.learning.holdout import is_holdout
+from martwright.operators.series import with_total_above
 from martwright.sources.feeds import CUSTOMER_STATUSES
 from martwright.sources.literal import literal_frame
+from martwright.sources.scratch import materialize
 
 MODEL_SCHEMA = "feature string, weight double"
 FEATURES = ("has_orders", "orders", "recency", "tenure", "recent_orders", "missed_orders")
@@ -79,21 +81,19 @@ def score_cancellation(histories: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def holdout_quality(scores: DataFrame) -> DataFrame:
-    """The number of labelled holdout customers, and the area under their ROC curve.
-
-    Scores are counted in steps of 0.0001, so the curve has at most 10,001 points.
-    """
-    steps = (
+    """The number of labelled holdout customers, and the exact area under their ROC curve."""
+    # A power of two stretches the scores over many bands, and changes neither order nor ties.
+    levels = materialize(
         scores.where("is_holdout AND is_cancelled IS NOT NULL")
-        .groupBy(F.round("score", 4).alias("step"))
+        .groupBy((F.col("score") * 2**30).alias("level"))
         .agg(
             F.count_if("is_cancelled").alias("cancelled"),
             F.count_if(~F.col("is_cancelled")).alias("active"),
         )
     )
-    outranked = F.sum("active").over(Window.orderBy("step")) - F.col("active") / 2
+    wins = F.col("active") * (F.col("cancelled_above") + F.col("cancelled") / 2)
     pairs = F.sum("cancelled").cast("double") * F.sum("active")
-    return steps.withColumn("wins", F.col("cancelled") * outranked).agg(
+    return with_total_above(levels, "level", "cancelled", "cancelled_above").agg(
         or_zero(F.sum("cancelled") + F.sum("active")).alias("holdout_customers"),
-        F.try_divide(F.sum("wins"), pairs).alias("roc_auc"),
+        F.try_divide(F.sum(wins), pairs).alias("roc_auc"),
     )

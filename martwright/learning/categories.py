@@ -1,20 +1,19 @@
 """A product's category, learned from the words of its name by naive Bayes.
 
-Words are hashed into a fixed number of features, so the model does not grow with the catalogue
-and predicting needs no join.
+The model is a table with a row for each word, so it grows with the catalogue and no two words are
+ever confused. Every name also holds the empty word, whose row has the categories' priors.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero
 from martwright.learning.holdout import is_holdout
-from martwright.operators.joins import union_all
+from martwright.operators.joins import lookup_join
 from martwright.sources.feeds import CATEGORY_NAMES
-from martwright.sources.literal import literal_frame
+from martwright.sources.scratch import materialize
 
-_WORD_FEATURES = 2**15
+_CATEGORIES = range(len(CATEGORY_NAMES))
 # Model numbers say nothing about a category, so only runs of letters are words.
 _WORD = r"\p{L}+"
 
@@ -32,22 +31,32 @@ def labelled_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return labelled.withColumn("is_holdout", is_holdout("product_id"))
 
 
-def fit_categories(labelled: DataFrame) -> NaiveBayesModel:
-    """Learn from the labelled products outside the holdout."""
-    # One nameless example of each category keeps all of them in the model, even unseen ones.
-    priors = literal_frame(
-        labelled.sparkSession, [(name,) for name in CATEGORY_NAMES], "known_category string"
-    )
-    examples = union_all([labelled.where("known_category IS NOT NULL AND NOT is_holdout"), priors])
-    label = F.array_position(F.lit(list(CATEGORY_NAMES)), F.col("known_category")) - 1
-    return NaiveBayes().fit(_with_features(examples).withColumn("label", label.cast("double")))
+def fit_categories(labelled: DataFrame) -> DataFrame:
+    """Each ``word`` with its log-probability ``weights``, from the labels outside the holdout."""
+    examples = labelled.where("known_category IS NOT NULL AND NOT is_holdout")
+    uses = F.array(*(F.count_if(F.col("known_category") == name) for name in CATEGORY_NAMES))
+    words = examples.select("known_category", _each_word()).groupBy("word").agg(uses.alias("uses"))
+    words = materialize(words.withColumn("is_prior", F.col("word") == ""))
+    smoothed = [F.col("uses")[category] + 1 for category in _CATEGORIES]
+    totals = words.groupBy("is_prior").agg(F.array(*map(F.sum, smoothed)).alias("totals"))
+    weights = F.zip_with(F.array(*smoothed), "totals", lambda own, total: F.log(own / total))
+    # Decimals add up to the same in any order, so a name always gets the same category.
+    exact_weights = weights.cast("array<decimal(12,8)>").alias("weights")
+    return words.join(F.broadcast(totals), "is_prior").select("word", exact_weights)
+
 
+def predict_categories(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_category``, which depends on nothing but the caseless ``product_name``.
 
-def predict_categories(products: DataFrame, model: NaiveBayesModel) -> DataFrame:
-    """Add ``predicted_category``, which depends on nothing but the caseless ``product_name``."""
-    category = F.get(F.lit(list(CATEGORY_NAMES)), F.col("prediction").cast("int"))
-    predicted = model.transform(_with_features(products))
-    return predicted.select(*products.columns, category.alias("predicted_category"))
+    Words that the model has not seen say nothing. Ties go to the first of the categories.
+    """
+    named = products.withColumn("_name", F.coalesce("product_name", F.lit("")))
+    words = named.select("_name").distinct().select("_name", _each_word("_name"))
+    scores = F.array(*(F.sum(F.col("weights")[category]) for category in _CATEGORIES))
+    best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("_best")
+    by_name = lookup_join(words, model, "word", "inner").groupBy("_name").agg(best)
+    category = F.get(F.lit(list(CATEGORY_NAMES)), or_zero("_best")).alias("predicted_category")
+    return lookup_join(named, by_name, "_name").select(*products.columns, category)
 
 
 def holdout_accuracy(predicted: DataFrame) -> DataFrame:
@@ -59,11 +68,8 @@ def holdout_accuracy(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(products: DataFrame) -> DataFrame:
-    # Upper case first, so that letters such as the German sharp s fold the same in any spelling.
-    caseless = F.lower(F.upper(F.coalesce("product_name", F.lit(""))))
-    words = products.withColumn("words", F.regexp_extract_all(caseless, F.lit(_WORD), 0))
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES, binary=True
-    )
-    return hashing.transform(words)
+def _each_word(name: str = "product_name") -> Column:
+    # Upper case, unlike lower case, folds the German sharp s the same in any spelling.
+    caseless = F.upper(F.coalesce(name, F.lit("")))
+    words = F.array_distinct(F.regexp_extract_all(caseless, F.lit(_WORD), 0))
+    return F.explode(F.array_append(words, "")).alias("word")

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
-from martwright.functions.columns import ColumnOrName
+from martwright.functions.columns import ColumnOrName, Names, as_names
 from martwright.functions.dates import day_literal
 from martwright.operators.joins import lookup_join
 from martwright.sources.scratch import materialize
@@ -28,22 +28,26 @@ def fill_missing_days(
     return days.select(group, F.col("_day").alias(day), or_zero(own_value).alias(value))
 
 
-def with_total_above(df: DataFrame, value: str, amount: ColumnOrName, name: str) -> DataFrame:
+def with_total_above(
+    df: DataFrame, value: str, amount: ColumnOrName, name: str, within: Names = ()
+) -> DataFrame:
     """Add the sum of ``amount`` over all rows with a greater ``value``, without one global sort.
 
     Values are cut into bands a hundredth of their size wide. Each band is summed up in a window
     of its own, and only the totals of the bands, a few thousand at most, pass through one task.
-    ``df`` is read twice, and ``value`` must not be null.
+    Only rows that are equal in ``within`` are compared. ``df`` is read twice, and neither
+    ``value`` nor ``within`` may be null.
     """
-    size = F.signum(value) * F.log1p(F.abs(value))
-    levels = df.groupBy(value).agg(F.sum(amount).alias("_sum"))
+    group, size = as_names(within), F.signum(value) * F.log1p(F.abs(value))
+    levels = df.groupBy(*group, value).agg(F.sum(amount).alias("_sum"))
     levels = materialize(levels.withColumn("_band", F.floor(size * 100)))
-    bands = levels.groupBy("_band").agg(F.sum("_sum").alias("_sum"))
+    bands = levels.groupBy(*group, "_band").agg(F.sum("_sum").alias("_sum"))
 
-    def before(window: WindowSpec) -> Column:
-        return or_zero(F.sum("_sum").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+    def above(column: str, *equal: str) -> Column:
+        descending = Window.partitionBy(*group, *equal).orderBy(F.desc(column))
+        return or_zero(F.sum("_sum").over(descending.rowsBetween(Window.unboundedPreceding, -1)))
 
-    offsets = bands.select("_band", before(Window.orderBy(F.desc("_band"))).alias("_offset"))
-    total = F.col("_offset") + before(Window.partitionBy("_band").orderBy(F.desc(value)))
-    totals = materialize(levels.join(offsets, "_band").select(value, total.alias(name)))
-    return lookup_join(df, totals, value)
+    offsets = bands.select(*group, "_band", above("_band").alias("_offset"))
+    total = (F.col("_offset") + above(value, "_band")).alias(name)
+    totals = materialize(levels.join(offsets, [*group, "_band"]).select(*group, value, total))
+    return lookup_join(df, totals, [*group, value])

@@ -1,8 +1,5 @@
 """Learning models from silver, storing them with their quality, and applying stored ones."""
 
-from uuid import uuid4
-
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame
 
 from martwright.learning import cancellation, categories, segments
@@ -50,17 +47,13 @@ def train_categories(catalog: Catalog) -> DataFrame:
     """Learn and store the category model and its holdout accuracy, and place every product."""
     tables = catalog.several(PRODUCTS.silver, CATEGORIES.silver)
     products = materialize(categories.labelled_products(*tables))
-    model = categories.fit_categories(products)
-    predicted = categories.predict_categories(products, model)
-    # The accuracy is published after the model and names it, so the two always belong together.
-    quality, name = catalog.warehouse.table(LAYER, "category_quality"), f"model-{uuid4().hex}"
-    model.save((quality.folder / name).path)
-    quality.replace(categories.holdout_accuracy(predicted), notes={"model": name})
+    catalog.warehouse.table(LAYER, "category_words").replace(categories.fit_categories(products))
+    predicted = materialize(with_stored_categories(products, catalog.warehouse))
+    accuracy = categories.holdout_accuracy(predicted)
+    catalog.warehouse.table(LAYER, "category_quality").replace(accuracy)
     return predicted
 
 
 def with_stored_categories(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Predict the category of any ``product_name`` with the model learned last."""
-    quality = warehouse.table(LAYER, "category_quality")
-    model = NaiveBayesModel.load((quality.folder / quality.notes()["model"]).path)
-    return categories.predict_categories(products, model)
+    return categories.predict_categories(products, warehouse.table(LAYER, "category_words").read())

@@ -8,7 +8,6 @@ from hashlib import md5
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import functions as F
 
 from martwright.learning import cancellation, categories, forecast, segments
@@ -81,7 +80,14 @@ def test_cancellation_scores_rank_the_holdout_well(spark, medium_dir):
     area = (np.sign(np.subtract.outer(cancelled, active)).mean() + 1) / 2
     assert area >= 0.75
     reported = cancellation.holdout_quality(scores).first()
-    assert tuple(reported) == pytest.approx((len(holdout), area), 1e-3)
+    assert tuple(reported) == pytest.approx((len(holdout), area), 1e-12)
+
+
+def test_the_roc_area_tells_close_scores_apart_and_halves_ties(frame):
+    labelled = [(0.5, False), (0.500001, True), (0.500002, False), (0.500002, True), (0.0, None)]
+    scores = frame("score double, is_cancelled boolean", *labelled)
+    quality = cancellation.holdout_quality(scores.withColumn("is_holdout", F.lit(True)))
+    assert_rows(quality, [(4, 2.5 / 4)])
 
 
 def test_cancellation_labels_and_scores_on_awkward_tables(spark, awkward_dir):
@@ -126,15 +132,16 @@ def test_product_labels_and_predictions_on_awkward_tables(spark, awkward_dir):
     assert {product.predicted_category for product in products.collect()} <= set(CATEGORY_NAMES)
 
 
-def test_a_stored_category_model_ignores_case_and_the_holdout(frame, tmp_path):
+def test_the_category_model_ignores_case_and_the_holdout(frame):
     labelled = frame(
         "product_name string, known_category string, is_holdout boolean",
         *[("Fußball 12", "Sports", False), ("Novel", "Books", False)] * 2,
         *[("Novel", "Clothing", True)] * 9,
     )
-    categories.fit_categories(labelled).save(str(tmp_path / "model"))
+    model = categories.fit_categories(labelled)
+    assert_rows(model.select("word"), [[""], ["FUSSBALL"], ["NOVEL"]])
     names = frame("product_name string", ["FUSSBALL"], ["novel 12"])
-    predicted = categories.predict_categories(names, NaiveBayesModel.load(str(tmp_path / "model")))
+    predicted = categories.predict_categories(names, model)
     assert_rows(predicted, [("FUSSBALL", "Sports"), ("novel 12", "Books")])
 
 
