@@ -34,12 +34,13 @@ def changed_columns(
 def early_sales(sales: DataFrame, master_versions: DataFrame, master: Feed) -> DataFrame:
     """For each delivery, the sales that came before their master row, and how long they waited.
 
-    Until that row arrives, marts show such a sale without a customer or under no category.
+    Until that row arrives, marts show such a sale without a customer or under no category. Ids
+    are compared trimmed: a sale that misses its row because of padding did not come early.
     """
-    known = master_versions.groupBy(master.key).agg(F.min("load_ts").alias("known_since"))
+    known = master_versions.groupBy(master.id_field).agg(F.min("load_ts").alias("known_since"))
     sold = sales.where(F.isnotnull(master.id_field))
     return (
-        lookup_join(sold, known, master.key)
+        lookup_join(sold, known, master.id_field)
         .where("known_since IS NULL OR known_since > load_ts")
         .groupBy("load_ts")
         .agg(

@@ -1,10 +1,10 @@
 WITH waits AS (
     SELECT 'customer_id' AS column_name, load_ts, order_amount,
-        (SELECT min(m.load_ts) FROM customer_versions m WHERE m.customer_sk = s.customer_sk) AS known
+        (SELECT min(m.load_ts) FROM customer_versions m WHERE m.customer_id = s.customer_id) AS known
     FROM sales_versions s WHERE record_id IS NOT NULL AND customer_id IS NOT NULL
     UNION ALL
     SELECT 'product_id', load_ts, order_amount,
-        (SELECT min(m.load_ts) FROM product_versions m WHERE m.product_sk = s.product_sk)
+        (SELECT min(m.load_ts) FROM product_versions m WHERE m.product_id = s.product_id)
     FROM sales_versions s WHERE record_id IS NOT NULL AND product_id IS NOT NULL
 )
 SELECT column_name, load_ts, count(*) AS early_rows,
