@@ -22,6 +22,14 @@ def exact(number: Number) -> Column:
     return F.lit(Decimal(format(Decimal(str(number)), "f")))
 
 
+def exact_as(number: Number, usual: DecimalType) -> Column:
+    """A decimal literal of the ``usual`` type, or of a wider one if it needs more digits."""
+    _, digits, exponent = Decimal(format(Decimal(str(number)), "f")).as_tuple()
+    scale = max(usual.scale, -exponent)
+    whole = max(usual.precision - usual.scale, len(digits) + exponent)
+    return exact(number).cast(DecimalType(whole + scale, scale))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -126,7 +126,7 @@ def _is_ready(name: str, statuses: dict[str, TableStatus]) -> bool:
 
 def _every_row(table: str) -> Check:
     """Counts a table's rows in the same pass as its checks."""
-    return Check(table, "*", "row_count", itemgetter(table), Tally(lambda: F.count("*")))
+    return Check(table, "*", "row_count", itemgetter(table), Tally(lambda: F.lit(True)))
 
 
 def _judge(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martwright.functions.arithmetic import FRACTION, SHARE, Number, exact, percent
+from martwright.functions.arithmetic import FRACTION, SHARE, Number, exact, exact_as, percent
 from martwright.functions.columns import Names, as_names
 from martwright.functions.dates import hour_boundaries, utc_timestamp
 from martwright.operators.joins import lookup_join
@@ -61,6 +61,11 @@ def is_outside(column: str, min_value: Number | None, max_value: Number | None)
     return reduce(or_, breaches)
 
 
+def distance_outside(column: str, min_value: Number | None, max_value: Number | None) -> Column:
+    bounds = [exact(bound) for bound in (min_value, max_value) if bound is not None]
+    return F.array_min(F.array(*(F.abs(F.col(column) - bound) for bound in bounds)))
+
+
 def check_accepted_range(
     df: DataFrame, column: str, min_value: Number | None = None, max_value: Number | None = None
 ) -> DataFrame:
@@ -101,6 +106,10 @@ def is_in_future(column: str, grace_days: int, as_of: datetime | None) -> Column
     return F.col(column).cast("date") > F.date_add(utc_timestamp(as_of).cast("date"), grace_days)
 
 
+def days_ahead(column: str, as_of: datetime | None) -> Column:
+    return F.datediff(F.col(column).cast("date"), utc_timestamp(as_of).cast("date"))
+
+
 def check_no_future_dates(
     df: DataFrame, column: str, grace_days: int = 0, as_of: datetime | None = None
 ) -> DataFrame:
@@ -108,10 +117,6 @@ def check_no_future_dates(
     return df.where(is_in_future(column, grace_days, as_of)).select(column)
 
 
-def null_percent(column: str) -> Column:
-    return percent(F.count_if(F.isnull(column)), F.count("*"), SHARE)
-
-
 def check_null_rate(
     df: DataFrame, columns: Names, max_null_pct: Number = 0, min_row_threshold: int = 1
 ) -> DataFrame:
@@ -126,18 +131,18 @@ def check_null_rate(
             F.count("*").alias("total_rows"),
             F.count(column).alias("non_null_rows"),
             F.count_if(F.isnull(column)).alias("null_rows"),
-            null_percent(column).alias("null_pct"),
+            percent(F.count_if(F.isnull(column)), F.count("*"), SHARE).alias("null_pct"),
         )
         for column in as_names(columns)
     ]
-    limit = exact(max_null_pct)
+    limit = exact_as(max_null_pct, SHARE)
     return (
         df.agg(F.array(*rates).alias("rates"))
         .select(F.inline("rates"))
         .where((F.col("total_rows") >= min_row_threshold) & (F.col("null_pct") > limit))
         .select(
             "*",
-            limit.cast(SHARE).alias("max_allowed_null_pct"),
+            limit.alias("max_allowed_null_pct"),
             failure_reason("%s is null in %s%% of the rows", "column_name", "null_pct"),
         )
     )
@@ -167,15 +172,11 @@ def check_metric_consistency(
     )
     return compared.where(F.col("absolute_diff") > exact(tolerance)).select(
         "*",
-        exact(tolerance).cast(FRACTION).alias("allowed_tolerance"),
+        exact_as(tolerance, FRACTION).alias("allowed_tolerance"),
         failure_reason("%s is stored, but the formula gives %s", "actual_value", "expected_value"),
     )
 
 
-def hours_since_latest(column: str, as_of: datetime | None) -> Column:
-    return hour_boundaries(F.max(column), utc_timestamp(as_of))
-
-
 def check_freshness(
     df: DataFrame,
     column: str,
@@ -192,7 +193,7 @@ def check_freshness(
     measured = df.agg(
         utc_timestamp(as_of).alias("current_ts_utc"),
         F.max(column).alias("latest_record_ts"),
-        hours_since_latest(column, as_of).alias("hours_since_latest"),
+        hour_boundaries(F.max(column), utc_timestamp(as_of)).alias("hours_since_latest"),
         F.lit(error_after_hours).alias("error_threshold_hours"),
         F.lit(warn_after_hours).alias("warn_threshold_hours"),
     )

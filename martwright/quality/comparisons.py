@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martwright.functions.arithmetic import FRACTION, SHARE, Number, exact, or_zero, percent, ratio
+from martwright.functions.arithmetic import (
+    FRACTION,
+    SHARE,
+    Number,
+    exact_as,
+    or_zero,
+    percent,
+    ratio,
+)
 from martwright.functions.dates import period_start
 from martwright.operators.weights import weight
 from martwright.quality.checks import failure_reason
@@ -52,13 +60,13 @@ def check_join_fanout(
         or_zero(F.sum("own_rows")).alias("total_rows"),
         or_zero(F.sum(F.col("own_rows") * F.col("other_rows"))).alias("joined_rows"),
     )
-    limit = exact(max_multiplier)
+    limit = exact_as(max_multiplier, FRACTION)
     return (
         sizes.withColumn("row_multiplier", or_zero(ratio("joined_rows", "total_rows", _MULTIPLIER)))
         .where(F.col("row_multiplier") > limit)
         .select(
             "*",
-            limit.cast(FRACTION).alias("max_allowed_multiplier"),
+            limit.alias("max_allowed_multiplier"),
             failure_reason("the join turns %s rows into %s", "total_rows", "joined_rows"),
         )
     )
@@ -81,14 +89,14 @@ def check_no_data_loss(
     periods = _rows_by_key(
         df, period_start(column, period), source, period_start(source_column, period), null_safe
     )
-    lost, limit = F.col("other_rows") - F.col("own_rows"), exact(tolerance_pct)
+    lost, limit = F.col("other_rows") - F.col("own_rows"), exact_as(tolerance_pct, SHARE)
     losses = periods.where(lost > 0).select(
         F.col("key").alias("period"),
         F.col("other_rows").alias("source_rows"),
         F.col("own_rows").alias("target_rows"),
         lost.alias("rows_lost"),
         percent(lost, "other_rows", SHARE).alias("pct_lost"),
-        limit.cast(SHARE).alias("tolerance_pct"),
+        limit.alias("tolerance_pct"),
         failure_reason("only %s of %s source rows were loaded", "own_rows", "other_rows"),
     )
     return losses.where(F.col("pct_lost") > limit)
@@ -111,7 +119,7 @@ def check_row_counts(
     periods = _rows_by_key(
         df, period_start(column, period), other, period_start(other_column, period), null_safe
     )
-    own, compared, limit = F.col("own_rows"), F.col("other_rows"), exact(threshold_pct)
+    own, compared, limit = F.col("own_rows"), F.col("other_rows"), exact_as(threshold_pct, SHARE)
     distance = F.abs(own - compared)
     return periods.where((own == 0) | (distance * 100 > compared * limit)).select(
         F.col("key").alias("period"),
@@ -119,7 +127,7 @@ def check_row_counts(
         compared.alias("compare_rows"),
         (own - compared).alias("row_diff"),
         percent(distance, compared).alias("pct_diff"),
-        limit.cast(SHARE).alias("allowed_threshold_pct"),
+        limit.alias("allowed_threshold_pct"),
     )
 
 

@@ -13,20 +13,22 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.arithmetic import Number, exact
+from martwright.functions.arithmetic import SHARE, Number, exact, percent
 from martwright.functions.columns import as_names
+from martwright.functions.dates import hour_boundaries, utc_timestamp
 from martwright.quality import checks, comparisons, group_sums
-from martwright.quality.suite import GROUP_ROWS, Check, Tables, Tally
+from martwright.quality.suite import Check, Measure, Tables, Tally
 
 # The second table of a comparison: its name, or a function that derives it from the tables.
 OtherTable = str | Callable[[Tables], DataFrame]
 
 
 class TableChecks:
-    """The checks on one table. Iterate over it to get the declarations."""
+    """The checks on one table, with ``as_of`` as their clock. Iterating gives the declarations."""
 
-    def __init__(self, table: str) -> None:
+    def __init__(self, table: str, as_of: datetime | None = None) -> None:
         self._table = table
+        self._as_of = as_of
         self._checks: list[Check] = []
 
     def __iter__(self) -> Iterator[Check]:
@@ -34,118 +36,151 @@ class TableChecks:
 
     def custom(self, name: str, column: str, violations: Callable[[DataFrame], DataFrame]) -> Self:
         """The caller's own check: any function from the table to its violations."""
-        return self._add(name, column, lambda tables: violations(tables[self._table]))
+        return self._add(name, column, lambda tables: violations(tables[self._table]), Measure())
 
     def not_null(self, *columns: str) -> Self:
         for column in columns:
-            self._single(checks.check_not_null, _rows(partial(F.isnull, column)), column)
+            self._single(checks.check_not_null, Tally(partial(F.isnull, column)), Measure(), column)
         return self
 
     def unique(self, *columns: str) -> Self:
+        measure = Measure(("repeated_value",), "n_records")
         for column in columns:
-            tally = Tally(partial(_is_repeated_value, column), (column,))
-            self._single(checks.check_unique, tally, column)
+            tally = Tally(partial(F.isnotnull, column), (column,), min_rows=2)
+            self._single(checks.check_unique, tally, measure, column)
         return self
 
     def accepted_values(self, column: str, values: Sequence[object]) -> Self:
         tally = Tally(partial(checks.is_unaccepted, column, values), (column,))
-        return self._single(checks.check_accepted_values, tally, column, values)
+        measure = Measure(("rejected_value",), "n_records")
+        return self._single(checks.check_accepted_values, tally, measure, column, values)
 
     def accepted_range(
         self, column: str, min_value: Number | None = None, max_value: Number | None = None
     ) -> Self:
-        tally = _rows(partial(checks.is_outside, column, min_value, max_value))
-        return self._single(checks.check_accepted_range, tally, column, min_value, max_value)
+        bounded = (column, min_value, max_value)
+        return self._single(checks.check_accepted_range, *_within(*bounded), *bounded)
 
     def fraction(self, column: str) -> Self:
-        tally = _rows(partial(checks.is_outside, column, 0, 1))
-        return self._single(checks.check_fraction, tally, column)
+        return self._single(checks.check_fraction, *_within(column, 0, 1), column)
 
     def positive(self, *columns: str) -> Self:
         for column in columns:
             tally = Tally(partial(checks.is_not_positive, column), (column,))
-            self._single(checks.check_positive, tally, column)
+            self._single(checks.check_positive, tally, Measure((column,), "failing_rows"), column)
         return self
 
     def not_blank(self, column: str, extra_placeholders: Sequence[str] = ()) -> Self:
         tally = Tally(partial(checks.is_blank, column, extra_placeholders), (column,))
-        return self._single(checks.check_not_blank, tally, column, extra_placeholders)
+        measure = Measure(("blank_value",), "affected_rows")
+        return self._single(checks.check_not_blank, tally, measure, column, extra_placeholders)
 
     def no_future_dates(
         self, column: str, grace_days: int = 0, as_of: datetime | None = None
     ) -> Self:
-        tally = _rows(partial(checks.is_in_future, column, grace_days, as_of))
-        return self._single(checks.check_no_future_dates, tally, column, grace_days, as_of)
+        arguments = (column, grace_days, as_of or self._as_of)
+        tally = Tally(partial(checks.is_in_future, *arguments))
+        measure = Measure((column,), partial(checks.days_ahead, column, as_of or self._as_of))
+        return self._single(checks.check_no_future_dates, tally, measure, *arguments)
 
     def null_rate(self, column: str, max_null_pct: Number = 0, min_row_threshold: int = 1) -> Self:
-        def has_too_many() -> Column:
-            is_large_enough = F.count("*") >= min_row_threshold
-            return is_large_enough & (checks.null_percent(column) > exact(max_null_pct))
+        def has_too_many(nulls: Column, rows: Column) -> Column:
+            return (rows >= min_row_threshold) & (percent(nulls, rows, SHARE) > exact(max_null_pct))
 
-        tally = _verdict(has_too_many)
-        return self._single(checks.check_null_rate, tally, column, max_null_pct, min_row_threshold)
+        tally = Tally(partial(F.isnull, column), table_fails=has_too_many)
+        arguments = (column, max_null_pct, min_row_threshold)
+        return self._single(checks.check_null_rate, tally, Measure((), "null_pct"), *arguments)
 
     def metric_consistency(
-        self, column: str, formula: Column | str, tolerance: Number = 0.01
+        self,
+        column: str,
+        formula: Column | str,
+        tolerance: Number = 0.01,
+        label_column: str | None = None,
     ) -> Self:
-        tally = _rows(lambda: checks.metric_deviation(column, formula) > exact(tolerance))
-        return self._single(checks.check_metric_consistency, tally, column, formula, tolerance)
+        tally = Tally(lambda: checks.metric_deviation(column, formula) > exact(tolerance))
+        measure = Measure(("group_value",) if label_column else (), "absolute_diff")
+        arguments = (column, formula, tolerance, label_column)
+        return self._single(checks.check_metric_consistency, tally, measure, *arguments)
 
     def freshness(
-        self, column: str, error_after_hours: int = 48, as_of: datetime | None = None
+        self,
+        column: str,
+        error_after_hours: int = 48,
+        as_of: datetime | None = None,
+        warn_after_hours: int = 24,
+        include_warnings: bool = False,
     ) -> Self:
-        tally = _verdict(lambda: checks.hours_since_latest(column, as_of) > error_after_hours)
-        options = {"error_after_hours": error_after_hours, "as_of": as_of}
-        return self._single(checks.check_freshness, tally, column, **options)
+        as_of = as_of or self._as_of
+        limit = min(warn_after_hours, error_after_hours) if include_warnings else error_after_hours
+        tally = Tally(
+            lambda: hour_boundaries(F.col(column), utc_timestamp(as_of)) > limit,
+            table_fails=lambda old, dated: (old > 0) & (old == dated),
+        )
+        measure = Measure((), "hours_since_latest")
+        arguments = (column, warn_after_hours, error_after_hours, as_of, include_warnings)
+        return self._single(checks.check_freshness, tally, measure, *arguments)
 
     def null_keys(self, column: str) -> Self:
-        tally = _verdict(lambda: F.bool_or(F.isnull(column)))
-        return self._single(checks.check_null_keys, tally, column)
+        tally = Tally(partial(F.isnull, column), table_fails=lambda nulls, _: nulls > 0)
+        return self._single(checks.check_null_keys, tally, Measure((), "affected_rows"), column)
 
     def duplicate_keys(self, column: str, natural_key: str) -> Self:
-        tally = Tally(_is_repeated, (column, natural_key))
-        return self._single(checks.check_duplicate_keys, tally, column, natural_key)
+        tally = _repeats(column, natural_key)
+        measure = Measure(("natural_key_value",), "occurrence_count")
+        return self._single(checks.check_duplicate_keys, tally, measure, column, natural_key)
 
     def grain_unique(self, *grain: str) -> Self:
         def violations(tables: Tables) -> DataFrame:
             return checks.check_grain_unique(tables[self._table], grain)
 
-        return self._add("grain_unique", ",".join(grain), violations, Tally(_is_repeated, grain))
+        measure = Measure(grain, "occurrence_count")
+        return self._add("grain_unique", ",".join(grain), violations, measure, _repeats(*grain))
 
     def dependency(self, column: str, determinant: str) -> Self:
-        return self._single(checks.check_dependency, None, column, determinant)
+        measure = Measure(("key_value", "actual_value"), "affected_rows")
+        return self._single(checks.check_dependency, None, measure, column, determinant)
 
     def group_sums(self, column: str, group_column: str, **options: Any) -> Self:
-        return self._single(group_sums.check_group_sums, None, column, group_column, **options)
+        check, measure = group_sums.check_group_sums, Measure(("group_value",), "total_sum")
+        return self._single(check, None, measure, column, group_column, **options)
 
     def group_sum_drift(self, column: str, group_column: str, **options: Any) -> Self:
-        return self._single(group_sums.check_group_sum_drift, None, column, group_column, **options)
+        check = group_sums.check_group_sum_drift
+        measure = Measure(("group_value",), "pct_deviation")
+        return self._single(check, None, measure, column, group_column, **options)
 
     def orphan_keys(
         self, column: str, other: OtherTable, other_column: str, **options: Any
     ) -> Self:
-        return self._pair(comparisons.check_orphan_keys, column, other, other_column, options)
+        check, measure = comparisons.check_orphan_keys, Measure(("orphaned_fk",), "affected_rows")
+        return self._pair(check, measure, column, other, other_column, **options)
 
     def no_overlap(self, column: str, other: OtherTable, other_column: str) -> Self:
-        return self._pair(comparisons.check_no_overlap, column, other, other_column, {})
+        check, measure = comparisons.check_no_overlap, Measure(("key_value",))
+        return self._pair(check, measure, column, other, other_column)
 
     def join_fanout(
         self, column: str, other: OtherTable, other_column: str, **options: Any
     ) -> Self:
-        return self._pair(comparisons.check_join_fanout, column, other, other_column, options)
+        check, measure = comparisons.check_join_fanout, Measure((), "row_multiplier")
+        return self._pair(check, measure, column, other, other_column, **options)
 
     def no_data_loss(
         self, column: str, other: OtherTable, other_column: str, **options: Any
     ) -> Self:
-        return self._pair(comparisons.check_no_data_loss, column, other, other_column, options)
+        check, measure = comparisons.check_no_data_loss, Measure(("period",), "rows_lost")
+        return self._pair(check, measure, column, other, other_column, **options)
 
     def row_counts(self, column: str, other: OtherTable, other_column: str, **options: Any) -> Self:
-        return self._pair(comparisons.check_row_counts, column, other, other_column, options)
+        check, measure = comparisons.check_row_counts, Measure(("period",), "row_diff")
+        return self._pair(check, measure, column, other, other_column, **options)
 
     def _single(
         self,
         check: Callable[..., DataFrame],
         tally: Tally | None,
+        measure: Measure,
         column: str,
         *arguments: Any,
         **options: Any,
@@ -153,34 +188,36 @@ class TableChecks:
         def violations(tables: Tables) -> DataFrame:
             return check(tables[self._table], column, *arguments, **options)
 
-        return self._add(_name_of(check), column, violations, tally)
+        return self._add(_name_of(check), column, violations, measure, tally)
 
     def _pair(
         self,
         check: Callable[..., DataFrame],
+        measure: Measure,
         column: str,
         other: OtherTable,
         other_column: str,
-        options: dict[str, Any],
+        **options: Any,
     ) -> Self:
         def violations(tables: Tables) -> DataFrame:
             compared = tables[other] if isinstance(other, str) else other(tables)
             return check(tables[self._table], column, compared, other_column, **options)
 
-        return self._add(_name_of(check), column, violations)
+        return self._add(_name_of(check), column, violations, measure)
 
     def _add(
         self,
         name: str,
         column: str,
         violations: Callable[[Tables], DataFrame],
+        measure: Measure,
         tally: Tally | None = None,
     ) -> Self:
-        self._checks.append(Check(self._table, column, name, violations, tally))
+        self._checks.append(Check(self._table, column, name, violations, tally, measure))
         return self
 
 
-def suite_from_toml(text: str) -> list[Check]:
+def suite_from_toml(text: str, as_of: datetime | None = None) -> list[Check]:
     """Read declarations such as the following; further keys are the arguments of the check.
 
     ::
@@ -192,7 +229,7 @@ def suite_from_toml(text: str) -> list[Check]:
     """
     suite: list[Check] = []
     for table, entries in tomllib.loads(text, parse_float=Decimal).items():
-        declared = TableChecks(table)
+        declared = TableChecks(table, as_of)
         for entry in entries:
             try:
                 options = dict(entry)
@@ -208,17 +245,10 @@ def _name_of(check: Callable[..., DataFrame]) -> str:
     return check.__name__.removeprefix("check_")
 
 
-def _rows(is_violation: Callable[[], Column]) -> Tally:
-    return Tally(lambda: F.count_if(is_violation()))
-
-
-def _verdict(table_fails: Callable[[], Column]) -> Tally:
-    return Tally(lambda: F.when(table_fails(), 1).otherwise(0))
-
-
-def _is_repeated() -> Column:
-    return F.col(GROUP_ROWS) > 1
+def _within(column: str, low: Number | None, high: Number | None) -> tuple[Tally, Measure]:
+    tally = Tally(partial(checks.is_outside, column, low, high))
+    return tally, Measure((column,), partial(checks.distance_outside, column, low, high))
 
 
-def _is_repeated_value(column: str) -> Column:
-    return F.isnotnull(column) & _is_repeated()
+def _repeats(*columns: str) -> Tally:
+    return Tally(lambda: F.lit(True), columns, min_rows=2)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.arithmetic import SHARE, TOTAL, Number, exact, percent, ratio
+from martwright.functions.arithmetic import SHARE, TOTAL, Number, exact, exact_as, percent, ratio
 from martwright.functions.dates import period_start
 
 
@@ -58,13 +58,14 @@ def check_group_sum_drift(
         )
     )
     # Scaling the total by the number of periods compares it with the unrounded mean.
-    excess, limit = total * F.col("periods") - F.col("history_sum"), exact(max_pct_deviation)
+    excess = total * F.col("periods") - F.col("history_sum")
+    limit = exact_as(max_pct_deviation, SHARE)
     measured = groups.select(
         "group_value",
         total.cast(totals.schema["total_sum"].dataType).alias("total_sum"),
         ratio("history_sum", "periods", TOTAL).alias("historical_avg_sum"),
         F.abs(percent(excess, "history_sum")).alias("pct_deviation"),
-        limit.cast(SHARE).alias("max_allowed_pct_deviation"),
+        limit.alias("max_allowed_pct_deviation"),
     )
     rules = _bound_rules(min_value, max_value, allow_zero)
     return _breaking(measured, rules | {"drift": F.col("pct_deviation") > limit})

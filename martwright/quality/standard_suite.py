@@ -49,7 +49,7 @@ def _bronze() -> list[TableChecks]:
 
 def _silver(as_of: datetime | None) -> list[TableChecks]:
     return [
-        TableChecks("silver_sales")
+        TableChecks("silver_sales", as_of)
         .not_null("order_sk", "customer_sk", "product_sk", "order_id", "order_date", "load_ts")
         .not_null("order_amount", "order_quantity", "discount_applied", "shipping_cost")
         .not_null("payment_method", "net_order_amount")
@@ -57,7 +57,7 @@ def _silver(as_of: datetime | None) -> list[TableChecks]:
         .unique("order_sk", "order_id")
         .null_keys("order_sk")
         .duplicate_keys("order_sk", "order_id")
-        .no_future_dates("order_date", as_of=as_of)
+        .no_future_dates("order_date")
         .no_data_loss("order_date", _dated_raw_sales, "order_date")
         .row_counts("order_date", _dated_raw_sales, "order_date")
         .positive("order_amount")
@@ -67,7 +67,7 @@ def _silver(as_of: datetime | None) -> list[TableChecks]:
         .accepted_values("payment_method", PAYMENT_METHODS)
         .not_blank("payment_method")
         .metric_consistency("net_order_amount", "order_amount * (1 - discount_applied)")
-        .freshness("load_ts", as_of=as_of),
+        .freshness("load_ts"),
         TableChecks("silver_customers")
         .not_null("customer_sk", "customer_id", "customer_email")
         .not_null("status", "is_active", "valid_from", "load_ts")
@@ -96,10 +96,10 @@ def _silver(as_of: datetime | None) -> list[TableChecks]:
 
 def _gold(as_of: datetime | None) -> list[TableChecks]:
     return [
-        TableChecks("revenue_by_category_monthly")
+        TableChecks("revenue_by_category_monthly", as_of)
         .not_null("order_month", "category_name", "total_revenue", "total_orders", "load_ts")
         .positive("total_revenue")
-        .freshness("load_ts", as_of=as_of),
+        .freshness("load_ts"),
         TableChecks("revenue_payment_mix")
         .not_null("order_month", "category_name", "payment_method", "load_ts")
         .accepted_range("pct_revenue_by_payment", 0, 100),

@@ -1,7 +1,7 @@
 """Running a list of declared checks with as few passes over each table as possible.
 
-All checks that one aggregate can count share a single scan of their table. All checks on
-distinct values share a single shuffle. Any other check, such as a caller's own, runs as it is.
+All checks that have a tally share a single scan of their table and a single shuffle. Any other
+check, such as a comparison or a caller's own, runs as it is.
 """
 
 import logging
@@ -10,15 +10,27 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark import errors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import or_zero
 from martwright.session import in_parallel
 from martwright.sources.literal import literal_frame
 
 _log = logging.getLogger(__name__)
 
-GROUP_ROWS = "_group_rows"
+# What one check's columns or formula can cause. Anything else would fail each check alone too.
+FAULTS_OF_A_CHECK = (
+    errors.AnalysisException,
+    errors.ArithmeticException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+    ValueError,
+)
+_OUTCOMES_ENTRY = -1
+
 REPORT_SCHEMA = (
     "table_name string, column_name string, check_name string, violations bigint, passed boolean"
 )
@@ -34,13 +46,28 @@ class Tables(Protocol):
 class Tally:
     """A shortcut to the number of a check's violations.
 
-    Without ``group_by``, ``expression`` makes the aggregate over the table that counts them.
-    With it, ``expression`` makes the condition under which a group is a violation; it sees the
-    grouped columns and the group's size in ``GROUP_ROWS``.
+    ``condition`` picks rows, and each is a violation. With ``group_by``, each group of at least
+    ``min_rows`` picked rows is one. With ``table_fails``, the table as a whole is one if that
+    holds for the number of picked rows and the number whose condition is not null.
     """
 
-    expression: Callable[[], Column]
+    condition: Callable[[], Column]
     group_by: tuple[str, ...] = ()
+    min_rows: int = 1
+    table_fails: Callable[[Column, Column], Column] | None = None
+
+
+@dataclass(frozen=True)
+class Measure:
+    """The columns of a violation that tell what it is about, and what tells how bad it is."""
+
+    subject: tuple[str, ...] = ()
+    magnitude: str | Callable[[], Column] | None = None
+
+    def size(self) -> Column:
+        if callable(self.magnitude):
+            return self.magnitude()
+        return F.abs(self.magnitude) if self.magnitude else F.lit(1)
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,6 +79,7 @@ class Check:
     name: str
     violations: Callable[[Tables], DataFrame]
     tally: Tally | None = None
+    measure: Measure = Measure()
 
 
 @dataclass(frozen=True)
@@ -94,46 +122,73 @@ def quality_report(spark: SparkSession, tables: Tables, suite: Iterable[Check])
     checks = list(suite)
     batches: dict[object, list[Check]] = defaultdict(list)
     for check in checks:
-        batches[(check.table, bool(check.tally.group_by)) if check.tally else check].append(check)
+        batches[check.table if check.tally else check].append(check)
     outcomes = in_parallel(spark, lambda batch: _run(tables, batch), batches.values())
     results = {result.check: result for outcome in outcomes for result in outcome}
     return Report([results[check] for check in checks])
 
 
+def log_broken(check: Check, error: Exception) -> None:
+    _log.error("%s on %s.%s could not run: %s", check.name, check.table, check.column, error)
+
+
+def count_tallies(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
+    """One row, with the number of violations for each tally.
+
+    A row enters the shuffle once for each grouped tally that picks it, with only that tally's
+    columns. It also enters once with the outcomes of all other conditions, of which there are so
+    few combinations that these entries shrink to nearly nothing within each task.
+    """
+    grouped = {number: tally for number, tally in enumerate(tallies) if tally.group_by}
+    plain = [number for number in range(len(tallies)) if number not in grouped]
+    entry, size = F.col("_entry"), F.col("_size")
+
+    def only_where_needed(column: str) -> Column:
+        users = [number for number, tally in grouped.items() if column in tally.group_by]
+        return F.when(entry.isin(users), F.col(column)).alias(column)
+
+    def violations(number: int, tally: Tally) -> Column:
+        if tally.group_by:
+            return F.count_if((entry == number) & (size >= tally.min_rows))
+        outcome = F.col("_outcomes")[plain.index(number)]
+        picked, judged = (or_zero(F.sum(F.when(of, size))) for of in (outcome, outcome.isNotNull()))
+        if tally.table_fails:
+            return F.when(tally.table_fails(picked, judged), 1).otherwise(0)
+        return picked
+
+    picks = (F.when(tally.condition(), number) for number, tally in grouped.items())
+    columns = sorted({column for tally in grouped.values() for column in tally.group_by})
+    return (
+        table.select(
+            *columns,
+            F.array(*(tallies[number].condition() for number in plain)).alias("_outcomes"),
+            F.array(F.lit(_OUTCOMES_ENTRY), *picks).alias("_entries"),
+        )
+        .withColumn("_entry", F.explode_outer("_entries"))
+        .where(entry.isNotNull())
+        .groupBy(
+            entry,
+            F.when(entry == _OUTCOMES_ENTRY, F.col("_outcomes")).alias("_outcomes"),
+            *map(only_where_needed, columns),
+        )
+        .agg(F.count("*").alias("_size"))
+        .agg(*(violations(*numbered) for numbered in enumerate(tallies)))
+    )
+
+
 def _run(tables: Tables, batch: Sequence[Check]) -> list[CheckResult]:
     try:
         return [CheckResult(*pair) for pair in zip(batch, _count(tables, batch), strict=True)]
     except Exception as error:
-        if len(batch) > 1:
+        if len(batch) > 1 and isinstance(error, FAULTS_OF_A_CHECK):
             return [result for check in batch for result in _run(tables, [check])]
-        (check,) = batch
-        _log.error("%s on %s.%s could not run: %s", check.name, check.table, check.column, error)
-        return [CheckResult(check, None, error)]
+        for check in batch:
+            log_broken(check, error)
+        return [CheckResult(check, None, error) for check in batch]
 
 
 def _count(tables: Tables, batch: Sequence[Check]) -> Sequence[int]:
     first = batch[0]
     if first.tally is None:
         return [first.violations(tables).count()]
-    table, tallies = tables[first.table], [check.tally for check in batch]
-    if first.tally.group_by:
-        return _count_groups(table, tallies).first()
-    return table.agg(*(tally.expression() for tally in tallies)).first()
-
-
-def _count_groups(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
-    groupings = sorted({tuple(sorted(set(tally.group_by))) for tally in tallies})
-    columns = sorted({column for grouping in groupings for column in grouping})
-
-    def grouping_id(grouping: Sequence[str]) -> int:
-        return int("".join("0" if column in grouping else "1" for column in columns), 2)
-
-    groups = table.groupingSets(groupings, *columns).agg(
-        F.count("*").alias(GROUP_ROWS), F.grouping_id().alias("_grouping")
-    )
-    return groups.agg(
-        *(
-            F.count_if((F.col("_grouping") == grouping_id(tally.group_by)) & tally.expression())
-            for tally in tallies
-        )
-    )
+    return count_tallies(tables[first.table], [check.tally for check in batch]).first()

@@ -1,16 +1,22 @@
 """Running the standard suite of checks, whole or for a group of tables."""
 
 from collections.abc import Iterable
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.arithmetic import percent
 from martwright.models.catalog import ENRICHED, Catalog
 from martwright.plans import checked
 from martwright.plans.build import build_models
+from martwright.quality.checks import FORMULA_RESULT
+from martwright.quality.declare import TableChecks
+from martwright.quality.ranking import ranked_violations
 from martwright.quality.standard_suite import standard_suite
-from martwright.queries.context import storing
-from martwright.sources.feeds import FEEDS, MASTER_FEEDS, SALES
+from martwright.queries.context import reading, storing
+from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, MASTER_FEEDS, PRODUCTS, SALES
 
 REVENUE_MARTS = (
     "revenue_by_category_monthly",
@@ -70,6 +76,21 @@ def build_with_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.to_frame(spark)
 
 
+def worst_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of five declared checks on the evening of the first load, worst first."""
+    margin = percent(F.col("retail_price") - F.col("cost_price"), "retail_price", FORMULA_RESULT)
+    categories = TableChecks(CATEGORIES.silver)
+    categories.metric_consistency("margin_percent", margin, label_column="product_id")
+    sales = (
+        TableChecks(SALES.silver, as_of=datetime(2025, 1, 6, 20))
+        .grain_unique("customer_id", "product_id", "order_date")
+        .orphan_keys("product_id", PRODUCTS.silver, "product_id")
+        .orphan_keys("customer_id", CUSTOMERS.silver, "customer_id", allow_null=False)
+        .freshness("created_at", warn_after_hours=12, include_warnings=True)
+    )
+    return ranked_violations(spark, reading(spark, data_dir), [*categories, *sales])
+
+
 def _report(catalog: Catalog, tables: Iterable[str]) -> DataFrame:
     suite = checked.checks_on(standard_suite(catalog.settings.as_of), set(tables))
     checked.run_checks(catalog, suite)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.quality import checks, comparisons, group_sums
-from martwright.quality.declare import TableChecks
+from martwright.quality.declare import TableChecks, suite_from_toml
+from martwright.quality.ranking import ranked_violations, worst_first
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import quality_report
 from martwright.queries.context import FIRST_LOAD, reading
@@ -101,6 +102,61 @@ def test_drift_looks_back_over_periods_that_have_rows(frame):
     assert drifting(55).isEmpty()
 
 
+def test_checks_on_single_values_treat_null_each_in_their_own_way(frame):
+    values = frame("n int", [0], [1], [1], [2], [-1], [-1], [None], [None])
+    assert_rows(checks.check_not_null(values, "n"), [[None], [None]])
+    assert_rows(checks.check_unique(values, "n"), [(1, 2), (-1, 2)])
+    assert_rows(checks.check_accepted_values(values, "n", [0, 1]), [(2, 1), (-1, 2)])
+    assert_rows(checks.check_positive(values, "n"), [(0, 1), (-1, 2)])
+    assert_rows(checks.check_fraction(values, "n"), [[2], [-1], [-1]])
+    parents = frame("n int", [0], [1], [1], [2], [None])
+    for allow_null, orphans in ((True, [(-1, 2)]), (False, [(-1, 2), (None, 2)])):
+        found = comparisons.check_orphan_keys(values, "n", parents, "n", allow_null)
+        assert_rows(found.drop("failure_reason"), orphans)
+
+
+def test_a_very_large_or_fine_limit_is_reported_as_given(spark, frame):
+    stored = frame("stored int", [50_000])
+    for tolerance in (Decimal(20_000), Decimal("0.000001")):
+        violation = checks.check_metric_consistency(stored, "stored", "0", tolerance).first()
+        assert violation.allowed_tolerance == tolerance
+    many = spark.range(30_000).select(F.lit(50_000).alias("stored"))
+    fanout = comparisons.check_join_fanout(stored, "stored", many, "stored", 20_000).first()
+    assert fanout.max_allowed_multiplier == 20_000
+
+
+def test_declared_checks_take_the_clock_all_arguments_and_rank_their_violations(spark, frame):
+    declarations = """t = [
+        {check = "freshness", columns = "seen", warn_after_hours = 2, include_warnings = true},
+        {check = "freshness", columns = "due", error_after_hours = 0},
+        {check = "no_future_dates", columns = "due"},
+        {check = "not_null", columns = "misspelt"},
+        {check = "metric_consistency", columns = "n", formula = "5", label_column = "id"},
+        {check = "accepted_range", columns = "n", min_value = 3, max_value = 5},
+    ]"""
+    suite = suite_from_toml(declarations, as_of=datetime(2024, 1, 1, 3))
+    rows = [("a", 7, MONDAY), ("b", 1, TUESDAY), ("c", 9, None), ("d", 5, MONDAY)]
+    table = frame("id string, n int, due date", *rows).withColumn("seen", F.lit(MONDAY))
+    tables = {"t": table}
+    counts = [result.violations for result in quality_report(spark, tables, suite).results]
+    assert counts == [1, 0, 1, None, 3, 3]
+    assert worst_first(suite[-1], tables).first().id == "c"
+    assert_rows(
+        ranked_violations(spark, tables, suite).drop("column_name"),
+        [
+            ("freshness", 1, None, 3, "WARN"),
+            ("no_future_dates", 1, "2024-01-02", 1, "ERROR"),
+            ("not_null", 1, None, 0, "BROKEN"),
+            ("metric_consistency", 1, "b", 4, "ERROR"),
+            ("metric_consistency", 1, "c", 4, "ERROR"),
+            ("metric_consistency", 3, "a", 2, "ERROR"),
+            ("accepted_range", 1, "9", 4, "ERROR"),
+            ("accepted_range", 2, "7", 2, "ERROR"),
+            ("accepted_range", 2, "1", 2, "ERROR"),
+        ],
+    )
+
+
 def test_the_standard_suite_declares_153_different_checks():
     names = [(check.table, check.column, check.name) for check in standard_suite()]
     assert len(names) == len(set(names)) == 153
