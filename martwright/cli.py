@@ -13,15 +13,17 @@ from martwright.models.catalog import MODELS, Catalog
 from martwright.plans import training
 from martwright.plans.build import build_models, control_totals, select_models
 from martwright.plans.checked import build_with_checks, checks_on, run_checks
-from martwright.plans.deliveries import scheduled_build
+from martwright.plans.deliveries import audit_against_extract, scheduled_build
 from martwright.plans.files import build_from_files, new_lines
 from martwright.quality.declare import suite_from_toml
+from martwright.quality.ranking import ranked_violations, worst_first
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Check, Report
 from martwright.queries.index import ready_made_runs
 from martwright.session import create_session
 from martwright.settings import Settings
-from martwright.sources.feeds import CUSTOMERS, SALES
+from martwright.sources.feeds import CUSTOMERS, FEED_OF_SILVER, SALES
+from martwright.sources.names import has_metastore
 from martwright.sources.tables import publish_view
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import ingest, totals
@@ -108,10 +110,23 @@ def _check(catalog: Catalog, options: Options) -> int:
     if options.show_violations:
         for check in (result.check for result in report.failures if not result.error):
             print(f"{check.name} on {check.table}.{check.column}")
-            _print(check.violations(catalog), options)
+            _print(worst_first(check, catalog), options)
     return _summarize(report)
 
 
+def _violations(catalog: Catalog, options: Options) -> int:
+    """List the violations of all checks in one report, the worst of each first."""
+    report = ranked_violations(catalog.spark, catalog, _suite(catalog, options))
+    _print(report.orderBy("violation_rank", "check_name", "column_name"), options)
+    return OK if report.where("status != 'WARN'").isEmpty() else CHECKS_FAILED
+
+
+def _reconcile(catalog: Catalog, options: Options) -> int:
+    """List the keys in which a silver table differs from the source's later extract."""
+    feed = FEED_OF_SILVER[options.table]
+    return _print(audit_against_extract(catalog, feed, options.archived_before), options)
+
+
 def _update(catalog: Catalog, options: Options) -> int:
     """Merge new deliveries into silver, replace the marts and run the checks."""
     return _summarize(scheduled_build(catalog, _suite(catalog, options), options.new_fields))
@@ -151,7 +166,9 @@ def _show(catalog: Catalog, options: Options) -> int:
 
 
 def _sql(catalog: Catalog, options: Options) -> int:
-    """Print the result of a SQL query over the models."""
+    """Print the result of a SQL query over the models, by their names with or without layer."""
+    if not has_metastore(catalog.spark):
+        catalog.publish(MODELS)
     for name, rows in zip(MODELS, catalog.several(*MODELS), strict=True):
         publish_view(rows, name)
     return _print(catalog.spark.sql(options.statement), options)
@@ -172,7 +189,7 @@ def _superseded(catalog: Catalog, _options: Options) -> int:
 
 def _suite(catalog: Catalog, options: Options) -> list[Check]:
     if options.suite:
-        return suite_from_toml(options.suite.read_text())
+        return suite_from_toml(options.suite.read_text(), catalog.settings.as_of)
     return standard_suite(catalog.settings.as_of)
 
 
@@ -215,11 +232,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--with-upstream", action="store_true", help="also build what they read")
     build.add_argument("--tolerated-pct", type=number, default=0, help="of a table's rows")
     check.add_argument("--tables", nargs="+", default=[], metavar="TABLE")
-    check.add_argument("--show-violations", action="store_true", help="print what each check found")
+    check.add_argument("--show-violations", action="store_true", help="print the worst of each")
     update.add_argument("--new-fields", nargs="+", default=[], help="added fields to store too")
     for subparser in (run, build):
         subparser.add_argument("--full-refresh", action="store_true", help="discard stored silver")
-    for subparser in (build, check, update):
+    for subparser in (build, check, update, add(_violations)):
         subparser.add_argument("--suite", type=Path, help="TOML checks to run instead")
     for subparser in (add(_load), add(_ingest)):
         subparser.add_argument("--files", required=True, help="folder of uploaded CSV files")
@@ -227,6 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="has a folder for each delivery table")
+    reconcile = add(_reconcile)
+    reconcile.add_argument("table", choices=FEED_OF_SILVER)
+    reconcile.add_argument("--archived-before", type=date.fromisoformat, default=date.min)
     add(_train).add_argument("model", choices=_TRAININGS)
     add(_show).add_argument("model", choices=MODELS, metavar="MODEL")
     add(_sql).add_argument("statement")

@@ -18,9 +18,13 @@ def utc_timestamp(moment: datetime | None = None) -> Column:
     """``moment``, or else the time of the query. A moment without a zone is taken as UTC."""
     if moment is None:
         return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
+    return F.expr(utc_timestamp_sql(moment))
+
+
+def utc_timestamp_sql(moment: datetime) -> str:
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
 def day_literal(day: date) -> Column:

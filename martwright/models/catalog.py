@@ -8,12 +8,16 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.arithmetic import or_zero
 from martwright.models import enriched, marts, silver
-from martwright.models.bronze import bronze
+from martwright.models.bronze import bronze, bronze_sql
+from martwright.operators.weights import weighted_count
 from martwright.session import in_parallel
 from martwright.settings import Settings
 from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
 from martwright.sources.folders import Folder
+from martwright.sources.literal import literal_frame
+from martwright.sources.names import quoted
 from martwright.sources.scratch import materialized
 from martwright.sources.tables import UNORDERED, Layout, Table
 from martwright.sources.warehouse import Warehouse
@@ -21,8 +25,11 @@ from martwright.sources.warehouse import Warehouse
 ENRICHED = "sales_enriched"
 # Not a model of its own, but the form in which the marts that aggregate read the enriched sales.
 WEIGHTED = "weighted_sales"
+# Nor is this: one row, with the ``row_count`` and ``revenue`` of the enriched sales.
+ENRICHED_TOTALS = "enriched_totals"
 
 _SILVER_TABLES = tuple(feed.silver for feed in FEEDS)
+_FEED_OF_BRONZE = {feed.bronze: feed for feed in FEEDS}
 
 
 @dataclass(frozen=True)
@@ -157,15 +164,40 @@ class Catalog:
         return lambda rows: MODELS[feed.silver].compute(rows, self.settings)
 
     def refresh(self, written: Iterable[str]) -> None:
-        """Look anew at tables that were just written, and at everything made from them."""
+        """Look anew at models that were just built and at all made from them, and publish them."""
         stale = set(written)
+        built = [name for name in MODELS if name in stale]
         for model in MODELS.values():
             if stale.intersection(model.depends_on):
                 stale.add(model.name)
         if ENRICHED in stale:
-            stale.add(WEIGHTED)
+            stale |= {WEIGHTED, ENRICHED_TOTALS}
         for name in stale:
             self._relations.pop(name, None)
+        self.publish(built)
+
+    def publish(self, models: Iterable[str]) -> None:
+        """Let other sessions read the current rows of these models as ``<layer>.<name>``.
+
+        A model that is not stored, or is a view over one that is not, has nothing to publish.
+        """
+        if self.warehouse is None or not self.warehouse.publishes:
+            return
+        names, chosen = self.warehouse.names, set(models)
+        is_star_stored = all(self.table(name).exists() for name in _SILVER_TABLES)
+        # The wide view has the columns of silver sales, so it follows any change to those.
+        with_star = is_star_stored and not chosen.isdisjoint([ENRICHED, SALES.silver])
+        with self._locks.setdefault("publishing", Lock()):
+            for name in chosen.union(_SILVER_TABLES if with_star else ()):
+                if feed := _FEED_OF_BRONZE.get(name):
+                    query = bronze_sql(feed, self._raw_in_sql(feed), self.settings)
+                    names.publish_query(MODELS[name].layer, name, query)
+                elif MODELS[name].layout and self.table(name).exists():
+                    names.publish_table(MODELS[name].layer, name, self.table(name))
+            if with_star:
+                tables = (f"{MODELS[name].layer}.{name}" for name in _SILVER_TABLES)
+                query = enriched.sales_enriched_sql(*tables, self[SALES.silver].columns)
+                names.publish_query(MODELS[ENRICHED].layer, ENRICHED, query)
 
     @contextmanager
     def sharing_weighted_sales(self) -> Iterator[None]:
@@ -175,19 +207,37 @@ class Catalog:
             self._relations[WEIGHTED] = shared
             try:
                 yield
+                totals = _totals(shared)
+                known = literal_frame(self.spark, totals.collect(), totals.schema.toDDL())
+                self._relations[ENRICHED_TOTALS] = known
             finally:
                 self._relations.pop(WEIGHTED, None)
 
     def _resolve(self, name: str) -> DataFrame:
         if name == WEIGHTED:
             return enriched.weighted_sales(*self.several(*_SILVER_TABLES))
+        if name == ENRICHED_TOTALS:
+            return _totals(self[WEIGHTED])
         if name in MODELS:
             is_stored = self.warehouse and MODELS[name].layout and self.table(name).exists()
             return self.table(name).read() if is_stored else self.compute(name)
-        return self._read_source(name) if self.data_dir else self.table(name).read()
+        if self.data_dir:
+            return self.spark.read.parquet(self._source(name).path)
+        return self.table(name).read()
 
-    def _read_source(self, name: str) -> DataFrame:
+    def _raw_in_sql(self, feed: Feed) -> str:
+        if self.data_dir:
+            return f"parquet.{quoted(self._source(feed.raw).uri())}"
+        self.warehouse.names.publish_table("raw", feed.raw, self.table(feed.raw))
+        return f"raw.{feed.raw}"
+
+    def _source(self, name: str) -> Folder:
         source = Folder(self.spark, str(self.data_dir)) / f"{name}.parquet"
         if not source.exists():
             raise FileNotFoundError(f"there is no source table at {source.path}")
-        return self.spark.read.parquet(source.path)
+        return source
+
+
+def _totals(sales: DataFrame) -> DataFrame:
+    rows = or_zero(weighted_count(sales))
+    return sales.agg(rows.alias("row_count"), marts.revenue(sales).alias("revenue"))

@@ -4,11 +4,15 @@ Matching is by surrogate key, so ids must be equal before trimming. A sale witho
 and a master key that is stored twice makes each of its sales appear twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import fanout_join, lookup_join
+from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.operators.weights import WEIGHT
+from martwright.sources.names import quoted
+from martwright.sources.scratch import materialize
 from martwright.sources.sizes import fits_broadcast, measured
 
 UNKNOWN_CATEGORY = "Unknown"
@@ -21,6 +25,10 @@ _PLACEHOLDERS = {
     "subcategory": "Unknown",
 }
 
+_RENAMED = {"status": "customer_status", "is_active": "customer_is_active"}
+# An order with a greater share of the rows is never gathered in one task.
+_DOMINANT_SHARE = 0.001
+
 _KEYS = ("order_sk", "customer_sk", "product_sk", "order_id", "customer_id", "product_id")
 _CUSTOMER_DETAILS = ("customer_name", "customer_email", "customer_status", "customer_is_active")
 _CATEGORY_DETAILS = (
@@ -65,13 +73,16 @@ def sales_enriched(
     sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """One wide row for each sale and combination of its master rows. ``sales`` may be a stream."""
-    renamed = {"status": "customer_status", "is_active": "customer_is_active"}
-    buyers = customers.withColumnsRenamed(renamed).select("customer_sk", *_CUSTOMER_DETAILS)
-    matched = (
-        sales.transform(fanout_join, buyers, "customer_sk")
-        .transform(fanout_join, products.select("product_sk", "product_name"), "product_sk")
-        .transform(fanout_join, categories.select("product_sk", *_CATEGORY_DETAILS), "product_sk")
-    )
+    buyers = customers.withColumnsRenamed(_RENAMED).select("customer_sk", *_CUSTOMER_DETAILS)
+    by_product = [
+        products.select("product_sk", "product_name"),
+        categories.select("product_sk", *_CATEGORY_DETAILS),
+    ]
+    if not any(map(fits_broadcast, by_product)):
+        by_product = [materialize(_united(*by_product))]
+    matched = fanout_join(sales, buyers, "customer_sk")
+    for details in by_product:
+        matched = fanout_join(matched, details, "product_sk")
     return matched.fillna(_PLACEHOLDERS).select(
         *_KEYS,
         *_CUSTOMER_DETAILS,
@@ -83,6 +94,28 @@ def sales_enriched(
     )
 
 
+def sales_enriched_sql(
+    sales: str, customers: str, products: str, categories: str, sales_columns: Sequence[str]
+) -> str:
+    """:func:`sales_enriched` as the text of a view over four named tables."""
+    sources = {new: old for old, new in _RENAMED.items()}
+    sources |= {name: f"coalesce({name}, '{text}')" for name, text in _PLACEHOLDERS.items()}
+    details = (*_CUSTOMER_DETAILS, "product_name", *_CATEGORY_DETAILS)
+    columns = [
+        *(f"sale.{name}" for name in _KEYS),
+        *(f"{sources.get(name, name)} AS {name}" for name in details),
+        *(f"sale.{name}" for name in _ORDER_DETAILS),
+        "is_high_discount OR is_high_shipping AS is_flagged_for_review",
+        *(f"sale.{quoted(name)}" for name in sales_columns if name not in _KEYS + _ORDER_DETAILS),
+    ]
+    return f"""
+        SELECT {", ".join(columns)}
+        FROM {sales} sale
+        LEFT JOIN {customers} customer ON customer.customer_sk = sale.customer_sk
+        LEFT JOIN {products} product ON product.product_sk = sale.product_sk
+        LEFT JOIN {categories} category ON category.product_sk = sale.product_sk"""
+
+
 def weighted_sales(
     sales: DataFrame,
     customers: DataFrame,
@@ -105,10 +138,10 @@ def weighted_sales(
     category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
     order_key = F.col("order_sk")
     if blank_lone_keys:
-        sales = lookup_join(sales, _repeated_keys(sales, "order_rows", "order_sk"), "order_sk")
+        sales = _with_repeats_marked(sales)
         names = F.count("*").over(Window.partitionBy("product_sk"))
         category_rows = category_rows.withColumn("category_names", names)
-        order_key = F.when(F.greatest("order_rows", "category_names") > 1, order_key)
+        order_key = F.when(F.col("may_repeat") | (F.col("category_names") > 1), order_key)
 
     by_product = [product_rows, category_rows]
     if not any(map(fits_broadcast, by_product)):
@@ -132,6 +165,23 @@ def weighted_sales(
     )
 
 
+def _united(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Their full join, which saves the sales a shuffle. In two parts, so that hot keys split."""
+    named = products.select("product_sk").distinct()
+    unnamed = lookup_join(categories, named, "product_sk", "left_anti")
+    return union_all([fanout_join(products, categories, "product_sk"), unnamed])
+
+
+def _with_repeats_marked(sales: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, which is false only for an order's sole row, in one shuffle."""
+    # This scan shuffles nothing, and returns at most a thousand keys.
+    (dominant,) = sales.freqItems(["order_sk"], _DOMINANT_SHARE).first()
+    salt = F.when(F.col("order_sk").isin(dominant), F.spark_partition_id())
+    rows = F.count("*").over(Window.partitionBy("order_sk", "_salt"))
+    salted = sales.withColumn("_salt", salt)
+    return salted.withColumn("may_repeat", F.isnotnull("_salt") | (rows > 1))
+
+
 def _row_counts(master: DataFrame, name: str, *keys: str) -> DataFrame:
     return master.groupBy(*keys).agg(F.count("*").alias(name))
 

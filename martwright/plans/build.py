@@ -5,19 +5,30 @@ from collections.abc import Collection, Iterable, Sequence
 from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import TOTAL
-from martwright.models.catalog import MODELS, STAGES, WEIGHTED, Catalog, Model
+from martwright.models.catalog import (
+    ENRICHED,
+    ENRICHED_TOTALS,
+    MODELS,
+    STAGES,
+    WEIGHTED,
+    Catalog,
+    Model,
+)
 from martwright.operators.incremental import holds_deliveries, incremental_load
 from martwright.operators.joins import union_all
 from martwright.session import in_parallel
 from martwright.sources.feeds import FEED_OF_SILVER, Feed
+from martwright.sources.literal import literal_frame
+from martwright.sources.names import published_kind
 from martwright.sources.tables import Table, publish_view
 
 _log = logging.getLogger(__name__)
 
+_TOTALS_COLUMNS = ("model", "layer", "row_count", "revenue")
 # What each model calls its revenue.
 _REVENUE_COLUMNS = (
     "order_amount",
@@ -84,14 +95,33 @@ def store_first_load(catalog: Catalog, feed: Feed) -> None:
 
 def control_totals(catalog: Catalog) -> DataFrame:
     """The rows and the revenue of every model, to compare between layers and between runs."""
-    return union_all(_control_total(model, catalog[model.name]) for model in MODELS.values())
+
+    def of_model(model: Model) -> DataFrame:
+        is_star = model.name == ENRICHED
+        totals = catalog[ENRICHED_TOTALS] if is_star else _totals(model, catalog[model.name])
+        return totals.select(F.lit(model.name), F.lit(model.layer), "*").toDF(*_TOTALS_COLUMNS)
+
+    return union_all(in_parallel(catalog.spark, of_model, MODELS.values()))
+
+
+def published_totals(spark: SparkSession) -> DataFrame:
+    """The control totals as a new session finds them, which knows the models by name alone."""
+    reader = spark.newSession()
+
+    def of_model(model: Model) -> tuple:
+        is_view = published_kind(reader, model.layer, model.name) == "view"
+        rows = reader.sql(f"SELECT * FROM {model.layer}.{model.name}")
+        return model.name, model.layer, is_view, *_totals(model, rows).first()
+
+    schema = "model string, layer string, is_view boolean, row_count bigint, revenue decimal(28,2)"
+    return literal_frame(spark, in_parallel(reader, of_model, MODELS.values()), schema)
 
 
 def _build_stage(catalog: Catalog, models: Sequence[Model], full_refresh: bool) -> None:
     is_shared = sum(WEIGHTED in model.inputs for model in models) > 1
     with catalog.sharing_weighted_sales() if is_shared else nullcontext():
         in_parallel(catalog.spark, partial(_build, catalog, full_refresh), models)
-    catalog.refresh(model.name for model in models if model.layout)
+    catalog.refresh(model.name for model in models)
 
 
 def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:
@@ -110,12 +140,7 @@ def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:
             _log.warning("%s: left out %d older rows of repeated keys", model.name, older)
 
 
-def _control_total(model: Model, rows: DataFrame) -> DataFrame:
+def _totals(model: Model, rows: DataFrame) -> DataFrame:
     amounts = [name for name in _REVENUE_COLUMNS if name in rows.columns]
     revenue = F.sum(amounts[0]) if amounts and model.layer != "bronze" else F.lit(None)
-    return rows.agg(
-        F.lit(model.name).alias("model"),
-        F.lit(model.layer).alias("layer"),
-        F.count("*").alias("row_count"),
-        revenue.cast(TOTAL).alias("revenue"),
-    )
+    return rows.agg(F.count("*").alias("row_count"), revenue.cast(TOTAL).alias("revenue"))

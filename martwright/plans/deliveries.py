@@ -5,11 +5,13 @@ others, a backlog of deliveries is merged in one pass, with the same result as o
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import TOTAL, or_zero
+from martwright.functions.dates import day_literal
 from martwright.functions.keys import surrogate_key
 from martwright.models.catalog import BRONZE, ENRICHED, GOLD, Catalog
 from martwright.models.marts import order_count, revenue
@@ -25,9 +27,10 @@ from martwright.operators.merge import (
 )
 from martwright.plans.build import build_models, store_first_load
 from martwright.plans.checked import run_checks
+from martwright.quality.extracts import reconcile, source_columns
 from martwright.quality.suite import Check, Report
 from martwright.session import in_parallel
-from martwright.sources.feeds import DELIVERY_ORDER, FEEDS, Feed
+from martwright.sources.feeds import DELIVERY_ORDER, FEEDS, SALES, Feed
 from martwright.sources.tables import Layout, Table
 from martwright.sources.warehouse import Warehouse
 
@@ -69,7 +72,13 @@ def merge_deliveries(
 def scheduled_build(
     catalog: Catalog, suite: Iterable[Check] | None = None, new_fields: Sequence[str] = ()
 ) -> Report:
-    """The recurring job: bring silver up to date, replace the marts and run the checks.
+    """The recurring job: :func:`update_models`, and then the checks."""
+    update_models(catalog, new_fields)
+    return run_checks(catalog, suite)
+
+
+def update_models(catalog: Catalog, new_fields: Sequence[str] = ()) -> None:
+    """Merge the deliveries that silver lacks, and replace the marts.
 
     Each silver table is its own record of progress, so the same call serves the first run, later
     runs, and a run after a stop between two tables. ``new_fields`` are fields that the source has
@@ -85,7 +94,6 @@ def scheduled_build(
     build_models(catalog, [model.name for model in BRONZE])
     in_parallel(catalog.spark, merge, FEEDS)
     build_models(catalog, [ENRICHED, *(model.name for model in GOLD)])
-    return run_checks(catalog, suite)
 
 
 def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataFrame:
@@ -96,6 +104,17 @@ def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataF
     return upsert(stored.select(feed.key, *columns), updates, feed.key, DELIVERY_ORDER)
 
 
+def audit_against_extract(catalog: Catalog, feed: Feed, archived_before: date) -> DataFrame:
+    """How a silver table, with all deliveries merged, differs from the feed's later extract.
+
+    The source no longer holds sales dated before ``archived_before``. Nothing is stored.
+    """
+    extract = catalog.cleaner(feed)(catalog[feed.extract].select(*feed.fields))
+    columns = source_columns(feed, extract)
+    is_archived = F.col("order_date") < day_literal(archived_before) if feed is SALES else None
+    return reconcile(feed, preview_merge(catalog, feed, columns), extract, columns, is_archived)
+
+
 def audit_merge(catalog: Catalog, feed: Feed) -> DataFrame:
     """What merging would do with the rows of each delivery; the four fates add up to all rows."""
     stored = catalog[feed.silver]

@@ -1,17 +1,21 @@
 """Applying the deliveries that arrived after the first load."""
 
-from datetime import datetime
+from datetime import date, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_timestamp
+from martwright.models.catalog import Catalog
 from martwright.operators.incremental import incremental_load
 from martwright.operators.joins import union_labelled
 from martwright.operators.merge import high_water_mark, rows_after_watermark
 from martwright.operators.transforms import cast_lenient
+from martwright.plans.build import build_models, published_totals
 from martwright.plans.deliveries import (
     BY_MONTH,
+    audit_against_extract,
     audit_merge,
     delivered,
     merge_deliveries,
@@ -19,16 +23,23 @@ from martwright.plans.deliveries import (
     restate_monthly_revenue,
     scheduled_build,
     track_history,
+    update_models,
 )
-from martwright.queries.context import FIRST_LOAD, reading, storing
+from martwright.queries.context import AT_FIRST_LOAD, FIRST_LOAD, reading, storing
 from martwright.settings import Settings
 from martwright.sources.feeds import CATEGORIES, CUSTOMERS, FEEDS, PRODUCTS, SALES, Feed
+from martwright.sources.warehouse import Warehouse
 
 # From when on the source system supplies sales_channel.
 CHANNEL_INTRODUCED = datetime(2025, 1, 27)
+# The source's later extract no longer holds older sales.
+ARCHIVED_BEFORE = date(2024, 7, 1)
 
 ORDER_COLUMNS = ("order_sk", *SALES.fields)
 
+# All sessions of an application share the published names.
+_PUBLISHED_NAMES = Lock()
+
 
 def merge_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table after all new, late and corrected orders are merged."""
@@ -78,6 +89,22 @@ def build_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog["revenue_by_category_monthly"].drop("load_ts")
 
 
+def published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new session reads under each model's name, after a first and a second build."""
+    warehouse = Warehouse.temporary(spark, publishes=True)
+    with _PUBLISHED_NAMES:
+        build_models(Catalog(spark, data_dir, warehouse, AT_FIRST_LOAD))
+        update_models(Catalog(spark, data_dir, warehouse, Settings(raw_loaded_at=FIRST_LOAD)))
+        return published_totals(spark)
+
+
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that were never delivered, were deleted at the source, or changed unannounced."""
+    catalog = reading(spark, data_dir)
+    audits = {feed.silver: audit_against_extract(catalog, feed, ARCHIVED_BEFORE) for feed in FEEDS}
+    return union_labelled("table_name", audits)
+
+
 def watermark_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered sales that were recorded after everything in the first load."""
     catalog = reading(spark, data_dir)

@@ -23,6 +23,11 @@ class Folder:
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def uri(self) -> str:
+        """The full path, which means the same to a session with another working folder."""
+        file_system, location = self.locate()
+        return file_system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         file_system, location = self.locate()
         return file_system.exists(location)

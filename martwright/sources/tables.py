@@ -21,8 +21,8 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from martwright.sources.folders import Folder
 
-_WRITE = "write"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WRITE_COLUMN = "write"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -95,6 +95,13 @@ class Table:
         """What the last writer recorded about its progress."""
         return self._listing().notes
 
+    def contents(self) -> tuple[StructType, list[str]]:
+        """The schema of the current version, and its folders under ``data``."""
+        listing = self._listing()
+        if not listing.number:
+            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
+        return StructType.fromJson(listing.schema), listing.folders
+
     def read(
         self, partitions: Collection[str] | None = None, with_hidden: bool = False
     ) -> DataFrame:
@@ -102,18 +109,14 @@ class Table:
 
         Columns whose names begin with an underscore are the writers' own, and are hidden.
         """
-        listing = self._listing()
-        if not listing.number:
-            raise FileNotFoundError(f"no table is stored at {self.folder.path}")
-        data = self.folder / "data"
+        data, (schema, folders) = self.folder / "data", self.contents()
         paths = [
             (data / folder).path
-            for folder in listing.folders
+            for folder in folders
             if partitions is None or _partition_of(folder) in partitions
         ]
-        schema = StructType.fromJson(listing.schema)
         columns = [name for name in schema.names if with_hidden or not name.startswith("_")]
-        reader = self.folder.spark.read.schema(schema.add(_WRITE, "string"))
+        reader = self.folder.spark.read.schema(schema.add(WRITE_COLUMN, "string"))
         return reader.option("basePath", data.path).parquet(*paths).select(*columns)
 
     def replace(
@@ -153,7 +156,7 @@ class Table:
         """The names of the partitions that the rows of ``df`` belong in."""
         column = self.layout.partition_by
         values = df.select(column).distinct().select(F.col(column).cast("string")).collect()
-        return {f"{column}={value or _NULL_PARTITION}" for (value,) in values}
+        return {f"{column}={value or NULL_PARTITION}" for (value,) in values}
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire."""
@@ -184,7 +187,7 @@ class Table:
         column = self.layout.partition_by
         if column and not isinstance(df.schema[column].dataType, DateType | IntegralType):
             raise ValueError(f"cannot partition by {column}: it is neither a date nor an integer")
-        write = f"{_WRITE}=v{number}-{uuid4().hex}"
+        write = f"{WRITE_COLUMN}=v{number}-{uuid4().hex}"
         write_clustered(df, (self.folder / "data" / write).path, self.layout, is_grouped)
         written = self._folders_of(write, by_partition=column is not None)
         listing = _Listing(number, df.schema.jsonValue(), [*kept, *written], notes)
@@ -196,4 +199,4 @@ def _partition_of(folder: str) -> str:
 
 
 def _number_of(write: str) -> int:
-    return int(write.removeprefix(f"{_WRITE}=v").partition("-")[0])
+    return int(write.removeprefix(f"{WRITE_COLUMN}=v").partition("-")[0])

@@ -5,29 +5,40 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from martwright.sources.folders import Folder
+from martwright.sources.names import Names, has_metastore
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import UNORDERED, Layout, Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables live at ``<root>/<layer>/<name>``, and streams keep their progress beside them."""
+    """Tables live at ``<root>/<layer>/<name>``, and streams keep their progress beside them.
+
+    If it ``publishes``, each model that is written gets the name ``<layer>.<name>`` in Spark.
+    """
 
     root: Folder
+    publishes: bool = True
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "Warehouse":
         return cls(Folder(spark, path))
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse that lasts until the application ends."""
-        return cls(scratch_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, publishes: bool = False) -> "Warehouse":
+        """An empty warehouse that lasts until the application ends. So must any names it takes."""
+        if publishes and has_metastore(spark):
+            raise ValueError("a temporary warehouse cannot publish its models to a metastore")
+        return cls(scratch_folder(spark, "warehouse"), publishes)
 
     @property
     def spark(self) -> SparkSession:
         return self.root.spark
 
+    @property
+    def names(self) -> Names:
+        return Names(self.root / "_namespaces")
+
     def table(self, layer: str, name: str, layout: Layout = UNORDERED) -> Table:
         return Table(self.root / layer / name, layout)
 

@@ -42,13 +42,13 @@ _ODD_LINES = ("", " \t", ",", '"open,1,2', '"a"b,1,2', 'a"b,"c""d" ,\t""', "a;b;
 
 
 def write_tables(folder, tables):
-    """Write all nine source tables from lists of dictionaries; those not given are empty."""
+    """Write all thirteen source tables from lists of dictionaries; those not given are empty."""
     schemas = {"staged_csv_lines": STAGED_SCHEMA}
     for feed in FEEDS:
         fields = dict.fromkeys(feed.fields, pa.string())
         added = {"sales_channel": pa.string()} if feed is SALES else {}
         arrival = {"record_id": pa.int64(), "load_ts": pa.timestamp("us")}
-        schemas[feed.raw] = pa.schema(fields)
+        schemas[feed.raw] = schemas[feed.extract] = pa.schema(fields)
         schemas[feed.deliveries] = pa.schema(arrival | fields | added)
     folder.mkdir(exist_ok=True)
     for name, schema in schemas.items():
@@ -87,6 +87,9 @@ def awkward_tables(seed):
             texts = [_csv_line(rng, row) for row in _rows(rng, feed.fields, size * file // 8)]
             _stage(tables, f"{feed.file_kind}_{file}.csv", feed.file_kind, texts)
     _stage(tables, "weather_1.csv", "weather", ["a,b,c", ""])
+    for feed in FEEDS:
+        unchanged = tables[feed.raw][::2] + tables[feed.deliveries][::2]
+        tables[feed.extract] = unchanged + _rows(rng, feed.fields, len(unchanged) // 4)
     return tables
 
 

@@ -8,9 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.catalog import ENRICHED, GOLD, SALES_LAYOUT, Catalog
-from martwright.operators.joins import fanout_join, lookup_join
+from martwright.models.catalog import ENRICHED, GOLD, MODELS, SALES_LAYOUT, Catalog
+from martwright.models.enriched import weighted_sales
+from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.plans.build import build_models
+from martwright.quality.standard_suite import standard_suite
+from martwright.quality.suite import count_tallies
 from martwright.queries import analytics
 from martwright.queries.context import AT_FIRST_LOAD, reading
 from martwright.queries.expected import expected_sql
@@ -105,6 +108,37 @@ def test_masters_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, n
         assert_matches_sql(model, expected_sql(name), awkward_dir)
 
 
+def shuffles_of_sales(df):
+    """The number of exchanges between the scan of the sales and the result."""
+    lines = executed_plan(df).splitlines()
+    scan = next(at for at, line in enumerate(lines) if "FileScan" in line and "order_id" in line)
+    return sum("- Exchange" in line for line in lines[:scan])
+
+
+def test_the_star_join_shuffles_the_sales_once_for_each_key(spark, small_dir):
+    with configured(spark, NO_BROADCAST):
+        assert shuffles_of_sales(reading(spark, small_dir)[ENRICHED]) == 2
+
+
+def test_lone_orders_are_found_in_one_shuffle_that_splits_a_dominant_order(spark, small_dir):
+    sales, *masters = reading(spark, small_dir).several(*MODELS[ENRICHED].inputs)
+    assert shuffles_of_sales(weighted_sales(sales, *masters, blank_lone_keys=True)) == 1
+
+    keys = spark.range(0, ROWS, numPartitions=30).selectExpr("md5(string(id * sign(id % 3))) AS sk")
+    sales = union_all([sales.limit(0), keys.withColumnRenamed("sk", "order_sk")])
+    with configured(spark, TINY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        weighted = weighted_sales(sales, *masters, blank_lone_keys=True)
+        assert weighted.where("order_sk IS NULL").count() > 0.66 * ROWS
+        assert largest_task(weighted) < ROWS / 10
+
+
+def test_a_suite_joins_the_star_once_and_filters_before_it_groups(spark, small_dir):
+    tallies = [check.tally for check in standard_suite() if check.table == ENRICHED]
+    plan = executed_plan(count_tallies(reading(spark, small_dir)[ENRICHED], tallies))
+    assert sum("FileScan" in line and "order_id" in line for line in plan.splitlines()) == 1
+    assert "Filter isnotnull(_entry" in plan.partition("partial_count(1)")[2]
+
+
 def test_marts_do_not_produce_the_rows_that_repeated_masters_multiply(spark, tmp_path):
     copies = 2000
     tables = {
