@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import LoopState, materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HEX_ID = r"(?i)(?<![0-9a-z])[0-9a-f][0-9a-f-]{15,}+(?![0-9a-z])"
@@ -119,14 +119,15 @@ def _grow_trees(urls: DataFrame, options: TreeOptions) -> DataFrame:
         F.count("is_bad").alias("labelled"),
         F.count_if("is_bad").alias("bad"),
     )
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
+    state = LoopState()
+    shapes = state.advance(shapes.withColumn("template", F.lit("")))
     for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
         shapes = shapes.withColumn("segment", F.get("segments", level))
         names = _branch_names(shapes.where("segment IS NOT NULL"), options)
         step = F.when(F.col("segment").isNotNull(), F.nvl("name", F.lit("*")))
         named = lookup_join(shapes, names, [*_NODE, "segment"])
         named = named.withColumn("template", F.concat_ws("/", "template", step))
-        shapes = materialize(named.drop("segment", "name"))
+        shapes = state.advance(named.drop("segment", "name"))
     return shapes
 
 
