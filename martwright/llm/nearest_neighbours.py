@@ -121,7 +121,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    recall: float = 0.96,
+    recall: float = 0.98,
     sample_rows: int = 32_768,
     block_columns: int = 16,
     caution: float = 2.1,
