@@ -14,12 +14,16 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _MOMENT = rf"^ *+{_DAY}(?:[ T]{_TIME})? *+\z"
 
-_DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"^ *+[+-]?{_DIGITS} *+\z"
-_WITH_EXPONENT = rf"^ *+[+-]?{_DIGITS}[eE]([+-]?\d++) *+\z"
-_ZERO_AT_ANY_POWER = r"^ *+[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?\d++ *+\z"
-# More digits than any decimal type has on either side of its point.
-_BEYOND_ANY_TYPE = 40
+_MANTISSA = r"[+-]?(?:\d++\.?+\d*+|\.\d++)"
+# The cast works through every power of ten, so a huge exponent would stall the task. It only gets
+# an exponent of n digits if the text is long enough for the smallest such, 10^(n-1), to leave a
+# digit within 40 places of the point. Any other is an overflow or zero in every type.
+_WITHIN_REACH = "|".join(
+    rf"(?=.{{{max(10 ** (n - 1) - 40, 0)}}}){_MANTISSA}[eE][+-]?0*\d{{1,{n}}}" for n in range(2, 10)
+)
+_NUMBER = rf"^ *+(?:{_MANTISSA}|{_WITHIN_REACH}) *+\z"
+_ZERO_AT_ANY_POWER = r" *+[+-]?(?:0++\.?+0*+|\.0++)[eE][+-]?"
+_ZERO = rf"^(?:{_ZERO_AT_ANY_POWER}|(?!{_NUMBER}) *+{_MANTISSA}[eE]-)\d++ *+\z"
 
 
 def parse(text: ColumnOrName, data_type: DataType) -> Column:
@@ -38,12 +42,5 @@ def parse(text: ColumnOrName, data_type: DataType) -> Column:
         number = text.try_cast(DecimalType(19, 0)).try_cast(data_type)
     else:
         raise ValueError(f"text cannot be read as {data_type.simpleString()}")
-    # The cast works through every power of ten, so a huge exponent would stall the task. One that
-    # moves all digits out of the type's reach gives zero or an overflow without that work.
-    exponent = F.regexp_extract(text, _WITH_EXPONENT, 1).try_cast("double")
-    reach = F.length(text) + _BEYOND_ANY_TYPE
-    is_zero = (exponent < -reach) | text.rlike(_ZERO_AT_ANY_POWER)
-    return F.coalesce(
-        F.when(text.rlike(_PLAIN_NUMBER) | (F.abs(exponent) <= reach), number),
-        F.when(is_zero, F.lit(0).cast(data_type)),
-    )
+    zero = F.lit(0).cast(data_type)
+    return F.coalesce(F.when(text.rlike(_NUMBER), number), F.when(text.rlike(_ZERO), zero))

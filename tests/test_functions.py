@@ -30,6 +30,8 @@ READINGS = {
         "1E-2147483647": Decimal("0.00"),
         f"1{'0' * 10_000}e-10000": Decimal("1.00"),
         f"0.{'0' * 9_999}1e10000": Decimal("1.00"),
+        f"1{'0' * 20_000}e-10000": None,
+        "5e-100": Decimal("0.00"),
         "0E100": Decimal("0.00"),
         "0E99999": Decimal("0.00"),
     }
