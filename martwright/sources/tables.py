@@ -48,6 +48,8 @@ class Layout:
         Each file gets one range of all the keys, so a reader can skip files by any of them. A
         hash of the row comes last, which lets a dominant value spread over several files.
         """
+        if not self.cluster_by:
+            return df.hint("rebalance", self.partition_by)
         return df.repartitionByRange(*self.keys, F.xxhash64(*df.columns))
 
 
