@@ -136,13 +136,12 @@ def merge_into(
     if not table.exists():
         table.replace(changes, notes=notes)
         return
-    stored, touched = table.read(with_hidden=True), None
-    changes = conform(changes, stored, key)
+    touched = None
     if partition := table.layout.partition_by:
-        leaving = rows_with_keys(stored, changes, key) if leaving is None else leaving
+        leaving = rows_with_keys(table.read(), changes, key) if leaving is None else leaving
         touched = table.partitions_of(leaving.select(partition).union(changes.select(partition)))
-        stored = table.read(touched, with_hidden=True)
-    table.replace(apply_changes(stored, changes, key), touched, notes)
+    stored = table.read(touched, with_hidden=True)
+    table.replace(apply_changes(stored, conform(changes, stored, key), key), touched, notes)
 
 
 def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[str]:

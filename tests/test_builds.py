@@ -149,7 +149,7 @@ def test_bad_data_stops_at_the_table_where_it_is_found(spark, command, warehouse
     assert command("check --tables silver_products") == 0
 
 
-def test_files_flow_through_to_the_marts_once(command, stored, tmp_path, capsys):
+def test_files_flow_through_to_the_marts_once(spark, command, stored, tmp_path, capsys):
     uploads = tmp_path / "uploads"
     uploads.mkdir()
     for feed in FEEDS:
@@ -161,6 +161,8 @@ def test_files_flow_through_to_the_marts_once(command, stored, tmp_path, capsys)
     assert command(f"load --files {uploads}") == 0
     assert "seasonal_patterns" in capsys.readouterr().out
     assert_rows(stored("customer_segments").select("total_purchase_amount"), [[150]])
+    published = spark.newSession().table("bronze.bronze_sales")
+    assert_rows(published.select("order_id"), [["O1"], ["O2"]])
 
     assert command(f"ingest --files {uploads}") == 0
     assert command("show payment_analysis") == 0
@@ -222,6 +224,24 @@ def test_checks_can_be_declared_in_a_file(command, tmp_path, capsys):
         command(f"check --data {data} --suite {suite}")
 
 
+def test_declared_checks_follow_the_given_clock_and_show_the_worst(command, tmp_path, capsys):
+    data, suite = write_tables(tmp_path / "data", SOUND_TABLES), tmp_path / "suite.toml"
+    suite.write_text('silver_sales = [{check = "no_future_dates", columns = "order_date"}]')
+    declared = f"--data {data} --suite {suite} --rows 1"
+    assert command(f"check {declared} --as-of 2024-06-10") == 0
+    for listing in ("check --show-violations", "violations"):
+        assert command(f"{listing} {declared} --as-of 2024-01-01") == 1
+        shown = capsys.readouterr().out
+        assert "2024-06-10" in shown and "2024-01-15" not in shown
+
+
+def test_an_audit_against_the_extract_stores_nothing(command, warehouse, tmp_path, capsys):
+    data = write_tables(tmp_path / "data", SOUND_TABLES)
+    assert command(f"reconcile silver_sales --data {data} --archived-before 2024-06-10") == 0
+    assert capsys.readouterr().out.count("stale") == 1
+    assert not warehouse.tables()
+
+
 def test_every_raw_sale_is_either_valid_or_quarantined(spark, awkward_dir, warehouse):
     catalog = Catalog(spark, awkward_dir, warehouse, AT_FIRST_LOAD)
     for _ in range(2):

@@ -14,7 +14,7 @@ from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.plans.build import build_models
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import count_tallies
-from martwright.queries import analytics
+from martwright.queries import analytics, models
 from martwright.queries.context import AT_FIRST_LOAD, reading
 from martwright.queries.expected import expected_sql
 from martwright.session import warn_if_blind_to_skew
@@ -132,6 +132,10 @@ def test_lone_orders_are_found_in_one_shuffle_that_splits_a_dominant_order(spark
         assert largest_task(weighted) < ROWS / 10
 
 
+def test_control_totals_after_a_build_need_no_join(spark, small_dir):
+    assert "Join" not in executed_plan(models.build_full_refresh(spark, small_dir))
+
+
 def test_a_suite_joins_the_star_once_and_filters_before_it_groups(spark, small_dir):
     tallies = [check.tally for check in standard_suite() if check.table == ENRICHED]
     plan = executed_plan(count_tallies(reading(spark, small_dir)[ENRICHED], tallies))
