@@ -5,14 +5,17 @@ node estimates the next bit from its counts by the Krichevsky-Trofimov rule, and
 its child's prediction in proportion to how well each explains the training data. The model is
 frozen after training, so a byte's code length depends only on its gram: the byte and its context.
 
-The trees are weighted from the leaves up. Below depth 2, subtrees are independent and are weighted
-in parallel. Above it there are at most 65,536 pairs of bytes, however large the corpus is.
+The trees are weighted from the leaves up, one depth at a time, with the grams shuffled by their
+context. A context has at most 256 grams and 256 children, so no group is large, however frequent
+it is. The predictions are then mixed from the roots down.
 
 The byte 0xFF, which UTF-8 never uses, fills the context at the start of a text and marks its end.
 """
 
 import math
-from functools import partial
+from contextlib import ExitStack
+from functools import partial, reduce
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
@@ -27,47 +30,27 @@ from martwright.sources.scratch import materialize, materialized
 
 _BOUNDARY = b"\xff"
 _BITS = range(8)
-_SUBTREE_DEPTH = 2
-_GROUPS_PER_PARTITION = 8
+_GROUPS_PER_PARTITION = 4
 _TABULATED = 2048
 
 
 def fit_context_tree(docs: DataFrame, is_training: Column, depth: int = 4) -> AdditiveModel:
-    """The model for scoring ``docs``, with contexts of up to ``depth`` bytes (2 to 6).
+    """The model for scoring ``docs``, with contexts of up to ``depth`` bytes (at most 6).
 
     It learns from every byte of every text where ``is_training`` is true. A text's units are its
     bytes and its end. Without training texts, each costs eight bits.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
-        raise ValueError("the depth must be from 2 to 6 bytes")
+    if not 0 <= depth <= 6:
+        raise ValueError("the depth must be from 0 to 6 bytes")
     split = partial(byte_grams, depth=depth)
-
-    def weigh_subtrees(grams: pa.Table) -> pa.Table:
-        grams = grams.drop_columns("group").sort_by("unit")
-        units, counts = grams["unit"].to_numpy(), grams["count"].to_numpy()
-        levels = range(depth - _SUBTREE_DEPTH + 1)
-        for bit in _BITS:
-            _, probability, weighted = _weigh(units, counts, bit, levels, below=None)
-            grams = grams.append_column(f"probability_{bit}", [probability])
-            grams = grams.append_column(f"weighted_{bit}", [weighted])
-        return grams
-
-    groups = _GROUPS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    subtree = F.shiftright("unit", 8 * (depth + 1 - _SUBTREE_DEPTH))
-    by_bit = "".join(f", probability_{bit} double, weighted_{bit} double" for bit in _BITS)
-    weighed = (
-        count_units(docs, is_training, split, "long")
-        .withColumn("group", F.pmod(F.xxhash64(subtree), F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(weigh_subtrees, "unit long, uses long, count long" + by_bit)
-        .withColumn("pair", F.shiftright("unit", 8 * depth) * 256 + F.col("unit") % 256)
-    )
-    mixed = (F.expr(f"log10(own_{bit} + passed_{bit} * probability_{bit})") for bit in _BITS)
-    with materialized(weighed) as grams:
-        crown = F.broadcast(docs.sparkSession.createDataFrame(_weigh_crown(grams)))
-        table = grams.join(crown, "pair").withColumn("log10_probability", sum(mixed))
-        table = materialize(table.select("unit", "uses", "count", "log10_probability"))
-    return AdditiveModel(split, table)
+    grams, levels = count_units(docs, is_training, split, "long"), []
+    with ExitStack() as stored:
+        for _ in range(depth + 1):
+            levels.append(stored.enter_context(materialized(_weighted(grams))))
+            grams = _one_byte_shorter(levels[-1])
+        mixed = reduce(_mixed_with, reversed(levels))
+        probability = sum(F.log10(F.col("own")[bit]) for bit in _BITS).alias("log10_probability")
+        return AdditiveModel(split, materialize(mixed.select("unit", "uses", "count", probability)))
 
 
 def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
@@ -85,41 +68,71 @@ def byte_grams(texts: pa.Array, depth: int) -> pa.ListArray:
     return arrays.as_lists(grams, offsets - depth * np.arange(len(offsets)))
 
 
-def _weigh_crown(grams: DataFrame) -> pa.Table:
-    """How depths 1 and 0 change the probability of each bit, for each ``pair`` of bytes."""
-    sums = (F.sum(name).alias(name) for name in ["count", *(f"weighted_{bit}" for bit in _BITS)])
-    totals = grams.groupBy("pair").agg(*sums).toArrow().sort_by("pair")
-    pairs, counts = totals["pair"].to_numpy(), totals["count"].to_numpy()
-    crown = {"pair": pairs}
-    for bit in _BITS:
-        below = totals[f"weighted_{bit}"].to_numpy()
-        crown[f"passed_{bit}"], crown[f"own_{bit}"], _ = _weigh(pairs, counts, bit, range(2), below)
-    return pa.table(crown)
+def _parent() -> Column:
+    """A gram without the farthest byte of its context."""
+    return F.shiftright("unit", 16) * 256 + F.col("unit") % 256
+
+
+def _one_byte_shorter(level: DataFrame) -> DataFrame:
+    below = F.array(*(F.sum(F.col("weighted")[bit]) for bit in _BITS)).alias("below")
+    counts = (F.sum(name).alias(name) for name in ("uses", "count"))
+    return level.groupBy(_parent().alias("unit")).agg(*counts, below)
+
 
+def _mixed_with(above: DataFrame, level: DataFrame) -> DataFrame:
+    """The grams of ``level``, with ``own`` and ``passed`` for all depths down to theirs."""
+    above = above.selectExpr("unit AS parent", "own AS own_above", "passed AS passed_above")
+    matched = level.withColumn("parent", _parent()).join(above, "parent")
+    own = F.zip_with("own_above", F.zip_with("passed_above", "own", mul), add).alias("own")
+    passed = F.zip_with("passed_above", "passed", mul).alias("passed")
+    return matched.select("unit", "uses", "count", own, passed)
 
-def _weigh(
-    grams: np.ndarray, counts: np.ndarray, bit: int, levels: range, below: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weight the trees for one bit of the predicted byte, upwards by one context byte a level.
 
-    ``below`` adds up, over the grams of a node on the first level, to the log-probability that its
-    children give its bits; it is None for leaves. The third result is that for the next level. If
-    the children predict a gram's bit with probability p, these levels give ``passed * p + own``.
+def _weighted(grams: DataFrame) -> DataFrame:
+    """The grams of one depth with three arrays, which have a value for each bit of the byte.
+
+    If a node's child predicts the gram's bit with probability p, the node gives
+    ``own + passed * p``. Over the grams of a node, ``weighted`` adds up to the log-probability of
+    all its training bits. ``below`` is the same for its children together; leaves have none.
     """
-    values, higher_bits = grams >> bit & 1, (grams & 0xFF) >> (bit + 1)
-    passed, own = np.ones(len(grams)), np.zeros(len(grams))
-    for level in levels:
-        keys = grams >> 8 * (level + 1) << 8 | higher_bits
-        _, firsts, nodes = np.unique(keys, return_index=True, return_inverse=True)
-        seen = np.bincount(2 * nodes + values, counts, 2 * len(firsts)).reshape(-1, 2)
-        estimated = _log_kt(*seen.astype(np.int64).T)
-        children = estimated if below is None else np.bincount(nodes, below)
-        trust = 0.0 if below is None else sigmoid(children - estimated)[nodes]
-        estimate = (seen[nodes, values] + 0.5) / (seen.sum(axis=1)[nodes] + 1)
-        passed, own = trust * passed, trust * own + (1 - trust) * estimate
-        below = np.zeros(len(grams))
-        below[firsts] = np.logaddexp(estimated, children) - math.log(2)
-    return passed, own, below
+
+    def weigh_contexts(group: pa.Table) -> pa.Table:
+        group, below = group.sort_by("unit"), [None] * len(_BITS)
+        if "below" in group.column_names:
+            below = pc.list_flatten(group["below"]).to_numpy().reshape(-1, len(_BITS)).T
+        units, counts = group["unit"].to_numpy(), group["count"].to_numpy()
+        results = np.stack([_weigh(units, counts, bit, below[bit]) for bit in _BITS], axis=-1)
+        offsets = np.arange(len(group) + 1) * len(_BITS)
+        group = group.select(["unit", "uses", "count"])
+        for name, values in zip(("own", "passed", "weighted"), results, strict=True):
+            group = group.append_column(name, arrays.as_lists(values.ravel(), offsets))
+        return group
+
+    partitions = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    context_hash = F.xxhash64(F.shiftright("unit", 8))
+    by_bit = "own array<double>, passed array<double>, weighted array<double>"
+    return (
+        grams.withColumn("group", F.pmod(context_hash, F.lit(_GROUPS_PER_PARTITION * partitions)))
+        .groupBy("group")
+        .applyInArrow(weigh_contexts, f"unit long, uses long, count long, {by_bit}")
+    )
+
+
+def _weigh(grams: np.ndarray, counts: np.ndarray, bit: int, below: np.ndarray | None) -> np.ndarray:
+    """``own``, ``passed`` and ``weighted`` for one bit. A node is a context and the higher bits."""
+    values = grams >> bit & 1
+    _, firsts, nodes = np.unique(grams >> (bit + 1), return_index=True, return_inverse=True)
+    seen = np.bincount(2 * nodes + values, counts, 2 * len(firsts)).reshape(-1, 2)
+    estimated = _log_kt(*seen.astype(np.int64).T)
+    passed, weighted = np.zeros((2, len(grams)))
+    if below is None:
+        weighted[firsts] = estimated
+    else:
+        children = np.bincount(nodes, below)
+        weighted[firsts] = np.logaddexp(estimated, children) - math.log(2)
+        passed = sigmoid(children - estimated)[nodes]
+    estimate = (seen[nodes, values] + 0.5) / (seen.sum(axis=1)[nodes] + 1)
+    return np.stack([(1 - passed) * estimate, passed, weighted])
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:

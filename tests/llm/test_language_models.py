@@ -41,7 +41,7 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), "end of text"]
 
 
-@pytest.mark.parametrize("depth, in_place", [(2, 0), (4, 20), (6, 10_000)])
+@pytest.mark.parametrize("depth, in_place", [(0, 3), (2, 0), (4, 20), (6, 10_000)])
 def test_the_tree_matches_the_exact_recursion(documents, depth, in_place):
     rng = random.Random(depth)
     texts = ["".join(rng.choices(["ab", "abc", "b ", "é"], k=rng.randrange(12))) for _ in range(9)]
