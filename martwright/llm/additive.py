@@ -30,8 +30,8 @@ from martwright.sources.scratch import materialize
 
 Split = Callable[[pa.Array], pa.ListArray]
 
-_SLICE_BYTES = 2**22
-_COUNTS_HELD = 2**20
+_SLICE_BYTES = 2**21
+_COUNTS_HELD = 2**19
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def count_units(docs: DataFrame, is_training: Column, split: Split, unit_type: s
     )
 
 
-def score_texts(docs: DataFrame, in_place: int = 2**19, **models: AdditiveModel) -> DataFrame:
+def score_texts(docs: DataFrame, in_place: int = 2**18, **models: AdditiveModel) -> DataFrame:
     """``docs`` without their texts, and with a struct for each of the ``models`` fitted on them.
 
     Its fields are ``n_units``, ``n_known`` (those seen in training) and ``log10_probability``. At
