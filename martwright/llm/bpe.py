@@ -21,7 +21,7 @@ from martwright.llm.corpus import carried, fingerprint, over_texts, whole_text,
 from martwright.llm.vocabulary import Vocabulary
 from martwright.operators.joins import lookup_join
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
 # The end of a chunk can change this many pre-tokens: without its last letter, 'll is ' and l.
 _UNSURE_AT_END = 2
 
@@ -35,8 +35,7 @@ class ChunkedEncoder:
     overlap: int
 
     def encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        split = self.vocabulary.pattern.findall
-        return self.vocabulary.encode([split(text) for text in texts.to_pylist()])
+        return self.vocabulary.encode(list(map(self.vocabulary.pre_tokens, texts.to_pylist())))
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         """Each text's chunks. The last one, and no other, is shorter than a full chunk."""
@@ -74,7 +73,7 @@ class ChunkedEncoder:
         return as_lists(pa.concat_arrays(stitched), offsets_of([len(ids) for ids in stitched]))
 
     def _boundaries(self, text: str) -> list[int]:
-        return list(accumulate(map(len, self.vocabulary.pattern.findall(text)), initial=0))
+        return list(accumulate(map(len, self.vocabulary.pre_tokens(text)), initial=0))
 
     def _seam(self, overlap: str) -> int:
         """The last sure boundary of the scan that starts with the overlap. Both chunks find it."""
@@ -92,7 +91,9 @@ def encode_documents(
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
     encoder = ChunkedEncoder(vocabulary, chunk_chars, overlap_chars)
-    is_long = F.length(whole_text()) >= chunk_chars + overlap_chars
+    full = chunk_chars + overlap_chars
+    # Bytes are counted at no cost, and rule out nearly all texts.
+    is_long = (F.zeroifnull(F.octet_length("text")) >= full) & (F.length(whole_text()) >= full)
     ids = over_texts(docs, encoder.encode_whole, "array<int>", _SLICE_BYTES)
     short = docs.where(~is_long).select(carried(), ids.alias("ids"))
     long = docs.where(is_long).select(carried(), fingerprint().alias("fingerprint"))

@@ -32,7 +32,7 @@ class Vocabulary:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.pattern = regex.compile(pattern)
+        self._pattern = regex.compile(pattern)
         self._ranks = dict(ranks)
         self._none = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
@@ -53,6 +53,10 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def pre_tokens(self, text: str) -> list[str]:
+        # By default the interpreter's lock is given up and taken again for every single match.
+        return self._pattern.findall(text, concurrent=False)
+
     def encode(self, pre_tokens: list[list[str]]) -> pa.ListArray:
         """The ids for each list of pre-tokens. Each distinct pre-token is merged once."""
         lists = pa.array(pre_tokens, pa.list_(pa.binary()))
