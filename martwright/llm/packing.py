@@ -4,13 +4,16 @@ Only documents longer than a sequence are cut (Ding et al., "Fewer Truncations I
 Modeling", 2024). No sequence holds two pieces of one source, or two of one duplicate cluster.
 
 Pieces are dealt by a hash into batches, which spreads a dominant source or cluster evenly, and
-each batch is packed by itself, largest piece first.
+each batch is packed by itself, largest piece first. That order can leave the small pieces of a
+dominant source or cluster alone in their sequences. So a batch is also packed with that group
+first, and the result with fewer sequences is kept. It has at least one for each of those pieces.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +66,10 @@ def pack_documents(
     def pack_batch(key: tuple[pa.Scalar, ...], batch: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "start", "draw")]
         batch = batch.sort_by([("size", "descending"), *ties]).drop_columns(["draw", "batch"])
-        marks = _bits(batch["source"]), _bits(batch["cluster"])
-        numbers, positions = zip(*best_fit(capacity, batch["size"].to_pylist(), *marks))
-        bin_ids = [key[0].as_py() * _BINS_PER_BATCH + number for number in numbers]
-        return batch.append_column("bin_id", [bin_ids]).append_column("position", [positions])
+        leading = max(_commonest(batch["source"]), _commonest(batch["cluster"]), key=np.sum)
+        orders = (batch, batch.take(np.argsort(~leading, kind="stable")))
+        packings = (_packed(order, capacity, key[0].as_py() * _BINS_PER_BATCH) for order in orders)
+        return min(packings, key=lambda packing: np.max(packing["bin_id"]))
 
     placed = pieces.withColumns({name: F.col("size") for name in ("bin_id", "position")}).schema
     return (
@@ -95,7 +98,22 @@ def best_fit(
         yield old.number, capacity - old.free
 
 
+def _packed(pieces: pa.Table, capacity: int, first_bin: int) -> pa.Table:
+    marks = _bits(pieces["source"]), _bits(pieces["cluster"])
+    numbers, positions = np.array(list(best_fit(capacity, pieces["size"].to_pylist(), *marks))).T
+    pieces = pieces.append_column("bin_id", [first_bin + numbers])
+    return pieces.append_column("position", [positions])
+
+
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 for each distinct value of a batch, and 0 for null."""
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+
+
 def _bits(values: pa.ChunkedArray) -> list[int]:
-    """A bit of its own for each distinct value of a batch, and none for null."""
-    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
-    return [0 if code is None else 1 << code for code in codes]
+    return [1 << code if code else 0 for code in _codes(values).tolist()]
+
+
+def _commonest(values: pa.ChunkedArray) -> np.ndarray:
+    codes = _codes(values)
+    return (codes > 0) & (codes == np.bincount(codes, codes > 0).argmax())

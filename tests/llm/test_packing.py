@@ -50,12 +50,19 @@ def test_each_item_goes_to_the_tightest_compatible_bin(items):
 
 
 def test_only_long_documents_are_cut_and_conflicts_pass_over_tighter_bins(frame):
-    rows = [(1, 28, "a", 1), (2, 7, "b", 2), (3, 6, "c", 3), (4, 2, "a", 2), (5, None, None, None)]
-    docs = frame("doc_id long, tokens int, site string, copy_of long", *rows)
+    rows = [(1, 28, "a", 1), (2, 7, "b", 2), (3, 6, "c", 3), (4, 2, "b", 1), (5, None, None, None)]
+    docs = frame("doc_id long, tokens int, site string, copy_of long", *rows, (6, 9, "a", 6))
     packed = pack_documents(docs, 10, F.col("tokens"), F.col("site"), F.col("copy_of"))
-    of_first = [(1, 0, 10, 0, 0), (1, 10, 10, 1, 0), (1, 20, 8, 2, 0)]
-    of_others = [(2, 0, 7, 3, 0), (3, 0, 6, 4, 0), (4, 0, 2, 4, 6), (5, 0, 0, 0, 10)]
-    assert_rows(packed.drop("source", "cluster"), of_first + of_others)
+    of_site_a = [(1, 0, 10, 0, 0), (1, 10, 10, 1, 0), (6, 0, 9, 2, 0), (1, 20, 8, 3, 0)]
+    of_others = [(2, 0, 7, 4, 0), (3, 0, 6, 5, 0), (4, 0, 2, 5, 6), (5, 0, 0, 0, 10)]
+    assert_rows(packed.drop("source", "cluster"), of_site_a + of_others)
+
+
+def test_small_pieces_of_a_dominant_source_are_not_left_alone_in_their_bins(spark):
+    docs = spark.range(60).toDF("doc_id")
+    size, source = F.expr("IF(doc_id < 20, 2, 4)"), F.expr("IF(doc_id < 20, -1, doc_id)")
+    packed = pack_documents(docs, 12, size, source, F.col("doc_id"))
+    assert packed.select("bin_id").distinct().count() == 20
 
 
 def test_a_dominant_source_and_cluster_are_spread_over_batches(spark):
