@@ -59,10 +59,11 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of unsigned ``values``, the same wherever the span lies."""
-    size = len(values) + 1
-    sums = np.zeros(size, np.uint64)
-    np.cumsum((values + np.uint64(1)) * _powers(_HASH_BASE, size - 1), out=sums[1:])
-    return scrambled((sums[ends] - sums[starts]) * _powers(_HASH_BASE_INVERSE, size)[starts])
+    to_origin = _powers(_HASH_BASE_INVERSE, len(values) + 1)[starts]
+    sums = _powers(_HASH_BASE, len(values) + 1)
+    sums[1:] *= values + 1
+    np.cumsum(sums, out=sums)
+    return scrambled((sums[ends] - sums[starts]) * to_origin)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from martwright.operators.joins import lookup_join
 from martwright.sources.scratch import LoopState, materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_HEX_ID = r"(?i)(?<![0-9a-z])[0-9a-f][0-9a-f-]{15,}+(?![0-9a-z])"
+_HEX_ID = r"(?i)(?<![0-9a-z])[0-9a-f][0-9a-f-]{15,127}+(?![0-9a-z])"
 _COUNTS = ("pages", "labelled", "bad")
 _NODE = ["host", "template"]
 _SHARE_BANDS = 5
