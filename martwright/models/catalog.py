@@ -1,6 +1,6 @@
 """What each model is made from and how it is stored, and access to all of them by name."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -163,10 +163,9 @@ class Catalog:
         """The function that turns rows of a feed into rows of its silver table."""
         return lambda rows: MODELS[feed.silver].compute(rows, self.settings)
 
-    def refresh(self, written: Iterable[str]) -> None:
+    def refresh(self, built: Collection[str]) -> None:
         """Look anew at models that were just built and at all made from them, and publish them."""
-        stale = set(written)
-        built = [name for name in MODELS if name in stale]
+        stale = set(built)
         for model in MODELS.values():
             if stale.intersection(model.depends_on):
                 stale.add(model.name)

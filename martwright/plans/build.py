@@ -121,7 +121,7 @@ def _build_stage(catalog: Catalog, models: Sequence[Model], full_refresh: bool)
     is_shared = sum(WEIGHTED in model.inputs for model in models) > 1
     with catalog.sharing_weighted_sales() if is_shared else nullcontext():
         in_parallel(catalog.spark, partial(_build, catalog, full_refresh), models)
-    catalog.refresh(model.name for model in models)
+    catalog.refresh([model.name for model in models])
 
 
 def _build(catalog: Catalog, full_refresh: bool, model: Model) -> None:

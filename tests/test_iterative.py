@@ -6,8 +6,6 @@ from fractions import Fraction
 from itertools import pairwise
 from statistics import mean, variance
 
-import pytest
-
 from martwright.operators.clipping import sigma_outliers
 from martwright.operators.components import connected_components, link_by_shared_value
 from tests.support import assert_rows
