@@ -26,8 +26,8 @@ _PLACEHOLDERS = {
 }
 
 _RENAMED = {"status": "customer_status", "is_active": "customer_is_active"}
-# An order with a greater share of the rows is never gathered in one task.
-_DOMINANT_SHARE = 0.001
+# An order with more than one in so many rows is dominant, and is never gathered in one task.
+_MAX_DOMINANT_ORDERS = 1000
 
 _KEYS = ("order_sk", "customer_sk", "product_sk", "order_id", "customer_id", "product_id")
 _CUSTOMER_DETAILS = ("customer_name", "customer_email", "customer_status", "customer_is_active")
@@ -174,8 +174,9 @@ def _united(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def _with_repeats_marked(sales: DataFrame) -> DataFrame:
     """Add ``may_repeat``, which is false only for an order's sole row, in one shuffle."""
-    # This scan shuffles nothing, and returns at most a thousand keys.
-    (dominant,) = sales.freqItems(["order_sk"], _DOMINANT_SHARE).first()
+    commonest = F.expr(f"approx_top_k(order_sk, {_MAX_DOMINANT_ORDERS})")
+    total, candidates = sales.agg(F.count("*"), commonest).first()
+    dominant = [key for key, rows in candidates if rows > max(1, total / _MAX_DOMINANT_ORDERS)]
     salt = F.when(F.col("order_sk").isin(dominant), F.spark_partition_id())
     rows = F.count("*").over(Window.partitionBy("order_sk", "_salt"))
     salted = sales.withColumn("_salt", salt)
