@@ -2,15 +2,18 @@
 
 1. Exact copies are counted and set aside, so that each distinct text takes part once.
 2. Texts are shuffled on their MinHash band hashes. Those that share one are candidates.
-3. Candidates are dealt into blocks of bounded size. Two blocks that share a band hash form a
-   tile, so each candidate pair lies in exactly one tile, however many bands it shares and however
-   crowded they are.
-4. A task verifies a tile on the full n-gram sets. It returns each text's number of links and one
+3. Each candidate joins the family of the most central text that it shares a band with, its
+   anchor. Families are dealt into blocks of bounded size.
+4. Two blocks that share a band hash form a tile, so each candidate pair lies in exactly one tile,
+   however many bands it shares and however crowded they are.
+5. A task verifies a tile on the full n-gram sets. It returns each text's number of links and one
    link that keeps it connected, never the pairs themselves.
-5. The connected components of those links are the classes.
+6. The connected components of those links are the classes.
 
-A group of exact copies costs time in proportion to its size. Counting the links within a group of
-m different near copies takes m² comparisons, spread evenly over (m / block_size)² tiles.
+One minus the similarity is a distance. So all texts within half the allowed distance of an anchor,
+its core, are linked with each other, and tiles within the core of a large family are skipped.
+Exact and close copies thus cost time in proportion to their number. Looser ones must be compared
+in pairs, which the tiles spread evenly over the cluster.
 """
 
 from functools import partial
@@ -23,8 +26,10 @@ from pyspark.sql import functions as F
 from martwright.llm.corpus import carried, fingerprint, over_texts, whole_text, with_results
 from martwright.llm.shingles import Banding, jaccard_matrix
 from martwright.operators.components import connected_components
-from martwright.operators.joins import lookup_join
-from martwright.sources.scratch import materialize
+from martwright.operators.joins import lookup_join, union_all
+from martwright.sources.scratch import materialize, materialized
+
+_ROUNDING = 1e-12
 
 
 def jaccard_join(
@@ -34,12 +39,14 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 300,
     block_size: int = 128,
+    count_links: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``class_id``, ``n_links`` and its text's ``fingerprint``.
 
     Two rows are linked if their similarity is ``threshold`` or more. A link is found with a
     probability of at least ``recall``, and no false one is reported. A class is a set of rows that
-    links connect, and is named by its smallest id.
+    links connect, and is named by its smallest id. Without ``count_links`` there is no ``n_links``,
+    and a core may hold all texts that are linked to its anchor, which is faster.
 
     A null, empty or blank text resembles nothing and is a class of its own. A row without an id
     takes no part: it has no links and a null class. A repeated row is linked to its repeats. Ids
@@ -47,24 +54,28 @@ def jaccard_join(
     """
     banding = Banding.for_recall(threshold, recall, max_hashes)
     bands = over_texts(docs, partial(banding.hashes, n=n), "array<long>").alias("bands")
-    doc_id = F.col("doc_id").cast("long")
+    doc_id, has_id = F.col("doc_id").cast("long"), F.col("doc_id").isNotNull()
     signed = materialize(docs.select(doc_id, fingerprint().alias("fingerprint"), bands))
-    has_id = F.col("doc_id").isNotNull()
     texts = materialize(
         signed.where(has_id & (F.size("bands") > 0))
         .groupBy("fingerprint", "bands")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     )
-    visits = _tile_visits(_shared_buckets(texts), block_size)
-    visits = lookup_join(visits, texts.drop("bands"), "node", "inner")
-    links = materialize(_verify(docs, visits, n, threshold))
+    core_from = (1 + threshold) / 2 + _ROUNDING if count_links else threshold
+    with (
+        materialized(_shared_buckets(texts)) as members,
+        materialized(_candidates(docs, texts, _anchors(members))) as candidates,
+        materialized(_cores(candidates, block_size, n, core_from)) as nodes,
+        materialized(_bucket_blocks(members, nodes, block_size)) as blocks,
+    ):
+        visits = lookup_join(_tile_visits(blocks), candidates, "node", "inner")
+        verified = materialize(_verify(visits, n, threshold))
+        links = verified.unionByName(materialize(_core_links(nodes)))
+
     classes = lookup_join(signed.drop("bands"), _classes_of_texts(texts, links), "fingerprint")
-    return classes.select(
-        "doc_id",
-        F.when(has_id, F.coalesce("class_id", "doc_id")).alias("class_id"),
-        F.coalesce(F.when(has_id, F.col("n_links")), F.lit(0)).alias("n_links"),
-        "fingerprint",
-    )
+    class_id = F.when(has_id, F.coalesce("class_id", "doc_id")).alias("class_id")
+    n_links = F.zeroifnull(F.when(has_id, F.col("n_links"))).alias("n_links")
+    return classes.select("doc_id", class_id, *([n_links] if count_links else []), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, **join_options: float) -> DataFrame:
@@ -72,49 +83,102 @@ def drop_near_duplicates(docs: DataFrame, **join_options: float) -> DataFrame:
 
     Of rows that repeat both id and text, one stays. That is all that happens to rows without an id.
     """
-    key = ["doc_id", "fingerprint"]
-    followers = jaccard_join(docs, **join_options).where("doc_id != class_id").select(*key)
+    key, classes = ["doc_id", "fingerprint"], jaccard_join(docs, count_links=False, **join_options)
+    followers = classes.where("doc_id != class_id").select(*key)
     rows = docs.select(carried(), "doc_id", fingerprint().alias("fingerprint"))
     one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
     return with_results(rows.groupBy(*key).agg(one_row).join(followers, key, "left_anti"))
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """A row for each text and band hash that it shares, with the smallest node that has it."""
+    """A row for each text and band hash that it shares, with the ``size`` of that bucket."""
     members = texts.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").drop("n")
-    return materialize(lookup_join(members, shared, "bucket", "inner"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return lookup_join(members, shared, "bucket", "inner")
+
+
+def _anchors(members: DataFrame) -> DataFrame:
+    """Each node's ``anchor``: of the nodes in its buckets, the one whose buckets are fullest."""
+    standings = members.groupBy("node").agg(F.struct(F.sum("size"), "node").alias("standing"))
+    best = F.max("standing").alias("standing")
+    leaders = members.join(standings, "node").groupBy("bucket").agg(best)
+    anchors = lookup_join(members, leaders, "bucket", "inner").groupBy("node").agg(best)
+    return anchors.select("node", F.col("standing.node").alias("anchor"))
+
+
+def _candidates(docs: DataFrame, texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The distinct texts that share a bucket, with their anchor and the ``text`` itself."""
+    contents = docs.select(fingerprint().alias("fingerprint"), whole_text().alias("text"))
+    wanted = texts.drop("bands").join(anchors, "node")
+    return wanted.join(contents.dropDuplicates(["fingerprint"]), "fingerprint")
 
 
-def _tile_visits(members: DataFrame, block_size: int) -> DataFrame:
-    """The tiles, from block ``low`` to block ``high``, in which each node has a candidate.
+def _cores(candidates: DataFrame, block_size: int, n: int, core_from: float) -> DataFrame:
+    """Each ``node`` with its ``anchor``, which is repeated in ``core`` if it belongs to that.
 
-    Nodes are blocked by the smallest node that they share a bucket with. A family of near copies
-    then mostly fills blocks of its own, and a small family is a single tile.
+    A family that fits one block is a single tile, and needs no core.
     """
-    anchors = members.groupBy("node").agg(F.min("first").alias("anchor"))
-    families = anchors.groupBy("anchor").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    blocks = lookup_join(anchors, families, "anchor", "inner").select("node", block.alias("block"))
-    parts = materialize(
-        lookup_join(members, blocks, "node", "inner")
-        .groupBy("bucket", "block")
+
+    @F.arrow_udf("double")
+    def similarity(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        found = np.zeros(len(ours))
+        for row in np.flatnonzero(ours.is_valid()):
+            found[row] = jaccard_matrix(pa.array([ours[row], theirs[row]], ours.type), n)[0, 1]
+        return pa.array(found)
+
+    centres = (
+        union_all([candidates.drop("text"), candidates.selectExpr("node AS anchor", "text")])
+        .groupBy("anchor")
+        .agg(F.min("text").alias("centre"), F.count("node").alias("size"))
+        .where(F.col("size") > block_size)
+    )
+    own_text = F.when(F.isnotnull("centre"), F.col("text"))
+    return (
+        lookup_join(candidates, centres, "anchor")
+        .withColumn("is_near", similarity(own_text, "centre") >= core_from)
+        .groupBy("node", "anchor")
+        .agg(
+            F.when(F.bool_and("is_near"), F.col("anchor")).alias("core"),
+            F.collect_list(F.struct("fingerprint", "copies")).alias("texts"),
+        )
+    )
+
+
+def _bucket_blocks(members: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+    """The ``nodes`` that each ``block`` has in each ``bucket``. A core has blocks of its own."""
+    nodes = nodes.withColumn("part", F.xxhash64("anchor", F.isnull("core")))
+    parts = nodes.groupBy("part").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    block = F.xxhash64("part", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
+    return (
+        lookup_join(members, lookup_join(nodes, parts, "part", "inner"), "node", "inner")
+        .groupBy("bucket", block, "core")
         .agg(F.collect_list("node").alias("nodes"))
     )
-    others = parts.select("bucket", F.col("block").alias("other"))
-    meetings = lookup_join(parts, others, "bucket", "inner")
-    meetings = meetings.where("block != other OR size(nodes) > 1")
-    sides = meetings.groupBy("block", "other").agg(F.collect_set("nodes").alias("nodes"))
-    return sides.select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        "block",
-        F.explode(F.array_distinct(F.flatten("nodes"))).alias("node"),
+
+
+def _tile_visits(blocks: DataFrame) -> DataFrame:
+    """The tiles, from block ``low`` to block ``high``, in which each node has a candidate."""
+    # In a bucket each core is one side, and all other blocks together are another. Blocks meet
+    # through the list of sides, so those of one core are never even paired.
+    blocks = blocks.withColumn("side", F.xxhash64("bucket", "core"))
+    others = blocks.selectExpr("bucket", "side AS other_side", "block AS other")
+    facing = lookup_join(blocks, others.drop("other").distinct(), "bucket", "inner")
+    facing = facing.where("core IS NULL OR side != other_side")
+    return (
+        lookup_join(facing, others.drop("bucket"), "other_side", "inner")
+        .where("block != other OR size(nodes) > 1")
+        .groupBy("block", "other")
+        .agg(F.collect_set("nodes").alias("nodes"))
+        .select(
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+            "block",
+            F.explode(F.array_distinct(F.flatten("nodes"))).alias("node"),
+        )
     )
 
 
-def _verify(docs: DataFrame, visits: DataFrame, n: int, threshold: float) -> DataFrame:
+def _verify(visits: DataFrame, n: int, threshold: float) -> DataFrame:
     """For each text and tile where it has links: how many, and the smallest node they lead to."""
 
     def verify_tile(tile: pa.Table) -> pa.Table:
@@ -126,12 +190,8 @@ def _verify(docs: DataFrame, visits: DataFrame, n: int, threshold: float) -> Dat
         found = {"links": counted @ copies, "node": nodes, "root": _roots(similar, nodes)}
         return pa.table({"fingerprint": tile["fingerprint"], **found}).filter(found["links"] > 0)
 
-    contents = docs.select(fingerprint().alias("fingerprint"), whole_text().alias("text"))
-    return (
-        visits.join(contents.dropDuplicates(["fingerprint"]), "fingerprint")
-        .groupBy("low", "high")
-        .applyInArrow(verify_tile, "fingerprint binary, links long, node long, root long")
-    )
+    tiles = visits.drop("anchor").groupBy("low", "high")
+    return tiles.applyInArrow(verify_tile, "fingerprint binary, links long, node long, root long")
 
 
 def _roots(similar: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -142,11 +202,19 @@ def _roots(similar: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _core_links(nodes: DataFrame) -> DataFrame:
+    """What :func:`_verify` would find in the tiles within the cores."""
+    inside = nodes.where("core IS NOT NULL").select("node", "core", F.inline("texts"))
+    cores = inside.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    linked = lookup_join(inside, cores, "core", "inner").where("rows > copies")
+    return linked.selectExpr("fingerprint", "rows - copies AS links", "node", "root")
+
+
 def _classes_of_texts(texts: DataFrame, links: DataFrame) -> DataFrame:
     """``class_id`` and ``n_links`` by ``fingerprint``, for the texts that have any link."""
     to_copies = texts.where("copies > 1").selectExpr("fingerprint", "node", "copies - 1 AS links")
     totals = (
-        links.unionByName(to_copies, allowMissingColumns=True)
+        union_all([links, to_copies])
         .groupBy("fingerprint", "node")
         .agg(F.sum("links").alias("n_links"), (F.count("root") > 0).alias("has_near_copies"))
     )

@@ -44,14 +44,23 @@ def test_banding_reaches_the_recall_with_as_many_rows_as_fit():
 
 def test_a_crowded_family_and_a_long_chain_match_brute_force(documents):
     rng = random.Random(1)
-    original, link = words(rng, 120), words(rng, 120)
-    texts = [edited(rng, original, rng.randint(0, 3)) for _ in range(90)]
+    original, link = words(rng, 200), words(rng, 120)
+    texts = [edited(rng, original, rng.randint(0, 6)) for _ in range(120)]
     for _ in range(25):
         texts.append(link := edited(rng, link, 2))
     texts += [original[:70] + words(rng, 30) for _ in range(30)]
     texts = [" ".join(tokens) for tokens in rng.sample(texts, len(texts))]
     joined = jaccard_join(documents(texts), block_size=8)
-    assert_rows(joined.drop("fingerprint"), brute_force(enumerate(texts)))
+    assert_rows(joined.drop("fingerprint"), expected := brute_force(enumerate(texts)))
+    classes = jaccard_join(documents(texts), block_size=8, count_links=False)
+    assert_rows(classes.drop("fingerprint"), [row[:2] for row in expected])
+
+
+def test_very_many_close_copies_are_counted_without_comparing_all_pairs(spark):
+    shared, size = " ".join(words(random.Random(2), 60)), 30_000
+    docs = spark.range(size).selectExpr("id AS doc_id", f"'{shared} ' || id AS text")
+    joined = jaccard_join(docs, block_size=8).groupBy("class_id", "n_links").count()
+    assert_rows(joined, [(0, size - 1, size)])
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_compared_whole(documents):
