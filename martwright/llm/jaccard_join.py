@@ -39,6 +39,7 @@ def jaccard_join(
     recall: float = 0.9999,
     max_hashes: int = 300,
     block_size: int = 128,
+    block_bytes: int = 2**22,
     count_links: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``class_id``, ``n_links`` and its text's ``fingerprint``.
@@ -46,7 +47,8 @@ def jaccard_join(
     Two rows are linked if their similarity is ``threshold`` or more. A link is found with a
     probability of at least ``recall``, and no false one is reported. A class is a set of rows that
     links connect, and is named by its smallest id. Without ``count_links`` there is no ``n_links``,
-    and a core may hold all texts that are linked to its anchor, which is faster.
+    and a core may hold all texts that are linked to its anchor, which is faster. A task holds
+    two blocks, each of up to about ``block_size`` texts and ``block_bytes``.
 
     A null, empty or blank text resembles nothing and is a class of its own. A row without an id
     takes no part: it has no links and a null class. A repeated row is linked to its repeats. Ids
@@ -66,7 +68,7 @@ def jaccard_join(
         materialized(_shared_buckets(texts)) as members,
         materialized(_candidates(docs, texts, _anchors(members))) as candidates,
         materialized(_cores(candidates, block_size, n, core_from)) as nodes,
-        materialized(_bucket_blocks(members, nodes, block_size)) as blocks,
+        materialized(_bucket_blocks(members, nodes, block_size, block_bytes)) as blocks,
     ):
         visits = lookup_join(_tile_visits(blocks), candidates, "node", "inner")
         verified = materialize(_verify(visits, n, threshold))
@@ -140,14 +142,18 @@ def _cores(candidates: DataFrame, block_size: int, n: int, core_from: float) ->
         .agg(
             F.when(F.bool_and("is_near"), F.col("anchor")).alias("core"),
             F.collect_list(F.struct("fingerprint", "copies")).alias("texts"),
+            F.sum(F.octet_length("text")).alias("bytes"),
         )
     )
 
 
-def _bucket_blocks(members: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+def _bucket_blocks(
+    members: DataFrame, nodes: DataFrame, block_size: int, block_bytes: int
+) -> DataFrame:
     """The ``nodes`` that each ``block`` has in each ``bucket``. A core has blocks of its own."""
     nodes = nodes.withColumn("part", F.xxhash64("anchor", F.isnull("core")))
-    parts = nodes.groupBy("part").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    needed = F.greatest(F.count("*") / block_size, F.sum("bytes") / block_bytes)
+    parts = nodes.groupBy("part").agg(F.ceil(needed).alias("blocks"))
     block = F.xxhash64("part", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
     return (
         lookup_join(members, lookup_join(nodes, parts, "part", "inner"), "node", "inner")

@@ -11,7 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from martwright.llm import arrays
+from martwright.llm.corpus import text_slices
 
+_SLICE_BYTES = 2**18
 _SHINGLES_PER_PRODUCT = 4096
 
 
@@ -64,21 +66,35 @@ def shingle_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def jaccard_matrix(texts: pa.Array, n: int) -> np.ndarray:
     """The similarities among a few hundred texts with words, from their full sets of n-grams."""
-    shingles, offsets = shingle_hashes(texts, n)
-    owners, _ = arrays.owners_and_places(np.diff(offsets))
-    _, numbers = np.unique(shingles, return_inverse=True)
-    numbers, owners = np.divmod(np.unique(numbers * len(texts) + owners), len(texts))
-    sizes = np.bincount(owners, minlength=len(texts))
-
-    is_shared = np.bincount(numbers)[numbers] > 1
-    shared, numbers = np.unique(numbers[is_shared], return_inverse=True)
-    owners = owners[is_shared]
+    sets = []
+    for part in text_slices(texts, _SLICE_BYTES):
+        shingles, offsets = shingle_hashes(part, n)
+        sets += map(_distinct, np.split(shingles, offsets[1:-1]))
+    sizes = np.array([len(own) for own in sets])
+    shingles = np.concatenate(sets)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[shingles.argsort()]
+    shingles.sort()
+
+    # Only n-grams that several texts have can add to an intersection. They are numbered from 0.
+    is_first = _starts_run(shingles)
+    is_shared = ~(is_first & np.roll(is_first, -1))
+    numbers, owners = np.cumsum(is_first[is_shared], dtype=np.int32) - 1, owners[is_shared]
+    shared = numbers.max(initial=-1) + 1
     common = np.zeros((len(texts), len(texts)))
-    for first in range(0, len(shared), _SHINGLES_PER_PRODUCT):
-        width = min(_SHINGLES_PER_PRODUCT, len(shared) - first)
+    for first in range(0, shared, _SHINGLES_PER_PRODUCT):
+        width = min(_SHINGLES_PER_PRODUCT, shared - first)
         part = slice(*np.searchsorted(numbers, [first, first + width]))
         holds = np.zeros((len(texts), width), np.float32)
         holds[owners[part], numbers[part] - first] = 1
         common += holds @ holds.T
     np.fill_diagonal(common, sizes)
     return common / (sizes[:, None] + sizes - common)
+
+
+def _starts_run(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[_starts_run(ordered)]

@@ -52,10 +52,18 @@ def test_a_crowded_family_and_a_long_chain_match_brute_force(documents):
     texts = [" ".join(tokens) for tokens in rng.sample(texts, len(texts))]
     joined = jaccard_join(documents(texts), block_size=8)
     assert_rows(joined.drop("fingerprint"), expected := brute_force(enumerate(texts)))
-    classes = jaccard_join(documents(texts), block_size=8, count_links=False)
+    classes = jaccard_join(documents(texts), block_size=50, block_bytes=9000, count_links=False)
     assert_rows(classes.drop("fingerprint"), [row[:2] for row in expected])
 
 
+def test_texts_larger_than_a_block_match_brute_force(documents):
+    rng = random.Random(3)
+    original = words(rng, 9000)
+    texts = [" ".join(edited(rng, original, edits)) for edits in range(0, 300, 25)]
+    joined = jaccard_join(documents(texts), block_bytes=10_000)
+    assert_rows(joined.drop("fingerprint"), brute_force(enumerate(texts)))
+
+
 def test_very_many_close_copies_are_counted_without_comparing_all_pairs(spark):
     shared, size = " ".join(words(random.Random(2), 60)), 30_000
     docs = spark.range(size).selectExpr("id AS doc_id", f"'{shared} ' || id AS text")
