@@ -1,6 +1,7 @@
 """Documents: frames with an integer ``doc_id`` and a ``text``, and whatever else they carry."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import flat_bytes
+from martwright.sources.scratch import materialized
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_PARTITIONS = 8
@@ -72,13 +74,15 @@ def over_texts(
     return of_texts(whole_text())
 
 
+@contextmanager
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_docs: int, max_bytes: int
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """``draw``, ``label`` and whole ``text`` of labelled documents, chosen by a hash of the id.
 
     Labels other than 0 and 1 are ignored, and a repeated row counts once. A text that would take
-    over an eighth of ``max_bytes`` is passed over, so that it cannot crowd out the others.
+    over an eighth of ``max_bytes`` is passed over, so that it cannot crowd out the others. The
+    sample is stored until the block ends. Only its sizes meet in one task, never its texts.
     """
     drawn = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
@@ -87,13 +91,14 @@ def labelled_sample(
         .limit(max_docs)
     )
     size = F.octet_length("text")
-    examples = (
+    texts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .select("draw", "label", whole_text().alias("text"))
         .where(size <= max_bytes // 8)
-        .distinct()
     )
-    so_far = F.sum(size).over(Window.orderBy("draw"))
-    within = examples.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return within.drop("so_far").repartition(_SAMPLE_PARTITIONS)
+    with materialized(texts.distinct().repartition(_SAMPLE_PARTITIONS, "draw")) as examples:
+        sizes = examples.groupBy("draw").agg(F.sum(size).alias("size"))
+        running = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("draw")))
+        last_draw = running.where(F.col("so_far") <= max_bytes).agg(F.max("draw")).first()[0]
+        yield examples.where(F.col("draw") <= F.lit(last_draw))

@@ -66,9 +66,9 @@ def fit_quality_model(
     Lines take their document's label (1 is good). Documents are chained in twos, so that the field
     also sees quality change within a chain. Without any labels, the model rejects no line.
     """
-    sample = labelled_sample(docs, labels, label, max_docs, max_bytes)
-    shapes = over_texts(sample, _flat_shapes, "array<float>").alias("shapes")
-    examples = sample.select("draw", "label", shapes).toArrow().sort_by("draw")
+    with labelled_sample(docs, labels, label, max_docs, max_bytes) as sample:
+        shapes = over_texts(sample, _flat_shapes, "array<float>").alias("shapes")
+        examples = sample.select("draw", "label", shapes).toArrow().sort_by("draw")
     flat = examples["shapes"].combine_chunks()
     lengths = flat.value_lengths().to_numpy() // _SHAPE_FEATURES
     chains = np.bincount(np.repeat(np.arange(len(lengths)) // 2, lengths))

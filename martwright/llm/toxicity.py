@@ -27,7 +27,6 @@ from martwright.llm import arrays
 from martwright.llm.corpus import labelled_sample, over_texts
 from martwright.llm.fitting import fit_logistic, sigmoid
 from martwright.operators.joins import union_all
-from martwright.sources.scratch import materialized
 
 WINDOW_WORDS = 32
 PASSAGE_WINDOWS = 16
@@ -83,8 +82,8 @@ def fit_toxicity_model(
     Threshold and curve are calibrated on each quarter of them under dictionaries trained on the
     other three. Without toxic examples, the model rejects nothing.
     """
-    sample = labelled_sample(docs, labels, label, max_docs, max_bytes)
-    with materialized(sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))) as examples:
+    with labelled_sample(docs, labels, label, max_docs, max_bytes) as sample:
+        examples = sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
         words, counts = _count_contexts(examples)
         trials = []
         for fold in range(_FOLDS):
