@@ -6,9 +6,13 @@ curve turns the evidence of the worst passage, any run of a few windows, into a
 that no amount of harmless text hides an abusive part.
 
 Abuse is a few words among many harmless ones, so two things keep chance from drowning it. Words
-are compressed as codes of eight bytes, so that only whole words match and a short insult saves
+are compressed as codes of eight bytes, so that no stray letters match and a short insult saves
 as much as a long one. And the dictionaries are trained against each other: both get the commonest
-words, and beyond those each gets only the words that mark its own kind of text.
+codes, and beyond those each gets only the codes that mark its own kind of text.
+
+A word has a code for each of its forms: a few stems, and itself. Where a stem marks a kind of text
+better than any word that it begins, the dictionary holds the stem. So it also matches inflections
+and compounds that are too rare to be learned one by one.
 
 A text without words, also a null one, scores 0. Every row is scored whole and by its text alone,
 so repeated rows and null ids need no special care.
@@ -32,15 +36,17 @@ WINDOW_WORDS = 32
 PASSAGE_WINDOWS = 16
 
 _FOLDS = 4
-_COMMON_WORDS = 64
-_MARKING_WORDS = 8192
-# A word marks a kind of text if it is so many times as frequent there, with this G statistic.
+_STEM_LETTERS = (3, 4, 6)
+_FORMS = len(_STEM_LETTERS) + 1
+_COMMON_FORMS = 64
+_MARKING_FORMS = 8192
+# A form marks a kind of text if it is so many times as frequent there, with this G statistic.
 _MARKING_RATIO, _MARKING_SIGNIFICANCE = 8, 16
 _THRESHOLDS = range(1, 17)
 # Weights of 1, the evidence and the length. Until examples say otherwise, a text is harmless.
 _UNCALIBRATED = np.array([-3.0, 3.0, 0.0])
 # Zstandard stores a block as it is unless it saves several bytes. Zeros around the words always do.
-_PADDING_WORDS = 4
+_PADDING_WORDS = 1
 
 
 @dataclass(frozen=True)
@@ -57,6 +63,23 @@ class Dictionaries:
         return arrays.as_lists(ordinary - toxic, offsets)
 
 
+@dataclass(frozen=True)
+class _Forms:
+    """Sorted ``codes`` of words and stems. The form ``shorter[i]`` is a stem of ``longer[i]``."""
+
+    codes: np.ndarray
+    shorter: np.ndarray
+    longer: np.ndarray
+
+    def strongest(self, strengths: np.ndarray) -> np.ndarray:
+        """Marks at most one form of any word: the shortest that beats all its continuations."""
+        continued = np.zeros(len(strengths))
+        np.maximum.at(continued, self.shorter, strengths[self.longer])
+        wins = strengths > continued
+        wins[self.longer[wins[self.shorter]]] = False
+        return wins
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     dictionaries: Dictionaries
@@ -84,10 +107,10 @@ def fit_toxicity_model(
     """
     with labelled_sample(docs, labels, label, max_docs, max_bytes) as sample:
         examples = sample.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-        words, counts = _count_contexts(examples)
+        forms, counts = _count_contexts(examples)
         trials = []
         for fold in range(_FOLDS):
-            others = _train_dictionaries(words, counts.sum(axis=2) - counts[:, :, fold])
+            others = _train_dictionaries(forms, counts.sum(axis=2) - counts[:, :, fold])
             savings = over_texts(examples, others.savings, "array<int>").alias("savings")
             trials.append(examples.where(F.col("fold") == fold).select("draw", "label", savings))
         tried = union_all(trials).toArrow().sort_by("draw")
@@ -97,7 +120,7 @@ def fit_toxicity_model(
         for threshold in _THRESHOLDS
     }
     best = min(fits, key=lambda threshold: fits[threshold][0])
-    return ToxicityModel(_train_dictionaries(words, counts.sum(axis=2)), best, fits[best][1])
+    return ToxicityModel(_train_dictionaries(forms, counts.sum(axis=2)), best, fits[best][1])
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -105,28 +128,40 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
     return over_texts(docs, model.probabilities, "double")
 
 
-def _count_contexts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Word codes, and in how many different surroundings each stands, by label and fold.
+def _count_contexts(examples: DataFrame) -> tuple[_Forms, np.ndarray]:
+    """Words and stems, and in how many different surroundings each stands, by label and fold.
 
     Counting surroundings rather than uses keeps a much-copied text from marking all its words.
     """
-    found = over_texts(examples, _words_in_context, "array<struct<word:long, context:long>>")
+    names = [f"form{number}" for number in range(_FORMS)]
+    fields = ", ".join(f"{name}:long" for name in (*names, "context"))
+    found = over_texts(examples, _words_in_context, f"array<struct<{fields}>>")
     contexts = (
         examples.select("label", "fold", found.alias("found"))
         .select("label", "fold", F.inline_outer("found"))
-        .groupBy("label", "word", "context")
+        .groupBy("label", *names, "context")
         .agg(F.min("fold").alias("fold"))
     )
-    cell = F.col("label") * _FOLDS + F.col("fold")
-    cells = F.array(*(F.count_if(cell == number) for number in range(2 * _FOLDS)))
-    words = contexts.groupBy("word").agg(cells.alias("cells"), F.count("context").alias("total"))
-    table = words.where("total > 2").toArrow().sort_by("word")
-    counts = table["cells"].combine_chunks().flatten().to_numpy()
-    return table["word"].to_numpy(), counts.reshape(-1, 2, _FOLDS)
+    cell = (F.col("label") * _FOLDS + F.col("fold")).alias("cell")
+    cells = F.array(*(F.sum(F.expr(f"IF(cell = {at}, count, 0)")) for at in range(2 * _FOLDS)))
+    table = (
+        contexts.groupBy(*names, cell)
+        .agg(F.count("context").alias("count"))
+        .select("*", F.posexplode(F.array(*names)).alias("number", "code"))
+        .groupBy("code", F.slice(F.array(*names), 1, F.col("number")).alias("stems"))
+        .agg(cells.alias("cells"), F.sum("count").alias("total"))
+        .where("total > 2")
+        .toArrow()
+        .sort_by("code")
+    )
+    codes, stems = table["code"].to_numpy(), table["stems"].combine_chunks()
+    shorter = np.searchsorted(codes, stems.flatten().to_numpy())
+    counts = table["cells"].combine_chunks().flatten().to_numpy().reshape(-1, 2, _FOLDS)
+    return _Forms(codes, shorter, stems.value_parent_indices().to_numpy()), counts
 
 
-def _train_dictionaries(words: np.ndarray, counts: np.ndarray) -> Dictionaries:
-    """``counts`` has a row for each word, with a column for ordinary and one for toxic text."""
+def _train_dictionaries(forms: _Forms, counts: np.ndarray) -> Dictionaries:
+    """``counts`` has a row for each form, with a column for ordinary and one for toxic text."""
     totals = counts.sum(axis=0) + 1
     expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
     excess = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
@@ -136,24 +171,37 @@ def _train_dictionaries(words: np.ndarray, counts: np.ndarray) -> Dictionaries:
     marks &= (significance > _MARKING_SIGNIFICANCE)[:, None]
 
     def best(among: np.ndarray, by: np.ndarray, count: int) -> bytes:
-        return words[among][np.argsort(by[among], kind="stable")[-count:]].tobytes()
+        return forms.codes[among][np.argsort(by[among], kind="stable")[-count:]].tobytes()
 
-    # Matches are addressed from the end, so shared words cost the same in both when they come last.
-    shared = best(~marks.any(axis=1), counts.sum(axis=1), _COMMON_WORDS) + bytes(16)
-    return Dictionaries(
-        *(bytes(8) + best(marks[:, kind], significance, _MARKING_WORDS) + shared for kind in (0, 1))
-    )
+    own = [
+        best(forms.strongest(significance * of_kind), significance, _MARKING_FORMS)
+        for of_kind in marks.T
+    ]
+    # Zstandard adapts its search to a dictionary's length, so filler makes the two equally long.
+    filler = np.random.default_rng(0).bytes(max(map(len, own)))
+    # Matches are addressed from the end, so shared codes cost the same in both when they come last.
+    shared = best(~marks.any(axis=1), counts.sum(axis=1), _COMMON_FORMS) + bytes(16)
+    return Dictionaries(*(bytes(8) + filler[len(codes) :] + codes + shared for codes in own))
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased runs of letters and digits, and each text's offset among them."""
+    """A row of codes for each word, its own last, and each text's offset among the rows.
+
+    Words are the lower-cased runs of letters and digits.
+    """
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
     inside = (data >= 0x80) | (data - ord("a") < 26) | (data - ord("0") < 10)
     # U+0080 to U+00BF and U+2000 to U+2FFF are punctuation and symbols, such as curly quotes.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(width)] = False
     starts, ends = arrays.runs(inside, offsets)
-    return arrays.span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    stem_ends = letters.take(np.searchsorted(letters, starts)[:, None] + _STEM_LETTERS, mode="clip")
+    form_ends = np.column_stack([np.minimum(stem_ends, ends[:, None]), ends])
+    hashes = arrays.span_hashes(data, starts[:, None], form_ends)
+    # A short word is its own stem, yet needs different codes as the one and as the other.
+    codes = arrays.scrambled(hashes + np.arange(_FORMS, dtype=np.uint64))
+    return codes, np.searchsorted(starts, offsets)
 
 
 def _words_in_context(texts: pa.Array) -> pa.ListArray:
@@ -161,18 +209,19 @@ def _words_in_context(texts: pa.Array) -> pa.ListArray:
     owners, _ = arrays.owners_and_places(np.diff(offsets))
     at = np.arange(len(codes))
     starts, ends = np.maximum(at - 1, offsets[owners]), np.minimum(at + 2, offsets[owners + 1])
-    contexts = arrays.span_hashes(codes, starts, ends).view(np.int64)
-    return arrays.as_lists(arrays.as_structs(word=codes.view(np.int64), context=contexts), offsets)
+    contexts = arrays.span_hashes(codes[:, -1], starts, ends).view(np.int64)
+    forms = {f"form{number}": column for number, column in enumerate(codes.view(np.int64).T)}
+    return arrays.as_lists(arrays.as_structs(**forms, context=contexts), offsets)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of word codes for each window, and each text's offset among the rows."""
+    """The codes of each window, and each text's offset among the windows."""
     codes, word_offsets = _word_codes(texts)
     words = np.diff(word_offsets)
     offsets = arrays.offsets_of(-(-words // WINDOW_WORDS))
     owners, places = arrays.owners_and_places(words)
     rows, columns = np.divmod(places, WINDOW_WORDS)
-    windows = np.zeros((offsets[-1], WINDOW_WORDS + 2 * _PADDING_WORDS), np.uint64)
+    windows = np.zeros((offsets[-1], WINDOW_WORDS + 2 * _PADDING_WORDS, _FORMS), np.uint64)
     windows[offsets[owners] + rows, _PADDING_WORDS + columns] = codes
     return windows, offsets
 

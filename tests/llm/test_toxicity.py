@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from martwright.llm import queries
@@ -40,6 +41,31 @@ def test_only_whole_words_count_in_any_case_and_at_any_place(documents, model):
     assert max(found[:2]) < 0.3 <= min(found[2:])
 
 
+def test_a_stem_is_learned_from_inflections_that_each_occur_once(frame, documents):
+    rng = random.Random(3)
+
+    def inflected(infix):
+        return f"{prose(rng)} blöd{infix}er {prose(rng)} Blöd{infix}es {prose(rng)}"
+
+    texts = [*map(inflected, range(100, 1000, 25)), *(prose(rng, 9) for _ in range(300))]
+    labels = frame(LABELS, *((doc_id, int("blöd" in text)) for doc_id, text in enumerate(texts)))
+    model = fit_toxicity_model(documents(texts), labels)
+    unseen, harmless = scores(documents([inflected("sinnig"), f"{prose(rng, 9)} blau"]), model)
+    assert harmless < 0.3 <= unseen
+
+
+def test_a_large_toxic_vocabulary_saves_nothing_on_harmless_windows(frame, documents):
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("bcfgjqwxz0123456789", k=3)) for _ in range(8000)]
+    texts = [" ".join(rng.choices(insults, k=400)) for _ in range(250)]
+    texts += [prose(rng, 100) for _ in range(250)]
+    labels = frame(LABELS, *((doc_id, int(doc_id < 250)) for doc_id in range(500)))
+    dictionaries = fit_toxicity_model(documents(texts), labels).dictionaries
+    assert len(dictionaries.ordinary) == len(dictionaries.toxic) > 30_000
+    savings = dictionaries.savings(pa.array([prose(rng, 1000)])).flatten().to_numpy()
+    assert (savings > 0).mean() < 0.01
+
+
 def test_held_out_accuracy_on_the_given_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = queries.read_table(spark, data_dir, "labels")
