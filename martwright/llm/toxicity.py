@@ -133,23 +133,24 @@ def _count_contexts(examples: DataFrame) -> tuple[_Forms, np.ndarray]:
 
     Counting surroundings rather than uses keeps a much-copied text from marking all its words.
     """
-    names = [f"form{number}" for number in range(_FORMS)]
-    fields = ", ".join(f"{name}:long" for name in (*names, "context"))
-    found = over_texts(examples, _words_in_context, f"array<struct<{fields}>>")
+    found = over_texts(examples, _words_in_context, "array<struct<word:long, context:long>>")
     contexts = (
         examples.select("label", "fold", found.alias("found"))
         .select("label", "fold", F.inline_outer("found"))
-        .groupBy("label", *names, "context")
+        .groupBy("label", "word", "context")
         .agg(F.min("fold").alias("fold"))
     )
-    cell = (F.col("label") * _FOLDS + F.col("fold")).alias("cell")
-    cells = F.array(*(F.sum(F.expr(f"IF(cell = {at}, count, 0)")) for at in range(2 * _FOLDS)))
+    cell, cells = F.col("label") * _FOLDS + F.col("fold"), range(2 * _FOLDS)
+    of_word = F.array(*(F.count_if(cell == at) for at in cells)).alias("cells")
+    of_form = F.array(*(F.sum(F.col("cells")[at]) for at in cells)).alias("cells")
+    words = contexts.groupBy("word").agg(of_word, F.count("context").alias("total"))
+    listed = examples.select(over_texts(examples, _word_forms, "array<array<long>>").alias("words"))
+    spellings = listed.select(F.explode_outer("words").alias("forms")).distinct()
     table = (
-        contexts.groupBy(*names, cell)
-        .agg(F.count("context").alias("count"))
-        .select("*", F.posexplode(F.array(*names)).alias("number", "code"))
-        .groupBy("code", F.slice(F.array(*names), 1, F.col("number")).alias("stems"))
-        .agg(cells.alias("cells"), F.sum("count").alias("total"))
+        words.join(spellings, F.col("word") == F.element_at("forms", -1))
+        .select("*", F.posexplode("forms").alias("number", "code"))
+        .groupBy("code", F.slice("forms", 1, F.col("number")).alias("stems"))
+        .agg(of_form, F.sum("total").alias("total"))
         .where("total > 2")
         .toArrow()
         .sort_by("code")
@@ -204,14 +205,19 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.searchsorted(starts, offsets)
 
 
+def _word_forms(texts: pa.Array) -> pa.ListArray:
+    codes, offsets = _word_codes(texts)
+    forms = arrays.as_lists(codes.view(np.int64).ravel(), np.arange(len(codes) + 1) * _FORMS)
+    return arrays.as_lists(forms, offsets)
+
+
 def _words_in_context(texts: pa.Array) -> pa.ListArray:
     codes, offsets = _word_codes(texts)
     owners, _ = arrays.owners_and_places(np.diff(offsets))
-    at = np.arange(len(codes))
+    words, at = codes[:, -1], np.arange(len(codes))
     starts, ends = np.maximum(at - 1, offsets[owners]), np.minimum(at + 2, offsets[owners + 1])
-    contexts = arrays.span_hashes(codes[:, -1], starts, ends).view(np.int64)
-    forms = {f"form{number}": column for number, column in enumerate(codes.view(np.int64).T)}
-    return arrays.as_lists(arrays.as_structs(**forms, context=contexts), offsets)
+    contexts = arrays.span_hashes(words, starts, ends).view(np.int64)
+    return arrays.as_lists(arrays.as_structs(word=words.view(np.int64), context=contexts), offsets)
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
