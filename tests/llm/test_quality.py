@@ -75,8 +75,10 @@ def test_held_out_accuracy_on_the_given_documents(spark, medium_dir):
 def test_the_sample_keeps_to_both_bounds(frame, documents):
     docs = documents(f"{number:010}" for number in range(100))
     labels = frame(LABELS, *((number, 1) for number in range(100)))
-    assert labelled_sample(docs, labels, "quality", max_docs=30, max_bytes=10_000).count() == 30
-    assert labelled_sample(docs, labels, "quality", max_docs=30, max_bytes=125).count() == 12
+    with labelled_sample(docs, labels, "quality", max_docs=30, max_bytes=10_000) as sample:
+        assert sample.count() == 30
+    with labelled_sample(docs, labels, "quality", max_docs=30, max_bytes=125) as sample:
+        assert sample.count() == 12
 
 
 def test_odd_rows(odd_docs, model):
