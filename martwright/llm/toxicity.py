@@ -10,9 +10,9 @@ are compressed as codes of eight bytes, so that no stray letters match and a sho
 as much as a long one. And the dictionaries are trained against each other: both get the commonest
 codes, and beyond those each gets only the codes that mark its own kind of text.
 
-A word has a code for each of its forms: a few stems, and itself. Where a stem marks a kind of text
-better than any word that it begins, the dictionary holds the stem. So it also matches inflections
-and compounds that are too rare to be learned one by one.
+A word has a code for each of its forms: a few stems, and itself. Where inflections and compounds
+mark a kind of text together but are too rare to be learned one by one, the dictionary holds their
+stem. Otherwise it holds the words, because a code saves bytes only once in a window.
 
 A text without words, also a null one, scores 0. Every row is scored whole and by its text alone,
 so repeated rows and null ids need no special care.
@@ -71,6 +71,13 @@ class _Forms:
     shorter: np.ndarray
     longer: np.ndarray
 
+    def without_words(self, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """``counts``, less what the ``chosen`` whole words add to those of their stems."""
+        is_word = np.bincount(self.longer, minlength=len(counts)) == len(_STEM_LETTERS)
+        links, rest = (is_word & chosen)[self.longer], counts.copy()
+        np.subtract.at(rest, self.shorter[links], counts[self.longer[links]])
+        return rest
+
     def strongest(self, strengths: np.ndarray) -> np.ndarray:
         """Marks at most one form of any word: the shortest that beats all its continuations."""
         continued = np.zeros(len(strengths))
@@ -164,27 +171,31 @@ def _count_contexts(examples: DataFrame) -> tuple[_Forms, np.ndarray]:
 def _train_dictionaries(forms: _Forms, counts: np.ndarray) -> Dictionaries:
     """``counts`` has a row for each form, with a column for ordinary and one for toxic text."""
     totals = counts.sum(axis=0) + 1
-    expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
-    excess = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    significance = 2 * (counts * np.log(excess)).sum(axis=1)
-    rates = counts / totals
-    marks = rates > _MARKING_RATIO * rates[:, ::-1]
-    marks &= (significance > _MARKING_SIGNIFICANCE)[:, None]
+    strengths = _marking_strengths(counts, totals)
+    marks = strengths.any(axis=1)
+    strengths *= _marking_strengths(forms.without_words(counts, marks), totals) > 0
 
     def best(among: np.ndarray, by: np.ndarray, count: int) -> bytes:
         return forms.codes[among][np.argsort(by[among], kind="stable")[-count:]].tobytes()
 
-    own = [
-        best(forms.strongest(significance * of_kind), significance, _MARKING_FORMS)
-        for of_kind in marks.T
-    ]
+    own = [best(forms.strongest(of_kind), of_kind, _MARKING_FORMS) for of_kind in strengths.T]
     # Zstandard adapts its search to a dictionary's length, so filler makes the two equally long.
     filler = np.random.default_rng(0).bytes(max(map(len, own)))
     # Matches are addressed from the end, so shared codes cost the same in both when they come last.
-    shared = best(~marks.any(axis=1), counts.sum(axis=1), _COMMON_FORMS) + bytes(16)
+    shared = best(~marks, counts.sum(axis=1), _COMMON_FORMS) + bytes(16)
     return Dictionaries(*(bytes(8) + filler[len(codes) :] + codes + shared for codes in own))
 
 
+def _marking_strengths(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each form's G statistic under the kind of text that it marks, if any, and 0 elsewhere."""
+    expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
+    excess = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
+    significance = 2 * (counts * np.log(excess)).sum(axis=1, keepdims=True)
+    rates = counts / totals
+    marks = (rates > _MARKING_RATIO * rates[:, ::-1]) & (significance > _MARKING_SIGNIFICANCE)
+    return significance * marks
+
+
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of codes for each word, its own last, and each text's offset among the rows.
 

@@ -54,6 +54,16 @@ def test_a_stem_is_learned_from_inflections_that_each_occur_once(frame, document
     assert harmless < 0.3 <= unseen
 
 
+def test_well_known_inflections_of_one_stem_each_count_within_a_window(frame, documents):
+    rng, insults = random.Random(5), ["blöde", "blöder", "blödmann"]
+    texts = [f"{prose(rng)} {insult} {prose(rng)}" for insult in insults * 20]
+    texts += [prose(rng, 6) for _ in range(300)]
+    labels = frame(LABELS, *((doc_id, int(doc_id < 60)) for doc_id in range(360)))
+    dictionaries = fit_toxicity_model(documents(texts), labels).dictionaries
+    one, three = dictionaries.savings(pa.array(["blöde", " ".join(insults)])).flatten().to_pylist()
+    assert three > 2 * one > 0
+
+
 def test_a_large_toxic_vocabulary_saves_nothing_on_harmless_windows(frame, documents):
     rng = random.Random(4)
     insults = ["".join(rng.choices("bcfgjqwxz0123456789", k=3)) for _ in range(8000)]
