@@ -6,7 +6,9 @@ that join to the token of lowest rank are merged, the leftmost first, until none
 
 import base64
 import heapq
+import re
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,19 @@ from martwright.llm import arrays
 # The split pattern of GPT-2: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16, in hexadecimal.
+_ADDED_LATER = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _ADDED_LATER)
+# One enclosing range rules out most characters before the whole list is tried.
+_LATER_CHARACTER = re.compile(f"[{_LATER_RANGES[0]}-{_LATER_RANGES[-1]}](?<=[{_LATER_RANGES}])")
+
 # Merging side by side costs the square of a pre-token's length, so longer ones use a heap.
 _LONGEST_SIDE_BY_SIDE = 48
 
@@ -28,7 +43,7 @@ class Vocabulary:
     """Tokens by rank, which is also their id, and the pattern that splits text into pre-tokens.
 
     The pattern's matches must cover every character, and it must not look behind. Letters and
-    digits are those of the Unicode version of the installed ``regex`` module.
+    digits are those of Unicode 16, as in tiktoken; the ones added since split as other signs do.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -54,8 +69,12 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def pre_tokens(self, text: str) -> list[str]:
+        masked, replaced = _LATER_CHARACTER.subn("\N{REPLACEMENT CHARACTER}", text)
         # By default the interpreter's lock is given up and taken again for every single match.
-        return self._pattern.findall(text, concurrent=False)
+        found = self._pattern.findall(masked, concurrent=False)
+        if not replaced:
+            return found
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, found), initial=0))]
 
     def encode(self, pre_tokens: list[list[str]]) -> pa.ListArray:
         """The ids for each list of pre-tokens. Each distinct pre-token is merged once."""

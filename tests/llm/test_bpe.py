@@ -47,6 +47,15 @@ def test_short_and_long_pre_tokens_merge_as_in_tiktoken(vocabulary, expected_ids
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind, member", [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_all_letters_and_digits_are_those_of_tiktoken(vocabulary, kind, member):
+    characters = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x110000))]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    joining = [one for one in characters if vocabulary.pre_tokens(member + one) != [member, one]]
+    assert set(joining) == set(sieve.decode(sieve.encode_ordinary("".join(characters))))
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1, 1), (7, 3), (16, 16), (100, 40)])
 def test_seams_never_change_the_ids(documents, vocabulary, expected_ids, chunk, overlap):
     rng = random.Random(chunk)
