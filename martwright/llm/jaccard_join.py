@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import carried, fingerprint, over_texts, whole_text, with_results
@@ -85,11 +85,26 @@ def drop_near_duplicates(docs: DataFrame, **join_options: float) -> DataFrame:
 
     Of rows that repeat both id and text, one stays. That is all that happens to rows without an id.
     """
-    key, classes = ["doc_id", "fingerprint"], jaccard_join(docs, count_links=False, **join_options)
-    followers = classes.where("doc_id != class_id").select(*key)
-    rows = docs.select(carried(), "doc_id", fingerprint().alias("fingerprint"))
-    one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
-    return with_results(rows.groupBy(*key).agg(one_row).join(followers, key, "left_anti"))
+    leads = F.bool_and(F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("leads")
+    contested = materialize(
+        jaccard_join(docs, count_links=False, **join_options)
+        .groupBy(_row_key(F.col("doc_id"), F.col("fingerprint")))
+        .agg(leads, F.count("*").alias("rows"))
+        .where("rows > 1 OR NOT leads")
+    )
+    rows = docs.select(carried(), _row_key(F.col("doc_id"), fingerprint()))
+    # A partition's keys are distinct and far smaller than its texts, so hashing them saves a sort.
+    kept = lookup_join(rows, contested.hint("shuffle_hash"), "key", "left_anti")
+    if not (repeated := contested.where("leads")).isEmpty():
+        one_row = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+        repeats = lookup_join(rows, repeated.hint("shuffle_hash"), "key", "left_semi")
+        kept = kept.unionByName(repeats.groupBy("key").agg(one_row))
+    return with_results(kept)
+
+
+def _row_key(doc_id: Column, of_text: Column) -> Column:
+    """Id and fingerprint as one ``key``, on which rows without an id also match."""
+    return F.concat(of_text, F.concat_ws("", doc_id.cast("long")).cast("binary")).alias("key")
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from martwright.llm import queries
 from martwright.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from martwright.llm.shingles import Banding
 from tests.llm.made_up import words
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, executed_plan
 
 
 def brute_force(rows, n=5, threshold=0.8):
@@ -95,5 +95,12 @@ def test_dropping_keeps_one_row_of_each_class_with_all_its_columns(odd_docs):
     assert_rows(kept.select("doc_id", "fingerprint"), expected)
 
 
+def test_dropping_sorts_no_text_where_no_row_is_repeated(spark, documents):
+    kept = drop_near_duplicates(documents(["one two", "One two", "three", "one two"]))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Sort" not in executed_plan(kept)
+    assert_rows(kept, [(0, "one two"), (2, "three")])
+
+
 def test_no_rows(no_docs):
     assert jaccard_join(no_docs).isEmpty()
