@@ -3,10 +3,12 @@
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from martwright.sources.folders import Folder
 
@@ -80,5 +82,41 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(df):
+    """Run ``df``, and give the ``rows``, uncompressed ``bytes`` and ``columns`` of each shuffle."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.nodeName()
+        if kind == "Exchange":
+            metrics = map(node.metrics().apply, ("shuffleRecordsWritten", "dataSize"))
+            rows, size = (metric.value() for metric in metrics)
+            found.append(SimpleNamespace(rows=rows, bytes=size, columns=set(node.schema().names())))
+        if kind == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            children = node.children()
+            nodes += map(children.apply, range(children.size()))
+    return found
+
+
+@contextmanager
+def shuffles_of_writes(path_part=""):
+    """Gather the :func:`shuffles` behind the block's writes to paths with ``path_part``."""
+    found, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path, **options):
+        if path_part in path:
+            found.extend(shuffles(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", measure_and_write)
+        yield found
+
+
 def _arrow_bag(table):
     return Counter(zip(*(column.to_pylist() for column in table.columns), strict=True))
