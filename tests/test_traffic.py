@@ -1,11 +1,17 @@
 """How much the jobs shuffle and write once no table is small enough to broadcast."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.models.catalog import SALES_LAYOUT
 from martwright.operators import screening
 from martwright.operators.merge import apply_changes, rows_with_keys
-from tests.support import bag, configured, shuffles
+from martwright.queries.context import reading
+from martwright.sources.scratch import materialize
+from tests.made_up import sale, write_tables
+from tests.support import bag, configured, shuffles, shuffles_of_writes
 
 ROWS = 5000
 
@@ -28,10 +34,45 @@ def changes(spark):
     return spark.range(-100, 100).selectExpr("string(nullif(id, 7)) AS key", "-id AS value")
 
 
+@pytest.fixture(scope="module")
+def shop_dir(tmp_path_factory):
+    """A made-up shop, in which one delivery corrects every tenth order."""
+    customers = [{"customer_id": f"C{n:09d}", "customer_name": f"Buyer {n}"} for n in range(97)]
+    products = [{"product_id": f"P{n:09d}"} for n in range(31)]
+    orders = [
+        sale(
+            f"ORD-{n:09d}",
+            customer_id=customers[n % 97]["customer_id"],
+            order_date=f"2024-0{n % 3 + 1}-0{n % 7 + 3}",
+            **products[n % 31],
+        )
+        for n in range(2000)
+    ]
+    delivery = {"load_ts": datetime(2025, 1, 13, 6), "order_amount": "7"}
+    tables = {
+        "raw_sales_fact": orders,
+        "raw_customers": customers,
+        "raw_products": products,
+        "raw_product_category": products,
+        "sales_deliveries": [orders[n] | delivery | {"record_id": n} for n in range(0, 2000, 10)],
+    }
+    return write_tables(tmp_path_factory.mktemp("shop"), tables)
+
+
+@pytest.fixture(scope="module")
+def sales(spark, shop_dir):
+    return materialize(reading(spark, shop_dir)["silver_sales"])
+
+
 def most_rows(found):
     return max(shuffle.rows for shuffle in found)
 
 
+def widest_row(found, column):
+    """The greatest mean size of a row among the shuffles that carry ``column``."""
+    return max(shuffle.bytes / shuffle.rows for shuffle in found if column in shuffle.columns)
+
+
 def test_a_merge_joins_only_the_stored_rows_that_may_change(stored, changes):
     merged, leaving = apply_changes(stored, changes, "key"), rows_with_keys(stored, changes, "key")
     assert most_rows(shuffles(merged) + shuffles(leaving)) < ROWS / 10
@@ -44,3 +85,14 @@ def test_a_merge_is_exact_with_an_overfull_or_empty_filter(stored, changes, monk
     merged = apply_changes(stored, changes, "key")
     assert bag(merged) == bag(stored.join(changes, "key", "left_anti").union(changes))
     assert bag(apply_changes(stored, changes.where(F.lit(False)), "key")) == bag(stored)
+
+
+def test_sales_are_clustered_without_derived_values_and_stored_whole(sales, warehouse):
+    edited = {"order_sk": F.lit("own key"), "unit_price": F.lit(None), "order_year": F.lit(1)}
+    rows = sales.union(sales.where("order_day_of_year = 9").withColumns(edited))
+    table = warehouse.table("silver", "t", SALES_LAYOUT)
+    with shuffles_of_writes() as found:
+        table.replace(rows)
+    assert widest_row(found, "order_id") < 330
+    assert table.read().dtypes == sales.dtypes
+    assert bag(table.read()) == bag(rows) != bag(sales)
