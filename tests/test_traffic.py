@@ -1,12 +1,14 @@
 """How much the jobs shuffle and write once no table is small enough to broadcast."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import SALES_LAYOUT
 from martwright.operators import screening
+from martwright.operators.incremental import merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
 from martwright.queries.context import reading
 from martwright.sources.scratch import materialize
@@ -73,6 +75,10 @@ def widest_row(found, column):
     return max(shuffle.bytes / shuffle.rows for shuffle in found if column in shuffle.columns)
 
 
+def stored_bytes(table):
+    return sum(file.stat().st_size for file in Path(table.folder.path).rglob("*.parquet"))
+
+
 def test_a_merge_joins_only_the_stored_rows_that_may_change(stored, changes):
     merged, leaving = apply_changes(stored, changes, "key"), rows_with_keys(stored, changes, "key")
     assert most_rows(shuffles(merged) + shuffles(leaving)) < ROWS / 10
@@ -96,3 +102,13 @@ def test_sales_are_clustered_without_derived_values_and_stored_whole(sales, ware
     assert widest_row(found, "order_id") < 330
     assert table.read().dtypes == sales.dtypes
     assert bag(table.read()) == bag(rows) != bag(sales)
+
+
+def test_each_version_that_a_stream_writes_is_smaller_than_its_hex_keys(spark, warehouse):
+    table = warehouse.table("silver", "t")
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("md5(string(id)) AS key", "0 AS mark")
+    table.replace(rows)
+    arrivals = rows.limit(9).selectExpr("key", "1 AS mark", "1 AS number")
+    merge_versions(table, arrivals, "key", "mark", "number")
+    assert table.version() == 2
+    assert stored_bytes(table) < 2 * ROWS * 24
