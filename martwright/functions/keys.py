@@ -9,6 +9,8 @@ from martwright.functions.columns import Names, as_names
 # Changing either invalidates every stored key.
 KEY_DELIMITER = "||"
 NULL_FIELD = "NULL"
+# What a short key begins with if the rest is the id, and if the rest is the key itself.
+_AS_ID, _AS_KEY = "=", "#"
 
 
 def surrogate_key(columns: Names, delimiter: str = KEY_DELIMITER) -> Column:
@@ -20,6 +22,23 @@ def surrogate_key(columns: Names, delimiter: str = KEY_DELIMITER) -> Column:
     return F.md5(F.concat_ws(delimiter, *fields) if len(fields) > 1 else fields[0])
 
 
+def short_key(key: str, id_column: str) -> Column:
+    """A stand-in for the surrogate key of one id that takes far less room in a shuffle.
+
+    It is the id where that hashes to the key, and otherwise, as for a padded id, the key itself.
+    Cleaned rows with equal keys have equal ids, so stand-ins are equal just when the keys are.
+    """
+    as_id = F.concat(F.lit(_AS_ID), F.coalesce(F.col(id_column).cast("string"), F.lit(NULL_FIELD)))
+    is_implied = F.col(key) == surrogate_key(id_column)
+    return F.when(is_implied, as_id).otherwise(F.concat(F.lit(_AS_KEY), key))
+
+
+def full_key(short: str) -> Column:
+    """The surrogate key that a :func:`short_key` stands for."""
+    rest = F.substr(short, F.lit(2))
+    return F.when(F.col(short).startswith(_AS_ID), F.md5(rest)).otherwise(rest)
+
+
 def fingerprint(text_columns: Names) -> Column:
     """A digest of whole records that, unlike a surrogate key, tells null from every text."""
     return F.unhex(F.sha2(F.to_json(F.array(*as_names(text_columns))), 256))

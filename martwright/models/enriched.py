@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.keys import full_key, short_key
 from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.operators.weights import WEIGHT
+from martwright.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from martwright.sources.names import quoted
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import fits_broadcast, measured
@@ -133,10 +135,13 @@ def weighted_sales(
     that just once: ``order_sk`` becomes null where an order has a single row, as nearly all do,
     and those rows can then be counted without leaving their task.
     """
+    sales = _with_short_keys(sales, SALES, CUSTOMERS, PRODUCTS)
+    customers = _with_short_keys(customers, CUSTOMERS)
+    products, categories = (_with_short_keys(rows, PRODUCTS) for rows in (products, categories))
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
     product_rows = _repeated_keys(products, "product_rows", "product_sk")
     category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
-    order_key = F.col("order_sk")
+    order_key = full_key("order_sk")
     if blank_lone_keys:
         sales = _with_repeats_marked(sales)
         names = F.count("*").over(Window.partitionBy("product_sk"))
@@ -165,6 +170,10 @@ def weighted_sales(
     )
 
 
+def _with_short_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
+    return rows.withColumns({feed.key: short_key(feed.key, feed.id_field) for feed in feeds})
+
+
 def _united(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Their full join, which saves the sales a shuffle. In two parts, so that hot keys split."""
     named = products.select("product_sk").distinct()

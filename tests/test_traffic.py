@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import SALES_LAYOUT
+from martwright.models.enriched import weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
 from martwright.queries.context import reading
+from martwright.sources.feeds import MASTER_FEEDS
 from martwright.sources.scratch import materialize
 from tests.made_up import sale, write_tables
 from tests.support import bag, configured, shuffles, shuffles_of_writes
@@ -66,6 +68,11 @@ def sales(spark, shop_dir):
     return materialize(reading(spark, shop_dir)["silver_sales"])
 
 
+@pytest.fixture(scope="module")
+def masters(spark, shop_dir):
+    return reading(spark, shop_dir).several(*(feed.silver for feed in MASTER_FEEDS))
+
+
 def most_rows(found):
     return max(shuffle.rows for shuffle in found)
 
@@ -112,3 +119,8 @@ def test_each_version_that_a_stream_writes_is_smaller_than_its_hex_keys(spark, w
     merge_versions(table, arrivals, "key", "mark", "number")
     assert table.version() == 2
     assert stored_bytes(table) < 2 * ROWS * 24
+
+
+def test_the_join_that_marts_share_carries_no_hex_keys(sales, masters):
+    weighted = weighted_sales(sales, *masters, blank_lone_keys=True)
+    assert widest_row(shuffles(weighted), "order_amount") < 220
