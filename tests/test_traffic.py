@@ -11,8 +11,9 @@ from martwright.models.enriched import weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
-from martwright.queries.context import reading
-from martwright.sources.feeds import MASTER_FEEDS
+from martwright.plans.deliveries import delivered, merge_deliveries
+from martwright.queries.context import reading, storing
+from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
 from tests.made_up import sale, write_tables
 from tests.support import bag, configured, shuffles, shuffles_of_writes
@@ -124,3 +125,10 @@ def test_each_version_that_a_stream_writes_is_smaller_than_its_hex_keys(spark, w
 def test_the_join_that_marts_share_carries_no_hex_keys(sales, masters):
     weighted = weighted_sales(sales, *masters, blank_lone_keys=True)
     assert widest_row(shuffles(weighted), "order_amount") < 220
+
+
+def test_a_second_build_shuffles_the_stored_sales_once(spark, shop_dir):
+    catalog = storing(spark, shop_dir)
+    with shuffles_of_writes("write=v2") as found:
+        merge_deliveries(catalog, SALES, delivered(catalog, SALES))
+    assert sum(shuffle.rows > most_rows(found) / 2 for shuffle in found) == 1
