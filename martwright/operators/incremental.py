@@ -141,7 +141,10 @@ def merge_into(
         leaving = rows_with_keys(table.read(), changes, key) if leaving is None else leaving
         touched = table.partitions_of(leaving.select(partition).union(changes.select(partition)))
     stored = table.read(touched, with_hidden=True)
-    table.replace(apply_changes(stored, conform(changes, stored, key), key), touched, notes)
+    # Without an order inside the partitions, the rows that stay are already where they belong.
+    regroup = table.layout.group if partition and not table.layout.cluster_by else None
+    merged = apply_changes(stored, conform(changes, stored, key), key, regroup=regroup)
+    table.replace(merged, touched, notes, is_grouped=regroup is not None)
 
 
 def refresh_summary(summary: Table, source: Table, summarize: Transform) -> set[str]:

@@ -1,6 +1,6 @@
 """High-water marks and upserts as pure functions of DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -136,11 +136,16 @@ def conform(changes: DataFrame, target: DataFrame, key: Names) -> DataFrame:
 
 
 def apply_changes(
-    target: DataFrame, changes: DataFrame, key: Names, changed_keys: DataFrame | None = None
+    target: DataFrame,
+    changes: DataFrame,
+    key: Names,
+    changed_keys: DataFrame | None = None,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Put conformed ``changes`` in the place of all the target's rows with their keys.
 
     ``changed_keys`` is any frame with the same keys that is cheaper to read than ``changes``.
+    ``regroup`` arranges the rows that do not stay where they lie in the target.
     """
     keys = (changes if changed_keys is None else changed_keys).select(*as_names(key))
     if needs_screening(target, keys):
@@ -150,6 +155,7 @@ def apply_changes(
     else:
         staying, moved = lookup_join(target, keys, key, "left_anti"), changes
     added = _only_in(changes.columns, target.columns)
+    moved = regroup(moved) if regroup else moved
     return union_all([staying, moved]).select(*target.columns, *added)
 
 

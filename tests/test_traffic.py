@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from martwright.models.catalog import SALES_LAYOUT
 from martwright.models.enriched import weighted_sales
 from martwright.operators import screening
-from martwright.operators.incremental import merge_versions
+from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
 from martwright.plans.deliveries import delivered, merge_deliveries
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
+from martwright.sources.tables import Layout
 from tests.made_up import sale, write_tables
 from tests.support import bag, configured, shuffles, shuffles_of_writes
 
@@ -132,3 +133,13 @@ def test_a_second_build_shuffles_the_stored_sales_once(spark, shop_dir):
     with shuffles_of_writes("write=v2") as found:
         merge_deliveries(catalog, SALES, delivered(catalog, SALES))
     assert sum(shuffle.rows > most_rows(found) / 2 for shuffle in found) == 1
+
+
+def test_a_ledger_is_rewritten_without_shuffling_the_rows_that_stay(stored, changes, warehouse):
+    stored, changes = (rows.withColumn("month", F.pmod("value", 3)) for rows in (stored, changes))
+    ledger = warehouse.table("state", "t", Layout(partition_by="month"))
+    ledger.replace(stored)
+    with shuffles_of_writes() as found:
+        merge_into(ledger, changes, "key")
+    assert most_rows(found) < ROWS / 10
+    assert bag(ledger.read()) == bag(stored.join(changes, "key", "left_anti").union(changes))
