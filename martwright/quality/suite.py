@@ -8,6 +8,8 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark import errors
@@ -135,13 +137,18 @@ def log_broken(check: Check, error: Exception) -> None:
 def count_tallies(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
     """One row, with the number of violations for each tally.
 
-    A row enters the shuffle once for each grouped tally that picks it, with only that tally's
+    A row enters the shuffle once for each grouping by which a tally picks it, with only those
     columns. It also enters once with the outcomes of all other conditions, of which there are so
     few combinations that these entries shrink to nearly nothing within each task.
     """
     grouped = {number: tally for number, tally in enumerate(tallies) if tally.group_by}
     plain = [number for number in range(len(tallies)) if number not in grouped]
     entry, size = F.col("_entry"), F.col("_size")
+    # Tallies with the same grouping share the entry of the first, and each counts its own rows.
+    alike: dict[tuple[str, ...], list[int]] = defaultdict(list)
+    for number, tally in grouped.items():
+        alike[tally.group_by].append(number)
+    sharing = {n: f"_picked_{n}" for n, tally in grouped.items() if len(alike[tally.group_by]) > 1}
 
     def only_where_needed(column: str) -> Column:
         users = [number for number, tally in grouped.items() if column in tally.group_by]
@@ -149,18 +156,23 @@ def count_tallies(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
 
     def violations(number: int, tally: Tally) -> Column:
         if tally.group_by:
-            return F.count_if((entry == number) & (size >= tally.min_rows))
+            is_enough = F.col(sharing.get(number, "_size")) >= max(tally.min_rows, 1)
+            return F.count_if((entry == alike[tally.group_by][0]) & is_enough)
         outcome = F.col("_outcomes")[plain.index(number)]
         picked, judged = (or_zero(F.sum(F.when(of, size))) for of in (outcome, outcome.isNotNull()))
         if tally.table_fails:
             return F.when(tally.table_fails(picked, judged), 1).otherwise(0)
         return picked
 
-    picks = (F.when(tally.condition(), number) for number, tally in grouped.items())
+    picks = (
+        F.when(reduce(or_, (tallies[number].condition() for number in numbers)), numbers[0])
+        for numbers in alike.values()
+    )
     columns = sorted({column for tally in grouped.values() for column in tally.group_by})
     return (
         table.select(
             *columns,
+            *(tallies[number].condition().alias(name) for number, name in sharing.items()),
             F.array(*(tallies[number].condition() for number in plain)).alias("_outcomes"),
             F.array(F.lit(_OUTCOMES_ENTRY), *picks).alias("_entries"),
         )
@@ -171,7 +183,7 @@ def count_tallies(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
             F.when(entry == _OUTCOMES_ENTRY, F.col("_outcomes")).alias("_outcomes"),
             *map(only_where_needed, columns),
         )
-        .agg(F.count("*").alias("_size"))
+        .agg(F.count("*").alias("_size"), *(F.count_if(of).alias(of) for of in sharing.values()))
         .agg(*(violations(*numbered) for numbered in enumerate(tallies)))
     )
 

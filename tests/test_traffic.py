@@ -12,6 +12,7 @@ from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
 from martwright.plans.deliveries import delivered, merge_deliveries
+from martwright.quality.suite import Tally, count_tallies
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
@@ -143,3 +144,15 @@ def test_a_ledger_is_rewritten_without_shuffling_the_rows_that_stay(stored, chan
         merge_into(ledger, changes, "key")
     assert most_rows(found) < ROWS / 10
     assert bag(ledger.read()) == bag(stored.join(changes, "key", "left_anti").union(changes))
+
+
+def test_checks_of_the_same_key_shuffle_it_once(stored):
+    tallies = [
+        Tally(lambda: F.isnotnull("key"), ("key",), min_rows=2),
+        Tally(lambda: F.lit(True), ("key",), min_rows=2),
+        Tally(lambda: F.col("value") < 5, ("key",), min_rows=2),
+        Tally(lambda: F.col("value") < 5, ("key",)),
+    ]
+    counts = count_tallies(stored, tallies)
+    assert most_rows(shuffles(counts)) < 0.6 * ROWS
+    assert tuple(counts.first()) == (ROWS / 2 - 1, ROWS / 2, 2, 3)
