@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.derived import with_derived, without_derived
 from martwright.functions.keys import full_key, short_key
+from martwright.models.silver import sales_formulas
 from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.operators.weights import WEIGHT
 from martwright.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
@@ -75,16 +77,16 @@ def sales_enriched(
     sales: DataFrame, customers: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """One wide row for each sale and combination of its master rows. ``sales`` may be a stream."""
-    buyers = customers.withColumnsRenamed(_RENAMED).select("customer_sk", *_CUSTOMER_DETAILS)
-    by_product = [
-        products.select("product_sk", "product_name"),
-        categories.select("product_sk", *_CATEGORY_DETAILS),
-    ]
-    if not any(map(fits_broadcast, by_product)):
-        by_product = [materialize(_united(*by_product))]
-    matched = fanout_join(sales, buyers, "customer_sk")
-    for details in by_product:
-        matched = fanout_join(matched, details, "product_sk")
+    details = _details(customers, products, categories)
+    if all(map(fits_broadcast, details)):
+        matched = _matched(sales, *details)
+    else:
+        # The sales are shuffled, so their keys and derived columns are restored afterwards.
+        joined_by = (CUSTOMERS.key, PRODUCTS.key)
+        formulas = sales_formulas(sales.drop(*joined_by))
+        narrow = without_derived(_with_short_keys(sales, CUSTOMERS, PRODUCTS), formulas)
+        narrow = _matched(narrow, *_details(*_short_masters(customers, products, categories)))
+        matched = with_derived(narrow, formulas).withColumns({k: full_key(k) for k in joined_by})
     return matched.fillna(_PLACEHOLDERS).select(
         *_KEYS,
         *_CUSTOMER_DETAILS,
@@ -136,8 +138,7 @@ def weighted_sales(
     and those rows can then be counted without leaving their task.
     """
     sales = _with_short_keys(sales, SALES, CUSTOMERS, PRODUCTS)
-    customers = _with_short_keys(customers, CUSTOMERS)
-    products, categories = (_with_short_keys(rows, PRODUCTS) for rows in (products, categories))
+    customers, products, categories = _short_masters(customers, products, categories)
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
     product_rows = _repeated_keys(products, "product_rows", "product_sk")
     category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
@@ -174,6 +175,28 @@ def _with_short_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
     return rows.withColumns({feed.key: short_key(feed.key, feed.id_field) for feed in feeds})
 
 
+def _short_masters(customers: DataFrame, *by_product: DataFrame) -> list[DataFrame]:
+    shortened = (_with_short_keys(rows, PRODUCTS) for rows in by_product)
+    return [_with_short_keys(customers, CUSTOMERS), *shortened]
+
+
+def _details(customers: DataFrame, products: DataFrame, categories: DataFrame) -> list[DataFrame]:
+    return [
+        customers.withColumnsRenamed(_RENAMED).select("customer_sk", *_CUSTOMER_DETAILS),
+        products.select("product_sk", "product_name"),
+        categories.select("product_sk", *_CATEGORY_DETAILS),
+    ]
+
+
+def _matched(sales: DataFrame, buyers: DataFrame, *by_product: DataFrame) -> DataFrame:
+    if not any(map(fits_broadcast, by_product)):
+        by_product = (materialize(_united(*by_product)),)
+    matched = fanout_join(sales, buyers, "customer_sk")
+    for details in by_product:
+        matched = fanout_join(matched, details, "product_sk")
+    return matched
+
+
 def _united(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Their full join, which saves the sales a shuffle. In two parts, so that hot keys split."""
     named = products.select("product_sk").distinct()

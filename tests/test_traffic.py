@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import SALES_LAYOUT
-from martwright.models.enriched import weighted_sales
+from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_with_keys
@@ -156,3 +156,9 @@ def test_checks_of_the_same_key_shuffle_it_once(stored):
     counts = count_tallies(stored, tallies)
     assert most_rows(shuffles(counts)) < 0.6 * ROWS
     assert tuple(counts.first()) == (ROWS / 2 - 1, ROWS / 2, 2, 3)
+
+
+def test_the_wide_view_shuffles_sales_without_their_derived_values(sales, masters):
+    found = shuffles(sales_enriched(sales, *masters))
+    assert widest_row(found, "order_id") < 500
+    assert not any("unit_price" in shuffle.columns for shuffle in found)
