@@ -10,7 +10,7 @@ from martwright.models.catalog import SALES_LAYOUT
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
-from martwright.operators.merge import apply_changes, rows_with_keys
+from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
 from martwright.plans.deliveries import delivered, merge_deliveries
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries.context import reading, storing
@@ -162,3 +162,11 @@ def test_the_wide_view_shuffles_sales_without_their_derived_values(sales, master
     found = shuffles(sales_enriched(sales, *masters))
     assert widest_row(found, "order_id") < 500
     assert not any("unit_price" in shuffle.columns for shuffle in found)
+
+
+def test_a_backlog_meets_its_marks_without_being_shuffled(spark):
+    rows = spark.range(ROWS).selectExpr("id % 4 AS delivery", "id AS created")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        passing = rows_after_earlier_deliveries(rows, "created", "delivery")
+        assert not shuffles(passing)
+    assert passing.count() == ROWS / 4 + 3
