@@ -39,6 +39,13 @@ def full_key(short: str) -> Column:
     return F.when(F.col(short).startswith(_AS_ID), F.md5(rest)).otherwise(rest)
 
 
+def key_bytes(key: str) -> Column:
+    """A text key as bytes that are equal just when the texts are; half as many for a hex MD5."""
+    as_text = F.concat(F.lit(bytes(17)), F.col(key).cast("binary"))
+    # The padding makes any other text longer than the 16 bytes of a digest.
+    return F.when(F.col(key).rlike(r"\A[0-9a-f]{32}\z"), F.unhex(key)).otherwise(as_text)
+
+
 def fingerprint(text_columns: Names) -> Column:
     """A digest of whole records that, unlike a surrogate key, tells null from every text."""
     return F.unhex(F.sha2(F.to_json(F.array(*as_names(text_columns))), 256))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import or_zero
+from martwright.functions.keys import key_bytes
 from martwright.session import in_parallel
 from martwright.sources.literal import literal_frame
 
@@ -152,7 +153,9 @@ def count_tallies(table: DataFrame, tallies: Sequence[Tally]) -> DataFrame:
 
     def only_where_needed(column: str) -> Column:
         users = [number for number, tally in grouped.items() if column in tally.group_by]
-        return F.when(entry.isin(users), F.col(column)).alias(column)
+        is_hashed = column.endswith("_sk") and (column, "string") in table.dtypes
+        value = key_bytes(column) if is_hashed else F.col(column)
+        return F.when(entry.isin(users), value).alias(column)
 
     def violations(number: int, tally: Tally) -> Column:
         if tally.group_by:

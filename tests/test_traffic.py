@@ -170,3 +170,13 @@ def test_a_backlog_meets_its_marks_without_being_shuffled(spark):
         passing = rows_after_earlier_deliveries(rows, "created", "delivery")
         assert not shuffles(passing)
     assert passing.count() == ROWS / 4 + 3
+
+
+def test_checks_shuffle_hex_keys_as_bytes_and_still_tell_all_texts_apart(spark, frame):
+    digest = "41" * 15 + "4a"
+    lookalikes = [digest, digest.upper(), digest + "\n", "A" * 15 + "J", "", None, "x", "x"]
+    keys = spark.range(ROWS).selectExpr("md5(string(greatest(id, 1))) AS order_sk")
+    keys = keys.union(frame("order_sk string", *([text] for text in lookalikes)))
+    counts = count_tallies(keys, [Tally(lambda: F.lit(True), ("order_sk",), min_rows=2)])
+    assert sum(shuffle.bytes for shuffle in shuffles(counts)) < 64 * ROWS
+    assert counts.first()[0] == 2
