@@ -180,3 +180,7 @@ def test_checks_shuffle_hex_keys_as_bytes_and_still_tell_all_texts_apart(spark,
     counts = count_tallies(keys, [Tally(lambda: F.lit(True), ("order_sk",), min_rows=2)])
     assert sum(shuffle.bytes for shuffle in shuffles(counts)) < 64 * ROWS
     assert counts.first()[0] == 2
+
+
+def test_flagged_orders_meet_their_names_without_hex_keys(spark, shop_dir):
+    assert widest_row(shuffles(reading(spark, shop_dir)["flagged_orders"]), "order_id") < 170
