@@ -184,3 +184,8 @@ def test_checks_shuffle_hex_keys_as_bytes_and_still_tell_all_texts_apart(spark,
 
 def test_flagged_orders_meet_their_names_without_hex_keys(spark, shop_dir):
     assert widest_row(shuffles(reading(spark, shop_dir)["flagged_orders"]), "order_id") < 170
+
+
+def test_customer_segments_join_the_sales_without_hex_keys(spark, shop_dir):
+    found = shuffles(reading(spark, shop_dir)["customer_segments"])
+    assert widest_row(found, "order_amount") < 130
