@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.models.catalog import SALES_LAYOUT
+from martwright.models.catalog import ENRICHED, SALES_LAYOUT
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
 from martwright.plans.deliveries import delivered, merge_deliveries
+from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
@@ -189,3 +190,9 @@ def test_flagged_orders_meet_their_names_without_hex_keys(spark, shop_dir):
 def test_customer_segments_join_the_sales_without_hex_keys(spark, shop_dir):
     found = shuffles(reading(spark, shop_dir)["customer_segments"])
     assert widest_row(found, "order_amount") < 130
+
+
+def test_checks_of_the_wide_view_join_without_hex_keys(sales, masters):
+    tallies = [check.tally for check in standard_suite() if check.table == ENRICHED]
+    counts = count_tallies(sales_enriched(sales, *masters), tallies)
+    assert widest_row(shuffles(counts), "payment_method") < 180
