@@ -11,7 +11,7 @@ from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
-from martwright.plans.deliveries import delivered, merge_deliveries
+from martwright.plans.deliveries import delivered, merge_deliveries, preview_merge
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries.context import reading, storing
@@ -196,3 +196,8 @@ def test_checks_of_the_wide_view_join_without_hex_keys(sales, masters):
     tallies = [check.tally for check in standard_suite() if check.table == ENRICHED]
     counts = count_tallies(sales_enriched(sales, *masters), tallies)
     assert widest_row(shuffles(counts), "payment_method") < 180
+
+
+def test_a_preview_of_a_merge_leaves_unchanged_sales_where_they_lie(spark, shop_dir, sales):
+    preview = preview_merge(reading(spark, shop_dir), SALES, ["product_id", "order_amount"])
+    assert most_rows(shuffles(preview)) < sales.count() / 2
