@@ -14,6 +14,7 @@ from martwright.operators.merge import apply_changes, rows_after_earlier_deliver
 from martwright.plans.deliveries import delivered, merge_deliveries, preview_merge
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
+from martwright.queries import merges
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
@@ -201,3 +202,9 @@ def test_checks_of_the_wide_view_join_without_hex_keys(sales, masters):
 def test_a_preview_of_a_merge_leaves_unchanged_sales_where_they_lie(spark, shop_dir, sales):
     preview = preview_merge(reading(spark, shop_dir), SALES, ["product_id", "order_amount"])
     assert most_rows(shuffles(preview)) < sales.count() / 2
+
+
+def test_a_restatement_shuffles_little_more_than_the_delivered_orders(spark, shop_dir):
+    with shuffles_of_writes("order_amounts/data/write=v2") as found:
+        merges.monthly_revenue_restatement(spark, shop_dir)
+    assert most_rows(found) < 1.2 * reading(spark, shop_dir)[SALES.deliveries].count()
