@@ -11,7 +11,12 @@ from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
-from martwright.plans.deliveries import delivered, merge_deliveries, preview_merge
+from martwright.plans.deliveries import (
+    audit_against_extract,
+    delivered,
+    merge_deliveries,
+    preview_merge,
+)
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries import merges
@@ -208,3 +213,9 @@ def test_a_restatement_shuffles_little_more_than_the_delivered_orders(spark, sho
     with shuffles_of_writes("order_amounts/data/write=v2") as found:
         merges.monthly_revenue_restatement(spark, shop_dir)
     assert most_rows(found) < 1.2 * reading(spark, shop_dir)[SALES.deliveries].count()
+
+
+def test_an_audit_against_an_extract_shuffles_the_sales_once(spark, shop_dir, sales):
+    audit = audit_against_extract(reading(spark, shop_dir), SALES, merges.ARCHIVED_BEFORE)
+    half = sales.count() / 2
+    assert sum(shuffle.rows > half for shuffle in shuffles(audit)) == 1
