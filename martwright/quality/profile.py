@@ -1,7 +1,8 @@
 """What the raw tables really hold, as a basis for cleaning rules and check limits."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from martwright.operators.joins import union_all
 from martwright.sources.feeds import Feed
 from martwright.sources.literal import literal_frame
 
+# A task holds its distinct values in memory, so there are more tasks for more values.
+_VALUES_PER_TASK = 2_000_000
+
 
 def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, exact distinct values, longest and commonest value of each text column.
@@ -18,11 +22,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     All figures come from one count of rows by column and value. An empty table still gives a
     row for every column.
     """
-    counts = (
-        df.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-    )
+    counts = _value_counts(df, list(columns))
     every_column = literal_frame(
         df.sparkSession, [(name, 0) for name in columns], "column_name string, rows bigint"
     )
@@ -56,3 +56,29 @@ def unreadable_values(feed: Feed, raw: DataFrame) -> DataFrame:
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("affected_rows"))
     )
+
+
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The number of ``rows`` for each ``column_name`` and ``value``, in bounded memory.
+
+    Values are first counted within each batch of rows, which shrinks the common ones. Spark's own
+    partial aggregate would hold every distinct value of a whole input split at once.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, column in zip(columns, batch.columns, strict=True):
+                values, rows = column.value_counts().flatten()
+                names = pa.repeat(name, len(rows))
+                yield pa.record_batch({"column_name": names, "value": values, "rows": rows})
+
+    _, value_type = df.unpivot([], columns, "column_name", "value").dtypes[1]
+    needed = df.count() * len(columns) // _VALUES_PER_TASK + 1
+    tasks = max(needed, df.sparkSession.sparkContext.defaultParallelism)
+    return (
+        df.select(*(F.col(name).cast(value_type) for name in columns))
+        .mapInArrow(count_batches, f"column_name string, value {value_type}, rows bigint")
+        .repartition(tasks, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )

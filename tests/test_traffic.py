@@ -17,6 +17,7 @@ from martwright.plans.deliveries import (
     merge_deliveries,
     preview_merge,
 )
+from martwright.quality import profile
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries import merges
@@ -25,7 +26,7 @@ from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Layout
 from tests.made_up import sale, write_tables
-from tests.support import bag, configured, shuffles, shuffles_of_writes
+from tests.support import bag, configured, executed_plan, shuffles, shuffles_of_writes
 
 ROWS = 5000
 
@@ -219,3 +220,10 @@ def test_an_audit_against_an_extract_shuffles_the_sales_once(spark, shop_dir, sa
     audit = audit_against_extract(reading(spark, shop_dir), SALES, merges.ARCHIVED_BEFORE)
     half = sales.count() / 2
     assert sum(shuffle.rows > half for shuffle in shuffles(audit)) == 1
+
+
+def test_a_profile_spreads_more_values_over_more_tasks(stored, monkeypatch):
+    monkeypatch.setattr(profile, "_VALUES_PER_TASK", ROWS // 20, raising=False)
+    figures = profile.profile_columns(stored, ["key"])
+    assert ", 21), REPARTITION_BY_NUM" in executed_plan(figures)
+    assert tuple(figures.first()) == ("key", ROWS, 2, 0, ROWS / 2 - 1, 4, "0", 2)
