@@ -227,3 +227,7 @@ def test_a_profile_spreads_more_values_over_more_tasks(stored, monkeypatch):
     figures = profile.profile_columns(stored, ["key"])
     assert ", 21), REPARTITION_BY_NUM" in executed_plan(figures)
     assert tuple(figures.first()) == ("key", ROWS, 2, 0, ROWS / 2 - 1, 4, "0", 2)
+
+
+def test_daily_revenue_joins_the_sales_without_hex_keys(spark, shop_dir):
+    assert widest_row(shuffles(reading(spark, shop_dir)["daily_revenue"]), "order_amount") < 110
