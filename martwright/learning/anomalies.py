@@ -51,7 +51,7 @@ def order_anomaly_scores(
         "product": _names(products, "product").join(prices, "product_id", "full"),
         "customer": _names(customers, "customer"),
     }
-    with materialized(_with_measures(sales.select(*_ORDER_COLUMNS))) as orders:
+    with materialized(sales.select(*_ORDER_COLUMNS)) as orders:
         norms = in_parallel(
             sales.sparkSession, lambda peer: _peer_norms(orders, peer, context[peer]), PEERS
         )
@@ -95,7 +95,7 @@ def _peer_norms(orders: DataFrame, peer: str, context: DataFrame) -> DataFrame:
         ).alias(name)
         for name in MEASURES
     )
-    groups = orders.groupBy(_peer_group(peer)).agg(*moments)
+    groups = _with_measures(orders).groupBy(_peer_group(peer)).agg(*moments)
     groups = materialize(
         groups.join(context.withColumnRenamed(f"{peer}_id", "peer_group"), "peer_group", "left")
     )
@@ -141,7 +141,9 @@ def _with_surprises(orders: DataFrame, peer: str, groups: DataFrame) -> DataFram
 
     matched = lookup_join(orders.select("*", _peer_group(peer)), groups, "peer_group")
     surprises = {f"{name}_for_{peer}": surprise(name) for name in MEASURES}
-    return matched.withColumns(surprises).drop("peer_group", *(f"{n}_norm" for n in MEASURES))
+    # The measures are cheaper to work out after each join than to carry through its shuffle.
+    compared = _with_measures(matched).withColumns(surprises)
+    return compared.drop("peer_group", *MEASURES, *(f"{name}_norm" for name in MEASURES))
 
 
 def _score() -> list[Column]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.learning.anomalies import MEASURES, order_anomaly_scores
 from martwright.models.catalog import ENRICHED, SALES_LAYOUT
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
@@ -231,3 +232,10 @@ def test_a_profile_spreads_more_values_over_more_tasks(stored, monkeypatch):
 
 def test_daily_revenue_joins_the_sales_without_hex_keys(spark, shop_dir):
     assert widest_row(shuffles(reading(spark, shop_dir)["daily_revenue"]), "order_amount") < 110
+
+
+def test_orders_meet_their_peers_without_carrying_their_measures(sales, masters):
+    with shuffles_of_writes() as found:
+        order_anomaly_scores(sales, *masters)
+    of_orders = [shuffle for shuffle in found if "order_id" in shuffle.columns]
+    assert of_orders and all(shuffle.columns.isdisjoint(MEASURES) for shuffle in of_orders)
