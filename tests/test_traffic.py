@@ -2,7 +2,9 @@
 
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from martwright.plans.deliveries import (
 from martwright.quality import profile
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
-from martwright.queries import merges
+from martwright.queries import merges, models
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
@@ -239,3 +241,8 @@ def test_orders_meet_their_peers_without_carrying_their_measures(sales, masters)
         order_anomaly_scores(sales, *masters)
     of_orders = [shuffle for shuffle in found if "order_id" in shuffle.columns]
     assert of_orders and all(shuffle.columns.isdisjoint(MEASURES) for shuffle in of_orders)
+
+
+def test_a_first_load_is_stored_with_a_codec_that_shrinks_hex_keys(spark, shop_dir):
+    files = [urlparse(uri).path for uri in models.silver_sales(spark, shop_dir).inputFiles()]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
