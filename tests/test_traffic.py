@@ -23,7 +23,7 @@ from martwright.plans.deliveries import (
 from martwright.quality import profile
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
-from martwright.queries import merges, models
+from martwright.queries import diagnostics, merges, models
 from martwright.queries.context import reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
@@ -246,3 +246,8 @@ def test_orders_meet_their_peers_without_carrying_their_measures(sales, masters)
 def test_a_first_load_is_stored_with_a_codec_that_shrinks_hex_keys(spark, shop_dir):
     files = [urlparse(uri).path for uri in models.silver_sales(spark, shop_dir).inputFiles()]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_corrections_are_found_without_shuffling_unchanged_sales(spark, shop_dir, sales):
+    corrections = diagnostics.delivery_corrections(spark, shop_dir)
+    assert most_rows(shuffles(corrections)) < sales.count() / 2
