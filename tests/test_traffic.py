@@ -62,6 +62,7 @@ def shop_dir(tmp_path_factory):
             f"ORD-{n:09d}",
             customer_id=customers[n % 97]["customer_id"],
             order_date=f"2024-0{n % 3 + 1}-0{n % 7 + 3}",
+            discount_applied=f"0.{n % 6}",
             **products[n % 31],
         )
         for n in range(2000)
