@@ -28,9 +28,13 @@ def short_key(key: str, id_column: str) -> Column:
     It is the id where that hashes to the key, and otherwise, as for a padded id, the key itself.
     Cleaned rows with equal keys have equal ids, so stand-ins are equal just when the keys are.
     """
-    as_id = F.concat(F.lit(_AS_ID), F.coalesce(F.col(id_column).cast("string"), F.lit(NULL_FIELD)))
-    is_implied = F.col(key) == surrogate_key(id_column)
-    return F.when(is_implied, as_id).otherwise(F.concat(F.lit(_AS_KEY), key))
+    return F.expr(short_key_sql(key, id_column))
+
+
+def short_key_sql(key: str, id_column: str) -> str:
+    """:func:`short_key` as SQL text, for views."""
+    text = f"coalesce(string({id_column}), '{NULL_FIELD}')"
+    return f"if({key} = md5({text}), '{_AS_ID}' || {text}, '{_AS_KEY}' || {key})"
 
 
 def full_key(short: str) -> Column:

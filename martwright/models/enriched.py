@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.derived import with_derived, without_derived
-from martwright.functions.keys import full_key, short_key
+from martwright.functions.keys import full_key, short_key, short_key_sql
 from martwright.models.silver import sales_formulas
 from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.operators.weights import WEIGHT
@@ -112,12 +112,19 @@ def sales_enriched_sql(
         "is_high_discount OR is_high_shipping AS is_flagged_for_review",
         *(f"sale.{quoted(name)}" for name in sales_columns if name not in _KEYS + _ORDER_DETAILS),
     ]
+
+    def keyed(table: str, *feeds: Feed) -> str:
+        keys = (f"{short_key_sql(feed.key, feed.id_field)} AS _{feed.key}" for feed in feeds)
+        return f"(SELECT *, {', '.join(keys)} FROM {table})"
+
+    # The joins are by short keys, so hex keys are shuffled only for a reader who selects them.
     return f"""
         SELECT {", ".join(columns)}
-        FROM {sales} sale
-        LEFT JOIN {customers} customer ON customer.customer_sk = sale.customer_sk
-        LEFT JOIN {products} product ON product.product_sk = sale.product_sk
-        LEFT JOIN {categories} category ON category.product_sk = sale.product_sk"""
+        FROM {keyed(sales, CUSTOMERS, PRODUCTS)} sale
+        LEFT JOIN {keyed(customers, CUSTOMERS)} buyer ON buyer._customer_sk = sale._customer_sk
+        LEFT JOIN {keyed(products, PRODUCTS)} product ON product._product_sk = sale._product_sk
+        LEFT JOIN {keyed(categories, PRODUCTS)} category ON category._product_sk = sale._product_sk
+    """
 
 
 def weighted_sales(

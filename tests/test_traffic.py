@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.learning.anomalies import MEASURES, order_anomaly_scores
-from martwright.models.catalog import ENRICHED, SALES_LAYOUT
+from martwright.models.catalog import ENRICHED, SALES_LAYOUT, Catalog
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
 from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
+from martwright.plans.build import build_models
 from martwright.plans.deliveries import (
     audit_against_extract,
     delivered,
@@ -24,7 +25,7 @@ from martwright.quality import profile
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries import diagnostics, merges, models
-from martwright.queries.context import reading, storing
+from martwright.queries.context import AT_FIRST_LOAD, reading, storing
 from martwright.sources.feeds import MASTER_FEEDS, SALES
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import Layout
@@ -252,3 +253,13 @@ def test_a_first_load_is_stored_with_a_codec_that_shrinks_hex_keys(spark, shop_d
 def test_corrections_are_found_without_shuffling_unchanged_sales(spark, shop_dir, sales):
     corrections = diagnostics.delivery_corrections(spark, shop_dir)
     assert most_rows(shuffles(corrections)) < sales.count() / 2
+
+
+def test_the_published_wide_view_is_joined_without_hex_keys(spark, awkward_dir, warehouse):
+    catalog = Catalog(spark, awkward_dir, warehouse, AT_FIRST_LOAD)
+    build_models(catalog, ["silver"])
+    columns = ("order_amount", "customer_name", "product_name", "category_name")
+    published = spark.table(f"silver.{ENRICHED}").select(*columns)
+    found = shuffles(published)
+    assert found and not any(shuffle.columns & {"customer_sk", "product_sk"} for shuffle in found)
+    assert bag(published) == bag(catalog[ENRICHED].select(*columns))
