@@ -204,7 +204,7 @@ class Catalog:
     def sharing_weighted_sales(self) -> Iterator[None]:
         """Join sales with their masters once, for all marts that are built within the block."""
         weighted = enriched.weighted_sales(*self.several(*_SILVER_TABLES), blank_lone_keys=True)
-        with materialized(weighted) as shared:
+        with materialized(weighted.drop("product_id")) as shared:
             self._relations[WEIGHTED] = shared
             try:
                 yield

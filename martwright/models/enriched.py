@@ -13,6 +13,7 @@ from martwright.functions.derived import with_derived, without_derived
 from martwright.functions.keys import full_key, short_key, short_key_sql
 from martwright.models.silver import sales_formulas
 from martwright.operators.joins import fanout_join, lookup_join, union_all
+from martwright.operators.screening import with_candidates_marked
 from martwright.operators.weights import WEIGHT
 from martwright.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 from martwright.sources.names import quoted
@@ -32,6 +33,8 @@ _PLACEHOLDERS = {
 _RENAMED = {"status": "customer_status", "is_active": "customer_is_active"}
 # An order with more than one in so many rows is dominant, and is never gathered in one task.
 _MAX_DOMINANT_ORDERS = 1000
+# Among ten billion orders, one in a hundred shares a digest of this length with another.
+_DIGEST_BITS = 40
 
 _KEYS = ("order_sk", "customer_sk", "product_sk", "order_id", "customer_id", "product_id")
 _CUSTOMER_DETAILS = ("customer_name", "customer_email", "customer_status", "customer_is_active")
@@ -144,6 +147,8 @@ def weighted_sales(
     that just once: ``order_sk`` becomes null where an order has a single row, as nearly all do,
     and those rows can then be counted without leaving their task.
     """
+    if blank_lone_keys:
+        sales = _with_repeats_marked(sales)
     sales = _with_short_keys(sales, SALES, CUSTOMERS, PRODUCTS)
     customers, products, categories = _short_masters(customers, products, categories)
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
@@ -151,7 +156,6 @@ def weighted_sales(
     category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
     order_key = full_key("order_sk")
     if blank_lone_keys:
-        sales = _with_repeats_marked(sales)
         names = F.count("*").over(Window.partitionBy("product_sk"))
         category_rows = category_rows.withColumn("category_names", names)
         order_key = F.when(F.col("may_repeat") | (F.col("category_names") > 1), order_key)
@@ -212,14 +216,20 @@ def _united(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _with_repeats_marked(sales: DataFrame) -> DataFrame:
-    """Add ``may_repeat``, which is false only for an order's sole row, in one shuffle."""
-    commonest = F.expr(f"approx_top_k(order_sk, {_MAX_DOMINANT_ORDERS})")
-    total, candidates = sales.agg(F.count("*"), commonest).first()
-    dominant = [key for key, rows in candidates if rows > max(1, total / _MAX_DOMINANT_ORDERS)]
-    salt = F.when(F.col("order_sk").isin(dominant), F.spark_partition_id())
-    rows = F.count("*").over(Window.partitionBy("order_sk", "_salt"))
-    salted = sales.withColumn("_salt", salt)
-    return salted.withColumn("may_repeat", F.isnotnull("_salt") | (rows > 1))
+    """Add ``may_repeat``, which is false only for an order's sole row.
+
+    Only a digest of each key is shuffled and counted. The few rows whose digest may be repeated
+    are then gathered by their real key; all others, and those of dominant orders, stay in place.
+    """
+    digest = F.shiftrightunsigned(F.xxhash64("order_sk"), 64 - _DIGEST_BITS)
+    digested = sales.withColumn("_digest", digest)
+    repeated = materialize(_row_counts(digested, "rows", "_digest").where(F.col("rows") > 1))
+    dominant = repeated.where(F.col("rows") > sales.count() / _MAX_DOMINANT_ORDERS).collect()
+    marked = with_candidates_marked(digested, repeated, "_digest", "may_repeat")
+    is_doubtful = F.col("may_repeat") & ~F.col("_digest").isin([value for value, _ in dominant])
+    rows = F.count("*").over(Window.partitionBy("order_sk"))
+    decided = marked.where(is_doubtful).withColumn("may_repeat", rows > 1)
+    return union_all([decided, marked.where(~is_doubtful)]).drop("_digest")
 
 
 def _row_counts(master: DataFrame, name: str, *keys: str) -> DataFrame:

@@ -37,6 +37,18 @@ def needs_screening(rows: DataFrame, keys: DataFrame) -> bool:
 
 def screen(rows: DataFrame, others: DataFrame, key: Names) -> Screened:
     """Split ``rows``, where they lie, by whether their key may occur in ``others``."""
+    bloom, passes = _filter_of(others, key)
+    return Screened(rows.join(bloom, passes, "left_anti"), rows.join(bloom, passes, "left_semi"))
+
+
+def with_candidates_marked(rows: DataFrame, others: DataFrame, key: Names, mark: str) -> DataFrame:
+    """Like :func:`screen`, as one frame whose column ``mark`` is true for the candidates."""
+    bloom, passes = _filter_of(others, key)
+    return rows.join(bloom, passes, "left").select(*rows.columns, F.isnotnull("_block").alias(mark))
+
+
+def _filter_of(others: DataFrame, key: Names) -> tuple[DataFrame, Column]:
+    """The blocks of the Bloom filter, and the condition on which a candidate joins its block."""
     blocks = min(others.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
     digest = F.xxhash64(*as_names(key))
     block = F.pmod(F.shiftright(digest, 6 * len(_WORDS)), F.lit(blocks))
@@ -44,8 +56,7 @@ def screen(rows: DataFrame, others: DataFrame, key: Names) -> Screened:
     words = (F.bit_or(mask).alias(word) for word, mask in masks.items())
     bloom = F.broadcast(others.groupBy(block.alias("_block")).agg(*words))
     hits = (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks.items())
-    passes = reduce(and_, hits, block == F.col("_block"))
-    return Screened(rows.join(bloom, passes, "left_anti"), rows.join(bloom, passes, "left_semi"))
+    return bloom, reduce(and_, hits, block == F.col("_block"))
 
 
 def _bit(number: Column) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.learning.anomalies import MEASURES, order_anomaly_scores
+from martwright.models import enriched
 from martwright.models.catalog import ENRICHED, SALES_LAYOUT, Catalog
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
@@ -263,3 +264,18 @@ def test_the_published_wide_view_is_joined_without_hex_keys(spark, awkward_dir,
     found = shuffles(published)
     assert found and not any(shuffle.columns & {"customer_sk", "product_sk"} for shuffle in found)
     assert bag(published) == bag(catalog[ENRICHED].select(*columns))
+
+
+def test_lone_orders_are_found_without_shuffling_their_sales(spark, sales, masters):
+    repeats = sales.where("order_id LIKE '%00'")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        weighted = weighted_sales(sales.union(repeats), *masters, blank_lone_keys=True)
+        assert most_rows(shuffles(weighted)) < sales.count() / 10
+    assert bag(weighted.select("order_sk").dropna()) == bag(repeats.union(repeats)[["order_sk"]])
+
+
+def test_orders_that_share_a_digest_are_still_told_apart(sales, masters, monkeypatch):
+    monkeypatch.setattr(enriched, "_DIGEST_BITS", 4)
+    monkeypatch.setattr(enriched, "_MAX_DOMINANT_ORDERS", 2)
+    weighted = weighted_sales(sales, *masters, blank_lone_keys=True)
+    assert bag(weighted.select("order_sk")) == {(None,): sales.count()}
