@@ -90,6 +90,9 @@ GOLD = (
     _table("gold", marts.daily_revenue, _BY_DAY, WEIGHTED),
 )
 
+# The marts that need to know how many categories a sale has, but not which.
+_ACROSS_CATEGORIES = ("customer_segments", "payment_analysis", "daily_revenue")
+
 # The order in which people read each mart. Null counts as the largest value.
 _READING_ORDERS = {
     "revenue_by_category_monthly": "order_month NULLS LAST, total_revenue DESC NULLS FIRST",
@@ -127,6 +130,7 @@ class Catalog:
         self.settings = settings or Settings()
         self._relations: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
+        self._is_sharing = False
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -159,7 +163,8 @@ class Catalog:
     def compute(self, name: str) -> DataFrame:
         """A model as it follows from its inputs now, whatever is stored for it."""
         model = MODELS[name]
-        return model.compute(*self.several(*model.inputs), self.settings)
+        inputs = in_parallel(self.spark, partial(self._input, model), model.inputs)
+        return model.compute(*inputs, self.settings)
 
     def cleaner(self, feed: Feed) -> Callable[[DataFrame], DataFrame]:
         """The function that turns rows of a feed into rows of its silver table."""
@@ -205,7 +210,7 @@ class Catalog:
         """Join sales with their masters once, for all marts that are built within the block."""
         weighted = enriched.weighted_sales(*self.several(*_SILVER_TABLES), blank_lone_keys=True)
         with materialized(weighted.drop("product_id")) as shared:
-            self._relations[WEIGHTED] = shared
+            self._relations[WEIGHTED], self._is_sharing = shared, True
             try:
                 yield
                 totals = _totals(shared)
@@ -213,6 +218,14 @@ class Catalog:
                 self._relations[ENRICHED_TOTALS] = known
             finally:
                 self._relations.pop(WEIGHTED, None)
+                self._is_sharing = False
+
+    def _input(self, model: Model, name: str) -> DataFrame:
+        """A mart that shares the weighted sales with no other gets just as much as it needs."""
+        if name != WEIGHTED or self._is_sharing:
+            return self[name]
+        tables, by_category = self.several(*_SILVER_TABLES), model.name not in _ACROSS_CATEGORIES
+        return enriched.weighted_sales(*tables, by_category=by_category)
 
     def _resolve(self, name: str) -> DataFrame:
         if name == WEIGHTED:

@@ -136,6 +136,7 @@ def weighted_sales(
     products: DataFrame,
     categories: DataFrame,
     blank_lone_keys: bool = False,
+    by_category: bool = True,
 ) -> DataFrame:
     """:func:`sales_enriched` for aggregates: one narrow, weighted row per sale and category.
 
@@ -146,6 +147,9 @@ def weighted_sales(
     Counting distinct orders shuffles every key, once for each mart. ``blank_lone_keys`` pays for
     that just once: ``order_sk`` becomes null where an order has a single row, as nearly all do,
     and those rows can then be counted without leaving their task.
+
+    Without ``by_category`` a sale has one row for all its categories, and no ``category_name``.
+    Then only repeated keys take part in any join, and these are usually few enough to broadcast.
     """
     if blank_lone_keys:
         sales = _with_repeats_marked(sales)
@@ -153,12 +157,18 @@ def weighted_sales(
     customers, products, categories = _short_masters(customers, products, categories)
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
     product_rows = _repeated_keys(products, "product_rows", "product_sk")
-    category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
-    order_key = full_key("order_sk")
-    if blank_lone_keys:
+    if by_category:
         names = F.count("*").over(Window.partitionBy("product_sk"))
+        category_rows = _row_counts(categories, "category_rows", "product_sk", "category_name")
         category_rows = category_rows.withColumn("category_names", names)
-        order_key = F.when(F.col("may_repeat") | (F.col("category_names") > 1), order_key)
+        category = [F.coalesce("category_name", F.lit(UNKNOWN_CATEGORY)).alias("category_name")]
+        is_split = F.col("category_names") > 1
+    else:
+        category_rows = _repeated_keys(categories, "category_rows", "product_sk")
+        category, is_split = [], F.lit(False)
+    order_key = full_key("order_sk")
+    if blank_lone_keys:
+        order_key = F.when(F.col("may_repeat") | is_split, order_key)
 
     by_product = [product_rows, category_rows]
     if not any(map(fits_broadcast, by_product)):
@@ -167,12 +177,11 @@ def weighted_sales(
     matched = lookup_join(sales, customer_rows, "customer_sk")
     for counts in by_product:
         matched = lookup_join(matched, counts, "product_sk")
-    unmatched = dict.fromkeys(("customer_rows", "product_rows", "category_rows"), 1)
-    return matched.fillna(unmatched | {"category_name": UNKNOWN_CATEGORY}).select(
+    return matched.fillna(1, ["customer_rows", "product_rows", "category_rows"]).select(
         order_key.alias("order_sk"),
         "customer_id",
         "product_id",
-        "category_name",
+        *category,
         "order_date",
         "order_month",
         "order_amount",

@@ -279,3 +279,16 @@ def test_orders_that_share_a_digest_are_still_told_apart(sales, masters, monkeyp
     monkeypatch.setattr(enriched, "_MAX_DOMINANT_ORDERS", 2)
     weighted = weighted_sales(sales, *masters, blank_lone_keys=True)
     assert bag(weighted.select("order_sk")) == {(None,): sales.count()}
+
+
+def test_customer_segments_need_no_shuffle_of_the_sales_by_product(spark, tmp_path):
+    products = [{"product_id": f"P{n:09d}", "category_name": f"Kind {n}"} for n in range(ROWS)]
+    tables = {
+        "raw_sales_fact": [sale(f"O{n}", product_id=f"P{n:09d}") for n in range(ROWS)],
+        "raw_customers": [{"customer_id": "C1"}],
+        "raw_product_category": [*products, products[0] | {"category_name": "Books"}],
+    }
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        segments = reading(spark, write_tables(tmp_path, tables))["customer_segments"]
+        assert not any("product_sk" in shuffle.columns for shuffle in shuffles(segments))
+    assert bag(segments[["total_orders", "total_purchase_amount"]]) == {(ROWS, 100 * ROWS + 100): 1}
