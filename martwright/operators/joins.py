@@ -11,7 +11,7 @@ from martwright.session import warn_if_blind_to_skew
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import fits_broadcast
 
-_KEY_HASH = "_key_hash"
+_KEY_MARK = "_key_mark"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left") -> DataFrame:
@@ -20,18 +20,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "left
     Spark broadcasts ``lookup`` if it finds it small enough. Otherwise adaptive execution splits
     oversized partitions, but only of shuffles that serve the join alone: a side that was just
     grouped by the key, or a grouping by it afterwards, silently turns the splitting off.
-    Joining on the key's hash as well gives the join shuffles of its own.
+    Joining on a function of the key as well gives the join shuffles of its own. That function
+    is the same for nearly all keys, so it takes no room once the shuffle is compressed.
     """
     warn_if_blind_to_skew(rows.sparkSession)
     keys = as_names(key)
     for name in keys:
         if rows.schema[name].dataType != lookup.schema[name].dataType:
             raise ValueError(f"the key {name} has different types on the two sides of the join")
-    key_hash = F.xxhash64(*keys)
+    mark = F.xxhash64(*keys) == 0
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
+        rows.withColumn(_KEY_MARK, mark)
+        .join(lookup.withColumn(_KEY_MARK, mark), [_KEY_MARK, *keys], how)
+        .drop(_KEY_MARK)
     )
 
 

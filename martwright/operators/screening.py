@@ -31,7 +31,7 @@ class Screened:
 
 def needs_screening(rows: DataFrame, keys: DataFrame) -> bool:
     """Whether joining the two by all columns of ``keys`` would shuffle many ``rows``."""
-    as_joined = keys.select("*", F.xxhash64(*keys.columns))
+    as_joined = keys.select("*", F.xxhash64(*keys.columns) == 0)
     return not (rows.isStreaming or fits_broadcast(rows) or fits_broadcast(as_joined))
 
 

@@ -83,16 +83,20 @@ def executed_plan(df):
 
 
 def shuffles(df):
-    """Run ``df``, and give the ``rows``, uncompressed ``bytes`` and ``columns`` of each shuffle."""
+    """Run ``df``, and give the ``rows``, uncompressed ``bytes`` and ``columns`` of each shuffle.
+
+    ``on_disk`` is its size after compression.
+    """
     df.collect()
     found, nodes = [], [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         kind = node.nodeName()
         if kind == "Exchange":
-            metrics = map(node.metrics().apply, ("shuffleRecordsWritten", "dataSize"))
-            rows, size = (metric.value() for metric in metrics)
-            found.append(SimpleNamespace(rows=rows, bytes=size, columns=set(node.schema().names())))
+            metrics = ("shuffleRecordsWritten", "dataSize", "shuffleBytesWritten")
+            rows, size, on_disk = (node.metrics().apply(name).value() for name in metrics)
+            columns = set(node.schema().names())
+            found.append(SimpleNamespace(rows=rows, bytes=size, on_disk=on_disk, columns=columns))
         if kind == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         elif kind.endswith("QueryStage"):

@@ -14,6 +14,7 @@ from martwright.models.catalog import ENRICHED, SALES_LAYOUT, Catalog
 from martwright.models.enriched import sales_enriched, weighted_sales
 from martwright.operators import screening
 from martwright.operators.incremental import merge_into, merge_versions
+from martwright.operators.joins import lookup_join
 from martwright.operators.merge import apply_changes, rows_after_earlier_deliveries, rows_with_keys
 from martwright.plans.build import build_models
 from martwright.plans.deliveries import (
@@ -99,6 +100,10 @@ def widest_row(found, column):
     return max(shuffle.bytes / shuffle.rows for shuffle in found if column in shuffle.columns)
 
 
+def on_disk(found):
+    return sum(shuffle.on_disk for shuffle in found)
+
+
 def stored_bytes(table):
     return sum(file.stat().st_size for file in Path(table.folder.path).rglob("*.parquet"))
 
@@ -292,3 +297,10 @@ def test_customer_segments_need_no_shuffle_of_the_sales_by_product(spark, tmp_pa
         segments = reading(spark, write_tables(tmp_path, tables))["customer_segments"]
         assert not any("product_sk" in shuffle.columns for shuffle in shuffles(segments))
     assert bag(segments[["total_orders", "total_purchase_amount"]]) == {(ROWS, 100 * ROWS + 100): 1}
+
+
+def test_a_lookup_shuffles_no_more_than_a_plain_join(spark, changes):
+    rows = spark.range(10 * ROWS).selectExpr("string(id) AS key")
+    looked_up, plain = lookup_join(rows, changes, "key"), rows.join(changes, "key", "left")
+    assert on_disk(shuffles(looked_up)) < 1.2 * on_disk(shuffles(plain))
+    assert bag(looked_up) == bag(plain)
