@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.derived import with_derived, without_derived
-from martwright.functions.keys import full_key, short_key, short_key_sql
-from martwright.models.silver import sales_formulas
+from martwright.functions.keys import full_key, short_key_sql
+from martwright.models.silver import sales_formulas, with_short_keys
 from martwright.operators.joins import fanout_join, lookup_join, union_all
 from martwright.operators.screening import with_candidates_marked
 from martwright.operators.weights import WEIGHT
@@ -87,7 +87,7 @@ def sales_enriched(
         # The sales are shuffled, so their keys and derived columns are restored afterwards.
         joined_by = (CUSTOMERS.key, PRODUCTS.key)
         formulas = sales_formulas(sales.drop(*joined_by))
-        narrow = without_derived(_with_short_keys(sales, CUSTOMERS, PRODUCTS), formulas)
+        narrow = without_derived(with_short_keys(sales, CUSTOMERS, PRODUCTS), formulas)
         narrow = _matched(narrow, *_details(*_short_masters(customers, products, categories)))
         matched = with_derived(narrow, formulas).withColumns({k: full_key(k) for k in joined_by})
     return matched.fillna(_PLACEHOLDERS).select(
@@ -153,7 +153,7 @@ def weighted_sales(
     """
     if blank_lone_keys:
         sales = _with_repeats_marked(sales)
-    sales = _with_short_keys(sales, SALES, CUSTOMERS, PRODUCTS)
+    sales = with_short_keys(sales, SALES, CUSTOMERS, PRODUCTS)
     customers, products, categories = _short_masters(customers, products, categories)
     customer_rows = _repeated_keys(customers, "customer_rows", "customer_sk")
     product_rows = _repeated_keys(products, "product_rows", "product_sk")
@@ -191,13 +191,9 @@ def weighted_sales(
     )
 
 
-def _with_short_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
-    return rows.withColumns({feed.key: short_key(feed.key, feed.id_field) for feed in feeds})
-
-
 def _short_masters(customers: DataFrame, *by_product: DataFrame) -> list[DataFrame]:
-    shortened = (_with_short_keys(rows, PRODUCTS) for rows in by_product)
-    return [_with_short_keys(customers, CUSTOMERS), *shortened]
+    shortened = (with_short_keys(rows, PRODUCTS) for rows in by_product)
+    return [with_short_keys(customers, CUSTOMERS), *shortened]
 
 
 def _details(customers: DataFrame, products: DataFrame, categories: DataFrame) -> list[DataFrame]:

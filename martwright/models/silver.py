@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import TOTAL
 from martwright.functions.derived import Formulas
-from martwright.functions.keys import surrogate_key
+from martwright.functions.keys import full_key, short_key, surrogate_key
 from martwright.operators.transforms import (
     calendar_fields,
     cast_lenient,
@@ -97,6 +97,18 @@ def sales_formulas(sales: DataFrame) -> Formulas:
     }
 
 
+def with_short_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
+    """Cleaned rows with a :func:`short_key` for the key of each feed, unless it is composite."""
+    simple = (feed for feed in feeds if len(feed.key_fields) == 1)
+    return rows.withColumns({feed.key: short_key(feed.key, feed.id_field) for feed in simple})
+
+
+def with_full_keys(rows: DataFrame, *feeds: Feed) -> DataFrame:
+    """Undo :func:`with_short_keys`."""
+    simple = (feed for feed in feeds if len(feed.key_fields) == 1)
+    return rows.withColumns({feed.key: full_key(feed.key) for feed in simple})
+
+
 def silver_customers(rows: DataFrame, settings: Settings) -> DataFrame:
     """Customers with an active flag, which is null for a null status, and membership dates."""
     return _keyed(CUSTOMERS, rows, settings).select(

@@ -15,6 +15,7 @@ from martwright.functions.dates import day_literal
 from martwright.functions.keys import surrogate_key
 from martwright.models.catalog import BRONZE, ENRICHED, GOLD, Catalog
 from martwright.models.marts import order_count, revenue
+from martwright.models.silver import with_full_keys, with_short_keys
 from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
@@ -100,8 +101,10 @@ def preview_merge(catalog: Catalog, feed: Feed, columns: Sequence[str]) -> DataF
     """The key and ``columns`` of a silver table as merging would leave it, without storing it."""
     stored = catalog[feed.silver]
     pending = rows_after_watermark(cleaned_deliveries(catalog, feed), stored, "load_ts")
+    stored, pending = with_short_keys(stored, feed), with_short_keys(pending, feed)
     updates = pending.select(feed.key, *dict.fromkeys([*DELIVERY_ORDER, *columns]))
-    return upsert(stored.select(feed.key, *columns), updates, feed.key, DELIVERY_ORDER)
+    merged = upsert(stored.select(feed.key, *columns), updates, feed.key, DELIVERY_ORDER)
+    return with_full_keys(merged, feed)
 
 
 def audit_against_extract(catalog: Catalog, feed: Feed, archived_before: date) -> DataFrame:

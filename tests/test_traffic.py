@@ -304,3 +304,10 @@ def test_a_lookup_shuffles_no_more_than_a_plain_join(spark, changes):
     looked_up, plain = lookup_join(rows, changes, "key"), rows.join(changes, "key", "left")
     assert on_disk(shuffles(looked_up)) < 1.2 * on_disk(shuffles(plain))
     assert bag(looked_up) == bag(plain)
+
+
+def test_a_preview_of_a_merge_shuffles_no_hex_keys_but_returns_them(spark, shop_dir, sales):
+    preview = preview_merge(reading(spark, shop_dir), SALES, ["order_id"])
+    of_keys = [shuffle for shuffle in shuffles(preview) if shuffle.columns == {"order_sk"}]
+    assert widest_row(of_keys, "order_sk") < 40
+    assert bag(preview) == bag(sales.select("order_sk", "order_id"))
