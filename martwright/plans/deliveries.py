@@ -15,7 +15,7 @@ from martwright.functions.dates import day_literal
 from martwright.functions.keys import surrogate_key
 from martwright.models.catalog import BRONZE, ENRICHED, GOLD, Catalog
 from martwright.models.marts import order_count, revenue
-from martwright.models.silver import with_full_keys, with_short_keys
+from martwright.models.silver import sales_formulas, with_full_keys, with_short_keys
 from martwright.operators.history import extend_history, read_versions
 from martwright.operators.incremental import incremental_load, refresh_summary
 from martwright.operators.joins import union_all
@@ -36,6 +36,7 @@ from martwright.sources.tables import Layout, Table
 from martwright.sources.warehouse import Warehouse
 
 BY_MONTH = Layout(partition_by="order_month")
+SALES_BY_MONTH = Layout(partition_by="order_month", formulas=sales_formulas)
 
 
 def delivered(catalog: Catalog, feed: Feed, new_fields: Sequence[str] = ()) -> DataFrame:
@@ -190,6 +191,8 @@ def restate_monthly_revenue(sales: Table, totals: Table) -> DataFrame:
 
 
 def _monthly_totals(sales: DataFrame) -> DataFrame:
+    if SALES.id_field in sales.columns:
+        sales = with_short_keys(sales, SALES)
     return sales.groupBy("order_month").agg(
         or_zero(revenue(sales)).alias("revenue"), order_count().alias("orders")
     )

@@ -14,7 +14,7 @@ from martwright.operators.merge import high_water_mark, rows_after_watermark
 from martwright.operators.transforms import cast_lenient
 from martwright.plans.build import build_models, published_totals
 from martwright.plans.deliveries import (
-    BY_MONTH,
+    SALES_BY_MONTH,
     audit_against_extract,
     audit_merge,
     delivered,
@@ -121,9 +121,10 @@ def watermark_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose stored revenue or order count the deliveries change."""
     catalog = storing(spark, data_dir)
-    sales = catalog.warehouse.table("silver", "order_amounts", BY_MONTH)
+    sales = catalog.warehouse.table("silver", "order_amounts", SALES_BY_MONTH)
     totals = monthly_revenue_table(catalog.warehouse)
-    columns = ("order_sk", "order_month", "order_amount", "load_ts")
+    # The id is stored too, since it can stand in for the much larger key in every shuffle.
+    columns = ("order_sk", "order_id", "order_month", "order_amount", "load_ts")
 
     def amounts(rows: DataFrame) -> DataFrame:
         return catalog.cleaner(SALES)(rows).select(*columns, "record_id")

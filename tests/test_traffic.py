@@ -311,3 +311,11 @@ def test_a_preview_of_a_merge_shuffles_no_hex_keys_but_returns_them(spark, shop_
     of_keys = [shuffle for shuffle in shuffles(preview) if shuffle.columns == {"order_sk"}]
     assert widest_row(of_keys, "order_sk") < 40
     assert bag(preview) == bag(sales.select("order_sk", "order_id"))
+
+
+def test_a_restatement_stores_and_counts_orders_without_shuffling_hex_keys(spark, shop_dir):
+    with shuffles_of_writes("write=v1") as found:
+        merges.monthly_revenue_restatement(spark, shop_dir)
+    of_all_orders = [shuffle for shuffle in found if shuffle.rows == most_rows(found)]
+    assert len(of_all_orders) == 2
+    assert all(shuffle.on_disk < 24 * shuffle.rows for shuffle in of_all_orders)
