@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.models.silver import with_full_keys, with_short_keys
 from martwright.operators.joins import union_all
 from martwright.sources.feeds import Feed
 
@@ -35,6 +36,7 @@ def reconcile(
     """
     values = list(dict.fromkeys([*feed.version_order, *columns]))
     archived = (F.lit(False) if is_archived is None else is_archived).eqNullSafe(True)
+    silver, extract = with_short_keys(silver, feed), with_short_keys(extract, feed)
     sides = [
         silver.select(feed.key, F.struct(*values, archived.alias("is_archived")).alias("ours")),
         extract.select(feed.key, F.struct(*values).alias("theirs")),
@@ -49,11 +51,12 @@ def reconcile(
     )
     return (
         union_all(sides)
-        .groupBy(F.col(feed.key).alias("row_key"))
+        .groupBy(feed.key)
         .agg(*latest)
+        .transform(with_full_keys, feed)
         .withColumn("changed_columns", changed)
         .select(
-            "row_key",
+            F.col(feed.key).alias("row_key"),
             F.coalesce(f"theirs.{feed.id_field}", f"ours.{feed.id_field}").alias("natural_id"),
             difference.alias("difference"),
             "changed_columns",

@@ -24,6 +24,7 @@ from martwright.plans.deliveries import (
     preview_merge,
 )
 from martwright.quality import profile
+from martwright.quality.extracts import reconcile
 from martwright.quality.standard_suite import standard_suite
 from martwright.quality.suite import Tally, count_tallies
 from martwright.queries import diagnostics, merges, models
@@ -319,3 +320,12 @@ def test_a_restatement_stores_and_counts_orders_without_shuffling_hex_keys(spark
     of_all_orders = [shuffle for shuffle in found if shuffle.rows == most_rows(found)]
     assert len(of_all_orders) == 2
     assert all(shuffle.on_disk < 24 * shuffle.rows for shuffle in of_all_orders)
+
+
+def test_an_audit_shuffles_no_hex_keys_but_reports_them(sales):
+    is_deleted = F.col("order_id").endswith("00")
+    audit = reconcile(SALES, sales, sales.where(~is_deleted), ["order_id"])
+    (shuffle,) = shuffles(audit)
+    assert shuffle.on_disk < 40 * shuffle.rows
+    deleted = sales.where(is_deleted).select("order_sk", "order_id", F.lit("stale"))
+    assert bag(audit.drop("changed_columns")) == bag(deleted)
