@@ -208,7 +208,8 @@ class Catalog:
     @contextmanager
     def sharing_weighted_sales(self) -> Iterator[None]:
         """Join sales with their masters once, for all marts that are built within the block."""
-        weighted = enriched.weighted_sales(*self.several(*_SILVER_TABLES), blank_lone_keys=True)
+        tables = self.several(*_SILVER_TABLES)
+        weighted = enriched.weighted_sales(*tables, blank_lone_keys=True, short_keys=True)
         with materialized(weighted.drop("product_id")) as shared:
             self._relations[WEIGHTED], self._is_sharing = shared, True
             try:
@@ -225,7 +226,7 @@ class Catalog:
         if name != WEIGHTED or self._is_sharing:
             return self[name]
         tables, by_category = self.several(*_SILVER_TABLES), model.name not in _ACROSS_CATEGORIES
-        return enriched.weighted_sales(*tables, by_category=by_category)
+        return enriched.weighted_sales(*tables, by_category=by_category, short_keys=True)
 
     def _resolve(self, name: str) -> DataFrame:
         if name == WEIGHTED:

@@ -137,6 +137,7 @@ def weighted_sales(
     categories: DataFrame,
     blank_lone_keys: bool = False,
     by_category: bool = True,
+    short_keys: bool = False,
 ) -> DataFrame:
     """:func:`sales_enriched` for aggregates: one narrow, weighted row per sale and category.
 
@@ -150,6 +151,7 @@ def weighted_sales(
 
     Without ``by_category`` a sale has one row for all its categories, and no ``category_name``.
     Then only repeated keys take part in any join, and these are usually few enough to broadcast.
+    With ``short_keys``, ``order_sk`` is left a :func:`short_key`, which is enough to count orders.
     """
     if blank_lone_keys:
         sales = _with_repeats_marked(sales)
@@ -166,7 +168,7 @@ def weighted_sales(
     else:
         category_rows = _repeated_keys(categories, "category_rows", "product_sk")
         category, is_split = [], F.lit(False)
-    order_key = full_key("order_sk")
+    order_key = F.col("order_sk") if short_keys else full_key("order_sk")
     if blank_lone_keys:
         order_key = F.when(F.col("may_repeat") | is_split, order_key)
 

@@ -329,3 +329,10 @@ def test_an_audit_shuffles_no_hex_keys_but_reports_them(sales):
     assert shuffle.on_disk < 40 * shuffle.rows
     deleted = sales.where(is_deleted).select("order_sk", "order_id", F.lit("stale"))
     assert bag(audit.drop("changed_columns")) == bag(deleted)
+
+
+def test_daily_revenue_counts_orders_without_hex_keys(spark, shop_dir, sales):
+    days = reading(spark, shop_dir)["daily_revenue"].select("total_orders")
+    counted = [shuffle for shuffle in shuffles(days) if shuffle.columns < {*sales.columns}]
+    assert widest_row(counted, "order_sk") < 48
+    assert sum(day.total_orders for day in days.collect()) == sales.count()
