@@ -6,7 +6,7 @@ was delivered, while the stored id is trimmed. Columns that are no field of the
 a first load, a delivery and a stream.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import TOTAL
@@ -31,7 +31,24 @@ _CASELESS_FIELDS = ("payment_method", "sales_channel", "customer_email", "status
 def typed(feed: Feed, rows: DataFrame) -> DataFrame:
     """Every row, with its text trimmed and its other fields read as their declared types."""
     caseless = [name for name in _CASELESS_FIELDS if name in rows.columns]
-    return cast_lenient(normalize_text(rows, feed.text_fields, caseless), feed.typed_fields)
+    return parsed(feed, normalize_text(rows, feed.text_fields, caseless))
+
+
+def parsed(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Every row with its declared types, but its text as delivered. It can still be cleaned."""
+    types = feed.typed_fields.items()
+    return cast_lenient(rows, {name: to for name, to in types if rows.schema[name].dataType != to})
+
+
+def cleaned_values(feed: Feed) -> dict[str, Column]:
+    """How the silver columns that tables are laid out by follow from :func:`parsed` rows."""
+    values = {
+        name: F.lower(F.trim(name)) if name in _CASELESS_FIELDS else F.trim(name)
+        for name in feed.text_fields
+    }
+    if feed is SALES:
+        values |= {"order_date": F.col("order_date")} | calendar_fields("order_date", "order")
+    return values
 
 
 def silver_sales(rows: DataFrame, settings: Settings) -> DataFrame:

@@ -18,6 +18,7 @@ from martwright.models.catalog import (
     Catalog,
     Model,
 )
+from martwright.models.silver import cleaned_values, parsed
 from martwright.operators.incremental import holds_deliveries, incremental_load
 from martwright.operators.joins import union_all
 from martwright.session import in_parallel
@@ -76,14 +77,18 @@ def build_models(
 
 def store_cleaned(catalog: Catalog, feed: Feed, rows: DataFrame, table: Table) -> None:
     """Replace ``table`` with the cleaned ``rows`` of a feed."""
-    clean = catalog.cleaner(feed)
-    if not table.layout.partition_by:
+    clean, keys, values = catalog.cleaner(feed), table.layout.keys, cleaned_values(feed)
+    if not keys or not values.keys() >= set(keys):
         table.replace(clean(rows))
         return
-    # Keys and derived columns triple the size of a sale, so it is the raw rows that are shuffled
-    # into place. Of the first cleaning, Spark computes only the columns that the layout needs.
-    keyed = clean(rows.withColumn("_raw", F.struct("*"))).select(*table.layout.keys, "_raw")
-    table.replace(clean(table.layout.group(keyed).select("_raw.*")), is_grouped=True)
+    # Keys and derived columns triple the size of a sale, and its numbers are larger as text. So the
+    # rows are shuffled and sorted after they are parsed, and before the rest of the cleaning.
+    grouped = table.layout.group(parsed(feed, rows), [values[name] for name in keys])
+    places = {f"_place_{name}": values[name] for name in keys}
+    cleaned = clean(grouped.withColumns(places).sortWithinPartitions(*places))
+    # Storing the very columns that were sorted by tells the writer that it need not sort again.
+    in_order = cleaned.withColumns(dict(zip(keys, map(F.col, places), strict=True)))
+    table.replace(in_order.drop(*places), is_sorted=True)
 
 
 def store_first_load(catalog: Catalog, feed: Feed) -> None:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
@@ -48,15 +48,18 @@ class Layout:
     def keys(self) -> tuple[str, ...]:
         return (self.partition_by, *self.cluster_by) if self.partition_by else self.cluster_by
 
-    def group(self, df: DataFrame) -> DataFrame:
+    def group(self, df: DataFrame, values: Sequence[Column] = ()) -> DataFrame:
         """Bring together the rows that belong in one file.
 
         Each file gets one range of all the keys, so a reader can skip files by any of them. A
         hash of the row comes last, which lets a dominant value spread over several files.
+        For rows that do not hold the keys yet, ``values`` tells what each will be.
         """
-        if not self.cluster_by:
-            return df.hint("rebalance", self.partition_by)
-        return df.repartitionByRange(*self.keys, F.xxhash64(*df.columns))
+        if self.cluster_by:
+            return df.repartitionByRange(*(values or self.keys), F.xxhash64(*df.columns))
+        if values:
+            return df.withColumn("_key", values[0]).hint("rebalance", "_key").drop("_key")
+        return df.hint("rebalance", self.partition_by)
 
 
 UNORDERED = Layout()
@@ -67,12 +70,15 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-def write_clustered(df: DataFrame, path: str, layout: Layout, is_grouped: bool = False) -> None:
+def write_clustered(
+    df: DataFrame, path: str, layout: Layout, is_grouped: bool = False, is_sorted: bool = False
+) -> None:
     """Write ``df`` to a new folder as ``layout`` says.
 
     With ``is_grouped``, the rows have been through :meth:`Layout.group` and are only sorted.
+    With ``is_sorted``, they are in the order of the keys as well, and are written as they lie.
     """
-    if layout.keys:
+    if layout.keys and not is_sorted:
         formulas = layout.formulas(df) if layout.formulas and not is_grouped else {}
         rows = df if is_grouped else layout.group(without_derived(df, formulas))
         rows = rows.sortWithinPartitions(*layout.keys)
@@ -136,6 +142,7 @@ class Table:
         partitions: Collection[str] | None = None,
         notes: dict | None = None,
         is_grouped: bool = False,
+        is_sorted: bool = False,
     ) -> None:
         """Make ``df`` the content of the table, or of the named partitions only."""
         listing = self._listing()
@@ -144,7 +151,7 @@ class Table:
             for folder in listing.folders
             if partitions is not None and _partition_of(folder) not in partitions
         ]
-        self._publish(listing.number + 1, df, kept, notes or {}, is_grouped)
+        self._publish(listing.number + 1, df, kept, notes or {}, is_grouped, is_sorted)
 
     def create_if_missing(self, content: Callable[[], DataFrame]) -> None:
         """Store ``content()`` unless the table exists."""
@@ -154,7 +161,7 @@ class Table:
     def append(self, df: DataFrame) -> None:
         """Add the rows of ``df``, creating the table if need be."""
         listing = self._listing()
-        self._publish(listing.number + 1, df, listing.folders, listing.notes, is_grouped=False)
+        self._publish(listing.number + 1, df, listing.folders, listing.notes)
 
     def partitions(self) -> dict[str, list[str]]:
         """The folders of each partition. They differ exactly when the partition was written to."""
@@ -193,13 +200,19 @@ class Table:
         return [f"{write}/{name}" for name in (self.folder / "data" / write).names()]
 
     def _publish(
-        self, number: int, df: DataFrame, kept: Sequence[str], notes: dict, is_grouped: bool
+        self,
+        number: int,
+        df: DataFrame,
+        kept: Sequence[str],
+        notes: dict,
+        is_grouped: bool = False,
+        is_sorted: bool = False,
     ) -> None:
         column = self.layout.partition_by
         if column and not isinstance(df.schema[column].dataType, DateType | IntegralType):
             raise ValueError(f"cannot partition by {column}: it is neither a date nor an integer")
         write = f"{WRITE_COLUMN}=v{number}-{uuid4().hex}"
-        write_clustered(df, (self.folder / "data" / write).path, self.layout, is_grouped)
+        write_clustered(df, (self.folder / "data" / write).path, self.layout, is_grouped, is_sorted)
         written = self._folders_of(write, by_partition=column is not None)
         listing = _Listing(number, df.schema.jsonValue(), [*kept, *written], notes)
         (self.folder / "listings").publish_text(f"{number:08d}.json", json.dumps(asdict(listing)))

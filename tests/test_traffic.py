@@ -336,3 +336,14 @@ def test_daily_revenue_counts_orders_without_hex_keys(spark, shop_dir, sales):
     counted = [shuffle for shuffle in shuffles(days) if shuffle.columns < {*sales.columns}]
     assert widest_row(counted, "order_sk") < 48
     assert sum(day.total_orders for day in days.collect()) == sales.count()
+
+
+def test_a_first_load_is_shuffled_narrow_and_stored_in_order(spark, shop_dir, sales):
+    with shuffles_of_writes() as found:
+        loaded = models.silver_sales(spark, shop_dir)
+    assert widest_row(found, "order_date") < 180
+    assert bag(loaded) == bag(sales)
+    for uri in loaded.inputFiles():
+        rows = pq.ParquetFile(urlparse(uri).path).read().to_pylist()
+        keys = [(row["order_date"], row["customer_id"]) for row in rows]
+        assert keys == sorted(keys)
