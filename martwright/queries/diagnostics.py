@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from martwright.models.catalog import WEIGHTED
-from martwright.models.silver import typed
+from martwright.models.silver import typed, with_short_keys
 from martwright.operators.joins import union_all, union_labelled
 from martwright.operators.merge import rows_after_watermark
 from martwright.operators.transforms import cast_lenient, with_safe_ratio, with_surrogate_key
@@ -115,6 +115,7 @@ def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = catalog[SALES.silver]
     pending = rows_after_watermark(cleaned_deliveries(catalog, SALES), stored, "load_ts")
     fields = [name for name in SALES.fields if name != SALES.id_field]
+    stored, pending = with_short_keys(stored, SALES), with_short_keys(pending, SALES)
     return arrivals.changed_columns(stored, pending, SALES.key, fields)
 
 

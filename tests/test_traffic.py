@@ -347,3 +347,11 @@ def test_a_first_load_is_shuffled_narrow_and_stored_in_order(spark, shop_dir, sa
         rows = pq.ParquetFile(urlparse(uri).path).read().to_pylist()
         keys = [(row["order_date"], row["customer_id"]) for row in rows]
         assert keys == sorted(keys)
+
+
+def test_corrections_are_matched_with_their_orders_without_hex_keys(spark, shop_dir):
+    corrections = diagnostics.delivery_corrections(spark, shop_dir)
+    of_keys = [shuffle for shuffle in shuffles(corrections) if shuffle.columns == {"order_sk"}]
+    assert widest_row(of_keys, "order_sk") < 40
+    changed = corrections.where("values_changed > 0").select("column_name", "values_changed")
+    assert bag(changed) == {("order_amount", 200): 1}
